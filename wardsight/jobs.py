@@ -14,6 +14,7 @@ from wardsight.plans import (
     explanation,
     exploration,
     extraction,
+    monitoring,
     preparation,
     refresh,
     sampling,
@@ -35,6 +36,7 @@ _MODULES = (
     training,
     susceptibility,
     evaluation,
+    monitoring,
     selection,
     explanation,
     case_studies,

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wardsight.clinical import CATEGORIES, LABEL
 from wardsight.functions.columns import columns_with_suffix
-from wardsight.operators import cultures, missingness
-from wardsight.operators.classes import resistance_totals
+from wardsight.operators import classes, cultures, missingness
 from wardsight.operators.encoding import stack_categories
 from wardsight.operators.exposure import DrugPanel, resistance_by_prior_exposure
 from wardsight.operators.summaries import column_summary
-from wardsight.runtime import output_folder, pinned
+from wardsight.plans.preparation import measurements
+from wardsight.runtime import output_folder, pinned, small_frame
 from wardsight.sources.csv_files import write_reports
 from wardsight.sources.tables import Tables, read_table
 
@@ -48,10 +49,31 @@ def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export column's type and missing cells, and what preparation will do with it."""
+    export = read_table(spark, data_dir, "cohort_export")
+    roles = {LABEL: "label", **dict.fromkeys(CATEGORIES, "category"), **dict.fromkeys(measurements(export), "feature")}
+    columns = small_frame(
+        spark,
+        [
+            (field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType), roles.get(field.name, "metadata"))
+            for field in export.schema
+        ],
+        "column_name string, data_type string, is_numeric boolean, role string",
+    )
+    audited = columns.join(missingness.missing_counts(export), "column_name")
+    return audited.withColumn("reaches_model", F.expr("role = 'feature' AND NOT is_empty")).drop("missing_pct", "is_empty")
+
+
+def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admissions of each outcome class in the export, which bound the size of a balanced sample."""
+    return classes.class_counts(read_table(spark, data_dir, "cohort_export"), LABEL)
+
+
 def resistance_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, patients and resistance for each level of gender, race, insurance and admission type."""
     stacked = stack_categories(read_table(spark, data_dir, "cohort_export"), CATEGORIES, ["subject_id", LABEL])
-    admissions, *resistance = resistance_totals(F.col(LABEL) == 1, "admission_count")
+    admissions, *resistance = classes.resistance_totals(F.col(LABEL) == 1, "admission_count")
     patients = F.count_distinct("subject_id").alias("patient_count")
     return stacked.groupBy("attribute", "category").agg(admissions, patients, *resistance)
 

@@ -88,6 +88,11 @@ def training_files(filled: DataFrame) -> dict[str, DataFrame]:
     return indexed_files(filled.drop("hadm_id"), "row_index")
 
 
+def ingest_export(spark: SparkSession, export_csv: str) -> DataFrame:
+    """A warehouse CSV export as a typed table with the labs as arrays. Empty fields and NaN are null; text is intact."""
+    return pack_labs(read_csv(spark, export_csv, SCHEMAS["cohort_export"]))
+
+
 def prepare_training_set(
     spark: SparkSession,
     data_dir: str,

@@ -62,3 +62,10 @@ def admission_grouped_folds(
     folder = output_folder(spark, output_dir, "admission_grouped_folds")
     sampling.with_folds(tests, assignment, group).write.parquet(f"{folder}/tests.parquet")
     return assignment.withColumnRenamed("row_count", "test_count")
+
+
+def patient_grouped_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Assign the export's admissions to even folds so that no patient is both trained and tested on."""
+    admissions = read_table(spark, data_dir, "cohort_export").select("hadm_id", "subject_id", LABEL)
+    assigned = sampling.with_folds(admissions, sampling.group_folds(admissions, "subject_id", folds), "subject_id")
+    return assigned.select("hadm_id", "subject_id", LABEL, "fold")
