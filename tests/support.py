@@ -1,4 +1,4 @@
-"""Building input folders, and comparing results with DuckDB and with NumPy."""
+"""Reading what jobs saved, and comparing results with DuckDB and with NumPy."""
 
 from pathlib import Path
 
@@ -8,6 +8,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wardsight.models.scorers import Scorer
+
+
+class BlackBox(Scorer):
+    """Hides what kind of model it is, so that no shortcut applies."""
+
+    def __init__(self, model):
+        self.model, self.features = model, model.features
+
+    def with_probability(self, df):
+        return self.model.with_probability(df)
+
 
 def stored(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet")

@@ -108,7 +108,7 @@ def cut_points(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, li
     def ranks(size: int) -> list[int]:
         return [max(1, size * part // bins) for part in range(bins + 1)]
 
-    quantiles = _column_statistics(df, columns, ranks, slack=1 / bins)
+    quantiles = _column_statistics(df, columns, ranks, slack=0.5 / bins)
     return {column: sorted(set(quantiles.get(column, ())))[:-1] for column in columns}
 
 
