@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import numpy as np
 import pytest
 
 from tests.awkward import copy_tables

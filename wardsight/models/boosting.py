@@ -11,14 +11,13 @@ Gradients are summed as whole numbers, so the model is the same under any partit
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardsight.models.rules import Rule, RuleModel, RuleTest
 from wardsight.operators.blocks import RowBlocks
@@ -28,6 +27,7 @@ from wardsight.runtime import concurrently
 
 _UNIT = 2**24
 _TREES_PER_CACHE_UPDATE = 25
+_MIN_ROWS_PER_TASK = 12_000
 _NO_SPLIT = 255
 
 
@@ -86,24 +86,33 @@ class _Tree(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Binned features as features x rows, with each row's label, side and log-odds so far."""
+    """Binned rows, the commonest bin of each feature, and each row's label, side and log-odds so far."""
 
     bins: np.ndarray
+    usual: np.ndarray
     labels: np.ndarray
     validates: np.ndarray
     margins: np.ndarray
 
 
 def fit_boosted_trees(
-    train: DataFrame, features: Sequence[str], label: str, key: str, settings: BoostingSettings = BoostingSettings()
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    settings: BoostingSettings = BoostingSettings(),
+    known_cuts: Mapping[str, Sequence[float]] | None = None,
 ) -> BoostedTrees:
-    """Fit trees until ``patience`` of them in a row fail to improve on the validation rows, drawn by ``key``."""
+    """Fit trees until ``patience`` of them in a row fail to improve on the validation rows, drawn by ``key``.
+
+    Several fits on parts of one table can share its ``cut_points`` as ``known_cuts``.
+    """
     validates = held_out(train, key, settings.validation_share, settings.seed, "validation")
     rows = train.withColumn("_validates", validates.cast("int"))
     counted, cuts = concurrently(
         train.sparkSession,
         rows.groupBy("_validates", label).count().collect,
-        partial(cut_points, rows.where(F.col("_validates") == 0), features, settings.bins),
+        lambda: known_cuts or cut_points(rows.where("_validates = 0"), features, settings.bins),
     )
     sizes = np.zeros((2, 2))
     for side, value, count in counted:
@@ -116,7 +125,8 @@ def fit_boosted_trees(
     negative, positive = np.maximum(sizes[0] * weights[0], 0.5)
     prior = math.log(positive / negative)
     edges = [np.array(cuts[name]) for name in features]
-    with RowBlocks(rows, [*features, label, "_validates"], int(sizes.sum()), partial(_bin, edges, prior)) as blocks:
+    columns = [*features, label, "_validates"]
+    with RowBlocks(rows, columns, int(sizes.sum()), partial(_bin, edges, prior), _MIN_ROWS_PER_TASK) as blocks:
         trees, losses = _boost(blocks, np.array([len(cut) + 1 for cut in edges]), sizes, weights, settings)
     return BoostedTrees(prior, [_leaves(tree, features, edges) for tree in trees], losses)
 
@@ -190,20 +200,20 @@ def _bin(edges: list[np.ndarray], prior: float, matrix: np.ndarray) -> _Block:
     if np.isnan(matrix).any():
         raise ValueError("Boosting needs complete rows: fill null and NaN values first")
     *values, labels, validates = matrix.T
-    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, values)], dtype=np.uint8)
-    return _Block(bins, labels.astype(np.uint8), validates.astype(bool), np.full(len(matrix), prior))
+    columns = [np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, values)]
+    usual = np.array([np.bincount(column).argmax() for column in columns], dtype=np.uint8)
+    return _Block(np.column_stack(columns), usual, labels.astype(np.uint8), validates == 1, np.full(len(matrix), prior))
 
 
 def _leaf_of(tree: _Tree, bins: np.ndarray) -> np.ndarray:
-    rows = bins.shape[1]
-    node, row = np.zeros(rows, dtype=np.intp), np.arange(rows)
+    node, row_start = np.zeros(len(bins), dtype=np.intp), np.arange(len(bins)) * bins.shape[1]
     for feature, last_left_bin in tree.levels:
-        node = 2 * node + (bins.take(feature[node] * rows + row) > last_left_bin[node])
+        node = 2 * node + (bins.take(row_start + feature.take(node)) > last_left_bin.take(node))
     return node
 
 
 def _advance(trees: Sequence[_Tree], block: _Block) -> _Block:
-    steps = (tree.leaf_values[_leaf_of(tree, block.bins)] for tree in trees)
+    steps = (tree.leaf_values.take(_leaf_of(tree, block.bins)) for tree in trees)
     return block._replace(margins=sum(steps, block.margins))
 
 
@@ -211,23 +221,26 @@ def _scan(
     uncached: Sequence[_Tree], growing: Sequence[_Tree], widths: np.ndarray, class_weights: np.ndarray, block: _Block
 ) -> tuple[np.ndarray, ...]:
     """A block's loss by side and class, then per growing tree its gradient, curvature and rows by leaf and bin."""
-    bins, labels, validates, margins = _advance(uncached, block)
+    bins, usual, labels, validates, margins = _advance(uncached, block)
     loss = np.ceil(np.logaddexp(0, np.where(labels, -margins, margins)) * _UNIT)
     loss_sums = np.bincount(2 * validates + labels, loss, minlength=4).reshape(2, 2).astype(np.int64)
-    if not growing:
-        return (loss_sums,)
 
-    p1 = 1 / (1 + np.exp(-margins))
+    bins, labels, p1 = bins[~validates], labels[~validates], 1 / (1 + np.exp(-margins[~validates]))
     weight = class_weights[labels] * _UNIT
-    amounts = [np.tile(amount, len(growing)) for amount in (np.rint((p1 - labels) * weight), np.ceil(p1 * (1 - p1) * weight))]
-    # The leaves of all growing trees are numbered in one row. Validation rows go to a spare leaf at its end.
-    *starts, spare = np.cumsum([0, *(2 ** len(tree.levels) for tree in growing)])
-    leaves = np.array([np.where(validates, spare, start + _leaf_of(tree, bins)) for start, tree in zip(starts, growing)])
-    leaves *= widths.max()
-    sums = np.empty((3, spare, widths.sum()), dtype=np.int64)
-    for column, width, end in zip(bins, widths, widths.cumsum()):
-        cells = (leaves + column).ravel()
-        for total, amount in zip(sums, [*amounts, None]):
-            counted = np.bincount(cells, amount, minlength=(spare + 1) * widths.max())
-            total[:, end - width : end] = counted.reshape(spare + 1, -1)[:spare, :width]
-    return loss_sums, *np.split(sums, starts[1:], axis=1)
+    gradient, curvature = np.rint((p1 - labels) * weight), np.ceil(p1 * (1 - p1) * weight)
+    # Most cells hold a filled-in median or an unset flag. Only the others are counted; the usual bins get the rest.
+    first_bin, is_unusual = widths.cumsum() - widths, bins != usual
+    row, feature = np.divmod(np.flatnonzero(is_unusual), len(widths))
+    cells = first_bin.take(feature) + bins.take(row * len(widths) + feature)
+    amounts = [(gradient, gradient.take(row)), (curvature, curvature.take(row)), (None, None)]
+
+    def histogram(tree: _Tree) -> np.ndarray:
+        leaf, leaves = _leaf_of(tree, bins), 2 ** len(tree.levels)
+        slots = (leaf * widths.sum()).take(row) + cells
+        sums = np.empty((3, leaves, widths.sum()), dtype=np.int64)
+        for total, (per_row, per_cell) in zip(sums, amounts):
+            total[:] = np.bincount(slots, per_cell, total.size).reshape(total.shape)
+            total[:, first_bin + usual] = np.bincount(leaf, per_row, leaves)[:, None] - np.add.reduceat(total, first_bin, 1)
+        return sums
+
+    return loss_sums, *map(histogram, growing)

@@ -21,7 +21,7 @@ from wardsight.functions.columns import double_array
 Block = TypeVar("Block")
 Sums = tuple[np.ndarray, ...]
 
-_ROWS_PER_TASK = (16_384, 1_000_000)
+_MAX_ROWS_PER_TASK = 1_000_000
 _SUMS_PER_MERGE = 32
 
 
@@ -29,20 +29,30 @@ class RowBlocks(Generic[Block]):
     """The numeric ``columns`` of a table of ``rows`` rows, one block per Arrow batch. Use it as a context manager.
 
     ``prepare`` turns each batch's matrix into a block. Blocks keep their lineage, so those of a lost executor
-    are rebuilt from the table.
+    are rebuilt from the table. Every core gets a task, unless that leaves fewer than ``min_rows_per_task`` rows,
+    below which sending a task's sums costs more than computing them.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], rows: int, prepare: Callable[[np.ndarray], Block]):
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        rows: int,
+        prepare: Callable[[np.ndarray], Block],
+        min_rows_per_task: int,
+    ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield pa.record_batch({"cells": [to_matrix(batch.column(0)).tobytes()]})
 
         width = len(columns)
-        packed = _evenly_loaded(df.select(double_array(columns)), rows).mapInArrow(pack, "cells binary")
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / min_rows_per_task)))
+        packed = df.select(double_array(columns)).repartition(tasks).mapInArrow(pack, "cells binary")
         blocks = packed.rdd.map(lambda row: prepare(np.frombuffer(row.cells).reshape(-1, width)))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded = []
-        self._merge_depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), _SUMS_PER_MERGE)))
+        self._merge_depth = max(1, math.ceil(math.log(tasks, _SUMS_PER_MERGE)))
 
     def total(self, summarise: Callable[[Block], Sums]) -> Sums:
         """Add up the arrays that ``summarise`` gives for each block, in a tree so that no process gets many."""
@@ -69,10 +79,3 @@ class RowBlocks(Generic[Block]):
     def _release_superseded(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
-
-
-def _evenly_loaded(df: DataFrame, rows: int) -> DataFrame:
-    """One partition per core, unless that leaves a task too little to be worth its summary, or too much."""
-    fewest, most = _ROWS_PER_TASK
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, math.ceil(rows / most), min(cores, math.ceil(rows / fewest))))

@@ -12,6 +12,7 @@ leaves a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,7 @@ from wardsight.operators.blocks import RowBlocks
 from wardsight.operators.summaries import column_summary
 
 _GAP_MASKS_PER_SCAN = 5
+_MIN_ROWS_PER_TASK = 5_000
 
 
 class _Regression(NamedTuple):
@@ -82,7 +84,7 @@ class ChainedImputer:
             order = sorted(incomplete, key=lambda place: -used[place].value_count)
             settled = tolerance * max(max(-column.min_value, column.max_value) for column in targets)
             start = partial(_start, np.array(list(means.values())))
-            with RowBlocks(df, list(means), used[0].row_count, start) as blocks:
+            with RowBlocks(df, list(means), used[0].row_count, start, _MIN_ROWS_PER_TASK) as blocks:
                 chain = _fit_chain(blocks, order, max_sweeps, settled, penalty)
         return cls(tuple(columns), means, tuple(chain))
 
@@ -98,7 +100,7 @@ class ChainedImputer:
 
         @F.arrow_udf("array<double>")
         def fills(rows: pa.Array) -> pa.Array:
-            return from_matrix(_refill(chain, _start(means, to_matrix(rows))).values[:, :-1] + means)
+            return from_matrix(_refill(chain, _start(means, to_matrix(rows)))[:, :-1] + means)
 
         fill = {name: f"_fills[{place}]" for place, name in enumerate(self.means)}
         filled = {
@@ -121,7 +123,7 @@ def _fit_chain(
             if not unsettled:
                 return chain
             sweep += _solve(products, stretch, penalty)
-        blocks.update(partial(_refill, tuple(sweep)))
+        blocks.update(partial(_finish_sweep, tuple(sweep)))
         chain += sweep
     return chain
 
@@ -142,10 +144,12 @@ def _stretches(order: list[int], shared_gaps: np.ndarray) -> list[dict[int, int]
     return stretches
 
 
-def _solve(products: np.ndarray, stretch: dict[int, int], penalty: float) -> list[_Regression]:
+def _solve(triangles: np.ndarray, stretch: dict[int, int], penalty: float) -> list[_Regression]:
     """Fit the columns of a stretch in turn, carrying each refill into the cross-products for the next."""
-    products = products.copy()
-    width = products.shape[1]
+    width = math.isqrt(2 * triangles.shape[1])
+    place = np.zeros((width, width), dtype=int)
+    place[np.triu_indices(width)] = np.arange(triangles.shape[1])
+    products = triangles.take(np.maximum(place, place.T), axis=1)
     ridge = np.diag([penalty] * (width - 2) + [0.0])
     regressions = []
     for column, bit in stretch.items():
@@ -166,25 +170,31 @@ def _start(means: np.ndarray, matrix: np.ndarray) -> _Block:
     return _Block(np.column_stack([np.where(gaps, 0.0, matrix - means), np.ones(len(matrix))]), gaps)
 
 
-def _refill(regressions: Sequence[_Regression], block: _Block) -> _Block:
+def _refill(regressions: Sequence[_Regression], block: _Block) -> np.ndarray:
     values = block.values.copy()
     # A few hundred rows stay in the processor's cache through the whole chain.
     for first in range(0, len(values), 512):
         rows, gaps = values[first : first + 512], block.gaps[first : first + 512]
         for column, coefficients in regressions:
             np.copyto(rows[:, column], rows @ coefficients, where=gaps[:, column])
-    return _Block(values, block.gaps, np.abs(values - block.values).max(initial=0.0))
+    return values
+
+
+def _finish_sweep(sweep: Sequence[_Regression], block: _Block) -> _Block:
+    values = _refill(sweep, block)
+    return _Block(values, block.gaps, np.abs(values - block.values).max())
 
 
 def _cross_products(
     sweep: Sequence[_Regression], stretch: dict[int, int], settled: float, block: _Block
 ) -> tuple[np.ndarray, int]:
-    """A block's cross-products per gap pattern, and 1 if the last whole sweep still moved it."""
-    values = _refill(sweep, block).values
+    """The upper triangle of a block's cross-products per gap pattern, and 1 if the last sweep still moved it."""
+    values = _refill(sweep, block)
     column_of = {bit: column for column, bit in stretch.items()}
     patterns = sum(block.gaps[:, column].astype(int) << bit for bit, column in column_of.items())
-    products = np.zeros((2 ** len(column_of), values.shape[1], values.shape[1]))
+    upper = np.tri(values.shape[1], dtype=bool).T
+    products = np.zeros((2 ** len(column_of), upper.sum()))
     for pattern in np.unique(patterns):
         rows = values[patterns == pattern]
-        products[pattern] = rows.T @ rows
+        products[pattern] = (rows.T @ rows)[upper]
     return products, int(block.largest_move >= settled)

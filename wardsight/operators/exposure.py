@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.clinical import ANTIBIOTICS, EXPOSURE_TOTALS, exposure_columns, in_standard_order
@@ -38,7 +38,7 @@ class DrugPanel:
         """The rows whose column ``name`` holds a term as a whole word, in any case, with their ``antibiotic``."""
         terms = string_array(self.antibiotic_by_term)
         antibiotics = F.map_from_arrays(terms, string_array(self.antibiotic_by_term.values()))
-        found = F.array_intersect(terms, F.split(F.lower(name), "[^a-z]+"))
+        found = F.array_intersect(terms, F.regexp_extract_all(F.lower(name), F.lit("[a-z]+"), 0))
         # Exploding at most one match both filters and tags, and splits each name only once.
         tagged = df.withColumn("antibiotic", F.explode(F.slice(found, 1, 1)))
         return tagged.withColumn("antibiotic", antibiotics[F.col("antibiotic")])
@@ -60,13 +60,14 @@ def exposure_by_antibiotic(prescriptions: DataFrame, panel: DrugPanel) -> DataFr
 def with_exposure(admissions: DataFrame, prescriptions: DataFrame, panel: DrugPanel) -> DataFrame:
     """Append to each admission its hours of every antibiotic and its two totals. Never prescribed is 0."""
     columns = exposure_columns(panel.antibiotics)
-    hours: list[Column] = [
+    hours = [
         F.expr(f"sum(exposure_hours) FILTER (WHERE antibiotic = {string_literal(antibiotic)}) AS {quote(column)}")
         for antibiotic, column in zip(panel.antibiotics, columns)
     ]
     drug_count, total_hours = EXPOSURE_TOTALS
     exposure = (
         exposure_by_antibiotic(prescriptions, panel)
+        .repartition("hadm_id")
         .groupBy("hadm_id")
         .agg(*hours, F.count("*").alias(drug_count), F.sum("exposure_hours").alias(total_hours))
     )

@@ -32,10 +32,10 @@ def panel_results(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFr
     return numeric.join(broadcast_if_small(items), "itemid")
 
 
-def first_and_peak(results: DataFrame, *extra: Column) -> DataFrame:
-    """Per admission and lab: ``first_charttime``, ``first_valuenum``, ``max_valuenum`` and any ``extra`` aggregates."""
+def first_and_peak(results: DataFrame) -> DataFrame:
+    """Per admission and lab: ``first_charttime``, ``first_valuenum`` and ``max_valuenum``."""
     reduced = results.groupBy("hadm_id", "feature").agg(
-        F.expr(_EARLIEST).alias("earliest"), F.max("valuenum").alias("max_valuenum"), *extra
+        F.expr(_EARLIEST).alias("earliest"), F.max("valuenum").alias("max_valuenum")
     )
     first = {"first_charttime": F.col("earliest.charttime"), "first_valuenum": F.col("earliest.valuenum")}
     return reduced.withColumns(first).drop("earliest")
@@ -44,15 +44,16 @@ def first_and_peak(results: DataFrame, *extra: Column) -> DataFrame:
 def lab_features(results: DataFrame, labs: Sequence[str], *extra: Column) -> DataFrame:
     """One row per admission with ``<lab>_first`` and ``<lab>_max``, both null for a lab that was never measured.
 
-    Events are reduced in long form first, so the wide aggregation sees one row per admission and lab.
-    ``extra`` aggregates see those reduced rows.
+    Events are first reduced to one narrow row per admission and lab, which leaves no hot admission. Those rows
+    are shuffled before they are widened, not after, and are what ``extra`` aggregates see.
     """
     columns = [
         F.expr(f"max({value}) FILTER (WHERE feature = {string_literal(lab)}) AS {quote(lab + suffix)}")
         for lab in labs
         for suffix, value in (("_first", "first_valuenum"), ("_max", "max_valuenum"))
     ]
-    return first_and_peak(results).groupBy("hadm_id").agg(*columns, *extra)
+    reduced = first_and_peak(results).drop("first_charttime")
+    return reduced.repartition("hadm_id").groupBy("hadm_id").agg(*columns, *extra)
 
 
 def running_lab_features(results: DataFrame, labs: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from wardsight.models.scorers import Scorer
 from wardsight.operators import sampling
 from wardsight.operators.importance import feature_importance, kept_features
 from wardsight.operators.metrics import class_report, outcome_counts, with_metrics
-from wardsight.runtime import checkpointed, pinned
+from wardsight.runtime import checkpointed, pinned, spread
 from wardsight.sources.csv_files import write_reports
 
 
@@ -62,8 +62,9 @@ class Experiment:
 
     def outcomes(self, scorers: Mapping[str, Scorer], name_column: str = "model_name") -> DataFrame:
         """The right and wrong test predictions of each named model."""
+        test = spread(self.test, CASE_KEY)
         counts = (
-            outcome_counts(scorer.score(self.test), LABEL).select(F.lit(name).alias(name_column), "*")
+            outcome_counts(scorer.score(test), LABEL).select(F.lit(name).alias(name_column), "*")
             for name, scorer in scorers.items()
         )
         return pinned(reduce(DataFrame.union, counts), "models")

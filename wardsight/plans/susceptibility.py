@@ -7,14 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.clinical import MISSING_SUFFIX, TEST_CATEGORIES, TEST_LABEL
+from wardsight.clinical import CATEGORIES, MISSING_SUFFIX, TEST_CATEGORIES, TEST_LABEL
 from wardsight.functions.columns import columns_with_suffix, select_columns
 from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
 from wardsight.operators import cohort, sampling
 from wardsight.operators.encoding import CategoryLevels
 from wardsight.operators.exposure import pack_exposure
 from wardsight.operators.imputation import MedianImputer
+from wardsight.operators.joins import lookup_join
 from wardsight.operators.metrics import outcome_counts
+from wardsight.operators.quantiles import cut_points
 from wardsight.plans.experiment import write_evaluation
 from wardsight.plans.preparation import measurements, with_lab_indicators
 from wardsight.runtime import checkpointed, concurrently, output_folder, pinned
@@ -22,33 +24,39 @@ from wardsight.sources.tables import Tables
 
 # Large leaves keep the trees from telling single admissions apart by the labs that all their tests share.
 PER_TEST_BOOSTING = BoostingSettings(
-    max_trees=40, learning_rate=0.15, depth=3, min_leaf_rows=100, leaf_penalty=10.0, balance_classes=False, validation_share=0
+    max_trees=20, learning_rate=0.3, depth=3, min_leaf_rows=100, leaf_penalty=10.0, balance_classes=False, validation_share=0
 )
 
 
-def prepare_tests(matrix: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Encode the categories of a susceptibility matrix, flag its missing labs and fill its gaps with medians.
+def prepare_tests(tables: cohort.Sources) -> tuple[DataFrame, list[str], list[str]]:
+    """The susceptibility matrix with its categories encoded, its missing labs flagged and its gaps filled.
 
     Returns the table, its feature columns, and those of them that stay null because they have no value at all.
+    The wide columns are prepared once per admission, weighted by its tests, and only then repeated per test.
     """
-    levels, imputer = concurrently(
-        matrix.sparkSession,
-        partial(CategoryLevels, matrix, TEST_CATEGORIES),
-        partial(MedianImputer.fit, matrix, measurements(matrix)),
+    tests = cohort.tested_isolates(tables["microbiologyevents"])
+    admissions = checkpointed(cohort.admission_context(tables).join(tests.groupBy("hadm_id").count(), "hadm_id"))
+    of_test = [name for name in TEST_CATEGORIES if name not in CATEGORIES]
+    included = tests.select("hadm_id", *of_test).distinct().join(admissions, "hadm_id", "left_semi")
+    test_levels, admission_levels, imputer = concurrently(
+        tests.sparkSession,
+        partial(CategoryLevels, included, of_test),
+        partial(CategoryLevels, admissions, CATEGORIES),
+        partial(MedianImputer.fit, admissions, measurements(admissions), weight="count"),
     )
-    prepared = imputer.transform(with_lab_indicators(levels.with_codes(matrix, missing_code=-1)))
+    filled = imputer.transform(with_lab_indicators(admission_levels.with_codes(admissions, missing_code=-1)))
     features = [
         *(f"{name}_code" for name in TEST_CATEGORIES),
         *imputer.columns,
-        *columns_with_suffix(prepared, [MISSING_SUFFIX]),
-        *(name for name in prepared.columns if name.startswith("abx_")),
+        *columns_with_suffix(filled, [MISSING_SUFFIX]),
+        *(name for name in filled.columns if name.startswith("abx_")),
     ]
-    return prepared, features, imputer.unobserved
+    return lookup_join(test_levels.with_codes(tests, missing_code=-1), filled, ["hadm_id"]), features, imputer.unobserved
 
 
 def susceptibility_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The susceptibility matrix ready for a model: no identifiers but the admission, codes, indicators and no gaps."""
-    prepared, features, _ = prepare_tests(checkpointed(cohort.build_susceptibility_matrix(Tables(spark, data_dir))))
+    prepared, features, _ = prepare_tests(Tables(spark, data_dir))
     return pack_exposure(cohort.pack_labs(select_columns(prepared, ["hadm_id", *features, TEST_LABEL])))
 
 
@@ -59,16 +67,16 @@ def susceptibility_cross_validation(
 
     Group by ``subject_id`` to keep whole patients apart. Saves ``metrics`` and a ``class_report`` per fold.
     """
-    matrix = checkpointed(cohort.build_susceptibility_matrix(Tables(spark, data_dir)))
-    (prepared, offered, unobserved), assignment = concurrently(
-        spark, partial(prepare_tests, matrix), partial(sampling.group_folds, matrix, group, folds)
-    )
+    prepared, offered, unobserved = prepare_tests(Tables(spark, data_dir))
     features = [name for name in offered if name not in unobserved]
     shown = ["hadm_id", "micro_specimen_id", "isolate_num", "antibiotic_tested", TEST_LABEL, "fold"]
-    tests = checkpointed(select_columns(sampling.with_folds(prepared, assignment, group), [*shown, *features]))
+    assigned = sampling.with_folds(prepared, sampling.group_folds(prepared, group, folds), group)
+    tests = checkpointed(select_columns(assigned, [*shown, *features]))
+    cuts = cut_points(tests, features, PER_TEST_BOOSTING.bins)
 
     def predict(fold: int) -> DataFrame:
-        fitted = fit_boosted_trees(tests.where(F.col("fold") != fold), features, TEST_LABEL, "hadm_id", PER_TEST_BOOSTING)
+        others = tests.where(F.col("fold") != fold)
+        fitted = fit_boosted_trees(others, features, TEST_LABEL, "hadm_id", PER_TEST_BOOSTING, cuts)
         return fitted.model().score(tests.where(F.col("fold") == fold)).select(*shown, "p1", "prediction")
 
     predictions = checkpointed(reduce(DataFrame.union, concurrently(spark, *(partial(predict, fold) for fold in range(folds)))))

@@ -79,24 +79,16 @@ def read_training_files(
     target = read_indexed_csv(spark, target_path)
     require_numeric(features, required, features_path)
     require_columns(target, [label], target_path)
-    target = target.select(CASE_KEY, F.col(label).cast("int"))
-    _require_one_to_one(features, target)
-    return checkpointed(features.join(target, CASE_KEY))
-
-
-def _require_one_to_one(features: DataFrame, target: DataFrame) -> None:
-    sides = features.select(CASE_KEY, F.lit(True).alias("is_feature")).union(target.select(CASE_KEY, F.lit(False)))
-    unpaired = (
-        sides.groupBy(CASE_KEY)
-        .agg(F.count_if("is_feature").alias("features"), F.count_if(~F.col("is_feature")).alias("targets"))
-        .where(f"features != 1 OR targets != 1 OR {CASE_KEY} IS NULL")
-        .first()
-    )
+    labels = target.groupBy(CASE_KEY).agg(F.max(label).cast("int").alias(label), F.count("*").alias("_targets"))
+    paired = checkpointed(features.withColumn("_features", F.lit(1)).join(labels, CASE_KEY, "full"))
+    counts = [F.count("_features").alias("features"), F.coalesce(F.max("_targets"), F.lit(0)).alias("targets")]
+    unpaired = paired.groupBy(CASE_KEY).agg(*counts).where("features != 1 OR targets != 1").first()
     if unpaired:
         raise ValueError(
             f"Row index {unpaired[CASE_KEY]} has {unpaired.features} feature rows and {unpaired.targets} target rows;"
             " every index needs exactly one of each"
         )
+    return paired.drop("_features", "_targets")
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
