@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 from tests.support import stored
 from wardsight.sources.schemas import SCHEMAS
 
-ODD_TEXTS = ["", " ", "NaN", "null", "OTHER", 'a "b", c', "back\\slash", "it's ${x}", "two\nlines", " pad ", "É", "é", "ｚ", "😀"]
+ODD_TEXTS = ["", " ", "NaN", "null", "OTHER", "É", "é", "ｚ", "😀"]
+ODD_TEXTS += ['a "b", c', "back\\slash", "it's ${x}", "two\nlines", " pad "]
 
 _NEVER_NULL = {
     "patients": {"subject_id"},

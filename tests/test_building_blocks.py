@@ -1,5 +1,6 @@
 """Order statistics, running totals, skewed joins and the cluster helpers."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -40,7 +41,9 @@ def test_median_of_many_values_that_lie_very_close(spark):
 
 
 def test_cut_points_are_even_and_isolate_rare_values(spark):
-    rows = spark.range(10_000).selectExpr("7 + id / 1e6 AS dense", "int(id = 5) AS rare", "int(id != 5) AS usual", "1 AS fixed")
+    rows = spark.range(10_000).selectExpr(
+        "7 + id / 1e6 AS dense", "int(id = 5) AS rare", "int(id != 5) AS usual", "1 AS fixed"
+    )
     cuts = cut_points(rows, rows.columns, 16)
     assert (cuts["rare"], cuts["usual"], cuts["fixed"]) == ([0.0], [0.0], [])
     assert np.diff([7, *cuts["dense"], 7.01]).max() <= 2 * 0.01 / 16
@@ -70,7 +73,7 @@ def test_hot_keys_are_spread_and_lose_no_row(spark, how):
     finally:
         for name in tuning:
             spark.conf.unset(name)
-    assert sorted(repr(row[:2]) for row in rows) == sorted(repr(row[:]) for row in facts.join(lookup, "key", how).collect())
+    assert Counter(row[:2] for row in rows) == Counter(facts.join(lookup, "key", how).collect())
     for hot_key in [5, None] if how == "left" else [5]:
         assert len({row.task for row in rows if row.key == hot_key}) >= 4
 
@@ -94,5 +97,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_literals_read_back_unchanged(spark):
     numbers = [0.1, -1e-300, 1.7976931348623157e308, 5e-324, float("inf"), None]
-    row = spark.range(1).select(string_array(ODD_TEXTS), *(F.expr(double_literal(number)) for number in numbers)).first()
+    literals = [F.expr(double_literal(number)) for number in numbers]
+    row = spark.range(1).select(string_array(ODD_TEXTS), *literals).first()
     assert list(row) == [ODD_TEXTS, *numbers]

@@ -17,12 +17,13 @@ def text_file(folder, name, content):
 
 def test_awkward_values_survive_a_round_trip(spark, tmp_path):
     # Made-up texts that CSV readers tend to damage.
-    texts = [*ODD_TEXTS, "a\r\nb", "a\rb", "\r", "\n", '"', '""', '",', "\\", '\\"', "#x", "\t", "text", "\x00", "x" * 50_000]
+    texts = [*ODD_TEXTS, "a\r\nb", "a\rb", "\r", "\n", '"', '""', '",']
+    texts += ["\\", '\\"', "#x", "\t", "text", "\x00", "x" * 50_000]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, float("nan"), None]
     rows = [(text, 2**63 - 1 - place, numbers[place % 5], text) for place, text in enumerate(texts)]
     schema = {"text": "string", "id": "bigint", "number": "double", "last": "string"}
     frame = small_frame(spark, rows, "text string, id bigint, number double, last string")
-    expected = {(text or None, key, number if number == number else None, text or None) for text, key, number, _ in rows}
+    expected = {(text or None, key, value if value == value else None, text or None) for text, key, value, _ in rows}
     for files in (1, 40):
         write_csv(frame.repartition(files), f"{tmp_path}/{files}")
         assert set(read_csv(spark, f"{tmp_path}/{files}", schema).collect()) == expected
@@ -70,6 +71,7 @@ def test_files_pair_by_an_unnamed_index_not_by_position(spark, tmp_path):
     ],
 )
 def test_a_broken_hand_over_fails(spark, tmp_path, features, target, complaint):
-    paths = text_file(tmp_path, "x.csv", f"i,age\n{features}\n"), text_file(tmp_path, "y.csv", f"i,had_resistance\n{target}\n")
+    features_path = text_file(tmp_path, "x.csv", f"i,age\n{features}\n")
+    target_path = text_file(tmp_path, "y.csv", f"i,had_resistance\n{target}\n")
     with pytest.raises(Exception, match=complaint):
-        read_training_files(spark, *paths)
+        read_training_files(spark, features_path, target_path)

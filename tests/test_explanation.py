@@ -60,7 +60,8 @@ def test_members_of_a_concept_vary_together(spark):
 
 
 def test_exhaustive_probes_find_a_narrow_peak_and_cancelling_rules_have_no_effect(case):
-    cancelling = [Rule((RuleTest("b", *bounds),), weight) for bounds in ((None, 0.2), (0.2, None)) for weight in (0.1, 0.7)]
+    both_sides = [RuleTest("b", None, 0.2), RuleTest("b", 0.2, None)]
+    cancelling = [Rule((side,), weight) for side in both_sides for weight in (0.1, 0.7)]
     out_of_range = [Rule((RuleTest("a", 1.0, None),), 9.0), Rule((RuleTest("a", None, -0.1),), -9.0)]
     model = RuleModel([Rule((RuleTest("a", 0.3, 0.3 + 1e-9),), 2.0), Rule((), -0.8), *cancelling, *out_of_range])
     (row,) = without_negligible(explain(case, model, probes.exhaustive_probes(UNIT_RANGES, model), ["id"])).collect()
@@ -134,8 +135,8 @@ def test_a_balanced_cohort_is_explained_by_every_feature(spark, data_dir, tmp_pa
 
 
 def test_the_reduced_model_is_explained_at_both_levels(spark, data_dir, tmp_path):
-    explained = case_studies.train_and_explain_concepts(spark, data_dir, str(tmp_path), concept="inflammation").toPandas()
-    vocabulary = saved_csv(tmp_path / "vocabulary")
+    result = case_studies.train_and_explain_concepts(spark, data_dir, str(tmp_path), concept="inflammation")
+    explained, vocabulary = result.toPandas(), saved_csv(tmp_path / "vocabulary")
     assert "los_hours" not in set(vocabulary.feature)
     assert set(explained.draw) == {1, 2, 3, 4}
     assert_consistent(explained)

@@ -17,8 +17,8 @@ def expected_loss(model, cases, members):
     """The accuracy lost when every row is tried with every row as its donor."""
     donors = cases[members].value_counts().reset_index(name="weight")
     pairs = cases.drop(columns=members).merge(donors, how="cross")
-    before = ((rule_probabilities(model.rules, cases) > 0.5) == cases.had_resistance).mean()
-    return before - np.average((rule_probabilities(model.rules, pairs) > 0.5) == pairs.had_resistance, weights=pairs.weight)
+    before, after = ((rule_probabilities(model.rules, rows) > 0.5) == rows.had_resistance for rows in (cases, pairs))
+    return before.mean() - np.average(after, weights=pairs.weight)
 
 
 @pytest.fixture(scope="module")
@@ -43,16 +43,18 @@ def test_feature_importance_is_near_its_expectation(spark, data_dir, stored_mode
 
     *top, rest = sorted(selection.top_features_with_rest(spark, data_dir).collect())
     assert [(row.feature, row.importance) for row in top] == [(row.feature, row.importance) for row in ranking[:8]]
-    assert rest[:4] == (9, "All Other Features (111)", 111, pytest.approx(np.mean([row.importance for row in ranking[8:]])))
+    assert rest[:3] == (9, "All Other Features (111)", 111)
+    assert rest.importance == pytest.approx(np.mean([row.importance for row in ranking[8:]]))
 
 
 def test_concept_importance_is_near_its_expectation(spark, data_dir, stored_model):
     model, cases = stored_model
-    members = stored(data_dir, "concept_members").to_pandas().query("feature in @model.features").groupby("concept").feature
+    vocabulary = stored(data_dir, "concept_members").to_pandas()
+    members = vocabulary[vocabulary.feature.isin(model.features)].groupby("concept").feature.agg(list)
     rows = selection.concept_shuffle_importance(spark, data_dir).collect()
-    assert {row.concept: row.member_count for row in rows} == dict(members.size())
+    assert {row.concept: row.member_count for row in rows} == dict(members.map(len))
     for row in rows:
-        assert abs(row.importance - expected_loss(model, cases, list(members.get_group(row.concept)))) <= 0.7 / np.sqrt(1_000)
+        assert abs(row.importance - expected_loss(model, cases, members[row.concept])) <= 0.7 / np.sqrt(1_000)
 
 
 @pytest.mark.parametrize("job", [selection.shuffle_importance, selection.concept_shuffle_importance])
@@ -61,12 +63,12 @@ def test_any_scorer_gives_what_the_shortcut_for_rules_gives(spark, data_dir, sto
 
 
 def test_importance_does_not_depend_on_the_layout(spark, tiny_dir, awkward_dir):
-    first, second = (sorted(selection.shuffle_importance(spark, folder).collect()) for folder in (tiny_dir, awkward_dir))
-    assert first == second
+    first, second = (selection.shuffle_importance(spark, folder).collect() for folder in (tiny_dir, awkward_dir))
+    assert sorted(first) == sorted(second)
 
 
 def test_members_of_a_group_come_from_one_donor(spark):
-    rows = spark.range(2_000).selectExpr("id", "int(id < 1000) AS a", "int(id < 1000) AS b", "0 AS unused", "1 AS label")
+    rows = spark.range(2_000).selectExpr("id", "int(id < 1000) AS a", "a AS b", "0 AS unused", "1 AS label")
     agree = FormulaScorer("int(a = b)", ["a", "b"])
     assert group_importance(rows, agree, {"both": ["a", "b"]}, "label", "id").collect() == [("both", 2, 0.0, 0.0)]
     alone = feature_importance(rows, agree, ["unused", "b", "a"], "label", "id")
@@ -92,7 +94,8 @@ def test_selection_reads_indexed_csv_files_too(spark, tiny_dir, tmp_path):
     write_csvs(str(tmp_path), indexed_files(read_table(spark, tiny_dir, "training_set")))
     files = (f"{tmp_path}/features", f"{tmp_path}/target")
     from_files = selection.select_and_retrain(spark, "unused", model_name="decision_tree", csv_files=files)
-    assert sorted(from_files.collect()) == sorted(selection.select_and_retrain(spark, tiny_dir, model_name="decision_tree").collect())
+    from_table = selection.select_and_retrain(spark, tiny_dir, model_name="decision_tree")
+    assert sorted(from_files.collect()) == sorted(from_table.collect())
 
 
 def test_ablation_compares_four_models(spark, data_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Rule models, the boosting fit, the candidate models and their metrics."""
 
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from wardsight.models.catalog import MODEL_NAMES, fit_model
 from wardsight.models.rules import Rule, RuleModel, RuleTest
 from wardsight.models.store import load_model
 from wardsight.operators import metrics
+from wardsight.operators.blocks import RowBlocks
 from wardsight.operators.sampling import held_out
 from wardsight.plans import evaluation, training
 from wardsight.runtime import small_frame
@@ -26,7 +28,8 @@ QUICK = BoostingSettings(max_trees=30, learning_rate=0.3, depth=3, validation_sh
 def planted(spark):
     """Unbalanced classes whose odds follow an interaction of a and b. The other two columns say nothing."""
     chance = np.random.default_rng(3)
-    frame = pd.DataFrame(chance.integers(0, 12, size=(40_000, 3)).astype(float), columns=["a", "b", "noise"]).assign(fixed=1.0)
+    frame = pd.DataFrame(chance.integers(0, 12, size=(40_000, 3)).astype(float), columns=["a", "b", "noise"])
+    frame["fixed"] = 1.0
     frame["label"] = (chance.random(len(frame)) < np.where((frame.a > 6) & (frame.b <= 4), 0.8, 0.1)).astype("int32")
     return frame, spark.createDataFrame(frame.reset_index()).cache()
 
@@ -71,7 +74,8 @@ def test_every_leaf_takes_the_penalised_newton_step_on_the_residuals_before_it(p
             assert leaf.weight == pytest.approx(0.3 * step, abs=1e-6)
             assert inside.sum() >= 20 and len(leaf.tests) <= 3
     p1 = rule_probabilities(fitted.model().rules, frame)
-    assert fitted.losses[-1].train == pytest.approx(-(weight * np.log(np.where(frame.label, p1, 1 - p1))).mean(), abs=1e-6)
+    log_loss = -np.log(np.where(frame.label, p1, 1 - p1))
+    assert fitted.losses[-1].train == pytest.approx((weight * log_loss).mean(), abs=1e-6)
 
 
 def test_the_first_splits_are_the_planted_ones(planted):
@@ -86,6 +90,20 @@ def test_boosting_ignores_the_layout_and_the_validation_rows(planted):
     assert fit(garbled.repartition(7), settings).trees == fit(rows, settings).trees
 
 
+def test_boosting_survives_the_loss_of_its_cached_blocks(spark, planted, monkeypatch):
+    undisturbed, total = fit(planted[1], QUICK), RowBlocks.total
+    scans = count()
+
+    def after_losing_the_cache(blocks, summarise):
+        if next(scans) in (3, 29):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached)
+        return total(blocks, summarise)
+
+    monkeypatch.setattr(RowBlocks, "total", after_losing_the_cache)
+    assert fit(planted[1], QUICK) == undisturbed
+
+
 def test_boosting_refuses_gaps(planted):
     with pytest.raises(Exception, match="fill null and NaN values first"):
         fit(planted[1].withColumn("a", F.nullif("a", F.lit(3.0))), QUICK)

@@ -26,7 +26,9 @@ def export_numbers(folder):
 def unpacked(result):
     frame = result.toArrow().to_pandas().set_index("hadm_id").sort_index()
     labs = {
-        f"{lab}_{kind}": column for kind in ("first", "max") for lab, column in zip(LABS, np.stack(frame[f"lab_{kind}"]).T)
+        f"{lab}_{kind}": column
+        for kind in ("first", "max")
+        for lab, column in zip(LABS, np.stack(frame[f"lab_{kind}"]).T)
     }
     return frame.join(pd.DataFrame(labs, index=frame.index))[MEASURED]
 
@@ -52,14 +54,17 @@ def impute_row_by_row(frame, sweeps=10, tolerance=1e-3):
 
 def test_percentages_round_half_to_even_and_emptiness_is_exact(spark):
     rows = spark.range(16).selectExpr("nullif(id, 0) AS one", "IF(id < 3, '', ' ') AS three", "id AS none")
-    assert sorted(missingness.missing_profile(rows).collect()) == [("one", 1, 6.2, False, 2), ("three", 3, 18.8, False, 1)]
-    counts = missingness.missing_counts(spark.range(10_000).selectExpr("IF(id = 0, 1D, NULL) AS rare", "double('NaN') AS no"))
+    profile = missingness.missing_profile(rows).collect()
+    assert sorted(profile) == [("one", 1, 6.2, False, 2), ("three", 3, 18.8, False, 1)]
+    sparse = spark.range(10_000).selectExpr("IF(id = 0, 1D, NULL) AS rare", "double('NaN') AS no")
+    counts = missingness.missing_counts(sparse)
     assert [row.missing_pct for row in counts.collect()] == [100.0, 100.0]
     assert missingness.empty_columns(counts) == ["no"]
 
 
 def test_histogram_bins_the_rounded_percentage(spark):
-    rows = spark.range(10_000).selectExpr(*(f"IF(id < {n}, NULL, 1) AS c{n}" for n in (0, 1, 1_996, 2_000, 8_000, 10_000)))
+    gaps = (0, 1, 1_996, 2_000, 8_000, 10_000)
+    rows = spark.range(10_000).selectExpr(*(f"IF(id < {n}, NULL, 1) AS c{n}" for n in gaps))
     histogram = missingness.missing_histogram(missingness.missing_counts(rows)).collect()
     assert [row.column_count for row in sorted(histogram)] == [1, 2, 0, 0, 2]
 
@@ -99,7 +104,8 @@ def test_approximate_medians_lie_near_the_middle(spark, data_dir):
 
 
 def test_chained_regression_recovers_a_line_and_fills_other_tables(spark):
-    rows = small_frame(spark, [(1, 3.0, None), (2, 5.0, None), (3, 7.0, None), (4, None, None)], "x int, y double, z double")
+    line = [(1, 3.0, None), (2, 5.0, None), (3, 7.0, None), (4, None, None)]
+    rows = small_frame(spark, line, "x int, y double, z double")
     imputer = ChainedImputer.fit(rows, ["x", "y", "z"], penalty=0.0)
     assert imputer.unobserved == ["z"]
     assert imputer.transform(rows).collect()[3] == (4.0, pytest.approx(9.0), None)
@@ -110,11 +116,13 @@ def test_chained_regression_recovers_a_line_and_fills_other_tables(spark):
 @pytest.mark.parametrize("tolerance", [0.0, 0.02])
 def test_chained_regressions_add_up_over_many_blocks(spark, tolerance):
     chance = np.random.default_rng(1)
-    values = chance.normal(size=(40_000, 1)) + chance.normal(size=(40_000, 7)) * np.arange(1, 8) / 4 + 50 * (np.arange(7) == 2)
+    values = chance.normal(size=(40_000, 1)) + chance.normal(size=(40_000, 7)) * np.arange(1, 8) / 4
+    values[:, 2] += 50
     frame = pd.DataFrame(np.where(chance.random(values.shape) < 0.3, np.nan, values), columns=list("abcdefg"))
     rows = spark.createDataFrame(frame.reset_index())
     filled = ChainedImputer.fit(rows, list(frame), max_sweeps=4, tolerance=tolerance).transform(rows).toPandas()
-    np.testing.assert_allclose(filled.set_index("index").sort_index(), impute_row_by_row(frame, 4, tolerance), atol=1e-9)
+    expected = impute_row_by_row(frame, 4, tolerance)
+    np.testing.assert_allclose(filled.set_index("index").sort_index(), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
@@ -137,7 +145,8 @@ def test_prepared_set_is_balanced_complete_and_saved(spark, awkward_dir, tmp_pat
     flags = drawn.filter(regex="_(first|max)$").isna().astype(float).add_suffix("_missing")
     expected = drawn.fillna(drawn.median()).dropna(axis=1).join(flags)
     assert set(long.feature) == set(expected.columns)
-    np.testing.assert_allclose(long.pivot(index="row_index", columns="feature")["feature_value"][expected.columns], expected)
+    wide = long.pivot(index="row_index", columns="feature", values="feature_value")
+    np.testing.assert_allclose(wide[expected.columns], expected)
 
     features = saved_csv(tmp_path / "features")
     assert list(features.columns) == ["row_index", *expected.columns]

@@ -84,7 +84,7 @@ def test_a_stream_picks_up_files_that_arrive_between_runs(spark, awkward_dir, tm
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_a_stream_stopped_inside_a_batch_counts_every_row_once(spark, awkward_dir, tmp_path, monkeypatch, after_writing):
+def test_a_stream_stopped_inside_a_batch_counts_rows_once(spark, awkward_dir, tmp_path, monkeypatch, after_writing):
     stop_at_upsert(monkeypatch, 2, after_writing=after_writing)
     with pytest.raises(Exception, match="Stopped"):
         jobs.stream_antibiotic_exposure(spark, awkward_dir, str(tmp_path), files_per_batch=1)
@@ -96,7 +96,8 @@ def test_a_refresh_stopped_inside_a_delivery_resumes(spark, awkward_dir, tmp_pat
     stop_at_upsert(monkeypatch, 3, after_writing=False)
     with pytest.raises(Stopped):
         admission_matrix_refresh(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(admission_matrix_refresh(spark, awkward_dir, str(tmp_path)), awkward_dir, ADMISSION_MATRIX_REFRESH_SQL)
+    resumed = admission_matrix_refresh(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, awkward_dir, ADMISSION_MATRIX_REFRESH_SQL)
 
 
 def test_labs_and_cultures_may_arrive_in_different_deliveries(spark, tiny_dir, tmp_path):

@@ -15,7 +15,8 @@ def labelled(spark, negatives, positives):
 
 
 @pytest.mark.parametrize(
-    ("rows", "share", "held_out"), [(11, 0.3, 4), (10, 0.3, 3), (100, 0.07, 7), (1, 0.3, 1), (0, 0.3, 0), (100_001, 0.3, 30_001)]
+    ("rows", "share", "held_out"),
+    [(11, 0.3, 4), (10, 0.3, 3), (100, 0.07, 7), (1, 0.3, 1), (0, 0.3, 0), (100_001, 0.3, 30_001)],
 )
 def test_split_holds_out_an_exact_share(spark, rows, share, held_out):
     sizes = dict(holdout_split(spark.range(rows), "id", share).groupBy("split").count().collect())
@@ -77,5 +78,5 @@ def test_jobs_deliver_whole_rows(spark, tiny_dir, tmp_path):
     jobs.explanation_cohort(spark, tiny_dir, str(tmp_path))
     assert stored(tmp_path, "cohort").shape == (2_000, 122)
     folds = jobs.admission_grouped_folds(spark, tiny_dir, str(tmp_path), group="micro_specimen_id", folds=3).collect()
-    tests = stored(tmp_path, "tests").to_pandas()
-    assert dict(tests.groupby(["micro_specimen_id", "fold"]).size()) == {(row[0], row.fold): row.test_count for row in folds}
+    tests = stored(tmp_path, "tests").to_pandas().groupby(["micro_specimen_id", "fold"]).size()
+    assert dict(tests) == {(row[0], row.fold): row.test_count for row in folds}

@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = dict(arguments.set) | ({"output_dir": arguments.output} if arguments.output else {})
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in parameters if name not in accepted]:
-        parser.error(f"{arguments.job} takes no {', '.join(unknown)}; its parameters are: {', '.join(accepted) or 'none'}")
+        parser.error(f"{arguments.job} takes no {', '.join(unknown)}; it takes {', '.join(accepted) or 'nothing'}")
     result = job(build_session(arguments.master), arguments.input, **parameters)
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -38,7 +38,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--result", help="save the job's result here as Parquet instead of showing its first rows")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     parser.add_argument(
-        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="job parameter, as JSON or text"
+        "--set",
+        action="append",
+        default=[],
+        type=_parameter,
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as JSON or plain text",
     )
     return parser
 

@@ -62,7 +62,9 @@ def select_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def pack_columns(df: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:
     """Replace each list of columns by one array of that name, in the place of its first member."""
-    packed = {members[0]: f"array({', '.join(map(quote, members))}) AS {name}" for name, members in arrays.items() if members}
+    packed = {
+        members[0]: f"array({', '.join(map(quote, members))}) AS {name}" for name, members in arrays.items() if members
+    }
     absorbed = {member for members in arrays.values() for member in members[1:]}
     return df.selectExpr(*(packed.get(name, quote(name)) for name in df.columns if name not in absorbed))
 

@@ -121,7 +121,8 @@ def fit_boosted_trees(
         return BoostedTrees(0.0, [], [])
 
     # Weights by side and class. Balancing gives both classes of a side the same total.
-    weights = sizes.sum(axis=1, keepdims=True) / (2 * np.maximum(sizes, 1)) if settings.balance_classes else np.ones((2, 2))
+    balancing = sizes.sum(axis=1, keepdims=True) / (2 * np.maximum(sizes, 1))
+    weights = balancing if settings.balance_classes else np.ones((2, 2))
     negative, positive = np.maximum(sizes[0] * weights[0], 0.5)
     prior = math.log(positive / negative)
     edges = [np.array(cuts[name]) for name in features]
@@ -240,7 +241,8 @@ def _scan(
         sums = np.empty((3, leaves, widths.sum()), dtype=np.int64)
         for total, (per_row, per_cell) in zip(sums, amounts):
             total[:] = np.bincount(slots, per_cell, total.size).reshape(total.shape)
-            total[:, first_bin + usual] = np.bincount(leaf, per_row, leaves)[:, None] - np.add.reduceat(total, first_bin, 1)
+            per_leaf, per_feature = np.bincount(leaf, per_row, leaves), np.add.reduceat(total, first_bin, axis=1)
+            total[:, first_bin + usual] = per_leaf[:, None] - per_feature
         return sums
 
     return loss_sums, *map(histogram, growing)

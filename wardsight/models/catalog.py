@@ -22,7 +22,13 @@ from wardsight.runtime import shared_folder
 MAIN_MODEL = "hist_boosting"
 
 PLAIN_BOOSTING = BoostingSettings(
-    max_trees=100, learning_rate=0.1, depth=3, min_leaf_rows=1, leaf_penalty=0.0, balance_classes=False, validation_share=0
+    max_trees=100,
+    learning_rate=0.1,
+    depth=3,
+    min_leaf_rows=1,
+    leaf_penalty=0.0,
+    balance_classes=False,
+    validation_share=0,
 )
 
 _ROWS_PER_PARTITION = (1_000, 200_000)
@@ -84,7 +90,8 @@ def _random_forest(task: _Task) -> Scorer:
 
 def _boosting(settings: BoostingSettings) -> Callable[[_Task], Scorer]:
     def fit(task: _Task) -> Scorer:
-        return fit_boosted_trees(task.rows, task.features, task.label, task.key, replace(settings, seed=task.seed)).model()
+        seeded = replace(settings, seed=task.seed)
+        return fit_boosted_trees(task.rows, task.features, task.label, task.key, seeded).model()
 
     return fit
 

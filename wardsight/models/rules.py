@@ -56,7 +56,8 @@ class RuleModel(Scorer):
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as the table that ``from_table`` loads."""
-        rows = [(number, [test._asdict() for test in rule.tests], rule.weight) for number, rule in enumerate(self.rules, 1)]
+        numbered = enumerate(self.rules, 1)
+        rows = [(number, [test._asdict() for test in rule.tests], rule.weight) for number, rule in numbered]
         return small_frame(spark, rows, as_ddl(SCHEMAS["risk_rules"]))
 
     def bounds(self) -> dict[str, set[float]]:

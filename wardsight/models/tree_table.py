@@ -26,7 +26,8 @@ def tree_nodes(cases: DataFrame, tree: Scorer, label: str) -> DataFrame:
         if node not in splits:
             return str(node)
         feature, threshold = splits[node]
-        return f"IF({quote(feature)} <= {double_literal(threshold)}, {leaf_under(2 * node)}, {leaf_under(2 * node + 1)})"
+        goes_left = f"{quote(feature)} <= {double_literal(threshold)}"
+        return f"IF({goes_left}, {leaf_under(2 * node)}, {leaf_under(2 * node + 1)})"
 
     leaves = cases.groupBy(F.expr(f"CAST({leaf_under(1)} AS INT) AS leaf")).agg(
         F.count("*").alias("row_count"), F.count_if(F.col(label) == 1).alias("resistant_count")
@@ -37,9 +38,8 @@ def tree_nodes(cases: DataFrame, tree: Scorer, label: str) -> DataFrame:
         .groupBy("node_id")
         .agg(F.sum("row_count").alias("row_count"), F.sum("resistant_count").alias("resistant_count"))
     )
-    one_per_split = small_frame(
-        cases.sparkSession, [(node, *split) for node, split in splits.items()], "node_id int, feature string, threshold double"
-    )
+    described = [(node, *split) for node, split in splits.items()]
+    one_per_split = small_frame(cases.sparkSession, described, "node_id int, feature string, threshold double")
     share = F.col("resistant_count") / F.col("row_count")
     return nodes.join(one_per_split, "node_id", "left").select(
         "node_id",

@@ -29,8 +29,7 @@ class RowBlocks(Generic[Block]):
     """The numeric ``columns`` of a table of ``rows`` rows, one block per Arrow batch. Use it as a context manager.
 
     ``prepare`` turns each batch's matrix into a block. Blocks keep their lineage, so those of a lost executor
-    are rebuilt from the table. Every core gets a task, unless that leaves fewer than ``min_rows_per_task`` rows,
-    below which sending a task's sums costs more than computing them.
+    are rebuilt from the table. Below ``min_rows_per_task``, sending a task's sums would cost more than computing them.
     """
 
     def __init__(
@@ -46,13 +45,12 @@ class RowBlocks(Generic[Block]):
                 yield pa.record_batch({"cells": [to_matrix(batch.column(0)).tobytes()]})
 
         width = len(columns)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / min_rows_per_task)))
-        packed = df.select(double_array(columns)).repartition(tasks).mapInArrow(pack, "cells binary")
+        values = _evenly_loaded(df.select(double_array(columns)), rows, min_rows_per_task)
+        packed = values.mapInArrow(pack, "cells binary")
         blocks = packed.rdd.map(lambda row: prepare(np.frombuffer(row.cells).reshape(-1, width)))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded = []
-        self._merge_depth = max(1, math.ceil(math.log(tasks, _SUMS_PER_MERGE)))
+        self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)))
 
     def total(self, summarise: Callable[[Block], Sums]) -> Sums:
         """Add up the arrays that ``summarise`` gives for each block, in a tree so that no process gets many."""
@@ -79,3 +77,12 @@ class RowBlocks(Generic[Block]):
     def _release_superseded(self) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
+
+
+def _evenly_loaded(df: DataFrame, rows: int, min_rows_per_task: int) -> DataFrame:
+    """Deal a small table out to as many cores as it can keep busy. A large, well-split one is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    fewest_tasks = math.ceil(rows / _MAX_ROWS_PER_TASK)
+    if fewest_tasks <= cores:
+        return df.repartition(min(cores, math.ceil(rows / min_rows_per_task)))
+    return df if df.rdd.getNumPartitions() >= fewest_tasks else df.repartition(fewest_tasks)

@@ -72,7 +72,8 @@ def admission_context(tables: Sources) -> DataFrame:
     """Demographics, lab features and antibiotic exposure of every admission with a known patient and a lab event."""
     people = having_lab_events(demographics(tables["admissions"], tables["patients"]), tables["labevents"])
     labs = lab_features(results_on_panel(tables), panel_labs(tables["lab_panel"]))
-    return with_exposure(people.join(labs, "hadm_id", "left"), tables["prescriptions"], DrugPanel.from_table(tables["drug_panel"]))
+    drugs = DrugPanel.from_table(tables["drug_panel"])
+    return with_exposure(people.join(labs, "hadm_id", "left"), tables["prescriptions"], drugs)
 
 
 def build_susceptibility_matrix(tables: Sources) -> DataFrame:

@@ -56,12 +56,13 @@ def link_shifts(rows: DataFrame, features: Sequence[str], label: str, period: st
     def share_of_period(name: str) -> Column:
         return (F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(Window.partitionBy(period, "feature"))
 
+    variance_of_change = F.expr("spread / (n + base_n - 1) * (1 / n + 1 / base_n)")
     compared = (
         cells.withColumns({f"base_{name}": in_rest_of_baseline(name) for name in ("n", "total", "squares")})
         .withColumns({"share": share_of_period("n"), "base_share": share_of_period("base_n")})
         .withColumn("change", F.expr(f"IF(least(n, base_n) >= {_MIN_BIN_ROWS}, total / n - base_total / base_n, NULL)"))
         .withColumn("spread", F.expr("squares + base_squares - pow(total + base_total, 2) / (n + base_n)"))
-        .withColumn("noise", F.expr("IF(change IS NULL OR spread < 1e-9, NULL, spread / (n + base_n - 1) * (1 / n + 1 / base_n))"))
+        .withColumn("noise", F.when(F.expr("change IS NOT NULL AND spread > 1e-9"), variance_of_change))
     )
     tested = compared.groupBy(period, "feature").agg(
         F.expr("sum(n * (change * change - noise)) / sum(n) AS excess"),

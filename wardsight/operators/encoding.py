@@ -63,9 +63,9 @@ class CategoryLevels:
 
     def dummy_rows(self, df: DataFrame, key: str) -> DataFrame:
         """One-hot encoding in long form: a 0/1 ``flag`` per ``key`` and ``dummy_name``. First levels have no dummy."""
-        dummies = self._dummies() if self._known_size is None else F.broadcast(self._dummies())
-        flag = F.col("category").eqNullSafe(F.col("level")).cast("int")
-        return stack_categories(df, self.columns, [key]).join(dummies, "attribute").select(key, "dummy_name", flag.alias("flag"))
+        stacked = stack_categories(df, self.columns, [key])
+        rows = lookup_join(stacked, self._dummies(), ["attribute"], lookup_rows=self._known_size)
+        return rows.selectExpr(key, "dummy_name", "CAST(category <=> level AS INT) AS flag")
 
     def with_dummies(self, df: DataFrame) -> DataFrame:
         """Replace each column by a 0/1 ``<column>_<level>`` for every level but its first.
@@ -83,8 +83,8 @@ class CategoryLevels:
         return with_expressions(df, flags).drop(*self.columns)
 
     def _dummies(self) -> DataFrame:
-        name = F.concat_ws("_", "attribute", "category")
-        return self.codes.where("code > 0").select("attribute", F.col("category").alias("level"), name.alias("dummy_name"))
+        later_levels = self.codes.where("code > 0")
+        return later_levels.selectExpr("attribute", "category AS level", "attribute || '_' || category AS dummy_name")
 
 
 def group_rare_levels(df: DataFrame, column: str, min_share: float = 0.01, other: str = "OTHER") -> DataFrame:

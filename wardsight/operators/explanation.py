@@ -35,7 +35,7 @@ SCORES = ("outval", "ymin", "ymax", "ci", "cu", "cinfl")
 
 
 def explain(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequence[str]) -> DataFrame:
-    """One row per case and probe: the ``keys`` that identify the case, ``unit``, ``input_value`` and the ``SCORES``.
+    """Per case and probe: the case's ``keys``, ``unit``, ``member_count``, ``input_value`` and the ``SCORES``.
 
     ``input_value`` is the case's own value, and null for a unit of several features.
     """
@@ -81,9 +81,8 @@ def without_negligible(explanations: DataFrame) -> DataFrame:
 
 def with_normalised_input(explanations: DataFrame, ranges: Ranges) -> DataFrame:
     """Append ``norm_value``: the input scaled from 0 to 1 over its range, or null for a constant feature."""
-    one_per_feature = small_frame(
-        explanations.sparkSession, [(name, *span) for name, span in ranges.items()], "unit string, _low double, _high double"
-    )
+    ends = [(name, low, high) for name, (low, high) in ranges.items()]
+    one_per_feature = small_frame(explanations.sparkSession, ends, "unit string, _low double, _high double")
     scaled = F.expr("try_divide(input_value - _low, _high - _low)")
     with_range = lookup_join(explanations, one_per_feature, ["unit"], "left", lookup_rows=len(ranges))
     return with_range.withColumn("norm_value", scaled).drop("_low", "_high")
@@ -111,7 +110,9 @@ def _with_scores(spans: DataFrame, full_span: Column | None = None) -> DataFrame
 
 def _one_row_per_unit(spans: DataFrame, probes: Sequence[Probe]) -> DataFrame:
     units = spans.select("*", F.posexplode(string_array(probe.unit for probe in probes)).alias("_place", "unit"))
-    return units.withColumns({name: F.col(name)[F.col("_place")] for name in ("input_value", "ymin", "ymax")})
+    per_probe = {name: F.col(name) for name in ("input_value", "ymin", "ymax")}
+    per_probe["member_count"] = array_of((str(len(probe.members)) for probe in probes), "INT")
+    return units.withColumns({name: values[F.col("_place")] for name, values in per_probe.items()})
 
 
 def _spans(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequence[str]) -> DataFrame:
@@ -119,9 +120,12 @@ def _spans(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequ
     columns = list(dict.fromkeys([*scorer.features, *(name for probe in probes for name in probe.members)]))
     require_numeric(cases, columns, "The table to explain")
     inputs = array_of((quote(probe.members[0]) if len(probe.members) == 1 else "NULL" for probe in probes), "DOUBLE")
-    packed = cases.select(F.struct(*keys).alias("_case"), double_array(columns).alias("_values"), inputs.alias("input_value"))
+    packed = cases.select(
+        F.struct(*keys).alias("_case"), double_array(columns).alias("_values"), inputs.alias("input_value")
+    )
     find_spans = _spans_by_rules if isinstance(scorer, RuleModel) else _spans_by_rescoring
-    return find_spans(spread(packed, "_case"), scorer, probes, columns).select("_case.*", "input_value", "outval", "ymin", "ymax")
+    spans = find_spans(spread(packed, "_case"), scorer, probes, columns)
+    return spans.select("_case.*", "input_value", "outval", "ymin", "ymax")
 
 
 def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Probe], columns: list[str]) -> DataFrame:

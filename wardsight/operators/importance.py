@@ -1,7 +1,7 @@
 """Permutation importance: the accuracy that a model loses when a feature, or a group of them, is shuffled.
 
 The rows are dealt at random into rings of a few hundred. In repeat r, every row takes the shuffled values from
-the row r places further round its ring. That is a true permutation in which each other row is an equally
+the row r places further along its ring. That is a true permutation in which each other row is an equally
 likely donor, and all features and repeats together need one shuffle of the table.
 """
 
@@ -57,7 +57,7 @@ def group_importance(
         return units.drop("number").withColumns({"importance": F.lit(0.0), "importance_std": F.lit(0.0)})
 
     rings = math.ceil(rows / _ROWS_PER_RING)
-    tasks = max(min(rings, cases.sparkSession.sparkContext.defaultParallelism), math.ceil(rings / _RINGS_PER_TASK))
+    tasks = max(cases.sparkSession.sparkContext.defaultParallelism, math.ceil(rings / _RINGS_PER_TASK))
     ticket = seeded_hash(seed, "shuffle", key)
     dealt = cases.select(
         F.pmod(ticket, F.lit(rings)).alias("_ring"),
@@ -82,7 +82,13 @@ def group_importance(
 
 
 def feature_importance(
-    cases: DataFrame, scorer: Scorer, features: Sequence[str], label: str, key: str, repeats: int = REPEATS, seed: int = SEED
+    cases: DataFrame,
+    scorer: Scorer,
+    features: Sequence[str],
+    label: str,
+    key: str,
+    repeats: int = REPEATS,
+    seed: int = SEED,
 ) -> DataFrame:
     """The importance of every single ``feature``, whether it is worth being ``kept``, and its ``importance_rank``."""
     importance = group_importance(cases, scorer, {name: [name] for name in features}, label, key, repeats, seed)
@@ -132,9 +138,8 @@ def _losses_by_rescoring(dealt: DataFrame, scorer: Scorer, shuffled: dict[int, l
     for place, name in enumerate(scorer.features):
         if numbers := [str(number) for number, members in shuffled.items() if place in members]:
             mixed_values[name] = f"IF(_number IN ({', '.join(numbers)}), _donor, _values)[{place}]"
-    return scorer.score(with_expressions(variants, mixed_values)).select(
-        F.col("_number").alias("number"), F.col("_repeat").alias("repeat"), (F.col("_was_right") - is_right).alias("lost")
-    )
+    rescored = scorer.score(with_expressions(variants, mixed_values))
+    return rescored.select("_number", "_repeat", F.col("_was_right") - is_right).toDF("number", "repeat", "lost")
 
 
 def _losses_by_rules(dealt: DataFrame, model: RuleModel, shuffled: dict[int, list[int]], repeats: int) -> DataFrame:

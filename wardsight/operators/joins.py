@@ -22,7 +22,7 @@ def lookup_join(
     lookup_rows: int | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Attach to each row of ``facts`` the one row of ``lookup`` with its key, by an inner or left join.
+    """Attach to each row of ``facts`` what ``lookup`` holds for its key, by an inner or left join.
 
     A lookup known to have few rows is broadcast. Otherwise every hot key is cut into shards of about
     ``rows_per_shard`` facts, and its lookup row is repeated once per shard. Adaptive execution cannot do that

@@ -57,11 +57,13 @@ def class_report(counts: DataFrame) -> DataFrame:
             cases,
         ),
     }
-    structs = [
-        F.struct(F.lit(line).alias("report_line"), *(scores[name].alias(name) for name in measures), support.alias("support"))
-        for line, (scores, support) in lines.items()
-    ]
-    return counts.select("*", F.inline(F.array(*structs))).drop(*OUTCOMES)
+
+    def line(name: str, scores: dict[str, Column], support: Column) -> Column:
+        values = (scores[measure].alias(measure) for measure in measures)
+        return F.struct(F.lit(name).alias("report_line"), *values, support.alias("support"))
+
+    report = F.array(*(line(name, *content) for name, content in lines.items()))
+    return counts.select("*", F.inline(report)).drop(*OUTCOMES)
 
 
 def exact_auc(scored: DataFrame, label: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.clinical import MISSING_SUFFIX
-from wardsight.functions.columns import array_of, quote, require_columns, string_array, with_expressions
+from wardsight.functions.columns import require_columns, with_expressions
 from wardsight.functions.scalars import percent
 from wardsight.operators.ranking import rank_report
+from wardsight.operators.summaries import observed_values, per_column
 
 # The bands of the missingness histogram: where each starts, in percent, and how severe it is.
 BAND_WIDTH = 20
@@ -19,19 +20,18 @@ BAND_SEVERITY = {0: "Low < 40%", 20: "Low < 40%", 40: "Moderate 40–80%", 60: "
 
 def missing_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN and the empty string into null in every column."""
-    return with_expressions(df, _observed(df))
+    return with_expressions(df, observed_values(df))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row per column, from one scan: ``column_name``, ``missing_count``, ``missing_pct`` and ``is_empty``."""
-    observed = array_of((f"count({value})" for value in _observed(df).values()), "BIGINT")
-    totals = df.agg(F.count("*").alias("rows"), observed.alias("observed"))
-    missing = F.col("rows") - F.col("observed")
-    return totals.select("rows", F.inline(F.arrays_zip(string_array(df.columns).alias("column_name"), "observed"))).select(
-        "column_name",
+    counted = per_column(df, df.columns, {"value_count": ("count({})", "BIGINT")})
+    missing = F.col("row_count") - F.col("value_count")
+    return counted.select(
+        F.col("feature").alias("column_name"),
         missing.alias("missing_count"),
-        percent(missing, F.col("rows")).alias("missing_pct"),
-        (F.col("observed") == 0).alias("is_empty"),
+        percent(missing, F.col("row_count")).alias("missing_pct"),
+        F.expr("row_count > 0 AND value_count = 0").alias("is_empty"),
     )
 
 
@@ -64,11 +64,5 @@ def missing_histogram(counts: DataFrame) -> DataFrame:
 def with_missing_indicators(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Append a 0/1 ``<column>_missing`` for each of ``columns``. Call this before filling the gaps."""
     require_columns(df, columns)
-    observed = _observed(df)
+    observed = observed_values(df)
     return with_expressions(df, {name + MISSING_SUFFIX: f"CAST({observed[name]} IS NULL AS INT)" for name in columns})
-
-
-def _observed(df: DataFrame) -> dict[str, str]:
-    """For each column, SQL for its value where it is observed and null where it is missing."""
-    templates = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
-    return {name: templates.get(kind, "{}").format(quote(name)) for name, kind in df.dtypes}

@@ -42,7 +42,9 @@ def exhaustive_probes(ranges: Ranges, model: RuleModel) -> list[Probe]:
     return probes
 
 
-def joint_probes(vocabulary: Vocabulary, ranges: Ranges, samples: int = CONCEPT_SAMPLES, seed: int = SEED) -> list[Probe]:
+def joint_probes(
+    vocabulary: Vocabulary, ranges: Ranges, samples: int = CONCEPT_SAMPLES, seed: int = SEED
+) -> list[Probe]:
     """Each concept's members together: all at their minimum, all at their maximum, and ``samples`` uniform draws."""
     probes = []
     for concept, members in vocabulary.items():

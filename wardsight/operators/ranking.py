@@ -39,11 +39,12 @@ def row_index(df: DataFrame, order: Sequence[str | Column], output: str) -> Data
 
 def shuffled_index(df: DataFrame, key: str, group: str, seed: int, output: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0, in a random order that only seed and keys determine."""
-    sliced = df.withColumn("_slice", F.pmod(seeded_hash(seed, "order", key), F.lit(_HASH_SLICES)))
+    ticket = seeded_hash(seed, "order", key)
+    sliced = df.withColumn("_slice", F.pmod(ticket, F.lit(_HASH_SLICES)))
     earlier = F.sum("count").over(Window.partitionBy(group).orderBy("_slice")) - F.col("count")
     starts = sliced.groupBy(group, "_slice").count().select(group, "_slice", earlier.alias("_start"))
-    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(seeded_hash(seed, "order", key), key))
-    return sliced.join(starts, [group, "_slice"]).withColumn(output, F.col("_start") + place - 1).drop("_slice", "_start")
+    place = F.col("_start") + F.row_number().over(Window.partitionBy(group, "_slice").orderBy(ticket, key)) - 1
+    return sliced.join(starts, [group, "_slice"]).withColumn(output, place).drop("_slice", "_start")
 
 
 def rank_report(report: DataFrame, value: str, name: str, output: str) -> DataFrame:

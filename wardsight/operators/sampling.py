@@ -18,7 +18,7 @@ from wardsight.operators.classes import class_sizes
 from wardsight.operators.joins import lookup_join
 from wardsight.operators.quantiles import OrderStatistics
 from wardsight.operators.ranking import row_index, shuffled_index
-from wardsight.runtime import SMALL_TABLE_ROWS
+from wardsight.runtime import SMALL_TABLE_ROWS, small_frame
 
 SEED = 42
 ROWS_PER_CLASS = 20_000
@@ -74,14 +74,13 @@ def draw_with_replacement(
 
     Returns the drawn rows in full with a ``draw`` number from 1. Only keys are ranked to make the draw.
     """
+    if draws < 1:
+        raise ValueError(f"At least one draw is needed, not {draws}")
     candidates = df.where(F.col(label).isin(*classes)).select(key, label)
     sizes = class_sizes(candidates, label)
-    if not sizes:
-        return df.limit(0).withColumn("draw", F.lit(0))
-    pools = [F.struct(F.lit(value).alias(label), F.lit(size).cast("bigint").alias("_size")) for value, size in sizes.items()]
     tickets = (
-        df.sparkSession.range(1, draws + 1)
-        .select(F.col("id").cast("int").alias("draw"), F.inline(F.array(*pools)))
+        small_frame(df.sparkSession, sizes.items(), f"{label} int, _size bigint")
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .select("draw", label, F.pmod(seeded_hash(seed, "draw", label, "draw"), F.col("_size")).alias("_place"))
     )
 

@@ -1,37 +1,57 @@
-"""Descriptive statistics of many numeric columns from one scan."""
+"""Statistics of many columns from one scan, with one result row per column."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.columns import double_array, require_numeric, string_array
-
-
-def column_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per ``feature`` and group: ``row_count``, the ``value_count`` without null and NaN, and minimum, mean and maximum."""
+from wardsight.functions.columns import array_of, quote, require_numeric, string_array
+
+# Each statistic's aggregate over a column's observed values, and its type.
+_STATISTICS = {
+    "value_count": ("count({})", "BIGINT"),
+    "min_value": ("min({})", "DOUBLE"),
+    "mean_value": ("avg({})", "DOUBLE"),
+    "max_value": ("max({})", "DOUBLE"),
+}
+RANGE = ("min_value", "max_value")
+
+
+def observed_values(df: DataFrame) -> dict[str, str]:
+    """For each column, SQL for its value where it is observed, and null where it is null, NaN or empty text."""
+    templates = {"double": "nanvl({}, NULL)", "float": "nanvl({}, NULL)", "string": "nullif({}, '')"}
+    return {name: templates.get(kind, "{}").format(quote(name)) for name, kind in df.dtypes}
+
+
+def per_column(
+    df: DataFrame, columns: Sequence[str], statistics: Mapping[str, tuple[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``feature`` and group: the ``row_count`` and the ``statistics``, each a SQL aggregate of ``{}`` and a type.
+
+    The table is aggregated while it is wide, and only the single row of results is turned on its side.
+    """
+    observed = observed_values(df)
+    arrays = [
+        array_of((aggregate.format(observed[name]) for name in columns), kind).alias(statistic)
+        for statistic, (aggregate, kind) in statistics.items()
+    ]
+    totals = df.groupBy(*by).agg(F.count("*").alias("row_count"), *arrays)
+    rows = totals.select(*by, "row_count", F.inline(F.arrays_zip(string_array(columns).alias("feature"), *statistics)))
+    return rows.select("feature", *by, "row_count", *statistics)
+
+
+def column_summary(
+    df: DataFrame, columns: Sequence[str], statistics: Sequence[str] = tuple(_STATISTICS), by: Sequence[str] = ()
+) -> DataFrame:
+    """Any of ``value_count``, ``min_value``, ``mean_value`` and ``max_value`` of numeric columns, skipping gaps."""
     require_numeric(df, columns)
-    value = F.nanvl("value", F.lit(None))
-    return (
-        df.select(*by, F.posexplode(double_array(columns)).alias("feature", "value"))
-        .groupBy("feature", *by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            F.avg(value).alias("mean_value"),
-            F.max(value).alias("max_value"),
-        )
-        .withColumn("feature", string_array(columns)[F.col("feature")])
-    )
+    return per_column(df, columns, {name: _STATISTICS[name] for name in statistics}, by)
 
 
 def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The least and greatest value of each column. Both are NaN for a column without any."""
-    found = {
-        row.feature: (row.min_value, row.max_value)
-        for row in column_summary(df, columns).where("value_count > 0").select("feature", "min_value", "max_value").collect()
-    }
-    return {name: found.get(name, (float("nan"), float("nan"))) for name in columns}
+    rows = column_summary(df, columns, RANGE).fillna(math.nan, list(RANGE)).collect()
+    return {row.feature: (row.min_value, row.max_value) for row in rows}

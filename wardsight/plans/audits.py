@@ -26,13 +26,16 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     admissions = tables["admissions"]
     with_patient = admissions.join(_present(tables["patients"], "subject_id", "known"), "subject_id", "left")
-    with_item = tables["labevents"].join(broadcast_if_small(_present(tables["d_labitems"], "itemid", "known")), "itemid", "left")
+    items = broadcast_if_small(_present(tables["d_labitems"], "itemid", "known"))
+    with_item = tables["labevents"].join(items, "itemid", "left")
     unknown = F.col("known").isNull()
     totals = {
         "admissions": with_patient.agg(
             *_failures({"unknown_patient": unknown, "bad_interval": _bad_interval("admittime", "dischtime")})
         ),
-        "labevents": _event_failures(with_item, admissions, {"unknown_item": unknown, "no_number": ~is_number("valuenum")}),
+        "labevents": _event_failures(
+            with_item, admissions, {"unknown_item": unknown, "no_number": ~is_number("valuenum")}
+        ),
         "microbiologyevents": _event_failures(
             tables["microbiologyevents"], admissions, {"odd_result": ~F.col("interpretation").isin("R", "S", "I")}
         ),
@@ -68,7 +71,9 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(cultures, "hadm_id", "left")
         .join(_present(tables["labevents"], "hadm_id", "has_lab").distinct(), "hadm_id", "left")
     )
-    stays_left = [F.expr(f"count_if({' AND '.join(CRITERIA[:step])}) AS {name}") for step, name in enumerate(CRITERIA, 1)]
+    stays_left = [
+        F.count_if(F.expr(" AND ".join(CRITERIA[:step]))).alias(name) for step, name in enumerate(CRITERIA, 1)
+    ]
     steps = [
         F.struct(
             F.lit(step).alias("step_no"),
@@ -98,7 +103,8 @@ def panel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     same_lab = Window.partitionBy("feature")
     mixed = ~F.min("valueuom").over(same_lab).eqNullSafe(F.max("valueuom").over(same_lab))
-    return _for_every_lab(tables, merged).fillna(0, ["result_count", "admission_count"]).withColumn("mixed_units", mixed)
+    covered = _for_every_lab(tables, merged).fillna(0, ["result_count", "admission_count"])
+    return covered.withColumn("mixed_units", mixed)
 
 
 def lab_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the source audits compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the source audits compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.plans.extraction_sql import PANEL_RESULTS_SQL, SUSCEPTIBILITY_TESTS_SQL
 
@@ -38,7 +38,8 @@ _CONDITIONS = {
 
 _STEPS = " UNION ALL ".join(
     f"""
-    SELECT {step} AS step_no, '{name}' AS criterion, count(*) AS admission_count, count(DISTINCT subject_id) AS patient_count
+    SELECT {step} AS step_no, '{name}' AS criterion,
+           count(*) AS admission_count, count(DISTINCT subject_id) AS patient_count
     FROM admissions WHERE {" AND ".join(list(_CONDITIONS.values())[:step])}
     """
     for step, name in enumerate(_CONDITIONS, 1)

@@ -32,13 +32,18 @@ def explain_by_features(drawn: DataFrame, scorer: Scorer, ranges: probes.Ranges)
 
 
 def explain_by_concepts(
-    drawn: DataFrame, scorer: Scorer, ranges: probes.Ranges, vocabulary: probes.Vocabulary, concept: str = DRILL_DOWN_CONCEPT
+    drawn: DataFrame,
+    scorer: Scorer,
+    ranges: probes.Ranges,
+    vocabulary: probes.Vocabulary,
+    concept: str = DRILL_DOWN_CONCEPT,
 ) -> DataFrame:
     """One row per drawn case and concept, and one per member of the ``concept`` that is broken down."""
     others = {name: members for name, members in vocabulary.items() if name != concept}
     columns = ["draw", "unit_kind", "unit", CASE_KEY, *SCORES]
-    whole = explain(drawn, scorer, probes.joint_probes(others, ranges), _DRAWN_CASE).withColumn("unit_kind", F.lit("concept"))
-    return whole.select(columns).union(drill_down(drawn, scorer, vocabulary, concept, ranges, _DRAWN_CASE).select(columns))
+    whole = explain(drawn, scorer, probes.joint_probes(others, ranges), _DRAWN_CASE)
+    broken_down = drill_down(drawn, scorer, vocabulary, concept, ranges, _DRAWN_CASE)
+    return whole.withColumn("unit_kind", F.lit("concept")).select(columns).union(broken_down.select(columns))
 
 
 def train_and_explain(
@@ -67,7 +72,8 @@ def train_and_explain_cohort(
     scorer, drawn, ranges = _fit_and_draw(experiment, model_name, draws, classes=[0, 1])
     explained = explain(drawn, scorer, probes.sweep_probes(ranges), [LABEL, *_DRAWN_CASE])
     scaled = with_normalised_input(explained, value_ranges(drawn, experiment.features))
-    result = checkpointed(scaled.selectExpr(LABEL, "draw", "unit AS feature", CASE_KEY, "input_value", "norm_value", *SCORES))
+    columns = [LABEL, "draw", "unit AS feature", CASE_KEY, "input_value", "norm_value", *SCORES]
+    result = checkpointed(scaled.selectExpr(*columns))
     write_csv(result, f"{output_folder(spark, output_dir, 'train_and_explain_cohort')}/explanations")
     return result
 

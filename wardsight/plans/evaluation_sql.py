@@ -1,4 +1,4 @@
-"""What the scoring and evaluation jobs compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the scoring and evaluation jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.clinical import CATEGORIES
 from wardsight.plans.extraction_sql import ADMISSION_DEMOGRAPHICS_SQL, LAB_FEATURES_SQL, lab_list
@@ -16,8 +16,9 @@ def scored(table: str, key: str) -> str:
     features = "COLUMNS('^(age|los_hours|hospital_expire_flag|.*_first|.*_max|.*_missing)$')"
     rules_met = f"""
     SELECT {key}, weight
-    FROM (UNPIVOT (SELECT {key}, {features}::DOUBLE FROM {table}) ON COLUMNS(* EXCLUDE ({key})) INTO NAME feature VALUE x)
-    JOIN ({RULE_TESTS_SQL}) USING (feature)
+    FROM (
+        UNPIVOT (SELECT {key}, {features}::DOUBLE FROM {table}) ON COLUMNS(* EXCLUDE ({key})) INTO NAME feature VALUE x
+    ) JOIN ({RULE_TESTS_SQL}) USING (feature)
     WHERE x > above AND x <= upto GROUP BY {key}, rule_id, weight, test_count HAVING count(*) = test_count
     """
     return f"""
@@ -35,8 +36,10 @@ def _ratio(numerator: str, denominator: str) -> str:
 SCORED_CASES_SQL = scored("training_set", "row_id")
 
 _METRICS = f"""
-count(*) FILTER (had_resistance = 1 AND prediction = 1) AS tp, count(*) FILTER (had_resistance = 0 AND prediction = 1) AS fp,
-count(*) FILTER (had_resistance = 1 AND prediction = 0) AS fn, count(*) FILTER (had_resistance = 0 AND prediction = 0) AS tn,
+count(*) FILTER (had_resistance = 1 AND prediction = 1) AS tp,
+count(*) FILTER (had_resistance = 0 AND prediction = 1) AS fp,
+count(*) FILTER (had_resistance = 1 AND prediction = 0) AS fn,
+count(*) FILTER (had_resistance = 0 AND prediction = 0) AS tn,
 {_ratio("tp + tn", "count(*)")} AS accuracy, {_ratio("2 * tp", "2 * tp + fp + fn")} AS f1_score,
 {_ratio("tp", "tp + fn")} AS recall, {_ratio("tp", "tp + fp")} AS "precision"
 """
@@ -55,13 +58,16 @@ PER_CLASS_REPORT_SQL = f"""
 WITH cells AS ({CONFUSION_COUNTS_SQL}),
 totals AS (
     SELECT class, sum(case_count) FILTER (had_resistance = class AND prediction = class) AS hits,
-           sum(case_count) FILTER (prediction = class) AS predicted, sum(case_count) FILTER (had_resistance = class) AS cases
+           sum(case_count) FILTER (prediction = class) AS predicted,
+           sum(case_count) FILTER (had_resistance = class) AS cases
     FROM (SELECT *, unnest([0, 1]) AS class FROM cells) GROUP BY class
 ),
 classes AS (
-    SELECT *, {_ratio("hits", "predicted")} AS p, {_ratio("hits", "cases")} AS r, {_ratio("2 * p * r", "p + r")} AS f FROM totals
+    SELECT *, {_ratio("hits", "predicted")} AS p, {_ratio("hits", "cases")} AS r, {_ratio("2 * p * r", "p + r")} AS f
+    FROM totals
 )
-SELECT class::VARCHAR AS report_line, p AS "precision", r AS recall, f AS f1_score, cases::BIGINT AS support FROM classes
+SELECT class::VARCHAR AS report_line, p AS "precision", r AS recall, f AS f1_score, cases::BIGINT AS support
+FROM classes
 UNION ALL SELECT 'accuracy', NULL, NULL, {_ratio("sum(hits)", "sum(cases)")}, sum(cases)::BIGINT FROM classes
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(cases)::BIGINT FROM classes
 UNION ALL SELECT 'weighted avg', {", ".join(_ratio(f"sum({score} * cases)", "sum(cases)") for score in "prf")},

@@ -31,7 +31,8 @@ class Experiment:
     @classmethod
     def split(cls, cases: DataFrame, test_share: float = sampling.TEST_SHARE, seed: int = sampling.SEED) -> Experiment:
         """Hold out test rows. Every column but the key and the label is a feature."""
-        return cls(sampling.holdout_split(cases, CASE_KEY, test_share, seed), columns_except(cases, CASE_KEY, LABEL), seed)
+        features = columns_except(cases, CASE_KEY, LABEL)
+        return cls(sampling.holdout_split(cases, CASE_KEY, test_share, seed), features, seed)
 
     @property
     def train(self) -> DataFrame:

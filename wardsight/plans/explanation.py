@@ -1,15 +1,15 @@
 """Explaining a stored model's score of every case by contextual importance, utility and influence.
 
 Each job's ``model`` is a fitted scorer or the folder of a saved one. By default it is the ``risk_rules`` table.
+``where`` is a SQL condition that picks other cases than the resistant ones, such as ``row_id IN (7, 12)``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardsight.clinical import CASE_KEY, LABEL
-from wardsight.functions.columns import array_of, columns_except, string_array
+from wardsight.functions.columns import columns_except
 from wardsight.models.rules import RuleModel
 from wardsight.models.scorers import Scorer
 from wardsight.models.store import resolve_model
@@ -22,39 +22,48 @@ from wardsight.operators.explanation import (
     with_normalised_input,
     without_negligible,
 )
-from wardsight.operators.summaries import column_summary, value_ranges
+from wardsight.operators.summaries import RANGE, column_summary, value_ranges
 from wardsight.runtime import output_folder
 from wardsight.sources.csv_files import write_csv, write_reports
 from wardsight.sources.tables import read_table
 
 DRILL_DOWN_CONCEPT = "acid_base"
-_RESISTANT = f"{LABEL} = 1"
+RESISTANT_CASES = f"{LABEL} = 1"
 _PER_FEATURE = (CASE_KEY, "unit AS feature", "input_value", *SCORES)
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of every feature, which is the context within which explanations vary it."""
     cases = read_table(spark, data_dir, "training_set")
-    return column_summary(cases, columns_except(cases, CASE_KEY, LABEL)).select("feature", "min_value", "max_value")
+    return column_summary(cases, columns_except(cases, CASE_KEY, LABEL), RANGE).drop("row_count")
 
 
 def explain_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Scorer | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Scorer | str | None = None,
+    where: str = RESISTANT_CASES,
 ) -> DataFrame:
     """Explain every resistant case by each feature that can move its score, exactly. Saves ``explanations`` as CSV."""
     cases, scorer, ranges = _context(spark, data_dir, model)
-    explained = explain(cases.where(_RESISTANT), scorer, _exhaustive(ranges, scorer), [CASE_KEY])
+    explained = explain(cases.where(where), scorer, _exhaustive(ranges, scorer), [CASE_KEY])
     result = without_negligible(explained).selectExpr(*_PER_FEATURE)
     write_csv(result, f"{output_folder(spark, output_dir, 'explain_features')}/explanations")
     return result
 
 
 def explain_features_sampled(
-    spark: SparkSession, data_dir: str, model: Scorer | str | None = None, samples: int = probes.FEATURE_SAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    model: Scorer | str | None = None,
+    where: str = RESISTANT_CASES,
+    samples: int = probes.FEATURE_SAMPLES,
 ) -> DataFrame:
     """Explain every resistant case by each feature from evenly spaced probes, which works for any kind of model."""
     cases, scorer, ranges = _context(spark, data_dir, model)
-    return explain(cases.where(_RESISTANT), scorer, probes.sweep_probes(ranges, samples), [CASE_KEY]).selectExpr(*_PER_FEATURE)
+    explained = explain(cases.where(where), scorer, probes.sweep_probes(ranges, samples), [CASE_KEY])
+    return explained.selectExpr(*_PER_FEATURE)
 
 
 def explanations_by_value(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
@@ -77,6 +86,7 @@ def explain_concepts(
     data_dir: str,
     output_dir: str | None = None,
     model: Scorer | str | None = None,
+    where: str = RESISTANT_CASES,
     samples: int = probes.CONCEPT_SAMPLES,
 ) -> DataFrame:
     """Explain every resistant case in clinical terms, by varying all members of each concept together.
@@ -85,23 +95,24 @@ def explain_concepts(
     """
     cases, scorer, ranges = _context(spark, data_dir, model)
     vocabulary = probes.read_vocabulary(read_table(spark, data_dir, "concept_members"), scorer.features)
-    write_reports(output_folder(spark, output_dir, "explain_concepts"), vocabulary=probes.vocabulary_table(spark, vocabulary))
-    explained = explain(cases.where(_RESISTANT), scorer, probes.joint_probes(vocabulary, ranges, samples), [CASE_KEY])
-    sizes = F.map_from_arrays(string_array(vocabulary), array_of((str(len(members)) for members in vocabulary.values()), "INT"))
-    return explained.select(CASE_KEY, F.col("unit").alias("concept"), sizes[F.col("unit")].alias("member_count"), *SCORES)
+    folder = output_folder(spark, output_dir, "explain_concepts")
+    write_reports(folder, vocabulary=probes.vocabulary_table(spark, vocabulary))
+    explained = explain(cases.where(where), scorer, probes.joint_probes(vocabulary, ranges, samples), [CASE_KEY])
+    return explained.selectExpr(CASE_KEY, "unit AS concept", "member_count", *SCORES)
 
 
 def explain_concept_members(
     spark: SparkSession,
     data_dir: str,
     model: Scorer | str | None = None,
+    where: str = RESISTANT_CASES,
     concept: str = DRILL_DOWN_CONCEPT,
     samples: int = probes.CONCEPT_SAMPLES,
 ) -> DataFrame:
     """For every resistant case, how much of one concept's effect each of its members can produce alone."""
     cases, scorer, ranges = _context(spark, data_dir, model)
     vocabulary = probes.read_vocabulary(read_table(spark, data_dir, "concept_members"), scorer.features)
-    explained = drill_down(cases.where(_RESISTANT), scorer, vocabulary, concept, ranges, [CASE_KEY], samples)
+    explained = drill_down(cases.where(where), scorer, vocabulary, concept, ranges, [CASE_KEY], samples)
     members = explained.where("unit_kind = 'member'")
     return members.selectExpr(CASE_KEY, "unit AS feature", "concept_ymin", "concept_ymax", *SCORES)
 

@@ -1,4 +1,4 @@
-"""What the exact explanation jobs compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the exact explanation jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.plans.evaluation_sql import RULE_TESTS_SQL, SCORED_CASES_SQL
 from wardsight.plans.preparation_sql import CASE_CELLS_SQL
@@ -13,7 +13,10 @@ WITH tests AS ({RULE_TESTS_SQL}),
 cells AS (SELECT * FROM ({CASE_CELLS_SQL}) WHERE feature IN (SELECT feature FROM tests)),
 probes AS (
     SELECT DISTINCT feature, least(greatest(bound, min_value), max_value) AS probe
-    FROM (SELECT *, unnest([above, upto, min_value, max_value]) AS bound FROM tests JOIN ({FEATURE_RANGES_SQL}) USING (feature))
+    FROM (
+        SELECT *, unnest([above, upto, min_value, max_value]) AS bound
+        FROM tests JOIN ({FEATURE_RANGES_SQL}) USING (feature)
+    )
 ),
 probed AS (
     SELECT feature, probe, rule_id, bool_and(probe > above AND probe <= upto)::INT AS probe_passes
@@ -33,7 +36,8 @@ changes AS (
 SELECT row_id, had_resistance, feature, input_value, p1 AS outval,
        1 / (1 + exp(-(z + coalesce(down, 0)))) AS ymin, 1 / (1 + exp(-(z + coalesce(up, 0)))) AS ymax,
        ymax - ymin AS ci, coalesce((outval - ymin) / nullif(ci, 0), 0) AS cu, ci * (cu - 0.5) AS cinfl
-FROM cells JOIN (SELECT row_id, z, p1 FROM ({SCORED_CASES_SQL})) USING (row_id) LEFT JOIN changes USING (row_id, feature)
+FROM cells JOIN (SELECT row_id, z, p1 FROM ({SCORED_CASES_SQL})) USING (row_id)
+LEFT JOIN changes USING (row_id, feature)
 """
 
 EXPLAIN_FEATURES_SQL = f"""

@@ -11,7 +11,7 @@ from wardsight.functions.columns import columns_with_suffix
 from wardsight.operators import classes, cultures, missingness
 from wardsight.operators.encoding import stack_categories
 from wardsight.operators.exposure import DrugPanel, resistance_by_prior_exposure
-from wardsight.operators.summaries import column_summary
+from wardsight.operators.summaries import per_column
 from wardsight.plans.preparation import measurements
 from wardsight.runtime import output_folder, pinned, small_frame
 from wardsight.sources.csv_files import write_reports
@@ -41,28 +41,28 @@ def missingness_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ordering a lab is informative: resistance where it was measured and where it was not."""
     export = read_table(spark, data_dir, "cohort_export")
-    per_class = column_summary(export, columns_with_suffix(export, ["_first"]), by=[LABEL])
-    kinds = {"measured": F.col("value_count"), "unmeasured": F.col("row_count") - F.col("value_count")}
-    return per_class.groupBy(F.regexp_replace("feature", "_first$", "").alias("feature")).agg(
-        *(F.sum(rows).alias(f"{kind}_count") for kind, rows in kinds.items()),
-        *(F.try_divide(F.sum(rows * F.col(LABEL)), F.sum(rows)).alias(f"{kind}_resistant_share") for kind, rows in kinds.items()),
-    )
+    kinds = {"measured": "{} IS NOT NULL", "unmeasured": "{} IS NULL"}
+    counts = {f"{kind}_count": (f"count_if({test})", "BIGINT") for kind, test in kinds.items()}
+    shares = {f"{kind}_resistant_share": (f"avg(IF({test}, {LABEL}, NULL))", "DOUBLE") for kind, test in kinds.items()}
+    per_lab = per_column(export, columns_with_suffix(export, ["_first"]), counts | shares).drop("row_count")
+    return per_lab.withColumn("feature", F.regexp_replace("feature", "_first$", ""))
 
 
 def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export column's type and missing cells, and what preparation will do with it."""
     export = read_table(spark, data_dir, "cohort_export")
-    roles = {LABEL: "label", **dict.fromkeys(CATEGORIES, "category"), **dict.fromkeys(measurements(export), "feature")}
-    columns = small_frame(
-        spark,
-        [
-            (field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType), roles.get(field.name, "metadata"))
-            for field in export.schema
-        ],
-        "column_name string, data_type string, is_numeric boolean, role string",
+    roles = dict.fromkeys(export.columns, "metadata") | {LABEL: "label"}
+    roles |= dict.fromkeys(CATEGORIES, "category") | dict.fromkeys(measurements(export), "feature")
+    described = [
+        (field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType), roles[field.name])
+        for field in export.schema
+    ]
+    return (
+        small_frame(spark, described, "column_name string, data_type string, is_numeric boolean, role string")
+        .join(missingness.missing_counts(export), "column_name")
+        .withColumn("reaches_model", F.expr("role = 'feature' AND NOT is_empty"))
+        .drop("missing_pct", "is_empty")
     )
-    audited = columns.join(missingness.missing_counts(export), "column_name")
-    return audited.withColumn("reaches_model", F.expr("role = 'feature' AND NOT is_empty")).drop("missing_pct", "is_empty")
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

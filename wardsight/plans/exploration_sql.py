@@ -1,4 +1,4 @@
-"""What the exploration jobs compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the exploration jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.clinical import CATEGORIES, LABS
 from wardsight.plans.extraction_sql import ANTIBIOTIC_ORDERS_SQL, SUSCEPTIBILITY_TESTS_SQL, with_antibiotic
@@ -17,17 +17,21 @@ _MISSING_COUNTS = " UNION ALL ".join(
 
 MISSING_PROFILE_SQL = f"""
 SELECT column_name, missing_count, round_even(missing_count::DOUBLE / row_count * 100 * 10, 0) / 10 AS missing_pct,
-       missing_count = row_count AS is_empty, row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS missing_rank
+       missing_count = row_count AS is_empty,
+       row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS missing_rank
 FROM ({_MISSING_COUNTS}) WHERE missing_count > 0
 """
 
 MISSINGNESS_REPORT_SQL = f"""
 WITH bins AS (SELECT stage, unnest([0, 20, 40, 60, 80]) AS bin_start FROM (VALUES ('before'), ('after')) stages(stage))
 SELECT stage, bin_start, bin_start || '–' || (bin_start + 20) || '%' AS bin_label,
-       CASE WHEN bin_start < 40 THEN 'Low < 40%' WHEN bin_start < 80 THEN 'Moderate 40–80%' ELSE 'High ≥ 80%' END AS severity,
+       CASE WHEN bin_start < 40 THEN 'Low < 40%'
+            WHEN bin_start < 80 THEN 'Moderate 40–80%'
+            ELSE 'High ≥ 80%' END AS severity,
        count(column_name) AS column_count
 FROM bins LEFT JOIN ({MISSING_PROFILE_SQL})
-  ON missing_pct >= bin_start AND (missing_pct < bin_start + 20 OR bin_start = 80) AND (stage = 'before' OR NOT is_empty)
+  ON missing_pct >= bin_start AND (missing_pct < bin_start + 20 OR bin_start = 80)
+ AND (stage = 'before' OR NOT is_empty)
 GROUP BY stage, bin_start
 """
 
@@ -37,7 +41,7 @@ SELECT column_name, data_type, data_type != 'string' AS is_numeric,
             WHEN column_name IN {CATEGORIES} THEN 'category'
             WHEN regexp_full_match(column_name, 'age|los_hours|hospital_expire_flag|.*_first|.*_max') THEN 'feature'
             ELSE 'metadata' END AS role,
-       missing_count, role = 'feature' AND missing_count < row_count AS reaches_model
+       missing_count, role = 'feature' AND missing_count < greatest(row_count, 1) AS reaches_model
 FROM ({_MISSING_COUNTS})
 """
 
@@ -45,7 +49,8 @@ CLASS_COUNTS_SQL = "SELECT had_resistance, count(*) AS row_count FROM cohort_exp
 
 MISSINGNESS_BY_OUTCOME_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{lab}' AS feature, count(*) FILTER (measured) AS measured_count, count(*) FILTER (NOT measured) AS unmeasured_count,
+    SELECT '{lab}' AS feature, count(*) FILTER (measured) AS measured_count,
+           count(*) FILTER (NOT measured) AS unmeasured_count,
            avg(had_resistance) FILTER (measured) AS measured_resistant_share,
            avg(had_resistance) FILTER (NOT measured) AS unmeasured_resistant_share
     FROM (SELECT had_resistance, coalesce(NOT isnan({lab}_first), FALSE) AS measured FROM cohort_export)
@@ -80,7 +85,8 @@ SELECT antibiotic, exposed, {TEST_TOTALS}
 FROM (
     SELECT antibiotic, interpretation, EXISTS (
         SELECT 1 FROM drug_orders given
-        WHERE given.hadm_id = test.hadm_id AND given.antibiotic = test.antibiotic AND given.starttime < test.culture_time
+        WHERE given.hadm_id = test.hadm_id AND given.antibiotic = test.antibiotic
+          AND given.starttime < test.culture_time
     ) AS exposed
     FROM ({with_antibiotic("tests", "ab_name")}) test
 ) GROUP BY antibiotic, exposed

@@ -1,4 +1,4 @@
-"""What the extraction jobs compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the extraction jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.clinical import ANTIBIOTICS, DEMOGRAPHICS, LABS
 
@@ -48,7 +48,9 @@ FROM ({PANEL_RESULTS_SQL}) GROUP BY hadm_id, feature
 """
 
 _PIVOTED_LABS = ", ".join(
-    f"max(CASE feature WHEN '{lab}' THEN {kind}_valuenum END) AS {lab}_{kind}" for lab in LABS for kind in ("first", "max")
+    f"max(CASE feature WHEN '{lab}' THEN {kind}_valuenum END) AS {lab}_{kind}"
+    for lab in LABS
+    for kind in ("first", "max")
 )
 
 LAB_FEATURES_SQL = f"SELECT hadm_id, {_PIVOTED_LABS} FROM ({LAB_FIRST_AND_PEAK_SQL}) GROUP BY hadm_id"
@@ -70,8 +72,9 @@ JOIN ({ADMISSION_RESISTANCE_TARGET_SQL}) USING (hadm_id)
 ADMISSION_MATRIX_REFRESH_SQL = f"""
 SELECT * FROM ({ADMISSION_MATRIX_SQL}) JOIN (
     SELECT hadm_id, coalesce(max(year(storetime)), 0)::INT AS last_delivery
-    FROM (SELECT hadm_id, storetime FROM ({PANEL_RESULTS_SQL}) UNION ALL SELECT hadm_id, storetime FROM microbiologyevents)
-    GROUP BY hadm_id
+    FROM (
+        SELECT hadm_id, storetime FROM ({PANEL_RESULTS_SQL}) UNION ALL SELECT hadm_id, storetime FROM microbiologyevents
+    ) GROUP BY hadm_id
 ) USING (hadm_id)
 """
 
@@ -88,7 +91,8 @@ FROM ({with_antibiotic("prescriptions", "drug")}) WHERE hadm_id IS NOT NULL
 """
 
 _PIVOTED_HOURS = ", ".join(
-    f"sum(CASE antibiotic WHEN '{name}' THEN order_hours ELSE 0 END)::BIGINT AS abx_{name}_hours" for name in ANTIBIOTICS
+    f"sum(CASE antibiotic WHEN '{name}' THEN order_hours ELSE 0 END)::BIGINT AS abx_{name}_hours"
+    for name in ANTIBIOTICS
 )
 
 ANTIBIOTIC_EXPOSURE_SQL = f"""
@@ -99,7 +103,8 @@ FROM admissions LEFT JOIN ({ANTIBIOTIC_ORDERS_SQL}) USING (hadm_id) GROUP BY had
 
 FLAT_SUSCEPTIBILITY_MATRIX_SQL = f"""
 SELECT *, spec_type_desc AS specimen_type, org_name AS organism, ab_name AS antibiotic_tested,
-       [{", ".join(f"abx_{name}_hours" for name in ANTIBIOTICS)}] AS abx_hours, (interpretation = 'R')::INT AS is_resistant
+       [{", ".join(f"abx_{name}_hours" for name in ANTIBIOTICS)}] AS abx_hours,
+       (interpretation = 'R')::INT AS is_resistant
 FROM ({SUSCEPTIBILITY_TESTS_SQL})
 JOIN ({ADMISSION_DEMOGRAPHICS_SQL}) USING (hadm_id)
 JOIN ({ANTIBIOTIC_EXPOSURE_SQL}) USING (hadm_id)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.clinical import LABEL
-from wardsight.functions.columns import select_columns
 from wardsight.models.scorers import Scorer
 from wardsight.models.store import resolve_model
 from wardsight.operators.cohort import build_admission_matrix
@@ -105,6 +104,7 @@ def _compare_periods(
     matrix = checkpointed(build_admission_matrix(tables).join(dated, "hadm_id"))
     features = measurements(matrix)
     # The model reads filled values, but the features are compared as measured, with their gaps.
-    scored = score_unprepared(matrix.withColumn("measured", F.struct(*features)), resolve_model(spark, data_dir, model), matrix)
-    kept = select_columns(scored, ["period_start", LABEL, "p1", "prediction", "measured"]).select("*", "measured.*")
-    return detect_drift(checkpointed(kept.drop("measured")), features, baseline_share)
+    with_copy = matrix.withColumn("measured", F.struct(*features))
+    scored = score_unprepared(with_copy, resolve_model(spark, data_dir, model), medians_from=matrix)
+    rows = checkpointed(scored.select("period_start", LABEL, "p1", "prediction", "measured.*"))
+    return detect_drift(rows, features, baseline_share)

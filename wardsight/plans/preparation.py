@@ -28,7 +28,7 @@ _IDENTITY = ("row_index", "hadm_id", LABEL)
 
 def measurements(matrix: DataFrame) -> list[str]:
     """The numeric columns of a matrix that may have gaps: age, length of stay, the death flag and the labs."""
-    return [*(name for name in NUMERIC_DEMOGRAPHICS if name in matrix.columns), *columns_with_suffix(matrix, LAB_SUFFIXES)]
+    return [name for name in matrix.columns if name in NUMERIC_DEMOGRAPHICS or name.endswith(LAB_SUFFIXES)]
 
 
 def with_lab_indicators(matrix: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ class BalancedCohort:
     def draw(
         cls, matrix: DataFrame, rows_per_class: int | None = None, seed: int = sampling.SEED, encode: Sequence[str] = ()
     ) -> BalancedCohort:
-        """Drop empty columns, identifiers and texts, add indicators, and draw. Categories in ``encode`` become dummies."""
+        """Drop empty columns, ids and texts, add indicators, and draw. ``encode`` keeps categories as dummies."""
         numeric = select_columns(matrix, ["hadm_id", LABEL, *measurements(matrix), *encode])
         empty, drawn = concurrently(
             matrix.sparkSession,
@@ -89,7 +89,7 @@ def training_files(filled: DataFrame) -> dict[str, DataFrame]:
 
 
 def ingest_export(spark: SparkSession, export_csv: str) -> DataFrame:
-    """A warehouse CSV export as a typed table with the labs as arrays. Empty fields and NaN are null; text is intact."""
+    """A warehouse CSV export as a typed table with the labs as arrays, and empty fields and NaN as null."""
     return pack_labs(read_csv(spark, export_csv, SCHEMAS["cohort_export"]))
 
 
@@ -154,7 +154,7 @@ def indexed_csv_handover(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir, "indexed_csv_handover")
     write_csvs(folder, indexed_files(spread(cases, CASE_KEY)))
     paired = read_training_files(spark, f"{folder}/features", f"{folder}/target", required=features)
-    return column_summary(paired, features, by=[LABEL]).drop("value_count")
+    return column_summary(paired, features, ["min_value", "mean_value", "max_value"], by=[LABEL])
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def impute_median_approx(spark: SparkSession, data_dir: str, rank_error: float =
 
 
 def impute_iterative(spark: SparkSession, data_dir: str, max_sweeps: int = 10) -> DataFrame:
-    """Fill every numeric gap of the export by chained regressions, so that fills reflect the admission's other values."""
+    """Fill every numeric gap of the export by chained regressions on the admission's other values."""
     numbers = _export_numbers(spark, data_dir)
     flagged = with_lab_indicators(numbers)
     flags = columns_with_suffix(flagged, [MISSING_SUFFIX])
@@ -196,7 +196,9 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return CategoryLevels(export, CATEGORIES).with_codes(export).drop(*CATEGORIES)
 
 
-def group_rare_categories(spark: SparkSession, data_dir: str, column: str = "race", min_share: float = 0.01) -> DataFrame:
+def group_rare_categories(
+    spark: SparkSession, data_dir: str, column: str = "race", min_share: float = 0.01
+) -> DataFrame:
     """Fold the levels of a category that hold less than ``min_share`` of the export into one group."""
     grouped = group_rare_levels(read_table(spark, data_dir, "cohort_export"), column, min_share)
     return grouped.select("hadm_id", column, "level_rows", f"{column}_group")
@@ -215,6 +217,6 @@ def _export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_row_per_feature(cases: DataFrame, features: Sequence[str]) -> DataFrame:
     """Unfold arrays that hold a value for each of ``features``."""
-    arrays = columns_except(cases, *_IDENTITY)
+    values = [f"{name}[place] AS {name}" for name in columns_except(cases, *_IDENTITY)]
     unfolded = cases.select("*", F.posexplode(string_array(features)).alias("place", "feature"))
-    return unfolded.selectExpr("row_index", "feature", "hadm_id", LABEL, *(f"{name}[place] AS {name}" for name in arrays))
+    return unfolded.selectExpr("row_index", "feature", "hadm_id", LABEL, *values)

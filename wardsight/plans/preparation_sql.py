@@ -1,7 +1,7 @@
-"""What the preparation and sampling jobs compute, stated independently in plain DuckDB SQL. The tests hold the jobs to it."""
+"""What the preparation jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
 from wardsight.clinical import CATEGORIES, NUMERIC_DEMOGRAPHICS, TEST_CATEGORIES, lab_columns
-from wardsight.plans.extraction_sql import FLAT_SUSCEPTIBILITY_MATRIX_SQL, LAB_ARRAYS, SUSCEPTIBILITY_TESTS_SQL, lab_list
+from wardsight.plans.extraction_sql import FLAT_SUSCEPTIBILITY_MATRIX_SQL, LAB_ARRAYS, lab_list
 
 _MEASUREMENTS = [*NUMERIC_DEMOGRAPHICS, *lab_columns()]
 
@@ -18,13 +18,17 @@ def filled_with_medians(table: str, medians_from: str) -> str:
     """
 
 
+def _levels(column: str, table: str) -> str:
+    return f"(SELECT list(DISTINCT {column} ORDER BY {column}) FROM {table} WHERE {column} != '')"
+
+
 def _code(column: str, table: str) -> str:
-    levels = f"SELECT list(DISTINCT {column} ORDER BY {column}) FROM {table} WHERE {column} != ''"
-    return f"list_position(({levels}), {column}) - 1"
+    return f"list_position({_levels(column, table)}, {column}) - 1"
 
 
 IMPUTE_MEDIAN_SQL = f"""
-SELECT hadm_id, {", ".join(NUMERIC_DEMOGRAPHICS)}, {LAB_ARRAYS} FROM ({filled_with_medians("cohort_export", "cohort_export")})
+SELECT hadm_id, {", ".join(NUMERIC_DEMOGRAPHICS)}, {LAB_ARRAYS}
+FROM ({filled_with_medians("cohort_export", "cohort_export")})
 """
 
 MISSING_INDICATORS_SQL = f"""
@@ -41,8 +45,7 @@ ONE_HOT_ENCODE_SQL = " UNION ALL ".join(
     f"""
     SELECT hadm_id, '{name}_' || dummy AS dummy_name, ({name} IS NOT DISTINCT FROM dummy)::INT AS flag
     FROM (
-        SELECT hadm_id, {name}, unnest((SELECT list(DISTINCT {name} ORDER BY {name})[2:] FROM cohort_export WHERE {name} != '')) AS dummy
-        FROM cohort_export
+        SELECT hadm_id, {name}, unnest({_levels(name, "cohort_export")}[2:]) AS dummy FROM cohort_export
     )
     """
     for name in CATEGORIES
@@ -58,7 +61,9 @@ FROM (
 )
 """
 
-CASE_CELLS_SQL = "UNPIVOT training_set ON COLUMNS(* EXCLUDE (row_id, had_resistance)) INTO NAME feature VALUE input_value"
+CASE_CELLS_SQL = """
+UNPIVOT training_set ON COLUMNS(* EXCLUDE (row_id, had_resistance)) INTO NAME feature VALUE input_value
+"""
 
 INDEXED_CSV_HANDOVER_SQL = f"""
 SELECT feature, had_resistance, count(*) AS row_count,
@@ -74,21 +79,3 @@ SELECT hadm_id, {", ".join(f"coalesce({_code(name, 'matrix')}, -1) AS {name}_cod
        abx_hours, abx_unique_drugs_count, abx_total_exposure_hours, is_resistant
 FROM ({filled_with_medians("matrix", "matrix")})
 """
-
-CLASS_WEIGHTS_SQL = """
-SELECT hadm_id, had_resistance, count(*) OVER (PARTITION BY had_resistance) AS class_rows,
-       count(*) OVER () / (class_rows * (SELECT count(DISTINCT had_resistance) FROM cohort_export)) AS weight
-FROM cohort_export
-"""
-
-ADMISSION_GROUPED_FOLDS_SQL = f"""
-SELECT hadm_id, count(*) AS test_count, ((row_number() OVER (ORDER BY count(*) DESC, hadm_id) - 1) % 5)::INT AS fold
-FROM ({SUSCEPTIBILITY_TESTS_SQL}) GROUP BY hadm_id
-"""
-
-PATIENT_GROUPED_FOLDS_SQL = """
-SELECT hadm_id, subject_id, had_resistance, fold FROM cohort_export JOIN (
-    SELECT subject_id, ((row_number() OVER (ORDER BY count(*) DESC, subject_id) - 1) % 5)::INT AS fold
-    FROM cohort_export GROUP BY subject_id
-) USING (subject_id)
-"""

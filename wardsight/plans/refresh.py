@@ -15,8 +15,8 @@ from wardsight.runtime import collect_small, concurrently, output_folder
 from wardsight.sources.resumable import KeyedTable, StepLog
 from wardsight.sources.tables import Tables, read_folders
 
-_LAB_DIGEST = "hadm_id bigint, feature string, first_charttime timestamp_ntz, first_valuenum double, max_valuenum double"
-_CULTURE_DIGEST = "hadm_id bigint, org_name string, spec_type_desc string, interpretation string"
+_LAB_DIGEST = "hadm_id long, feature string, first_charttime timestamp_ntz, first_valuenum double, max_valuenum double"
+_CULTURE_DIGEST = "hadm_id long, org_name string, spec_type_desc string, interpretation string"
 _STEP = "delivery-"
 
 
@@ -57,7 +57,7 @@ class MatrixStore:
 
     def _write_digest(self, labevents: DataFrame, cultures: DataFrame, folder: str) -> None:
         labs = first_and_peak(panel_results(labevents, self._tables["d_labitems"], self._tables["lab_panel"]))
-        findings = cultures.where("hadm_id IS NOT NULL").select("hadm_id", "org_name", "spec_type_desc", "interpretation")
+        findings = cultures.select("hadm_id", "org_name", "spec_type_desc", "interpretation").dropna(subset="hadm_id")
         concurrently(
             self._spark,
             partial(labs.write.parquet, f"{folder}/labs"),
@@ -71,7 +71,10 @@ class MatrixStore:
         labs, cultures = (digest.join(touched, "hadm_id", "left_semi") for digest in self._read_digests(digests))
         # Two results at the first time stand for all that a digest row has seen, as the smaller wins a tie.
         results = labs.selectExpr(
-            "hadm_id", "feature", "first_charttime AS charttime", "explode(array(first_valuenum, max_valuenum)) AS valuenum"
+            "hadm_id",
+            "feature",
+            "first_charttime AS charttime",
+            "explode(array(first_valuenum, max_valuenum)) AS valuenum",
         )
         people = cohort.demographics(self._tables["admissions"], self._tables["patients"])
         rows = cohort.join_matrix(people, lab_features(results, self._labs), resistance_target(cultures))

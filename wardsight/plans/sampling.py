@@ -24,7 +24,8 @@ def balanced_sample(
     spark: SparkSession, data_dir: str, rows_per_class: int | None = None, seed: int = sampling.SEED
 ) -> DataFrame:
     """Draw exactly as many resistant as non-resistant admissions, without replacement, and number them."""
-    drawn = sampling.balanced_sample(read_table(spark, data_dir, "cohort_export"), "hadm_id", LABEL, rows_per_class, seed)
+    export = read_table(spark, data_dir, "cohort_export")
+    drawn = sampling.balanced_sample(export, "hadm_id", LABEL, rows_per_class, seed)
     return drawn.select("row_index", LABEL, "hadm_id", "subject_id")
 
 
@@ -44,8 +45,9 @@ def explanation_cohort(
     draws: int = 1_000,
     seed: int = sampling.SEED,
 ) -> DataFrame:
-    """Draw a balanced cohort of cases to explain, with replacement. Saves it with its features as ``cohort.parquet``."""
-    drawn = sampling.draw_with_replacement(read_table(spark, data_dir, "training_set"), CASE_KEY, LABEL, draws, classes, seed)
+    """Draw a balanced cohort of cases to explain, with replacement. Saves the whole rows as ``cohort.parquet``."""
+    cases = read_table(spark, data_dir, "training_set")
+    drawn = sampling.draw_with_replacement(cases, CASE_KEY, LABEL, draws, classes, seed)
     saved = write_table(drawn, f"{output_folder(spark, output_dir, 'explanation_cohort')}/cohort.parquet")
     return saved.select(LABEL, "draw", CASE_KEY)
 

@@ -29,7 +29,9 @@ def shuffle_importance(spark: SparkSession, data_dir: str, model: Scorer | str |
     return feature_importance(cases, resolve_model(spark, data_dir, model), features, LABEL, CASE_KEY)
 
 
-def top_features_with_rest(spark: SparkSession, data_dir: str, model: Scorer | str | None = None, top: int = 8) -> DataFrame:
+def top_features_with_rest(
+    spark: SparkSession, data_dir: str, model: Scorer | str | None = None, top: int = 8
+) -> DataFrame:
     """Shuffle importance as the leading features and one line with the mean of all the others."""
     return top_with_rest(shuffle_importance(spark, data_dir, model), top)
 
@@ -98,8 +100,9 @@ def leakage_ablation(
     def run(name: str) -> DataFrame:
         selection = variants[name].select_features(model_name)
         write_reports(f"{folder}/{name}", kept_features=selection.importance.where("kept"))
-        given = F.when(F.col("stage") == "all", len(variants[name].features)).otherwise(len(selection.reduced.features))
-        return selection.outcomes().select(F.lit(name).alias("variant"), "stage", given.alias("feature_count"), *OUTCOMES)
+        offered, kept = len(variants[name].features), len(selection.reduced.features)
+        feature_count = F.when(F.col("stage") == "all", offered).otherwise(kept).alias("feature_count")
+        return selection.outcomes().select(F.lit(name).alias("variant"), "stage", feature_count, *OUTCOMES)
 
     complete, ablated = concurrently(spark, *(partial(run, name) for name in variants))
     return with_metrics(complete.union(ablated))

@@ -21,18 +21,27 @@ from wardsight.plans.preparation import BalancedCohort, training_files
 from wardsight.runtime import concurrently, output_folder, small_frame
 from wardsight.sources.csv_files import read_csv, read_training_files, write_csvs, write_reports
 from wardsight.sources.resumable import StepLog
+from wardsight.sources.schemas import as_ddl
 from wardsight.sources.tables import Tables
 
 STAGES = ("extract", "prepare", "select", "train", "explain")
 
-_SUMMARY = (
-    "matrix_rows bigint, resistant_rows bigint, empty_columns int, sample_rows bigint, test_rows bigint, "
-    "offered_features int, kept_features int, accuracy double, f1_score double"
-)
+_SUMMARY = {
+    "matrix_rows": "bigint",
+    "resistant_rows": "bigint",
+    "empty_columns": "int",
+    "sample_rows": "bigint",
+    "test_rows": "bigint",
+    "offered_features": "int",
+    "kept_features": "int",
+    "accuracy": "double",
+    "f1_score": "double",
+}
+_METRICS = {**dict.fromkeys(OUTCOMES, "bigint"), "accuracy": "double", "f1_score": "double"}
 
 
 class Study:
-    """A study in its output folder. Stages read only what earlier ones saved, so a new run resumes where one stopped."""
+    """A study in its output folder. Stages read only what earlier ones saved, so a stopped run can be resumed."""
 
     def __init__(
         self,
@@ -57,27 +66,26 @@ class Study:
 
     def summary(self) -> DataFrame:
         """One row on a finished study, from the reports that its stages saved."""
-        classes, empty, importance, (metrics,) = concurrently(
+        classes, empty_columns, sample_rows, importance, metrics = concurrently(
             self._spark,
             lambda: dict(self._report("prepare", "class_counts", {LABEL: "int", "row_count": "bigint"}).collect()),
-            lambda: self._empty_columns,
+            lambda: self._report("prepare", "empty_columns", {"column_name": "string"}).count(),
+            lambda: self._report("prepare", "target", {LABEL: "int"}).count(),
             lambda: self._importance.collect(),
-            lambda: self._report(
-                "train", "metrics", {**dict.fromkeys(OUTCOMES, "bigint"), "accuracy": "double", "f1_score": "double"}
-            ).collect(),
+            lambda: self._report("train", "metrics", _METRICS).first(),
         )
-        row = (
-            sum(classes.values()),
-            classes.get(1, 0),
-            len(empty),
-            self._report("prepare", "target", {LABEL: "int"}).count(),
-            sum(metrics[name] for name in OUTCOMES),
-            len(importance),
-            sum(feature.kept for feature in importance),
-            metrics.accuracy,
-            metrics.f1_score,
-        )
-        return small_frame(self._spark, [row], _SUMMARY)
+        figures = {
+            "matrix_rows": sum(classes.values()),
+            "resistant_rows": classes.get(1, 0),
+            "empty_columns": empty_columns,
+            "sample_rows": sample_rows,
+            "test_rows": sum(metrics[name] for name in OUTCOMES),
+            "offered_features": len(importance),
+            "kept_features": sum(feature.kept for feature in importance),
+            "accuracy": metrics.accuracy,
+            "f1_score": metrics.f1_score,
+        }
+        return small_frame(self._spark, [[figures[name] for name in _SUMMARY]], as_ddl(_SUMMARY))
 
     def _extract(self, folder: str) -> None:
         build_admission_matrix(self._tables).write.parquet(f"{folder}/admission_matrix.parquet")
@@ -128,10 +136,6 @@ class Study:
     def _importance(self) -> DataFrame:
         return self._report("select", "importance", {"feature": "string", "kept": "boolean", "importance_rank": "int"})
 
-    @property
-    def _empty_columns(self) -> list:
-        return self._report("prepare", "empty_columns", {"column_name": "string"}).collect()
-
     def _saved(self, stage: str, name: str) -> str:
         return f"{self.log.finished()[stage]}/{name}"
 
@@ -150,6 +154,7 @@ def resistance_study(
 
     Run again on the same ``output_dir``, the job skips every finished stage.
     """
-    study = Study(spark, Tables(spark, data_dir), output_folder(spark, output_dir, "resistance_study"), model_name, drop)
+    folder = output_folder(spark, output_dir, "resistance_study")
+    study = Study(spark, Tables(spark, data_dir), folder, model_name, drop)
     study.run()
     return study.summary()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wardsight.clinical import CATEGORIES, MISSING_SUFFIX, TEST_CATEGORIES, TEST_LABEL
 from wardsight.functions.columns import columns_with_suffix, select_columns
-from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
+from wardsight.models.boosting import fit_boosted_trees
+from wardsight.models.catalog import PLAIN_BOOSTING
 from wardsight.operators import cohort, sampling
 from wardsight.operators.encoding import CategoryLevels
 from wardsight.operators.exposure import pack_exposure
@@ -23,9 +25,7 @@ from wardsight.runtime import checkpointed, concurrently, output_folder, pinned
 from wardsight.sources.tables import Tables
 
 # Large leaves keep the trees from telling single admissions apart by the labs that all their tests share.
-PER_TEST_BOOSTING = BoostingSettings(
-    max_trees=20, learning_rate=0.3, depth=3, min_leaf_rows=100, leaf_penalty=10.0, balance_classes=False, validation_share=0
-)
+PER_TEST_BOOSTING = replace(PLAIN_BOOSTING, max_trees=20, learning_rate=0.3, min_leaf_rows=100, leaf_penalty=10.0)
 
 
 def prepare_tests(tables: cohort.Sources) -> tuple[DataFrame, list[str], list[str]]:
@@ -51,7 +51,8 @@ def prepare_tests(tables: cohort.Sources) -> tuple[DataFrame, list[str], list[st
         *columns_with_suffix(filled, [MISSING_SUFFIX]),
         *(name for name in filled.columns if name.startswith("abx_")),
     ]
-    return lookup_join(test_levels.with_codes(tests, missing_code=-1), filled, ["hadm_id"]), features, imputer.unobserved
+    prepared = lookup_join(test_levels.with_codes(tests, missing_code=-1), filled, ["hadm_id"])
+    return prepared, features, imputer.unobserved
 
 
 def susceptibility_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def susceptibility_cross_validation(
         fitted = fit_boosted_trees(others, features, TEST_LABEL, "hadm_id", PER_TEST_BOOSTING, cuts)
         return fitted.model().score(tests.where(F.col("fold") == fold)).select(*shown, "p1", "prediction")
 
-    predictions = checkpointed(reduce(DataFrame.union, concurrently(spark, *(partial(predict, fold) for fold in range(folds)))))
+    per_fold = concurrently(spark, *(partial(predict, fold) for fold in range(folds)))
+    predictions = checkpointed(reduce(DataFrame.union, per_fold))
     outcomes = pinned(outcome_counts(predictions, TEST_LABEL, ["fold"]), "folds")
     write_evaluation(output_folder(spark, output_dir, "susceptibility_cross_validation"), outcomes)
     return predictions

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardsight.runtime import small_frame
-from wardsight.sources.schemas import SCHEMAS, case_schema, conform
+from wardsight.sources.presets import PRESETS
+from wardsight.sources.schemas import SCHEMAS, as_ddl, case_schema, conform
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one input table."""
-    return _declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    """The declared columns of one input table. An absent panel or vocabulary is replaced by the standard one."""
+    try:
+        return _declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    except AnalysisException as error:
+        if name not in PRESETS or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    logging.getLogger(__name__).warning("%s has no %s table; using the standard one", data_dir, name)
+    return small_frame(spark, PRESETS[name], as_ddl(SCHEMAS[name]))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def stream_lab_features(
     """Keep every admission's first and peak lab values current as results stream in, late ones included."""
     panel = read_table(spark, data_dir, "lab_panel")
     events = stream_table(spark, data_dir, "labevents", files_per_batch)
-    features = running_lab_features(panel_results(events, read_table(spark, data_dir, "d_labitems"), panel), panel_labs(panel))
+    results = panel_results(events, read_table(spark, data_dir, "d_labitems"), panel)
+    features = running_lab_features(results, panel_labs(panel))
     return pack_labs(upsert_available(features, ["hadm_id"], output_folder(spark, output_dir, "stream_lab_features")))
 
 
@@ -64,7 +65,8 @@ def stream_antibiotic_exposure(
     """Keep running antibiotic hours per admission and drug as prescriptions stream in."""
     panel = DrugPanel.from_table(read_table(spark, data_dir, "drug_panel"))
     totals = exposure_by_antibiotic(stream_table(spark, data_dir, "prescriptions", files_per_batch), panel)
-    return upsert_available(totals, ["hadm_id", "antibiotic"], output_folder(spark, output_dir, "stream_antibiotic_exposure"))
+    keys = ["hadm_id", "antibiotic"]
+    return upsert_available(totals, keys, output_folder(spark, output_dir, "stream_antibiotic_exposure"))
 
 
 def stream_case_scoring(
@@ -75,5 +77,6 @@ def stream_case_scoring(
     model: Scorer | str | None = None,
 ) -> DataFrame:
     """Score prepared cases with a stored model as they arrive, and append each prediction exactly once."""
-    scored = resolve_model(spark, data_dir, model).score(stream_table(spark, data_dir, "training_set", files_per_batch))
-    return append_available(scored.select(CASE_KEY, "p1", "prediction"), output_folder(spark, output_dir, "stream_case_scoring"))
+    cases = stream_table(spark, data_dir, "training_set", files_per_batch)
+    predictions = resolve_model(spark, data_dir, model).score(cases).select(CASE_KEY, "p1", "prediction")
+    return append_available(predictions, output_folder(spark, output_dir, "stream_case_scoring"))

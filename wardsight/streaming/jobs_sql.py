@@ -26,7 +26,8 @@ FROM ({ADMISSION_RESISTANCE_TARGET_SQL}) JOIN (
 """
 
 STREAM_RESISTANCE_RATES_SQL = f"""
-SELECT date_trunc('month', culture_time)::DATE AS culture_month, ab_name AS antibiotic_tested, org_name AS organism, {TEST_TOTALS}
+SELECT date_trunc('month', culture_time)::DATE AS culture_month, ab_name AS antibiotic_tested, org_name AS organism,
+       {TEST_TOTALS}
 FROM ({SUSCEPTIBILITY_TESTS_SQL}) WHERE culture_time IS NOT NULL GROUP BY ALL
 """
 
