@@ -31,7 +31,7 @@ PLAIN_BOOSTING = BoostingSettings(
     validation_share=0,
 )
 
-_ROWS_PER_PARTITION = (1_000, 200_000)
+_MAX_ROWS_PER_PARTITION = 200_000
 _FEW_PARTITIONS = 8
 
 
@@ -72,11 +72,13 @@ def _majority_baseline(task: _Task) -> Scorer:
 def _logistic(task: _Task) -> Scorer:
     # Spark ML averages the loss, so a penalty of 1/n is half the squared coefficients beside the summed loss.
     penalty = 1 / sum(task.sizes.values())
-    return _fit_spark_ml(LogisticRegression(regParam=penalty, standardization=False, maxIter=1_000, tol=1e-7), task)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=1_000, tol=1e-7)
+    return _fit_spark_ml(regression, task, min_rows_per_partition=50_000)
 
 
 def _decision_tree(task: _Task) -> Scorer:
-    return _fit_spark_ml(DecisionTreeClassifier(maxDepth=4, maxBins=128, impurity="gini", seed=task.seed), task)
+    tree = DecisionTreeClassifier(maxDepth=4, maxBins=128, impurity="gini", seed=task.seed)
+    return _fit_spark_ml(tree, task, min_rows_per_partition=5_000)
 
 
 def _random_forest(task: _Task) -> Scorer:
@@ -85,7 +87,7 @@ def _random_forest(task: _Task) -> Scorer:
     forest = RandomForestClassifier(
         numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=task.seed
     )
-    return _fit_spark_ml(forest, task)
+    return _fit_spark_ml(forest, task, min_rows_per_partition=2_000)
 
 
 def _boosting(settings: BoostingSettings) -> Callable[[_Task], Scorer]:
@@ -96,11 +98,11 @@ def _boosting(settings: BoostingSettings) -> Callable[[_Task], Scorer]:
     return fit
 
 
-def _fit_spark_ml(estimator: Estimator, task: _Task) -> Scorer:
+def _fit_spark_ml(estimator: Estimator, task: _Task, min_rows_per_partition: int) -> Scorer:
     """Spark ML seeds its draws per partition, so the rows are first laid out by their keys and number alone."""
     rows = sum(task.sizes.values())
-    fewest, most = _ROWS_PER_PARTITION
-    partitions = max(math.ceil(rows / most), min(_FEW_PARTITIONS, math.ceil(rows / fewest)))
+    worthwhile = min(_FEW_PARTITIONS, math.ceil(rows / min_rows_per_partition))
+    partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_PARTITION))
     laid_out = (
         task.rows.select(task.key, F.col(task.label).alias("label"), double_array(task.features).alias("features"))
         .repartition(partitions, task.key)

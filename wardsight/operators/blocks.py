@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -52,13 +53,16 @@ class RowBlocks(Generic[Block]):
         self._superseded = []
         self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)))
 
-    def total(self, summarise: Callable[[Block], Sums]) -> Sums:
-        """Add up the arrays that ``summarise`` gives for each block, in a tree so that no process gets many."""
+    def total(self, summarise: Callable[[Block], Sums], merge: Sequence[np.ufunc] | None = None) -> Sums:
+        """Add up the arrays that ``summarise`` gives for each block, in a tree so that no process gets many.
 
-        def add(left: Sums, right: Sums) -> Sums:
-            return tuple(a + b for a, b in zip(left, right))
+        ``merge`` names another way to combine each of the arrays, such as ``np.maximum``.
+        """
 
-        result = self._blocks.map(summarise).treeReduce(add, self._merge_depth)
+        def combine(left: Sums, right: Sums) -> Sums:
+            return tuple(function(a, b) for function, a, b in zip(merge or repeat(np.add), left, right))
+
+        result = self._blocks.map(summarise).treeReduce(combine, self._merge_depth)
         self._release_superseded()
         return result
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from wardsight.functions.arrays import from_matrix, to_matrix
 from wardsight.functions.columns import double_array, quote, require_numeric, with_expressions
 from wardsight.operators.blocks import RowBlocks
-from wardsight.operators.summaries import column_summary
 
 _GAP_MASKS_PER_SCAN = 5
 _MIN_ROWS_PER_TASK = 5_000
@@ -74,19 +73,20 @@ class ChainedImputer:
         """
         inputs = [*columns, *predictors]
         require_numeric(df, inputs)
-        summary = {row.feature: row for row in column_summary(df, inputs).where("value_count > 0").collect()}
-        used = [summary[name] for name in inputs if name in summary]
-        means = {column.feature: column.mean_value for column in used}
-        targets = [column for column in used if column.feature in columns]
-        incomplete = [place for place, column in enumerate(targets) if column.value_count < column.row_count]
-        chain = []
-        if incomplete:
-            order = sorted(incomplete, key=lambda place: -used[place].value_count)
-            settled = tolerance * max(max(-column.min_value, column.max_value) for column in targets)
-            start = partial(_start, np.array(list(means.values())))
-            with RowBlocks(df, list(means), used[0].row_count, start, _MIN_ROWS_PER_TASK) as blocks:
-                chain = _fit_chain(blocks, order, max_sweeps, settled, penalty)
-        return cls(tuple(columns), means, tuple(chain))
+        rows = df.count()
+        if not (rows and inputs):
+            return cls(tuple(columns), {}, ())
+        with RowBlocks(df, inputs, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
+            sums, shared_gaps, largest = blocks.total(_profile, merge=(np.add, np.add, np.maximum))
+            used = np.flatnonzero(shared_gaps.diagonal() < rows)
+            shared_gaps = shared_gaps[np.ix_(used, used)]
+            gaps = shared_gaps.diagonal()
+            means = sums[used] / (rows - gaps)
+            order = [place for place in np.argsort(gaps, kind="stable") if gaps[place] and used[place] < len(columns)]
+            settled = tolerance * largest[: len(columns)].max(initial=0.0)
+            blocks.update(lambda matrix: _start(means, matrix[:, used]))
+            chain = _fit_chain(blocks, _stretches(order, shared_gaps), max_sweeps, settled, penalty)
+        return cls(tuple(columns), {inputs[place]: float(mean) for place, mean in zip(used, means)}, tuple(chain))
 
     @property
     def unobserved(self) -> list[str]:
@@ -111,10 +111,8 @@ class ChainedImputer:
 
 
 def _fit_chain(
-    blocks: RowBlocks[_Block], order: list[int], max_sweeps: int, settled: float, penalty: float
+    blocks: RowBlocks[_Block], stretches: list[dict[int, int]], max_sweeps: int, settled: float, penalty: float
 ) -> list[_Regression]:
-    (shared_gaps,) = blocks.total(lambda block: (block.gaps.T.astype(float) @ block.gaps,))
-    stretches = _stretches(order, shared_gaps)
     chain: list[_Regression] = []
     for _ in range(max_sweeps):
         sweep: list[_Regression] = []
@@ -133,7 +131,7 @@ def _stretches(order: list[int], shared_gaps: np.ndarray) -> list[dict[int, int]
 
     Neighbours that are missing in the very same rows, as a lab's first and peak value are, share one bit.
     """
-    stretches = [{order[0]: 0}]
+    stretches = [{column: 0} for column in order[:1]]
     for previous, column in zip(order, order[1:]):
         same_rows = shared_gaps[previous, previous] == shared_gaps[previous, column] == shared_gaps[column, column]
         bit = stretches[-1][previous] + (not same_rows)
@@ -165,6 +163,12 @@ def _solve(triangles: np.ndarray, stretch: dict[int, int], penalty: float) -> li
     return regressions
 
 
+def _profile(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each column's sum, the number of gaps that each two columns share, and each column's largest magnitude."""
+    gaps, observed = np.isnan(matrix).astype(float), np.nan_to_num(matrix)
+    return observed.sum(axis=0), gaps.T @ gaps, np.abs(observed).max(axis=0)
+
+
 def _start(means: np.ndarray, matrix: np.ndarray) -> _Block:
     gaps = np.isnan(matrix)
     return _Block(np.column_stack([np.where(gaps, 0.0, matrix - means), np.ones(len(matrix))]), gaps)

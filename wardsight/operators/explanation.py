@@ -12,6 +12,7 @@ Cases are independent, so the work is spread by case and no variant of a case is
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -33,6 +34,10 @@ NEUTRAL_UTILITY = 0.5
 NEGLIGIBLE = 1e-9
 SCORES = ("outval", "ymin", "ymax", "ci", "cu", "cinfl")
 
+# Roughly a second's work, below which another task is not worth starting.
+_VARIANTS_PER_TASK = 100_000
+_RULE_MATCHES_PER_TASK = 3_000_000
+
 
 def explain(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequence[str]) -> DataFrame:
     """Per case and probe: the case's ``keys``, ``unit``, ``member_count``, ``input_value`` and the ``SCORES``.
@@ -58,6 +63,8 @@ def drill_down(
     concept's extremes, so that span is widened to hold every member's.
     """
     members = vocabulary.get(concept, ())
+    if not members:
+        logging.getLogger(__name__).warning("The model uses no member of %s, only of %s", concept, list(vocabulary))
     probes = joint_probes({concept: members} if members else {}, ranges, samples, seed)
     probes += sweep_probes({name: ranges[name] for name in members}, samples)
     spans = _spans(cases, scorer, probes, keys).withColumns(
@@ -124,8 +131,7 @@ def _spans(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequ
         F.struct(*keys).alias("_case"), double_array(columns).alias("_values"), inputs.alias("input_value")
     )
     find_spans = _spans_by_rules if isinstance(scorer, RuleModel) else _spans_by_rescoring
-    spans = find_spans(spread(packed, "_case"), scorer, probes, columns)
-    return spans.select("_case.*", "input_value", "outval", "ymin", "ymax")
+    return find_spans(packed, scorer, probes, columns).select("_case.*", "input_value", "outval", "ymin", "ymax")
 
 
 def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Probe], columns: list[str]) -> DataFrame:
@@ -141,6 +147,7 @@ def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Prob
         [(number, *setting) for number, setting in enumerate(settings)],
         "_setting int, _place int, _changes map<int, double>",
     )
+    packed = spread(packed, "_case", rows_per_task=_VARIANTS_PER_TASK // len(settings) + 1)
     numbered = packed.withColumn("_setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
     variants = with_expressions(
         lookup_join(numbered, one_per_setting, ["_setting"], lookup_rows=len(settings)),
@@ -192,4 +199,5 @@ def _spans_by_rules(packed: DataFrame, model: RuleModel, probes: Sequence[Probe]
         parts = [pa.array(scores[:, 0]), from_matrix(lowest), from_matrix(highest)]
         return pa.StructArray.from_arrays(parts, ["outval", "ymin", "ymax"])
 
+    packed = spread(packed, "_case", rows_per_task=_RULE_MATCHES_PER_TASK // (len(model.rules) + 1) + 1)
     return packed.withColumn("_spans", spans("_values")).select("_case", "input_value", "_spans.*")

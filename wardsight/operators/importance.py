@@ -27,7 +27,7 @@ from wardsight.runtime import small_frame
 
 REPEATS = 10
 _ROWS_PER_RING = 256
-_RINGS_PER_TASK = 1_000
+_RINGS_PER_TASK = (16, 1_000)
 
 
 def group_importance(
@@ -57,7 +57,8 @@ def group_importance(
         return units.drop("number").withColumns({"importance": F.lit(0.0), "importance_std": F.lit(0.0)})
 
     rings = math.ceil(rows / _ROWS_PER_RING)
-    tasks = max(cases.sparkSession.sparkContext.defaultParallelism, math.ceil(rings / _RINGS_PER_TASK))
+    fewest, most = _RINGS_PER_TASK
+    tasks = max(min(cases.sparkSession.sparkContext.defaultParallelism, rings // fewest + 2), math.ceil(rings / most))
     ticket = seeded_hash(seed, "shuffle", key)
     dealt = cases.select(
         F.pmod(ticket, F.lit(rings)).alias("_ring"),

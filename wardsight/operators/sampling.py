@@ -91,14 +91,15 @@ def draw_with_replacement(
     return df.join(by_size(drawn.select(key, "draw")), key)
 
 
-def group_folds(df: DataFrame, group: str, folds: int = 5) -> DataFrame:
+def group_folds(df: DataFrame, group: str, folds: int = 5, weight: str | None = None) -> DataFrame:
     """One row per non-null ``group`` with its ``row_count`` and its cross-validation ``fold``, from 0.
 
     Groups are dealt out in turn from the largest down, so two folds differ by at most the largest group.
+    With ``weight``, each row counts that whole number of times.
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    sizes = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.count("*").alias("row_count"))
+    sizes = df.where(F.col(group).isNotNull()).groupBy(group).agg(F.sum(weight or F.lit(1)).alias("row_count"))
     ranked = row_index(sizes, [F.desc("row_count"), F.asc(group)], "fold")
     return ranked.select(group, "row_count", (F.col("fold") % folds).cast("int").alias("fold"))
 

@@ -152,7 +152,7 @@ def indexed_csv_handover(spark: SparkSession, data_dir: str, output_dir: str | N
     cases = read_table(spark, data_dir, "training_set")
     features = columns_except(cases, CASE_KEY, LABEL)
     folder = output_folder(spark, output_dir, "indexed_csv_handover")
-    write_csvs(folder, indexed_files(spread(cases, CASE_KEY)))
+    write_csvs(folder, indexed_files(spread(cases, CASE_KEY, rows_per_task=2_000)))
     paired = read_training_files(spark, f"{folder}/features", f"{folder}/target", required=features)
     return column_summary(paired, features, ["min_value", "mean_value", "max_value"], by=[LABEL])
 

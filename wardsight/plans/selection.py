@@ -13,20 +13,23 @@ from wardsight.functions.columns import columns_except, select_columns
 from wardsight.models.catalog import MAIN_MODEL
 from wardsight.models.scorers import Scorer
 from wardsight.models.store import resolve_model, save_model
-from wardsight.operators.importance import feature_importance, group_importance, top_with_rest
+from wardsight.operators.importance import REPEATS, feature_importance, group_importance, top_with_rest
 from wardsight.operators.metrics import OUTCOMES, with_metrics
 from wardsight.operators.probes import read_vocabulary
+from wardsight.operators.sampling import SEED
 from wardsight.plans.experiment import Experiment, write_evaluation
 from wardsight.runtime import concurrently, output_folder
 from wardsight.sources.csv_files import read_training_files, write_reports
 from wardsight.sources.tables import read_table
 
 
-def shuffle_importance(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
+def shuffle_importance(
+    spark: SparkSession, data_dir: str, model: Scorer | str | None = None, repeats: int = REPEATS, seed: int = SEED
+) -> DataFrame:
     """Rank the features by the accuracy that a model loses when each is shuffled, and mark those worth keeping."""
     cases = read_table(spark, data_dir, "training_set")
     features = columns_except(cases, CASE_KEY, LABEL)
-    return feature_importance(cases, resolve_model(spark, data_dir, model), features, LABEL, CASE_KEY)
+    return feature_importance(cases, resolve_model(spark, data_dir, model), features, LABEL, CASE_KEY, repeats, seed)
 
 
 def top_features_with_rest(

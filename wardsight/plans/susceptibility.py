@@ -1,8 +1,8 @@
-"""Modelling resistance per susceptibility test, where rows of one admission share their labs."""
+"""Modelling resistance per susceptibility test, where all tests of one admission share its labs."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,38 +27,59 @@ from wardsight.sources.tables import Tables
 # Large leaves keep the trees from telling single admissions apart by the labs that all their tests share.
 PER_TEST_BOOSTING = replace(PLAIN_BOOSTING, max_trees=20, learning_rate=0.3, min_leaf_rows=100, leaf_penalty=10.0)
 
+_CATEGORIES_OF_A_TEST = [name for name in TEST_CATEGORIES if name not in CATEGORIES]
 
-def prepare_tests(tables: cohort.Sources) -> tuple[DataFrame, list[str], list[str]]:
+
+@dataclass(frozen=True)
+class PreparedTests:
     """The susceptibility matrix with its categories encoded, its missing labs flagged and its gaps filled.
 
-    Returns the table, its feature columns, and those of them that stay null because they have no value at all.
-    The wide columns are prepared once per admission, weighted by its tests, and only then repeated per test.
+    It is kept as narrow ``tests`` and wide ``admissions``, each of which weighs as much as its ``test_count``,
+    so that the wide columns are prepared once per admission and repeated per test only at the very end.
+    ``unobserved`` are the ``features`` that stay null because they have no value at all.
     """
-    tests = cohort.tested_isolates(tables["microbiologyevents"])
-    admissions = checkpointed(cohort.admission_context(tables).join(tests.groupBy("hadm_id").count(), "hadm_id"))
-    of_test = [name for name in TEST_CATEGORIES if name not in CATEGORIES]
-    included = tests.select("hadm_id", *of_test).distinct().join(admissions, "hadm_id", "left_semi")
-    test_levels, admission_levels, imputer = concurrently(
-        tests.sparkSession,
-        partial(CategoryLevels, included, of_test),
-        partial(CategoryLevels, admissions, CATEGORIES),
-        partial(MedianImputer.fit, admissions, measurements(admissions), weight="count"),
-    )
-    filled = imputer.transform(with_lab_indicators(admission_levels.with_codes(admissions, missing_code=-1)))
-    features = [
-        *(f"{name}_code" for name in TEST_CATEGORIES),
-        *imputer.columns,
-        *columns_with_suffix(filled, [MISSING_SUFFIX]),
-        *(name for name in filled.columns if name.startswith("abx_")),
-    ]
-    prepared = lookup_join(test_levels.with_codes(tests, missing_code=-1), filled, ["hadm_id"])
-    return prepared, features, imputer.unobserved
+
+    tests: DataFrame
+    admissions: DataFrame
+    features: list[str]
+    unobserved: list[str]
+
+    @classmethod
+    def build(cls, tables: cohort.Sources) -> PreparedTests:
+        tests = cohort.tested_isolates(tables["microbiologyevents"])
+        tested = tests.groupBy("hadm_id").agg(F.count("*").alias("test_count"))
+        admissions = checkpointed(cohort.admission_context(tables).join(tested, "hadm_id"))
+        included = tests.select("hadm_id", *_CATEGORIES_OF_A_TEST).distinct().join(admissions, "hadm_id", "left_semi")
+        test_levels, admission_levels, imputer = concurrently(
+            tests.sparkSession,
+            partial(CategoryLevels, included, _CATEGORIES_OF_A_TEST),
+            partial(CategoryLevels, admissions, CATEGORIES),
+            partial(MedianImputer.fit, admissions, measurements(admissions), weight="test_count"),
+        )
+        filled = imputer.transform(with_lab_indicators(admission_levels.with_codes(admissions, missing_code=-1)))
+        features = [
+            *(f"{name}_code" for name in TEST_CATEGORIES),
+            *imputer.columns,
+            *columns_with_suffix(filled, [MISSING_SUFFIX]),
+            *(name for name in filled.columns if name.startswith("abx_")),
+        ]
+        return cls(test_levels.with_codes(tests, missing_code=-1), filled, features, imputer.unobserved)
+
+    def rows(self) -> DataFrame:
+        """One wide row per test."""
+        return lookup_join(self.tests, self.admissions, ["hadm_id"])
+
+    def with_folds(self, group: str, folds: int) -> PreparedTests:
+        """Add a ``fold`` that keeps each ``group`` of admissions whole and gives every fold about as many tests."""
+        assignment = sampling.group_folds(self.admissions, group, folds, weight="test_count")
+        return replace(self, admissions=checkpointed(sampling.with_folds(self.admissions, assignment, group)))
 
 
 def susceptibility_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The susceptibility matrix ready for a model: no identifiers but the admission, codes, indicators and no gaps."""
-    prepared, features, _ = prepare_tests(Tables(spark, data_dir))
-    return pack_exposure(cohort.pack_labs(select_columns(prepared, ["hadm_id", *features, TEST_LABEL])))
+    prepared = PreparedTests.build(Tables(spark, data_dir))
+    flat = select_columns(prepared.rows(), ["hadm_id", *prepared.features, TEST_LABEL])
+    return pack_exposure(cohort.pack_labs(flat))
 
 
 def susceptibility_cross_validation(
@@ -67,16 +88,22 @@ def susceptibility_cross_validation(
     """Predict every test's resistance with boosted trees that never saw its admission, by grouped cross-validation.
 
     Group by ``subject_id`` to keep whole patients apart. Saves ``metrics`` and a ``class_report`` per fold.
+    Codes, medians and bins are shared by all folds, as they owe nothing to the labels.
     """
-    prepared, offered, unobserved = prepare_tests(Tables(spark, data_dir))
-    features = [name for name in offered if name not in unobserved]
+    prepared = PreparedTests.build(Tables(spark, data_dir)).with_folds(group, folds)
+    features = [name for name in prepared.features if name not in prepared.unobserved]
     shown = ["hadm_id", "micro_specimen_id", "isolate_num", "antibiotic_tested", TEST_LABEL, "fold"]
-    assigned = sampling.with_folds(prepared, sampling.group_folds(prepared, group, folds), group)
-    tests = checkpointed(select_columns(assigned, [*shown, *features]))
-    cuts = cut_points(tests, features, PER_TEST_BOOSTING.bins)
+    tests = checkpointed(select_columns(prepared.rows(), [*shown, *features]))
+    per_test = [f"{name}_code" for name in _CATEGORIES_OF_A_TEST]
+    per_admission = [name for name in features if name not in per_test]
+    test_cuts, admission_cuts = concurrently(
+        spark,
+        partial(cut_points, tests, per_test, PER_TEST_BOOSTING.bins),
+        partial(cut_points, prepared.admissions, per_admission, PER_TEST_BOOSTING.bins),
+    )
 
     def predict(fold: int) -> DataFrame:
-        others = tests.where(F.col("fold") != fold)
+        others, cuts = tests.where(F.col("fold") != fold), test_cuts | admission_cuts
         fitted = fit_boosted_trees(others, features, TEST_LABEL, "hadm_id", PER_TEST_BOOSTING, cuts)
         return fitted.model().score(tests.where(F.col("fold") == fold)).select(*shown, "p1", "prediction")
 

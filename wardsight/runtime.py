@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -76,10 +77,16 @@ def pinned(report: DataFrame, what: str) -> DataFrame:
     return small_frame(report.sparkSession, collect_small(report, what), report.schema)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of ``df`` before costly per-row work. Large inputs are not shuffled."""
+def spread(df: DataFrame, key: str, rows_per_task: int = 10_000) -> DataFrame:
+    """Before costly per-row work, split a table of few partitions over as many cores as it can keep busy.
+
+    A table that already has a partition for every core is neither counted nor shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    tasks = min(cores, math.ceil(df.count() / rows_per_task))
+    return df.repartition(tasks, key) if tasks > 1 else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

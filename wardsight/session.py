@@ -17,6 +17,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM lower-cases labels and drug names just as well, and ICU takes each executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site per expression dominates planning on tables of a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
