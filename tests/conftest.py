@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Hundreds of tiny queries finish before an optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -34,3 +37,18 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tiny_dir, tmp_path_factory):
     return corrupted_copy(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark, data_dir, tmp_path_factory):
+    """Runs slow jobs at the same time. The function it returns gives a job's result and its output folder."""
+
+    def run(job, folder):
+        return job(spark, data_dir, str(folder)).toArrow().to_pandas(), folder
+
+    def run_all(*jobs):
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            runs = {job: pool.submit(run, job, tmp_path_factory.mktemp("job")) for job in jobs}
+        return lambda job: runs[job].result()
+
+    return run_all

@@ -1,5 +1,7 @@
 """Contextual importance and utility on closed-form models, against brute force, and in the training jobs."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from wardsight.plans import case_studies, explanation
 
 UNIT_RANGES = dict.fromkeys("abcd", (0.0, 1.0))
 LINEAR = FormulaScorer("0.5 * a + 0.3 * b + 0.2 * c", "abc")
+EXPLAIN_INFLAMMATION = partial(case_studies.train_and_explain_concepts, concept="inflammation")
 
 
 @pytest.fixture
@@ -108,9 +111,14 @@ def test_exact_explanations_are_saved(spark, tiny_dir, tmp_path):
     pd.testing.assert_frame_equal(saved, returned, check_exact=True)
 
 
-def test_four_resistant_test_cases_are_explained(spark, data_dir):
+@pytest.fixture(scope="module")
+def studied(side_by_side):
+    return side_by_side(case_studies.train_and_explain, case_studies.train_and_explain_cohort, EXPLAIN_INFLAMMATION)
+
+
+def test_four_resistant_test_cases_are_explained(studied, data_dir):
     cases = stored(data_dir, "training_set").to_pandas().set_index("row_id")
-    explained = case_studies.train_and_explain(spark, data_dir).toPandas()
+    explained, _ = studied(case_studies.train_and_explain)
     assert set(explained.draw) == {1, 2, 3, 4}
     assert (cases.had_resistance[explained.row_id] == 1).all()
     assert all(cases.at[row.row_id, row.feature] == row.input_value for row in explained.itertuples())
@@ -124,19 +132,19 @@ def test_a_spark_ml_model_is_explained_too(spark, tiny_dir):
     assert_consistent(explained)
 
 
-def test_a_balanced_cohort_is_explained_by_every_feature(spark, data_dir, tmp_path):
-    explained = case_studies.train_and_explain_cohort(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+def test_a_balanced_cohort_is_explained_by_every_feature(studied):
+    explained, folder = studied(case_studies.train_and_explain_cohort)
     assert len(explained.drop_duplicates(["had_resistance", "draw", "feature"])) == len(explained) == 2_000 * 119
-    assert len(saved_csv(tmp_path / "explanations")) == len(explained)
+    assert len(saved_csv(folder / "explanations")) == len(explained)
     assert explained.groupby("had_resistance").outval.mean().diff().iloc[1] >= 0.15
     scaled = explained.groupby("feature").input_value.transform(lambda values: (values - values.min()) / np.ptp(values))
     np.testing.assert_allclose(explained.norm_value, scaled)
     assert_consistent(explained)
 
 
-def test_the_reduced_model_is_explained_at_both_levels(spark, data_dir, tmp_path):
-    result = case_studies.train_and_explain_concepts(spark, data_dir, str(tmp_path), concept="inflammation")
-    explained, vocabulary = result.toPandas(), saved_csv(tmp_path / "vocabulary")
+def test_the_reduced_model_is_explained_at_both_levels(studied):
+    explained, folder = studied(EXPLAIN_INFLAMMATION)
+    vocabulary = saved_csv(folder / "vocabulary")
     assert "los_hours" not in set(vocabulary.feature)
     assert set(explained.draw) == {1, 2, 3, 4}
     assert_consistent(explained)

@@ -80,14 +80,19 @@ def test_members_of_a_group_come_from_one_donor(spark):
     ]
 
 
-def test_selection_retrains_on_the_features_that_matter(spark, data_dir, tmp_path):
-    ranking = selection.select_and_retrain(spark, data_dir, str(tmp_path)).toPandas().sort_values("importance_rank")
-    kept = list(ranking[ranking.kept].feature)
+@pytest.fixture(scope="module")
+def retrained(side_by_side):
+    return side_by_side(selection.select_and_retrain, selection.leakage_ablation)
+
+
+def test_selection_retrains_on_the_features_that_matter(retrained):
+    ranking, folder = retrained(selection.select_and_retrain)
+    kept = list(ranking[ranking.kept].sort_values("importance_rank").feature)
     assert len(ranking) == 119 and 0 < len(kept) < 119
     assert min(ranking.accuracy_all.min(), ranking.accuracy_kept.min()) >= 0.70
-    assert stored(tmp_path / "reduced", "training_set").column_names == ["row_id", *kept, "had_resistance"]
-    assert stored(tmp_path / "full", "training_set").shape == (1_000, 121)
-    assert [len(saved_csv(tmp_path / name)) for name in ("metrics", "class_report", "top_features")] == [2, 10, 9]
+    assert stored(folder / "reduced", "training_set").column_names == ["row_id", *kept, "had_resistance"]
+    assert stored(folder / "full", "training_set").shape == (1_000, 121)
+    assert [len(saved_csv(folder / name)) for name in ("metrics", "class_report", "top_features")] == [2, 10, 9]
 
 
 def test_selection_reads_indexed_csv_files_too(spark, tiny_dir, tmp_path):
@@ -98,12 +103,13 @@ def test_selection_reads_indexed_csv_files_too(spark, tiny_dir, tmp_path):
     assert sorted(from_files.collect()) == sorted(from_table.collect())
 
 
-def test_ablation_compares_four_models(spark, data_dir, tmp_path):
-    rows = selection.leakage_ablation(spark, data_dir, str(tmp_path)).toPandas().set_index(["variant", "stage"])
+def test_ablation_compares_four_models(retrained):
+    comparison, folder = retrained(selection.leakage_ablation)
+    rows = comparison.set_index(["variant", "stage"])
     assert (rows.feature_count["with_los", "all"], rows.feature_count["without_los", "all"]) == (119, 118)
     assert len(rows) == 4 and rows.accuracy.min() >= 0.68
     assert set(rows.tp + rows.fp + rows.fn + rows.tn) == {300}
-    kept = list(saved_csv(tmp_path / "without_los" / "kept_features").feature)
+    kept = list(saved_csv(folder / "without_los" / "kept_features").feature)
     assert "los_hours" not in kept and len(kept) == rows.feature_count["without_los", "selected"]
 
 

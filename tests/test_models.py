@@ -23,6 +23,15 @@ from wardsight.runtime import small_frame
 
 QUICK = BoostingSettings(max_trees=30, learning_rate=0.3, depth=3, validation_share=0)
 
+LEAST_ACCURACY = {
+    training.train_majority_baseline: 0.4,
+    training.train_logistic: 0.68,
+    training.train_decision_tree: 0.62,
+    training.train_random_forest: 0.70,
+    training.train_gradient_boosting: 0.70,
+    training.train_hist_boosting: 0.70,
+}
+
 
 @pytest.fixture(scope="module")
 def planted(spark):
@@ -127,30 +136,12 @@ def cases(data_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_dir, tmp_path_factory):
-    """Runs a training job once, and gives its scores and its output folder."""
-    runs = {}
-
-    def run(job):
-        if job not in runs:
-            folder = tmp_path_factory.mktemp(job.__name__)
-            runs[job] = job(spark, data_dir, str(folder)).toPandas().set_index("row_id").sort_index(), folder
-        return runs[job]
-
-    return run
-
-
-@pytest.mark.parametrize(
-    ("job", "least_accuracy"),
-    [
-        (training.train_majority_baseline, 0.4),
-        (training.train_logistic, 0.68),
-        (training.train_decision_tree, 0.62),
-        (training.train_random_forest, 0.70),
-        (training.train_gradient_boosting, 0.70),
-        (training.train_hist_boosting, 0.70),
-    ],
-)
+def trained(side_by_side):
+    others = (training.early_stopping_curve, training.compare_models, training.compare_imputers)
+    return side_by_side(*LEAST_ACCURACY, *others)
+
+
+@pytest.mark.parametrize(("job", "least_accuracy"), LEAST_ACCURACY.items())
 def test_a_trained_model_is_accurate_reported_and_reloadable(spark, data_dir, trained, job, least_accuracy):
     scores, folder = trained(job)
     test = scores[scores.split == "test"]
@@ -159,11 +150,11 @@ def test_a_trained_model_is_accurate_reported_and_reloadable(spark, data_dir, tr
     assert accuracy >= least_accuracy
     assert saved_csv(folder / "metrics").accuracy.item() == pytest.approx(accuracy)
     rescored = evaluation.score_cases(spark, data_dir, str(folder / "model")).toPandas().sort_values("row_id")
-    assert list(rescored.p1) == list(scores.p1)
+    assert list(rescored.p1) == list(scores.sort_values("row_id").p1)
 
 
 def test_logistic_regression_reaches_the_exact_minimum(trained, cases):
-    scores, _ = trained(training.train_logistic)
+    scores = trained(training.train_logistic)[0].set_index("row_id").sort_index()
     features = cases.drop(columns="had_resistance")
     inputs, is_train = np.column_stack([features - features.mean(), np.ones(len(cases))]), scores.split == "train"
     x, y = inputs[is_train], cases.had_resistance[is_train]
@@ -199,29 +190,30 @@ def test_tree_table_reproduces_its_counts(spark, data_dir, cases):
     assert correct >= 700
 
 
-def test_the_curve_ends_twenty_trees_after_its_best(spark, data_dir, tmp_path):
-    curve = training.early_stopping_curve(spark, data_dir, str(tmp_path)).toPandas()
+def test_the_curve_ends_twenty_trees_after_its_best(spark, trained):
+    curve, folder = trained(training.early_stopping_curve)
     best = curve[curve.is_best].squeeze()
     assert list(curve.round_no) == list(range(1, min(best.round_no + 20, 300) + 1))
     assert best.name == curve.validation_loss.idxmin()
     assert best.validation_loss < 0.65
     assert curve.train_loss.is_monotonic_decreasing
-    assert best.round_no < len(load_model(spark, f"{tmp_path}/model").rules) <= 32 * best.round_no + 1
+    assert best.round_no < len(load_model(spark, f"{folder}/model").rules) <= 32 * best.round_no + 1
 
 
-def test_every_model_beats_the_baseline_on_one_split(spark, data_dir, tmp_path):
-    ranking = training.compare_models(spark, data_dir, str(tmp_path)).toPandas().sort_values("model_rank")
+def test_every_model_beats_the_baseline_on_one_split(trained):
+    comparison, folder = trained(training.compare_models)
+    ranking = comparison.sort_values("model_rank")
     assert list(ranking.model_rank) == [1, 2, 3, 4, 5, 6]
     assert ranking.accuracy.is_monotonic_decreasing and ranking.accuracy.max() >= 0.72
     assert ranking.model_name.iloc[-1] == "majority_baseline"
     assert set(ranking.tp + ranking.fp + ranking.fn + ranking.tn) == {300}
     assert (ranking.tp + ranking.fn).nunique() == 1
-    assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(MODEL_NAMES)
-    assert len(saved_csv(tmp_path / "class_report")) == 30
+    assert {saved.name for saved in (folder / "models").iterdir()} == set(MODEL_NAMES)
+    assert len(saved_csv(folder / "class_report")) == 30
 
 
-def test_both_imputers_lead_to_a_useful_model(spark, data_dir):
-    comparison = training.compare_imputers(spark, data_dir).toPandas()
+def test_both_imputers_lead_to_a_useful_model(trained):
+    comparison, _ = trained(training.compare_imputers)
     assert set(comparison.imputer) == {"median", "iterative"}
     assert set(comparison.tp + comparison.fp + comparison.fn + comparison.tn) == {600}
     assert comparison.f1_score.min() >= 0.5

@@ -1,5 +1,7 @@
 """Streams, the matrix refresh and the study give the same result however they are cut, stopped and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -83,6 +85,18 @@ def test_a_stream_picks_up_files_that_arrive_between_runs(spark, awkward_dir, tm
     assert_matches_sql(job(spark, folder, f"{tmp_path}/out"), awkward_dir, sql)
 
 
+def test_a_polling_stream_runs_until_it_is_stopped(spark, tiny_dir, tmp_path):
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_case_scoring, spark, tiny_dir, str(tmp_path), poll_every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        still_running = not running.done()
+        query.stop()
+        assert still_running and running.result().count() == 100
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_stream_stopped_inside_a_batch_counts_rows_once(spark, awkward_dir, tmp_path, monkeypatch, after_writing):
     stop_at_upsert(monkeypatch, 2, after_writing=after_writing)

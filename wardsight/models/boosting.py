@@ -25,9 +25,12 @@ from wardsight.operators.quantiles import cut_points
 from wardsight.operators.sampling import SEED, held_out
 from wardsight.runtime import concurrently
 
+# Gradients, curvatures and losses are counted in whole steps of 1 / _UNIT.
 _UNIT = 2**24
+# Newer trees travel with each scan until there are this many; then the cached log-odds catch up.
 _TREES_PER_CACHE_UPDATE = 25
 _MIN_ROWS_PER_TASK = 12_000
+# A last left bin above every real one, so that all rows go left.
 _NO_SPLIT = 255
 
 
@@ -114,13 +117,13 @@ def fit_boosted_trees(
         rows.groupBy("_validates", label).count().collect,
         lambda: known_cuts or cut_points(rows.where("_validates = 0"), features, settings.bins),
     )
+    # Sizes and weights are indexed by side, 1 being validation, and then by class.
     sizes = np.zeros((2, 2))
     for side, value, count in counted:
         sizes[side, value] = count
     if not sizes[0].any():
         return BoostedTrees(0.0, [], [])
 
-    # Weights by side and class. Balancing gives both classes of a side the same total.
     balancing = sizes.sum(axis=1, keepdims=True) / (2 * np.maximum(sizes, 1))
     weights = balancing if settings.balance_classes else np.ones((2, 2))
     negative, positive = np.maximum(sizes[0] * weights[0], 0.5)
@@ -135,6 +138,7 @@ def fit_boosted_trees(
 def _boost(
     blocks: RowBlocks[_Block], widths: np.ndarray, sizes: np.ndarray, weights: np.ndarray, settings: BoostingSettings
 ) -> tuple[list[_Tree], list[Loss]]:
+    """Run one Spark job per tree. Each measures the finished trees and gathers a histogram for every growing one."""
     finished: list[_Tree] = []
     growing: list[_Tree] = []
     losses: list[Loss] = []
@@ -162,7 +166,10 @@ def _best_size(losses: list[Loss]) -> int:
 
 
 def _deepen(tree: _Tree, histogram: np.ndarray, widths: np.ndarray, settings: BoostingSettings) -> _Tree:
-    """Split every leaf where that lowers the penalised loss most, and give the new leaves their Newton step."""
+    """Split every leaf where that lowers the penalised loss most, and give the new leaves their Newton step.
+
+    ``histogram`` is (gradient, curvature, rows) x leaves x bins, with the ``widths`` bins of each feature in a row.
+    """
     feature_of = np.repeat(np.arange(len(widths)), widths)
     whole = histogram[:, :, : widths[0]].sum(axis=2, keepdims=True)
     # Every feature's bins add up to the whole node, so one running sum serves all features.

@@ -1,6 +1,6 @@
 """Rows cached on the executors as NumPy blocks, for fits that scan the same table a hundred times.
 
-This is the library's only use of RDDs. As in MLlib's own solvers, a scan that returns one fixed-size sum
+This is the library's only use of RDDs. As in Spark ML's own solvers, a scan that returns one fixed-size sum
 should not pay for query planning and row conversion every time.
 """
 

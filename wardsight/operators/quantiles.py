@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.columns import double_array
 from wardsight.functions.scalars import is_number
+from wardsight.operators.summaries import per_column
 from wardsight.runtime import small_frame
 
 _BANDS_PER_DOUBLING = 16
@@ -95,8 +96,9 @@ def exact_medians(df: DataFrame, columns: Sequence[str], weight: str | None = No
 
 def approximate_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> dict[str, float]:
     """For each column that has a value, one whose rank is within ``rank_error`` of the middle. One scan."""
-    sketched = _cells(df, columns).groupBy("series").agg(F.percentile_approx("value", 0.5, math.ceil(1 / rank_error)))
-    return {columns[series]: median for series, median in sorted(sketched.collect())}
+    sketch = f"percentile_approx({{}}, 0.5, {math.ceil(1 / rank_error)})"
+    medians = per_column(df, columns, {"median": (sketch, "DOUBLE")}).where("median IS NOT NULL")
+    return {row.feature: row.median for row in medians.collect()}
 
 
 def cut_points(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:

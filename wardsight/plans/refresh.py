@@ -11,13 +11,14 @@ from wardsight.functions.columns import require_columns
 from wardsight.operators import cohort
 from wardsight.operators.cultures import resistance_target
 from wardsight.operators.labs import first_and_peak, lab_features, panel_labs, panel_results
-from wardsight.runtime import collect_small, concurrently, output_folder
+from wardsight.runtime import broadcast_if_small, collect_small, concurrently, output_folder
 from wardsight.sources.resumable import KeyedTable, StepLog
 from wardsight.sources.tables import Tables, read_folders
 
 _LAB_DIGEST = "hadm_id long, feature string, first_charttime timestamp_ntz, first_valuenum double, max_valuenum double"
 _CULTURE_DIGEST = "hadm_id long, org_name string, spec_type_desc string, interpretation string"
 _STEP = "delivery-"
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 class MatrixStore:
@@ -66,9 +67,15 @@ class MatrixStore:
 
     def _changed_rows(self, delivery: int, digests: list[str]) -> DataFrame:
         """The matrix rows of the admissions in the last of ``digests``."""
-        new_labs, new_cultures = self._read_digests(digests[-1:])
-        touched = new_labs.select("hadm_id").union(new_cultures.select("hadm_id")).distinct()
-        labs, cultures = (digest.join(touched, "hadm_id", "left_semi") for digest in self._read_digests(digests))
+        labs, cultures, admissions = *self._read_digests(digests), self._tables["admissions"]
+        if len(digests) > 1:
+            # A routine delivery touches few admissions, so the history is filtered where it lies, not shuffled.
+            new_labs, new_cultures = self._read_digests(digests[-1:])
+            touched = new_labs.select("hadm_id").union(new_cultures.select("hadm_id")).distinct()
+            touched = broadcast_if_small(touched, _MAX_BROADCAST_IDS)
+            labs, cultures, admissions = (
+                rows.join(touched, "hadm_id", "left_semi") for rows in (labs, cultures, admissions)
+            )
         # Two results at the first time stand for all that a digest row has seen, as the smaller wins a tie.
         results = labs.selectExpr(
             "hadm_id",
@@ -76,7 +83,7 @@ class MatrixStore:
             "first_charttime AS charttime",
             "explode(array(first_valuenum, max_valuenum)) AS valuenum",
         )
-        people = cohort.demographics(self._tables["admissions"], self._tables["patients"])
+        people = cohort.demographics(admissions, self._tables["patients"])
         rows = cohort.join_matrix(people, lab_features(results, self._labs), resistance_target(cultures))
         return rows.withColumn("last_delivery", F.lit(delivery))
 

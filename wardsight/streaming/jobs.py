@@ -1,8 +1,9 @@
 """Streaming forms of the extraction and scoring jobs, built from the same operators.
 
 A run takes in the files that have reached a table since the last run on the same ``output_dir``, at most
-``files_per_batch`` at a time, and returns the stored result. Hospitals record results weeks late and every one
-must count, so the aggregations have no watermark and keep one small state per key.
+``files_per_batch`` at a time, and returns the stored result. With ``poll_every`` it keeps waiting for more.
+Hospitals record results weeks late and every one must count, so the aggregations have no watermark and keep one
+small state per key.
 """
 
 from __future__ import annotations
@@ -20,24 +21,32 @@ from wardsight.operators.exposure import DrugPanel, exposure_by_antibiotic
 from wardsight.operators.labs import panel_labs, panel_results, running_lab_features
 from wardsight.runtime import output_folder
 from wardsight.sources.tables import read_table, stream_table
-from wardsight.streaming.sinks import append_available, upsert_available
+from wardsight.streaming.sinks import StoredStream
 
 FILES_PER_BATCH = 10_000
 
 
 def stream_lab_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep every admission's first and peak lab values current as results stream in, late ones included."""
     panel = read_table(spark, data_dir, "lab_panel")
     events = stream_table(spark, data_dir, "labevents", files_per_batch)
     results = panel_results(events, read_table(spark, data_dir, "d_labitems"), panel)
-    features = running_lab_features(results, panel_labs(panel))
-    return pack_labs(upsert_available(features, ["hadm_id"], output_folder(spark, output_dir, "stream_lab_features")))
+    stored = StoredStream(output_folder(spark, output_dir, "stream_lab_features"), poll_every)
+    return pack_labs(stored.upsert(running_lab_features(results, panel_labs(panel)), ["hadm_id"]))
 
 
 def stream_resistance_target(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep each admission's resistance label and organism list current as culture results stream in."""
     target = resistance_target(
@@ -45,28 +54,37 @@ def stream_resistance_target(
         F.min(F.when(is_resistant(), F.col("culture_time"))).alias("first_resistant_time"),
         F.count("*").alias("event_count"),
     ).select("hadm_id", LABEL, "first_resistant_time", *CULTURE_LISTS, "event_count")
-    return upsert_available(target, ["hadm_id"], output_folder(spark, output_dir, "stream_resistance_target"))
+    stored = StoredStream(output_folder(spark, output_dir, "stream_resistance_target"), poll_every)
+    return stored.upsert(target, ["hadm_id"])
 
 
 def stream_resistance_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Watch the monthly share of resistant tests per antibiotic and organism as culture results stream in."""
     tests = susceptibility_tests(stream_table(spark, data_dir, "microbiologyevents", files_per_batch))
     month = F.trunc(F.to_date("culture_time"), "month").alias("culture_month")
     rates = resistance_by_pair(tests.where("culture_time IS NOT NULL"), month)
-    keys = ["culture_month", "antibiotic_tested", "organism"]
-    return upsert_available(rates, keys, output_folder(spark, output_dir, "stream_resistance_rates"))
+    stored = StoredStream(output_folder(spark, output_dir, "stream_resistance_rates"), poll_every)
+    return stored.upsert(rates, ["culture_month", "antibiotic_tested", "organism"])
 
 
 def stream_antibiotic_exposure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
 ) -> DataFrame:
     """Keep running antibiotic hours per admission and drug as prescriptions stream in."""
     panel = DrugPanel.from_table(read_table(spark, data_dir, "drug_panel"))
     totals = exposure_by_antibiotic(stream_table(spark, data_dir, "prescriptions", files_per_batch), panel)
-    keys = ["hadm_id", "antibiotic"]
-    return upsert_available(totals, keys, output_folder(spark, output_dir, "stream_antibiotic_exposure"))
+    stored = StoredStream(output_folder(spark, output_dir, "stream_antibiotic_exposure"), poll_every)
+    return stored.upsert(totals, ["hadm_id", "antibiotic"])
 
 
 def stream_case_scoring(
@@ -74,9 +92,10 @@ def stream_case_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
     model: Scorer | str | None = None,
 ) -> DataFrame:
     """Score prepared cases with a stored model as they arrive, and append each prediction exactly once."""
     cases = stream_table(spark, data_dir, "training_set", files_per_batch)
     predictions = resolve_model(spark, data_dir, model).score(cases).select(CASE_KEY, "p1", "prediction")
-    return append_available(predictions, output_folder(spark, output_dir, "stream_case_scoring"))
+    return StoredStream(output_folder(spark, output_dir, "stream_case_scoring"), poll_every).append(predictions)

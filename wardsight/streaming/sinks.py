@@ -1,8 +1,9 @@
-"""Exactly-once sinks that work through everything that has arrived, and carry on from there on the next run."""
+"""Exactly-once sinks for streams, each kept with its checkpoint in one folder."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,31 +12,40 @@ from wardsight.sources.resumable import KeyedTable
 from wardsight.sources.tables import read_folders
 
 
-def upsert_available(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into ``<folder>/table``, and return that table."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
+@dataclass(frozen=True)
+class StoredStream:
+    """Runs a stream into ``<folder>/table``, carrying on from wherever an earlier run on that folder stopped.
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if name in table.applied():
-            # A batch that is replayed after a stop must still be computed, or its state would not be saved.
-            changes.write.format("noop").mode("append").save()
-        else:
-            table.upsert(name, changes)
+    A run ends when it has caught up. With ``poll_every``, such as ``"5 minutes"``, it goes on until it is stopped.
+    """
 
-    _drain(totals.writeStream.outputMode("update").foreachBatch(upsert), folder)
-    return table.read()
+    folder: str
+    poll_every: str | None = None
 
+    def upsert(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert the changed rows of a streaming aggregation, and return the stored table."""
+        table = KeyedTable(totals.sparkSession, f"{self.folder}/table", totals.schema, keys)
 
-def append_available(rows: DataFrame, folder: str) -> DataFrame:
-    """Append a stream to the Parquet table ``<folder>/table``, and return that table."""
-    _drain(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-    return read_folders(rows.sparkSession, [f"{folder}/table"], rows.schema)
+        def upsert_batch(changes: DataFrame, batch_id: int) -> None:
+            name = f"batch-{batch_id}"
+            if name in table.applied():
+                # A batch that is replayed after a stop must still be computed, or its state would not be saved.
+                changes.write.format("noop").mode("append").save()
+            else:
+                table.upsert(name, changes)
 
+        self._run(totals.writeStream.outputMode("update").foreachBatch(upsert_batch))
+        return table.read()
 
-def _drain(writer: DataStreamWriter, folder: str) -> None:
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Append a stream to a Parquet table, and return that table."""
+        self._run(rows.writeStream.format("parquet").option("path", f"{self.folder}/table"))
+        return read_folders(rows.sparkSession, [f"{self.folder}/table"], rows.schema)
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
