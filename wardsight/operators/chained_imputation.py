@@ -5,15 +5,14 @@ refills each from all other columns, so ten sweeps over sixty columns are 600 re
 the one before.
 
 A regression needs only the cross-products of its rows, and refilling a column is a linear map of the rows in
-which it is missing. So one scan sums cross-products per pattern of gaps in the next dozen columns, and those
+which it is missing. So one scan sums cross-products per pattern of gaps in the next few columns, and those
 columns' regressions all follow exactly from these sums. Nothing larger than columns x columns per pattern
 leaves a task.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,25 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.arrays import from_matrix, to_matrix
-from wardsight.functions.columns import double_array, quote, require_numeric, with_expressions
+from wardsight.functions.columns import double_array, require_numeric
 from wardsight.operators.blocks import RowBlocks
+from wardsight.operators.imputation import fill_gaps
 
 _GAP_MASKS_PER_SCAN = 5
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 8_000
 
 
 class _Regression(NamedTuple):
-    """Predicts one column of a block as ``values @ coefficients``; its own coefficient is 0."""
+    """Predicts a column from a block's values, its indicators and a constant. Its own coefficient is 0."""
 
     column: int
     coefficients: np.ndarray
 
 
 class _Block(NamedTuple):
-    """Current values less their column means, followed by a column of ones, and where the gaps are."""
+    """Current values less their column means, where the gaps are, and the gap masks that serve as predictors."""
 
     values: np.ndarray
     gaps: np.ndarray
+    indicators: np.ndarray
     largest_move: float = np.inf
 
 
@@ -52,41 +53,44 @@ class ChainedImputer:
 
     columns: tuple[str, ...]
     means: dict[str, float]
-    chain: tuple[_Regression, ...]
+    indicators: tuple[int, ...] = ()
+    chain: tuple[_Regression, ...] = ()
 
     @classmethod
     def fit(
         cls,
         df: DataFrame,
         columns: Sequence[str],
-        predictors: Sequence[str] = (),
+        informative_gaps: Collection[str] = (),
         *,
         max_sweeps: int = 10,
         tolerance: float = 1e-3,
         penalty: float = 1.0,
     ) -> ChainedImputer:
-        """Learn to fill ``columns`` from each other and from further complete ``predictors``.
+        """Learn to fill ``columns`` from each other and from the 0/1 missing indicators of ``informative_gaps``.
 
         Each regression has a free intercept and adds ``penalty`` times its squared coefficients on unscaled
         inputs. Fitting ends early after a sweep that moves every fill by less than ``tolerance`` times the
         largest absolute observed value.
         """
-        inputs = [*columns, *predictors]
-        require_numeric(df, inputs)
+        require_numeric(df, columns)
         rows = df.count()
-        if not (rows and inputs):
-            return cls(tuple(columns), {}, ())
-        with RowBlocks(df, inputs, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
+        if not (rows and columns):
+            return cls(tuple(columns), {})
+        with RowBlocks(df, columns, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
             sums, shared_gaps, largest = blocks.total(_profile, merge=(np.add, np.add, np.maximum))
             used = np.flatnonzero(shared_gaps.diagonal() < rows)
-            shared_gaps = shared_gaps[np.ix_(used, used)]
-            gaps = shared_gaps.diagonal()
+            names, gaps = [columns[place] for place in used], shared_gaps.diagonal()[used]
             means = sums[used] / (rows - gaps)
-            order = [place for place in np.argsort(gaps, kind="stable") if gaps[place] and used[place] < len(columns)]
-            settled = tolerance * largest[: len(columns)].max(initial=0.0)
-            blocks.update(lambda matrix: _start(means, matrix[:, used]))
-            chain = _fit_chain(blocks, _stretches(order, shared_gaps), max_sweeps, settled, penalty)
-        return cls(tuple(columns), {inputs[place]: float(mean) for place, mean in zip(used, means)}, tuple(chain))
+            masks = _gap_masks(shared_gaps[np.ix_(used, used)])
+            # Under a ridge penalty, n identical indicators act exactly like one with 1/n of the penalty.
+            informative = [mask for name, mask in zip(names, masks) if name in informative_gaps and gaps[mask]]
+            indicators = tuple(dict.fromkeys(informative))
+            ridge = penalty * np.array([1] * len(used) + [1 / informative.count(mask) for mask in indicators] + [0])
+            order = [place for place in np.argsort(gaps, kind="stable") if gaps[place]]
+            blocks.update(lambda matrix: _start(means, indicators, matrix[:, used]))
+            chain = _fit_chain(blocks, _stretches(order, masks), ridge, max_sweeps, tolerance * largest)
+        return cls(tuple(columns), dict(zip(names, means.tolist())), indicators, tuple(chain))
 
     @property
     def unobserved(self) -> list[str]:
@@ -95,24 +99,23 @@ class ChainedImputer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """The same table with the fitted columns as doubles and their gaps filled. Nothing is shuffled."""
-        require_numeric(df, [*self.columns, *self.means])
-        means, chain = np.array(list(self.means.values())), self.chain
+        require_numeric(df, self.columns)
+        means, indicators, chain = np.array(list(self.means.values())), self.indicators, self.chain
 
         @F.arrow_udf("array<double>")
-        def fills(rows: pa.Array) -> pa.Array:
-            return from_matrix(_refill(chain, _start(means, to_matrix(rows)))[:, :-1] + means)
+        def predict(rows: pa.Array) -> pa.Array:
+            design = _refill(chain, _start(means, indicators, to_matrix(rows)))
+            return from_matrix(design[:, : len(means)] + means)
 
-        fill = {name: f"_fills[{place}]" for place, name in enumerate(self.means)}
-        filled = {
-            name: f"coalesce(nanvl(CAST({quote(name)} AS DOUBLE), NULL), {fill.get(name, 'NULL')})"
-            for name in self.columns
-        }
-        return with_expressions(df.withColumn("_fills", fills(double_array(self.means))), filled).drop("_fills")
+        fills = dict.fromkeys(self.unobserved, "NULL")
+        fills |= {name: f"_predicted[{place}]" for place, name in enumerate(self.means)}
+        return fill_gaps(df.withColumn("_predicted", predict(double_array(self.means))), fills).drop("_predicted")
 
 
 def _fit_chain(
-    blocks: RowBlocks[_Block], stretches: list[dict[int, int]], max_sweeps: int, settled: float, penalty: float
+    blocks: RowBlocks[_Block], stretches: list[dict[int, int]], ridge: np.ndarray, max_sweeps: int, settled: float
 ) -> list[_Regression]:
+    """Run one Spark job per stretch and sweep."""
     chain: list[_Regression] = []
     for _ in range(max_sweeps):
         sweep: list[_Regression] = []
@@ -120,42 +123,43 @@ def _fit_chain(
             products, unsettled = blocks.total(partial(_cross_products, tuple(sweep), stretch, settled))
             if not unsettled:
                 return chain
-            sweep += _solve(products, stretch, penalty)
+            sweep += _solve(products, stretch, ridge)
         blocks.update(partial(_finish_sweep, tuple(sweep)))
         chain += sweep
     return chain
 
 
-def _stretches(order: list[int], shared_gaps: np.ndarray) -> list[dict[int, int]]:
-    """Cut the visiting order into the stretches of one scan each, as each column's bit in the gap pattern.
+def _gap_masks(shared_gaps: np.ndarray) -> list[int]:
+    """For each column, the first that is missing in the very same rows, as a lab's first and peak value are."""
+    gaps = shared_gaps.diagonal()
+    return [int(np.argmax((shared == own) & (gaps == own))) for shared, own in zip(shared_gaps, gaps)]
 
-    Neighbours that are missing in the very same rows, as a lab's first and peak value are, share one bit.
-    """
-    stretches = [{column: 0} for column in order[:1]]
-    for previous, column in zip(order, order[1:]):
-        same_rows = shared_gaps[previous, previous] == shared_gaps[previous, column] == shared_gaps[column, column]
-        bit = stretches[-1][previous] + (not same_rows)
-        if bit < _GAP_MASKS_PER_SCAN:
-            stretches[-1][column] = bit
-        else:
-            stretches.append({column: 0})
+
+def _stretches(order: list[int], masks: list[int]) -> list[dict[int, int]]:
+    """Cut the visiting order into the stretches of one scan each, giving each column its bit in the gap pattern."""
+    stretches: list[dict[int, int]] = []
+    bits: dict[int, int] = {}
+    for column in order:
+        if not stretches or (masks[column] not in bits and len(bits) == _GAP_MASKS_PER_SCAN):
+            stretches.append({})
+            bits = {}
+        stretches[-1][column] = bits.setdefault(masks[column], len(bits))
     return stretches
 
 
-def _solve(triangles: np.ndarray, stretch: dict[int, int], penalty: float) -> list[_Regression]:
+def _solve(triangles: np.ndarray, stretch: dict[int, int], ridge: np.ndarray) -> list[_Regression]:
     """Fit the columns of a stretch in turn, carrying each refill into the cross-products for the next."""
-    width = math.isqrt(2 * triangles.shape[1])
+    width = len(ridge)
     place = np.zeros((width, width), dtype=int)
     place[np.triu_indices(width)] = np.arange(triangles.shape[1])
     products = triangles.take(np.maximum(place, place.T), axis=1)
-    ridge = np.diag([penalty] * (width - 2) + [0.0])
     regressions = []
     for column, bit in stretch.items():
         is_gap = (np.arange(len(products)) >> bit) & 1 == 1
-        observed = products[~is_gap].sum(axis=0)
+        observed = products[~is_gap].sum(axis=0) + np.diag(ridge)
         others = np.arange(width) != column
         coefficients = np.zeros(width)
-        coefficients[others] = np.linalg.solve(observed[np.ix_(others, others)] + ridge, observed[others, column])
+        coefficients[others] = np.linalg.solve(observed[np.ix_(others, others)], observed[others, column])
         with_fills = products[is_gap] @ coefficients
         with_fills[:, column] = with_fills @ coefficients
         products[is_gap, column, :] = products[is_gap, :, column] = with_fills
@@ -163,42 +167,43 @@ def _solve(triangles: np.ndarray, stretch: dict[int, int], penalty: float) -> li
     return regressions
 
 
-def _profile(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each column's sum, the number of gaps that each two columns share, and each column's largest magnitude."""
+def _profile(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each column's sum, the number of gaps that each two columns share, and the largest magnitude."""
     gaps, observed = np.isnan(matrix).astype(float), np.nan_to_num(matrix)
-    return observed.sum(axis=0), gaps.T @ gaps, np.abs(observed).max(axis=0)
+    return observed.sum(axis=0), gaps.T @ gaps, np.abs(observed).max()
 
 
-def _start(means: np.ndarray, matrix: np.ndarray) -> _Block:
+def _start(means: np.ndarray, indicators: Sequence[int], matrix: np.ndarray) -> _Block:
     gaps = np.isnan(matrix)
-    return _Block(np.column_stack([np.where(gaps, 0.0, matrix - means), np.ones(len(matrix))]), gaps)
+    return _Block(np.where(gaps, 0.0, matrix - means), gaps, gaps[:, list(indicators)])
 
 
 def _refill(regressions: Sequence[_Regression], block: _Block) -> np.ndarray:
-    values = block.values.copy()
-    # A few hundred rows stay in the processor's cache through the whole chain.
-    for first in range(0, len(values), 512):
-        rows, gaps = values[first : first + 512], block.gaps[first : first + 512]
+    """A block's values, indicators and a constant side by side, after ``regressions`` have refilled its gaps."""
+    design = np.ascontiguousarray(np.column_stack([block.values, block.indicators, np.ones(len(block.values))]))
+    # A thousand rows stay in the processor's cache through the whole chain.
+    for first in range(0, len(design), 1_000):
+        rows, gaps = design[first : first + 1_000], block.gaps[first : first + 1_000]
         for column, coefficients in regressions:
             np.copyto(rows[:, column], rows @ coefficients, where=gaps[:, column])
-    return values
+    return design
 
 
 def _finish_sweep(sweep: Sequence[_Regression], block: _Block) -> _Block:
-    values = _refill(sweep, block)
-    return _Block(values, block.gaps, np.abs(values - block.values).max())
+    values = _refill(sweep, block)[:, : block.values.shape[1]]
+    return block._replace(values=values, largest_move=np.abs(values - block.values).max())
 
 
 def _cross_products(
     sweep: Sequence[_Regression], stretch: dict[int, int], settled: float, block: _Block
 ) -> tuple[np.ndarray, int]:
     """The upper triangle of a block's cross-products per gap pattern, and 1 if the last sweep still moved it."""
-    values = _refill(sweep, block)
+    design = _refill(sweep, block)
     column_of = {bit: column for column, bit in stretch.items()}
     patterns = sum(block.gaps[:, column].astype(int) << bit for bit, column in column_of.items())
-    upper = np.tri(values.shape[1], dtype=bool).T
+    upper = np.tri(design.shape[1], dtype=bool).T
     products = np.zeros((2 ** len(column_of), upper.sum()))
     for pattern in np.unique(patterns):
-        rows = values[patterns == pattern]
+        rows = design[patterns == pattern]
         products[pattern] = (rows.T @ rows)[upper]
     return products, int(block.largest_move >= settled)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,8 +38,10 @@ class MedianImputer:
     def transform(self, df: DataFrame) -> DataFrame:
         """The same table with the fitted columns as doubles and their gaps filled."""
         require_numeric(df, self.columns)
-        filled = {
-            name: f"coalesce(nanvl(CAST({quote(name)} AS DOUBLE), NULL), {double_literal(self.medians.get(name))})"
-            for name in self.columns
-        }
-        return with_expressions(df, filled)
+        return fill_gaps(df, {name: double_literal(self.medians.get(name)) for name in self.columns})
+
+
+def fill_gaps(df: DataFrame, fills: Mapping[str, str]) -> DataFrame:
+    """Turn each named column into doubles, with its SQL expression in place of null and NaN."""
+    filled = {name: f"coalesce(nanvl(CAST({quote(name)} AS DOUBLE), NULL), {fill})" for name, fill in fills.items()}
+    return with_expressions(df, filled)

@@ -36,17 +36,21 @@ def with_lab_indicators(matrix: DataFrame) -> DataFrame:
     return with_missing_indicators(matrix, columns_with_suffix(matrix, LAB_SUFFIXES))
 
 
+def fit_chained_imputer(matrix: DataFrame, max_sweeps: int = 10) -> ChainedImputer:
+    """Chained regressions among the measurements, in which a lab's absence is a predictor too."""
+    labs = columns_with_suffix(matrix, LAB_SUFFIXES)
+    return ChainedImputer.fit(matrix, measurements(matrix), informative_gaps=labs, max_sweeps=max_sweeps)
+
+
 @dataclass(frozen=True)
 class BalancedCohort:
     """A balanced draw from a matrix whose gaps are still to be filled.
 
-    ``rows`` holds ``row_index``, ``hadm_id``, the label, the ``measured`` features and the complete 0/1 ``flags``.
+    ``rows`` holds ``row_index``, ``hadm_id``, the label, the measurements and complete 0/1 flags.
     """
 
     matrix: DataFrame
     rows: DataFrame
-    measured: list[str]
-    flags: list[str]
     empty_columns: list[str]
 
     @classmethod
@@ -61,18 +65,17 @@ class BalancedCohort:
             lambda: checkpointed(sampling.balanced_sample(numeric, "hadm_id", LABEL, rows_per_class, seed)),
         )
         rows = with_lab_indicators(drawn.drop(*set(empty).difference(encode)))
-        measured = measurements(rows)
         if encode:
             rows = CategoryLevels(matrix, encode).with_dummies(rows)
-        return cls(matrix, rows, measured, columns_except(rows, *_IDENTITY, *measured), empty)
+        return cls(matrix, rows, empty)
 
     def filled_by_medians(self) -> DataFrame:
         """The rows with each gap filled by its column's median over the draw."""
-        return self._filled(MedianImputer.fit(self.rows, self.measured))
+        return self._filled(MedianImputer.fit(self.rows, measurements(self.rows)))
 
     def filled_by_regressions(self) -> DataFrame:
         """The rows with each gap filled by chained regressions on all other features of the draw."""
-        return checkpointed(self._filled(ChainedImputer.fit(self.rows, self.measured, self.flags)))
+        return checkpointed(self._filled(fit_chained_imputer(self.rows)))
 
     def write_reports(self, folder: str) -> None:
         """Save which columns were dropped as empty, and the size of each class before balancing."""
@@ -178,10 +181,7 @@ def impute_median_approx(spark: SparkSession, data_dir: str, rank_error: float =
 def impute_iterative(spark: SparkSession, data_dir: str, max_sweeps: int = 10) -> DataFrame:
     """Fill every numeric gap of the export by chained regressions on the admission's other values."""
     numbers = _export_numbers(spark, data_dir)
-    flagged = with_lab_indicators(numbers)
-    flags = columns_with_suffix(flagged, [MISSING_SUFFIX])
-    imputer = ChainedImputer.fit(flagged, measurements(numbers), flags, max_sweeps=max_sweeps)
-    return pack_labs(imputer.transform(spread(flagged, "hadm_id")).drop(*flags))
+    return pack_labs(fit_chained_imputer(numbers, max_sweeps).transform(spread(numbers, "hadm_id")))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
