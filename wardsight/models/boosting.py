@@ -237,9 +237,8 @@ def _scan(
     weight = class_weights[labels] * _UNIT
     gradient, curvature = np.rint((p1 - labels) * weight), np.ceil(p1 * (1 - p1) * weight)
     # Most cells hold a filled-in median or an unset flag. Only the others are counted; the usual bins get the rest.
-    first_bin, is_unusual = widths.cumsum() - widths, bins != usual
-    row, feature = np.divmod(np.flatnonzero(is_unusual), len(widths))
-    cells = first_bin.take(feature) + bins.take(row * len(widths) + feature)
+    first_bin, unusual = widths.cumsum() - widths, np.flatnonzero(bins != usual)
+    row, cells = unusual // len(widths), (bins + first_bin.astype(np.int32)).take(unusual)
     amounts = [(gradient, gradient.take(row)), (curvature, curvature.take(row)), (None, None)]
 
     def histogram(tree: _Tree) -> np.ndarray:
