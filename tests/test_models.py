@@ -1,6 +1,7 @@
 """Rule models, the boosting fit, the candidate models and their metrics."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -19,7 +20,9 @@ from wardsight.operators import metrics
 from wardsight.operators.blocks import RowBlocks
 from wardsight.operators.sampling import held_out
 from wardsight.plans import evaluation, training
-from wardsight.runtime import small_frame
+from wardsight.plans.experiment import Experiment
+from wardsight.runtime import concurrently, small_frame
+from wardsight.sources.tables import read_table
 
 QUICK = BoostingSettings(max_trees=30, learning_rate=0.3, depth=3, validation_share=0)
 
@@ -125,6 +128,20 @@ def test_one_class_or_no_feature_gives_a_constant_model(planted, name):
     assert fit_model(name, rows, [], "label", "index").score(rows).first().p1 == 0.0
 
 
+def test_neither_test_labels_nor_the_layout_affect_any_model(spark, tiny_dir, awkward_dir):
+    experiment = Experiment.split(read_table(spark, tiny_dir, "training_set"))
+    relaid = Experiment.split(read_table(spark, awkward_dir, "training_set")).cases
+    flipped = relaid.withColumn("had_resistance", F.expr("IF(split = 'test', 1 - had_resistance, had_resistance)"))
+
+    def scores(cases, name):
+        scorer = replace(experiment, cases=cases, features=["age", "los_hours", "wbc_max"]).fit(name)
+        return dict(scorer.score(cases).select("row_id", "p1").collect())
+
+    fits = [partial(scores, cases, name) for name in MODEL_NAMES for cases in (experiment.cases, flipped)]
+    results = concurrently(spark, *fits)
+    assert results[0::2] == results[1::2]
+
+
 def test_unknown_model_names_are_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="Unknown model forest"):
         training.compare_models(spark, tiny_dir, model_names=["logistic", "forest"])

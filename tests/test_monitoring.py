@@ -12,6 +12,7 @@ from tests.support import pairwise_auc, run_sql, saved_csv, stored
 from wardsight.plans import monitoring
 from wardsight.plans.extraction_sql import SUSCEPTIBILITY_MATRIX_SQL
 from wardsight.plans.susceptibility import susceptibility_cross_validation
+from wardsight.runtime import concurrently
 
 
 def test_a_changed_link_is_drift_but_a_changed_case_mix_is_not(spark):
@@ -51,10 +52,15 @@ def test_the_report_is_quiet_until_results_change_meaning(spark, data_dir, tmp_p
         if row["hadm_id"] in late:
             row["interpretation"] = "S" if row["hadm_id"] in resistant else "R"
     folder = copy_tables(data_dir, tmp_path, microbiologyevents=pa.Table.from_pylist(rows, cultures.schema))
-    report = monitoring.concept_drift_report(spark, folder, period="year").orderBy("period_start").collect()
+    quarters, report, drifted = concurrently(
+        spark,
+        lambda: sorted(monitoring.concept_drift_report(spark, folder).collect()),
+        lambda: sorted(monitoring.concept_drift_report(spark, folder, period="year").collect()),
+        lambda: monitoring.feature_drift_report(spark, folder, period="year").where("drifted").collect(),
+    )
+    assert [row.needs_retraining for row in quarters] == [False] * 12 + [True] * 4
     assert [row.needs_retraining for row in report] == [False, False, False, True]
     assert report[3].auc < 0.5 < report[2].auc
-    drifted = monitoring.feature_drift_report(spark, folder, period="year").where("drifted").collect()
     assert ", ".join(sorted(row.feature for row in drifted)) == report[3].drifted_features
     assert "wbc_max" in report[3].drifted_features
 

@@ -85,6 +85,13 @@ def test_a_stream_picks_up_files_that_arrive_between_runs(spark, awkward_dir, tm
     assert_matches_sql(job(spark, folder, f"{tmp_path}/out"), awkward_dir, sql)
 
 
+def test_a_table_partitioned_into_subfolders_can_be_streamed(spark, tiny_dir, tmp_path):
+    cultures = Tables(spark, tiny_dir)["microbiologyevents"].selectExpr("*", "year(storetime) AS delivery")
+    cultures.write.partitionBy("delivery").parquet(f"{tmp_path}/microbiologyevents.parquet")
+    streamed = jobs.stream_resistance_target(spark, str(tmp_path), files_per_batch=3)
+    assert_matches_sql(streamed, tiny_dir, jobs_sql.STREAM_RESISTANCE_TARGET_SQL)
+
+
 def test_a_polling_stream_runs_until_it_is_stopped(spark, tiny_dir, tmp_path):
     with ThreadPoolExecutor() as pool:
         running = pool.submit(jobs.stream_case_scoring, spark, tiny_dir, str(tmp_path), poll_every="1 second")

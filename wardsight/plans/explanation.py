@@ -2,6 +2,8 @@
 
 Each job's ``model`` is a fitted scorer or the folder of a saved one. By default it is the ``risk_rules`` table.
 ``where`` is a SQL condition that picks other cases than the resistant ones, such as ``row_id IN (7, 12)``.
+
+Boosted trees are explained by single features exactly, over every real value in range. Other models are sampled.
 """
 
 from __future__ import annotations
@@ -45,9 +47,9 @@ def explain_features(
     model: Scorer | str | None = None,
     where: str = RESISTANT_CASES,
 ) -> DataFrame:
-    """Explain every resistant case by each feature that can move its score, exactly. Saves ``explanations`` as CSV."""
+    """Explain every resistant case by each feature that can move its score. Saves ``explanations`` as CSV."""
     cases, scorer, ranges = _context(spark, data_dir, model)
-    explained = explain(cases.where(where), scorer, _exhaustive(ranges, scorer), [CASE_KEY])
+    explained = explain(cases.where(where), scorer, _best_probes(ranges, scorer), [CASE_KEY])
     result = without_negligible(explained).selectExpr(*_PER_FEATURE)
     write_csv(result, f"{output_folder(spark, output_dir, 'explain_features')}/explanations")
     return result
@@ -60,7 +62,7 @@ def explain_features_sampled(
     where: str = RESISTANT_CASES,
     samples: int = probes.FEATURE_SAMPLES,
 ) -> DataFrame:
-    """Explain every resistant case by each feature from evenly spaced probes, which works for any kind of model."""
+    """Explain every resistant case by each feature from evenly spaced probes, treating any model as a black box."""
     cases, scorer, ranges = _context(spark, data_dir, model)
     explained = explain(cases.where(where), scorer, probes.sweep_probes(ranges, samples), [CASE_KEY])
     return explained.selectExpr(*_PER_FEATURE)
@@ -69,7 +71,7 @@ def explain_features_sampled(
 def explanations_by_value(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
     """Importance, utility and influence against each feature's normalised value for all cases: the beeswarm data."""
     cases, scorer, ranges = _context(spark, data_dir, model)
-    explained = with_normalised_input(explain(cases, scorer, _exhaustive(ranges, scorer), [CASE_KEY]), ranges)
+    explained = with_normalised_input(explain(cases, scorer, _best_probes(ranges, scorer), [CASE_KEY]), ranges)
     long = explained.unpivot([CASE_KEY, "unit", "norm_value"], ["ci", "cu", "cinfl"], "measure", "score")
     return long.selectExpr(CASE_KEY, "unit AS feature", "measure", "norm_value", "score")
 
@@ -77,7 +79,7 @@ def explanations_by_value(spark: SparkSession, data_dir: str, model: Scorer | st
 def explanation_summary(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
     """Each feature's average importance and influence over all cases of each outcome class."""
     cases, scorer, ranges = _context(spark, data_dir, model)
-    explained = explain(cases, scorer, _exhaustive(ranges, scorer), [CASE_KEY, LABEL])
+    explained = explain(cases, scorer, _best_probes(ranges, scorer), [CASE_KEY, LABEL])
     return summarise_explanations(explained.withColumnRenamed("unit", "feature"), ["feature", LABEL])
 
 
@@ -122,7 +124,5 @@ def _context(spark: SparkSession, data_dir: str, model: Scorer | str | None) ->
     return cases, scorer, value_ranges(cases, scorer.features)
 
 
-def _exhaustive(ranges: probes.Ranges, scorer: Scorer) -> list[probes.Probe]:
-    if not isinstance(scorer, RuleModel):
-        raise TypeError("Exact explanations need boosted trees; use explain_features_sampled for other models")
-    return probes.exhaustive_probes(ranges, scorer)
+def _best_probes(ranges: probes.Ranges, scorer: Scorer) -> list[probes.Probe]:
+    return probes.exhaustive_probes(ranges, scorer) if isinstance(scorer, RuleModel) else probes.sweep_probes(ranges)

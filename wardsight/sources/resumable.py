@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from wardsight.sources.folders import StoragePath
 from wardsight.sources.tables import read_folders
 
 _SNAPSHOT = "snapshot-"
@@ -24,17 +25,13 @@ class StepLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def finished(self) -> dict[str, str]:
         """The folder of every finished step by name, oldest first."""
-        markers = self._path(f"{self._folder}/_finished")
-        if not self._files.exists(markers):
-            return {}
-        names = sorted(status.getPath().getName() for status in self._files.listStatus(markers))
-        attempts = [name.partition(".")[2] for name in names]
+        markers = StoragePath(self._spark, f"{self._folder}/_finished").names()
+        attempts = [marker.partition(".")[2] for marker in markers]
         return {attempt.rpartition(".")[0]: f"{self._folder}/{attempt}" for attempt in attempts}
 
     def run(self, step: str, write: Callable[[str], object]) -> str:
@@ -44,7 +41,7 @@ class StepLog:
             return finished[step]
         attempt = f"{step}.{uuid.uuid4().hex[:8]}"
         write(f"{self._folder}/{attempt}")
-        self._files.create(self._path(f"{self._folder}/_finished/{len(finished):09d}.{attempt}"), False).close()
+        StoragePath(self._spark, f"{self._folder}/_finished/{len(finished):09d}.{attempt}").create_empty()
         return f"{self._folder}/{attempt}"
 
 

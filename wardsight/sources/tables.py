@@ -5,34 +5,33 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardsight.runtime import small_frame
+from wardsight.sources.folders import StoragePath
 from wardsight.sources.presets import PRESETS
 from wardsight.sources.schemas import SCHEMAS, as_ddl, case_schema, conform
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of one input table. An absent panel or vocabulary is replaced by the standard one."""
-    try:
-        return _declared(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
-    except AnalysisException as error:
-        if name not in PRESETS or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    logging.getLogger(__name__).warning("%s has no %s table; using the standard one", data_dir, name)
-    return small_frame(spark, PRESETS[name], as_ddl(SCHEMAS[name]))
+    path = f"{data_dir}/{name}.parquet"
+    if name in PRESETS and not StoragePath(spark, path).exists():
+        logging.getLogger(__name__).warning("%s does not exist; using the standard %s", path, name)
+        return small_frame(spark, PRESETS[name], as_ddl(SCHEMAS[name]))
+    return _declared(spark.read.parquet(path), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The same table as a stream that picks up each of its files once, including those added later."""
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(stored.select(*_declared(stored, name).columns).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder to be streamed. As a pattern, it may be a single file as well.
-    return _declared(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name)
+    path = f"{data_dir}/{name}.parquet"
+    # The files are read in the types that they hold, and then checked against and cast to the declared ones.
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if not StoragePath(spark, path).is_folder():
+        # Spark streams a single file only if it is named by a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _declared(reader.parquet(path), name)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str | StructType) -> DataFrame:
