@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.columns import double_array, quote, require_numeric
+from wardsight.functions.columns import double_array, require_numeric, select_columns, with_expressions
 from wardsight.functions.scalars import predicted_class
 
 
@@ -29,6 +29,11 @@ class Scorer(ABC):
     def with_probability(self, df: DataFrame) -> DataFrame:
         """Append ``p1``, which must depend on nothing but the row's own features."""
 
+    def with_packed_probability(self, df: DataFrame, values: str) -> DataFrame:
+        """Append ``p1`` for rows whose features come as the array column ``values``, in the order of ``features``."""
+        unpacked = with_expressions(df, {name: f"{values}[{place}]" for place, name in enumerate(self.features)})
+        return select_columns(self.with_probability(unpacked), [*df.columns, "p1"])
+
 
 class FormulaScorer(Scorer):
     """A probability stated as a SQL expression, such as a published risk score or a constant."""
@@ -49,6 +54,10 @@ class SparkMLScorer(Scorer):
         self.features = tuple(features)
 
     def with_probability(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(df.withColumn("features", array_to_vector(double_array(self.features))))
+        packed = df.withColumn("_packed", double_array(self.features))
+        return self.with_packed_probability(packed, "_packed").drop("_packed")
+
+    def with_packed_probability(self, df: DataFrame, values: str) -> DataFrame:
+        scored = self.model.transform(df.withColumn("features", array_to_vector(F.col(values))))
         with_p1 = scored.withColumn("p1", vector_to_array(F.col("probability"))[1])
-        return with_p1.selectExpr(*map(quote, dict.fromkeys([*df.columns, "p1"])))
+        return select_columns(with_p1, [*df.columns, "p1"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.clinical import CULTURE_LISTS, DEMOGRAPHICS, LAB_SUFFIXES, LABEL, MISSING_SUFFIX, TEST_LABEL
@@ -13,7 +13,7 @@ from wardsight.functions.scalars import hours_between, is_resistant
 from wardsight.operators.cultures import resistance_target, susceptibility_tests
 from wardsight.operators.exposure import DrugPanel, with_exposure
 from wardsight.operators.joins import lookup_join
-from wardsight.operators.labs import lab_features, panel_labs, panel_results
+from wardsight.operators.labs import first_and_peak, lab_features, panel_labs, panel_results
 
 Sources = Mapping[str, DataFrame]
 
@@ -32,6 +32,11 @@ def results_on_panel(tables: Sources) -> DataFrame:
     return panel_results(tables["labevents"], tables["d_labitems"], tables["lab_panel"])
 
 
+def panel_features(tables: Sources, *extra: Column) -> DataFrame:
+    """The wide lab features of every admission of ``tables`` that has a panel result."""
+    return lab_features(first_and_peak(results_on_panel(tables)), panel_labs(tables["lab_panel"]), *extra)
+
+
 def join_matrix(people: DataFrame, labs: DataFrame, target: DataFrame) -> DataFrame:
     """The admissions that have demographics, lab features and a label, with the columns in matrix order."""
     columns = ["subject_id", "hadm_id", *DEMOGRAPHICS, *columns_except(labs, "hadm_id"), *CULTURE_LISTS, LABEL]
@@ -42,7 +47,7 @@ def build_admission_matrix(tables: Sources) -> DataFrame:
     """One flat row per admission that has a known patient, a panel result and a culture."""
     return join_matrix(
         demographics(tables["admissions"], tables["patients"]),
-        lab_features(results_on_panel(tables), panel_labs(tables["lab_panel"])),
+        panel_features(tables),
         resistance_target(tables["microbiologyevents"]),
     )
 
@@ -71,7 +76,7 @@ def tested_isolates(cultures: DataFrame) -> DataFrame:
 def admission_context(tables: Sources) -> DataFrame:
     """Demographics, lab features and antibiotic exposure of every admission with a known patient and a lab event."""
     people = having_lab_events(demographics(tables["admissions"], tables["patients"]), tables["labevents"])
-    labs = lab_features(results_on_panel(tables), panel_labs(tables["lab_panel"]))
+    labs = panel_features(tables)
     drugs = DrugPanel.from_table(tables["drug_panel"])
     return with_exposure(people.join(labs, "hadm_id", "left"), tables["prescriptions"], drugs)
 

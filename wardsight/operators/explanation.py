@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.arrays import from_matrix, to_matrix
-from wardsight.functions.columns import array_of, double_array, quote, require_numeric, string_array, with_expressions
+from wardsight.functions.columns import array_of, double_array, quote, require_numeric, string_array
 from wardsight.functions.scalars import ratio_or_zero
 from wardsight.models.rules import RuleMatcher, RuleModel
 from wardsight.models.scorers import Scorer
@@ -136,25 +136,23 @@ def _spans(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequ
 
 def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Probe], columns: list[str]) -> DataFrame:
     """For any model: build every variant of a case, score it, and reduce to extremes, all in one stage."""
-    unchanged = (-1, [])
-    settings = [unchanged] + [
-        (place, list(zip(map(columns.index, probe.members), setting)))
-        for place, probe in enumerate(probes)
-        for setting in probe.settings.tolist()
-    ]
+    # A setting lists a new value or null for every feature of the model. The first changes nothing.
+    settings = [(-1, [None] * len(scorer.features))]
+    for place, probe in enumerate(probes):
+        changes = (dict(zip(probe.members, setting)) for setting in probe.settings.tolist())
+        settings += [(place, [changed.get(name) for name in scorer.features]) for changed in changes]
     one_per_setting = small_frame(
         packed.sparkSession,
         [(number, *setting) for number, setting in enumerate(settings)],
-        "_setting int, _place int, _changes map<int, double>",
+        "_setting int, _place int, _changes array<double>",
     )
     packed = spread(packed, "_case", rows_per_task=_VARIANTS_PER_TASK // len(settings) + 1)
     numbered = packed.withColumn("_setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    variants = with_expressions(
-        lookup_join(numbered, one_per_setting, ["_setting"], lookup_rows=len(settings)),
-        {name: f"coalesce(_changes[{place}], _values[{place}])" for place, name in enumerate(scorer.features)},
+    variants = lookup_join(numbered, one_per_setting, ["_setting"], lookup_rows=len(settings)).selectExpr(
+        "_case", "_place", "transform(_changes, (changed, i) -> coalesce(changed, _values[i])) AS _variant"
     )
     extremes = (
-        scorer.with_probability(variants)
+        scorer.with_packed_probability(variants, "_variant")
         .groupBy("_case", "_place")
         .agg(F.min("p1").alias("low"), F.max("p1").alias("high"))
         .groupBy("_case")

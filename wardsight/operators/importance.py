@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight.functions.arrays import to_matrix
-from wardsight.functions.columns import double_array, require_numeric, with_expressions
-from wardsight.functions.scalars import seeded_hash
+from wardsight.functions.columns import array_of, double_array, require_numeric
+from wardsight.functions.scalars import predicted_class, seeded_hash
 from wardsight.models.rules import RuleMatcher, RuleModel
 from wardsight.models.scorers import Scorer
 from wardsight.operators.ranking import rank_report
@@ -118,29 +118,26 @@ def top_with_rest(importance: DataFrame, top: int = 8) -> DataFrame:
 def _losses_by_rescoring(dealt: DataFrame, scorer: Scorer, shuffled: dict[int, list[int]], repeats: int) -> DataFrame:
     """For any model: join each row to its donors, build one variant per group, and score them in the same stage."""
     ring = Window.partitionBy("_ring")
-    own_values = {name: f"_values[{place}]" for place, name in enumerate(scorer.features)}
-    is_right = (F.col("prediction") == F.col("_label")).cast("int")
-    placed = scorer.score(with_expressions(dealt, own_values)).select(
-        "_ring",
-        "_label",
-        "_values",
-        is_right.alias("_was_right"),
-        (F.row_number().over(ring.orderBy("_ticket")) - 1).alias("_place"),
-        F.count("*").over(ring).alias("_size"),
+    is_right = (predicted_class(F.col("p1")) == F.col("_label")).cast("int")
+    placed = dealt.withColumns(
+        {"_place": F.row_number().over(ring.orderBy("_ticket")) - 1, "_size": F.count("*").over(ring)}
     )
     donors = placed.select("_ring", "_place", F.col("_values").alias("_donor"))
+    groups = array_of(
+        (f"struct({number}, array({', '.join(map(str, members))}))" for number, members in shuffled.items()),
+        "STRUCT<number: INT, _members: ARRAY<INT>>",
+    )
     variants = (
-        placed.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("_place", F.expr("(_place + _repeat) % _size"))
+        scorer.with_packed_probability(placed, "_values")
+        .withColumn("_was_right", is_right)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .withColumn("_place", (F.col("_place") + F.col("repeat")) % F.col("_size"))
         .join(donors, ["_ring", "_place"])
-        .withColumn("_number", F.expr(f"explode(array({', '.join(map(str, shuffled))}))"))
+        .select("*", F.inline(groups))
+        .withColumn("_variant", F.expr("transform(_values, (x, i) -> IF(array_contains(_members, i), _donor[i], x))"))
     )
-    mixed_values = dict(own_values)
-    for place, name in enumerate(scorer.features):
-        if numbers := [str(number) for number, members in shuffled.items() if place in members]:
-            mixed_values[name] = f"IF(_number IN ({', '.join(numbers)}), _donor, _values)[{place}]"
-    rescored = scorer.score(with_expressions(variants, mixed_values))
-    return rescored.select("_number", "_repeat", F.col("_was_right") - is_right).toDF("number", "repeat", "lost")
+    rescored = scorer.with_packed_probability(variants, "_variant")
+    return rescored.select("number", "repeat", (F.col("_was_right") - is_right).alias("lost"))
 
 
 def _losses_by_rules(dealt: DataFrame, model: RuleModel, shuffled: dict[int, list[int]], repeats: int) -> DataFrame:

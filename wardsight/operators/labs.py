@@ -12,10 +12,6 @@ from wardsight.functions.columns import quote, string_literal
 from wardsight.functions.scalars import is_number
 from wardsight.runtime import broadcast_if_small, collect_small
 
-# Structs compare field by field with nulls first, so this is the earliest result, an undated one before any
-# other, and the smallest value among equal times. Its state is one pair however large the admission.
-_EARLIEST = "min(struct(charttime, valuenum))"
-
 
 def panel_labs(lab_panel: DataFrame) -> list[str]:
     """The labs that a panel defines, in the order of their matrix columns."""
@@ -33,27 +29,30 @@ def panel_results(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFr
 
 
 def first_and_peak(results: DataFrame) -> DataFrame:
-    """Per admission and lab: ``first_charttime``, ``first_valuenum`` and ``max_valuenum``."""
-    reduced = results.groupBy("hadm_id", "feature").agg(
-        F.expr(_EARLIEST).alias("earliest"), F.max("valuenum").alias("max_valuenum")
-    )
-    first = {"first_charttime": F.col("earliest.charttime"), "first_valuenum": F.col("earliest.valuenum")}
-    return reduced.withColumns(first).drop("earliest")
+    """Per admission and lab: ``first_charttime``, ``first_valuenum`` and ``max_valuenum``.
+
+    This happens before any shuffle has to carry the events, and it leaves no admission with more than a row per lab.
+    """
+    return _reduce(results, time="charttime", first="valuenum", peak="valuenum")
+
+
+def merge_first_and_peak(parts: DataFrame) -> DataFrame:
+    """Combine the ``first_and_peak`` rows of several sets of results into those of all the results together."""
+    return _reduce(parts, time="first_charttime", first="first_valuenum", peak="max_valuenum")
 
 
-def lab_features(results: DataFrame, labs: Sequence[str], *extra: Column) -> DataFrame:
-    """One row per admission with ``<lab>_first`` and ``<lab>_max``, both null for a lab that was never measured.
+def lab_features(reduced: DataFrame, labs: Sequence[str], *extra: Column) -> DataFrame:
+    """Widen ``first_and_peak`` to one row per admission: ``<lab>_first``, ``<lab>_max`` and any ``extra`` aggregates.
 
-    Events are first reduced to one narrow row per admission and lab, which leaves no hot admission. Those rows
-    are shuffled before they are widened, not after, and are what ``extra`` aggregates see.
+    Both columns are null for a lab that was never measured.
     """
     columns = [
         F.expr(f"max({value}) FILTER (WHERE feature = {string_literal(lab)}) AS {quote(lab + suffix)}")
         for lab in labs
         for suffix, value in (("_first", "first_valuenum"), ("_max", "max_valuenum"))
     ]
-    reduced = first_and_peak(results).drop("first_charttime")
-    return reduced.repartition("hadm_id").groupBy("hadm_id").agg(*columns, *extra)
+    # Left to itself, Spark would widen each row to all labs first and shuffle it afterwards.
+    return reduced.drop("first_charttime").repartition("hadm_id").groupBy("hadm_id").agg(*columns, *extra)
 
 
 def running_lab_features(results: DataFrame, labs: Sequence[str]) -> DataFrame:
@@ -61,6 +60,19 @@ def running_lab_features(results: DataFrame, labs: Sequence[str]) -> DataFrame:
     columns = []
     for lab in labs:
         of_lab = f"FILTER (WHERE feature = {string_literal(lab)})"
-        columns.append(F.expr(f"({_EARLIEST} {of_lab}).valuenum AS {quote(lab + '_first')}"))
+        columns.append(F.expr(f"({_earliest('charttime', 'valuenum')} {of_lab}).valuenum AS {quote(lab + '_first')}"))
         columns.append(F.expr(f"max(valuenum) {of_lab} AS {quote(lab + '_max')}"))
     return results.groupBy("hadm_id").agg(F.count("*").alias("result_count"), *columns)
+
+
+def _earliest(time: str, value: str) -> str:
+    """Structs compare field by field with nulls first: an undated result wins, and the smallest value breaks ties."""
+    return f"min(struct({time}, {value}))"
+
+
+def _reduce(rows: DataFrame, time: str, first: str, peak: str) -> DataFrame:
+    reduced = rows.groupBy("hadm_id", "feature").agg(
+        F.expr(_earliest(time, first)).alias("earliest"), F.max(peak).alias("max_valuenum")
+    )
+    earliest = [f"earliest.{time} AS first_charttime", f"earliest.{first} AS first_valuenum"]
+    return reduced.selectExpr("hadm_id", "feature", *earliest, "max_valuenum")

@@ -14,7 +14,6 @@ from wardsight.models.store import resolve_model
 from wardsight.operators import cohort, metrics
 from wardsight.operators.encoding import stack_categories
 from wardsight.operators.imputation import MedianImputer
-from wardsight.operators.labs import lab_features, panel_labs
 from wardsight.plans.preparation import measurements, with_lab_indicators
 from wardsight.sources.tables import Tables, read_table
 
@@ -33,8 +32,7 @@ def score_cases(spark: SparkSession, data_dir: str, model: Scorer | str | None =
 def score_new_admissions(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
     """Score raw admissions, cultured or not, filling their gaps with the medians of the export."""
     tables = Tables(spark, data_dir)
-    labs_measured = F.count("*").cast("int").alias("labs_measured")
-    labs = lab_features(cohort.results_on_panel(tables), panel_labs(tables["lab_panel"]), labs_measured)
+    labs = cohort.panel_features(tables, F.count("*").cast("int").alias("labs_measured"))
     admissions = cohort.demographics(tables["admissions"], tables["patients"]).join(labs, "hadm_id")
     scored = score_unprepared(admissions, resolve_model(spark, data_dir, model), tables["cohort_export"])
     return scored.select("hadm_id", "subject_id", "labs_measured", "p1", "prediction")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardsight.functions.columns import require_columns
 from wardsight.operators import cohort
 from wardsight.operators.cultures import resistance_target
-from wardsight.operators.labs import first_and_peak, lab_features, panel_labs, panel_results
+from wardsight.operators.labs import first_and_peak, lab_features, merge_first_and_peak, panel_labs, panel_results
 from wardsight.runtime import broadcast_if_small, collect_small, concurrently, output_folder
 from wardsight.sources.resumable import KeyedTable, StepLog
 from wardsight.sources.tables import Tables, read_folders
@@ -58,11 +58,11 @@ class MatrixStore:
 
     def _write_digest(self, labevents: DataFrame, cultures: DataFrame, folder: str) -> None:
         labs = first_and_peak(panel_results(labevents, self._tables["d_labitems"], self._tables["lab_panel"]))
-        findings = cultures.select("hadm_id", "org_name", "spec_type_desc", "interpretation").dropna(subset="hadm_id")
+        findings = cultures.select("hadm_id", "org_name", "spec_type_desc", "interpretation").distinct()
         concurrently(
             self._spark,
             partial(labs.write.parquet, f"{folder}/labs"),
-            partial(findings.distinct().write.parquet, f"{folder}/cultures"),
+            partial(findings.where("hadm_id IS NOT NULL").write.parquet, f"{folder}/cultures"),
         )
 
     def _changed_rows(self, delivery: int, digests: list[str]) -> DataFrame:
@@ -76,15 +76,9 @@ class MatrixStore:
             labs, cultures, admissions = (
                 rows.join(touched, "hadm_id", "left_semi") for rows in (labs, cultures, admissions)
             )
-        # Two results at the first time stand for all that a digest row has seen, as the smaller wins a tie.
-        results = labs.selectExpr(
-            "hadm_id",
-            "feature",
-            "first_charttime AS charttime",
-            "explode(array(first_valuenum, max_valuenum)) AS valuenum",
-        )
         people = cohort.demographics(admissions, self._tables["patients"])
-        rows = cohort.join_matrix(people, lab_features(results, self._labs), resistance_target(cultures))
+        features = lab_features(merge_first_and_peak(labs), self._labs)
+        rows = cohort.join_matrix(people, features, resistance_target(cultures))
         return rows.withColumn("last_delivery", F.lit(delivery))
 
     def _read_digests(self, digests: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +91,8 @@ class MatrixStore:
 def admission_matrix_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored admission matrix up to date, with one delivery per calendar year in which results were recorded.
 
-    Undated results form delivery 0. Run again on the same ``output_dir``, the job skips what is already applied.
+    Undated results form delivery 0. Run again on the same ``output_dir``, the job skips the years already applied,
+    so give it complete years only. ``MatrixStore.apply`` takes deliveries of any other size, such as one per night.
     """
     tables = Tables(spark, data_dir)
     labevents, cultures = tables["labevents"], tables["microbiologyevents"]

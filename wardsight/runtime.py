@@ -54,7 +54,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it proves small. A larger one is left to a shuffled join."""
-    return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
