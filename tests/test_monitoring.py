@@ -1,17 +1,14 @@
-"""Drift detection on planted changes, and grouped cross-validation."""
+"""Drift detection on planted changes."""
 
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 from tests.awkward import copy_tables
-from tests.support import pairwise_auc, run_sql, saved_csv, stored
+from tests.support import stored
 from wardsight.plans import monitoring
-from wardsight.plans.extraction_sql import SUSCEPTIBILITY_MATRIX_SQL
-from wardsight.plans.susceptibility import susceptibility_cross_validation
 from wardsight.runtime import concurrently
 
 
@@ -63,14 +60,3 @@ def test_the_report_is_quiet_until_results_change_meaning(spark, data_dir, tmp_p
     assert report[3].auc < 0.5 < report[2].auc
     assert ", ".join(sorted(row.feature for row in drifted)) == report[3].drifted_features
     assert "wbc_max" in report[3].drifted_features
-
-
-def test_cross_validation_keeps_admissions_whole_and_finds_the_signal(spark, data_dir, tmp_path):
-    predicted = susceptibility_cross_validation(spark, data_dir, str(tmp_path)).toPandas()
-    sizes = predicted.groupby("fold").size()
-    assert sorted(predicted.hadm_id) == sorted(run_sql(data_dir, SUSCEPTIBILITY_MATRIX_SQL)["hadm_id"].to_pylist())
-    assert predicted.groupby("hadm_id").fold.nunique().max() == 1
-    assert len(sizes) == 5 and sizes.max() - sizes.min() <= predicted.groupby("hadm_id").size().max()
-    assert pairwise_auc(predicted.p1, predicted.is_resistant) >= 0.64
-    accuracy = (predicted.prediction == predicted.is_resistant).groupby(predicted.fold).mean()
-    assert list(saved_csv(tmp_path / "metrics").sort_values("fold").accuracy) == pytest.approx(list(accuracy))

@@ -31,7 +31,7 @@ def panel_results(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFr
 def first_and_peak(results: DataFrame) -> DataFrame:
     """Per admission and lab: ``first_charttime``, ``first_valuenum`` and ``max_valuenum``.
 
-    This happens before any shuffle has to carry the events, and it leaves no admission with more than a row per lab.
+    Each task reduces its own events before the shuffle, so even a hot admission sends one row per lab and task.
     """
     return _reduce(results, time="charttime", first="valuenum", peak="valuenum")
 

@@ -2,7 +2,7 @@
 
 Spark's exact ``median`` gathers all distinct values of a column in one task. Here a scan only counts values
 into buckets, and the next scan subdivides the buckets that hold a wanted rank. No row is shuffled, ties cost
-nothing, and two or three scans settle billions of values. The result never depends on partitioning.
+nothing, and about four scans settle billions of values. The result never depends on partitioning.
 """
 
 from __future__ import annotations
