@@ -175,13 +175,25 @@ class _Segment:
         possible = np.flatnonzero(absent[phrases.starts] == absent[phrases.starts + phrases.lengths])
         for part in chunks(offsets_of(phrases.lengths[possible]), _CANDIDATES):
             chosen = possible[part]
-            lengths = phrases.lengths[chosen]
-            for phrase, starts, ends in self._occurrences(terms[ranges(phrases.starts[chosen], lengths)], lengths, slop):
+            lengths, queries = phrases.lengths[chosen], phrases.queries[chosen]
+            words = terms[ranges(phrases.starts[chosen], lengths)]
+            for phrase, starts, ends in self._occurrences(words, lengths, slop):
                 docs = owners(self.bounds, starts)
-                spans = np.stack([phrases.queries[chosen[phrase]], docs, starts, ends])[:, ends <= self.bounds[docs + 1]]
-                queries, docs, starts, ends = _merged(spans) if merge else spans
-                found = [self.first_row + docs, self.doc_ids.take(docs), phrases.query_ids.take(queries), starts, ends]
-                yield pa.record_batch(found, ["row", "doc_id", "query_id", "start", "end"])
+                spans = np.stack([queries[phrase], docs, starts, ends])[:, ends <= self.bounds[docs + 1]]
+                yield self._report(phrases.query_ids, *(_merged(spans) if merge else spans))
+
+    def _report(
+        self, query_ids: pa.Array, queries: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "row": self.first_row + docs,
+                "doc_id": self.doc_ids.take(docs),
+                "query_id": query_ids.take(queries),
+                "start": starts - self.bounds[docs],
+                "end": ends - self.bounds[docs],
+            }
+        )
 
     def _occurrences(self, terms: np.ndarray, lengths: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
         """The phrase, start and end of every match of phrases whose ``terms`` are laid end to end.
