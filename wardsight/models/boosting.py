@@ -1,9 +1,8 @@
 """Gradient-boosted trees under log loss, fitted from histograms that Spark sums over the training rows.
 
-Spark ML's boosting has no leaf penalty and no patience for early stopping, and it scans the rows once per tree
-level. Here trees are grown in a staggered line: one scan deepens each of the next ``depth`` trees by a level
-and so finishes one tree. A tree's upper splits are thus chosen a few trees ahead, while its last splits and its
-leaf values see the exact residuals of all trees before it.
+Spark ML's boosting has no leaf penalty and no patience for early stopping. Here each level of each tree takes one
+scan, and every split is the best one on the residuals of all earlier trees. Below the root, a scan counts only the
+smaller child of each node; its sibling's histogram is the difference from the parent's.
 
 Gradients are summed as whole numbers, so the model is the same under any partitioning or task retry.
 """
@@ -11,7 +10,7 @@ Gradients are summed as whole numbers, so the model is the same under any partit
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,18 +19,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wardsight.models.rules import Rule, RuleModel, RuleTest
-from wardsight.operators.blocks import RowBlocks
+from wardsight.operators.blocks import RowBlocks, Sums
 from wardsight.operators.quantiles import cut_points
 from wardsight.operators.sampling import SEED, held_out
 from wardsight.runtime import concurrently
 
+BINS = 255
+"""Most bins that a feature is cut into. Their edges are the candidate thresholds of its splits."""
+
 # Gradients, curvatures and losses are counted in whole steps of 1 / _UNIT.
 _UNIT = 2**24
 # Newer trees travel with each scan until there are this many; then the cached log-odds catch up.
-_TREES_PER_CACHE_UPDATE = 25
-_MIN_ROWS_PER_TASK = 12_000
+_TREES_PER_CACHE_UPDATE = 5
 # A last left bin above every real one, so that all rows go left.
 _NO_SPLIT = 255
+_ROOT = np.array([0])
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,10 @@ class BoostingSettings:
     balance_classes: bool = True
     validation_share: float = 0.1
     patience: int = 20
-    bins: int = 64
+    bins: int = BINS
     seed: int = SEED
+    min_rows_per_task: int = 50_000
+    """About a job's latency worth of work. This affects the speed only."""
 
     def __post_init__(self) -> None:
         if not 2 <= self.bins <= _NO_SPLIT:
@@ -85,14 +89,20 @@ class _Tree(NamedTuple):
     """Per level, each node's feature and the last bin that goes left; node k has the children 2k and 2k + 1."""
 
     levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
-    leaf_values: np.ndarray | None = None
+    leaf_values: np.ndarray = np.zeros(1)
 
 
 class _Block(NamedTuple):
-    """Binned rows, the commonest bin of each feature, and each row's label, side and log-odds so far."""
+    """Binned rows, with each row's label, side and log-odds so far.
+
+    Most cells hold a filled-in median or an unset flag, the ``usual`` bin of their feature. Only the others are
+    counted in a scan, so their histogram ``slots`` are listed row after row, from each row's ``first_slot`` on.
+    """
 
     bins: np.ndarray
     usual: np.ndarray
+    slots: np.ndarray
+    first_slot: np.ndarray
     labels: np.ndarray
     validates: np.ndarray
     margins: np.ndarray
@@ -129,35 +139,54 @@ def fit_boosted_trees(
     negative, positive = np.maximum(sizes[0] * weights[0], 0.5)
     prior = math.log(positive / negative)
     edges = [np.array(cuts[name]) for name in features]
-    columns = [*features, label, "_validates"]
-    with RowBlocks(rows, columns, int(sizes.sum()), partial(_bin, edges, prior), _MIN_ROWS_PER_TASK) as blocks:
-        trees, losses = _boost(blocks, np.array([len(cut) + 1 for cut in edges]), sizes, weights, settings)
-    return BoostedTrees(prior, [_leaves(tree, features, edges) for tree in trees], losses)
+    columns, prepare = [*features, label, "_validates"], partial(_bin, edges, prior)
+    widths = np.array([len(cut) + 1 for cut in edges])
+    with RowBlocks(rows, columns, int(sizes.sum()), prepare, settings.min_rows_per_task) as blocks:
+        trees, losses = blocks.run(partial(_boost, widths, sizes, weights, settings))
+    leaves = [_leaves(_Tree(*tree), features, edges) for tree in trees]
+    return BoostedTrees(prior, leaves, [Loss(*loss) for loss in losses])
 
 
 def _boost(
-    blocks: RowBlocks[_Block], widths: np.ndarray, sizes: np.ndarray, weights: np.ndarray, settings: BoostingSettings
-) -> tuple[list[_Tree], list[Loss]]:
-    """Run one Spark job per tree. Each measures the finished trees and gathers a histogram for every growing one."""
-    finished: list[_Tree] = []
-    growing: list[_Tree] = []
+    widths: np.ndarray, sizes: np.ndarray, weights: np.ndarray, settings: BoostingSettings, blocks: RowBlocks[_Block]
+) -> tuple[list[tuple], list[tuple]]:
+    """The fields of each tree and of the loss after it. The scan for a tree's root also measures the trees before."""
+    trees: list[_Tree] = []
     losses: list[Loss] = []
     cached = 0
+
+    def scan(tree: _Tree, leaves: np.ndarray) -> Sums:
+        return blocks.total(partial(_scan, trees[cached:], tree, leaves, widths, weights[0]))
+
     while True:
-        if len(finished) + len(growing) < settings.max_trees:
-            growing.append(_Tree())
-        if len(finished) - cached == _TREES_PER_CACHE_UPDATE:
-            blocks.update(partial(_advance, finished[cached:]))
-            cached = len(finished)
-        loss_sums, *histograms = blocks.total(partial(_scan, finished[cached:], list(growing), widths, weights[0]))
-        if finished:
+        if len(trees) - cached == _TREES_PER_CACHE_UPDATE:
+            blocks.update(partial(_advance, trees[cached:]))
+            cached = len(trees)
+        root, loss_sums = scan(_Tree(), _ROOT)
+        if trees:
             total, mass = (loss_sums / _UNIT * weights).sum(axis=1), (sizes * weights).sum(axis=1)
             losses.append(Loss(float(total[0] / mass[0]), float(total[1] / mass[1]) if mass[1] else None))
-        if not growing or len(losses) - _best_size(losses) >= settings.patience:
-            return finished, losses
-        growing = [_deepen(tree, histogram, widths, settings) for tree, histogram in zip(growing, histograms)]
-        if len(growing[0].levels) == settings.depth:
-            finished.append(growing.pop(0))
+        if len(trees) == settings.max_trees or len(losses) - _best_size(losses) >= settings.patience:
+            return list(map(tuple, trees)), list(map(tuple, losses))
+        trees.append(_grow(root, scan, widths, settings))
+
+
+def _grow(
+    histogram: np.ndarray, scan: Callable[[_Tree, np.ndarray], Sums], widths: np.ndarray, settings: BoostingSettings
+) -> _Tree:
+    """One tree from the histogram of its root, level by level until no leaf has the rows to be split."""
+    tree, leaves = _Tree(), _ROOT
+    while True:
+        tree, child_rows = _deepen(tree, leaves, histogram, widths, settings)
+        splittable = child_rows >= 2 * settings.min_leaf_rows
+        parents = splittable[leaves].any(axis=1)
+        if len(tree.levels) == settings.depth or not parents.any():
+            return tree
+        smaller = 2 * leaves[parents] + child_rows[leaves[parents]].argmin(axis=1)
+        counted, _ = scan(tree, smaller)
+        children = np.concatenate([smaller, smaller ^ 1])
+        chosen = splittable.ravel()[children]
+        leaves, histogram = children[chosen], np.hstack([counted, histogram[:, parents] - counted])[:, chosen]
 
 
 def _best_size(losses: list[Loss]) -> int:
@@ -165,29 +194,33 @@ def _best_size(losses: list[Loss]) -> int:
     return validation.index(min(validation)) + 1 if validation else len(losses)
 
 
-def _deepen(tree: _Tree, histogram: np.ndarray, widths: np.ndarray, settings: BoostingSettings) -> _Tree:
-    """Split every leaf where that lowers the penalised loss most, and give the new leaves their Newton step.
+def _deepen(
+    tree: _Tree, leaves: np.ndarray, histogram: np.ndarray, widths: np.ndarray, settings: BoostingSettings
+) -> tuple[_Tree, np.ndarray]:
+    """Split each of ``leaves`` where that lowers the penalised loss most, and give the children their Newton step.
 
     ``histogram`` is (gradient, curvature, rows) x leaves x bins, with the ``widths`` bins of each feature in a row.
+    Also returns the rows of each node's two children, which are 0 where it was not split.
     """
-    feature_of = np.repeat(np.arange(len(widths)), widths)
-    whole = histogram[:, :, : widths[0]].sum(axis=2, keepdims=True)
-    # Every feature's bins add up to the whole node, so one running sum serves all features.
-    left = histogram.cumsum(axis=2) - whole * feature_of
-    right = whole - left
-
-    def step(sums: np.ndarray) -> np.ndarray:
-        return -sums[0] / (sums[1] + max(settings.leaf_penalty * _UNIT, 1.0))
-
-    gain = step(whole) * whole[0] - step(left) * left[0] - step(right) * right[0]
-    gain[np.minimum(left[2], right[2]) < settings.min_leaf_rows] = 0
-    nodes, best = np.arange(len(gain)), gain.argmax(axis=1)
-    splits = gain[nodes, best] > 1
-    feature = feature_of[best]
-    last_left_bin = np.where(splits, best - (widths.cumsum() - widths)[feature], _NO_SPLIT)
-    goes_left = np.where(splits, left[:, nodes, best], whole[:, :, 0])
-    values = np.column_stack([step(goes_left), step(whole[:, :, 0] - goes_left)]).ravel()
-    return _Tree((*tree.levels, (feature, last_left_bin)), settings.learning_rate * values)
+    penalty, nodes = max(settings.leaf_penalty * _UNIT, 1.0), len(tree.leaf_values)
+    feature_of, first_bin = np.repeat(np.arange(len(widths)), widths), widths.cumsum() - widths
+    feature, last_left_bin = np.zeros(nodes, np.intp), np.full(nodes, _NO_SPLIT)
+    values, child_rows = np.column_stack([tree.leaf_values] * 2), np.zeros((nodes, 2), np.int64)
+    for leaf, sums in zip(leaves, histogram.swapaxes(0, 1)):
+        whole = sums[:, : widths[0]].sum(axis=1, keepdims=True)
+        # Every feature's bins add up to the whole node, so one running sum serves all features.
+        filled = np.flatnonzero(sums[2] > 0)
+        left = sums.take(filled, axis=1).cumsum(axis=1) - whole * feature_of.take(filled)
+        right = whole - left
+        before, *after = (side[0].astype(float) ** 2 / (side[1] + penalty) for side in (whole, left, right))
+        gain = np.where(np.minimum(left[2], right[2]) >= settings.min_leaf_rows, sum(after) - before, 0)
+        best, children = gain.argmax(), whole
+        if gain[best] > 1:
+            children = np.column_stack([left[:, best], right[:, best]])
+            feature[leaf], child_rows[leaf] = feature_of[filled[best]], children[2]
+            last_left_bin[leaf] = filled[best] - first_bin[feature[leaf]]
+        values[leaf] = -settings.learning_rate * children[0] / (children[1] + penalty)
+    return _Tree((*tree.levels, (feature, last_left_bin)), values.ravel()), child_rows
 
 
 def _leaves(tree: _Tree, features: Sequence[str], edges: list[np.ndarray]) -> list[Rule]:
@@ -209,8 +242,18 @@ def _bin(edges: list[np.ndarray], prior: float, matrix: np.ndarray) -> _Block:
         raise ValueError("Boosting needs complete rows: fill null and NaN values first")
     *values, labels, validates = matrix.T
     columns = [np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, values)]
-    usual = np.array([np.bincount(column).argmax() for column in columns], dtype=np.uint8)
-    return _Block(np.column_stack(columns), usual, labels.astype(np.uint8), validates == 1, np.full(len(matrix), prior))
+    usual = np.array([np.bincount(column).argmax() for column in columns])
+    bins, first_bin = np.column_stack(columns), np.cumsum([0, *(len(cuts) + 1 for cuts in edges)])
+    unusual = bins != usual
+    return _Block(
+        bins,
+        usual=first_bin[:-1] + usual,
+        slots=(bins + first_bin[:-1].astype(np.min_scalar_type(first_bin[-1])))[unusual],
+        first_slot=np.append(0, unusual.sum(axis=1).cumsum()),
+        labels=labels.astype(np.uint8),
+        validates=validates == 1,
+        margins=np.full(len(matrix), prior),
+    )
 
 
 def _leaf_of(tree: _Tree, bins: np.ndarray) -> np.ndarray:
@@ -226,29 +269,31 @@ def _advance(trees: Sequence[_Tree], block: _Block) -> _Block:
 
 
 def _scan(
-    uncached: Sequence[_Tree], growing: Sequence[_Tree], widths: np.ndarray, class_weights: np.ndarray, block: _Block
-) -> tuple[np.ndarray, ...]:
-    """A block's loss by side and class, then per growing tree its gradient, curvature and rows by leaf and bin."""
-    bins, usual, labels, validates, margins = _advance(uncached, block)
-    loss = np.ceil(np.logaddexp(0, np.where(labels, -margins, margins)) * _UNIT)
-    loss_sums = np.bincount(2 * validates + labels, loss, minlength=4).reshape(2, 2).astype(np.int64)
-
-    bins, labels, p1 = bins[~validates], labels[~validates], 1 / (1 + np.exp(-margins[~validates]))
+    uncached: Sequence[_Tree],
+    tree: _Tree,
+    leaves: np.ndarray,
+    widths: np.ndarray,
+    class_weights: np.ndarray,
+    block: _Block,
+) -> Sums:
+    """For a block's rows in ``leaves``: gradient, curvature and rows by leaf and bin, and loss by side and class."""
+    place_of = np.full(len(tree.leaf_values), -1)
+    place_of[leaves] = np.arange(len(leaves))
+    places, margins = place_of[_leaf_of(tree, block.bins)], _advance(uncached, block).margins
+    rows = np.flatnonzero(places >= 0)
+    loss = np.ceil(np.logaddexp(0, np.where(block.labels, -margins, margins)[rows]) * _UNIT)
+    loss_sums = np.bincount(2 * block.validates[rows] + block.labels[rows], loss, 4).reshape(2, 2).astype(np.int64)
+
+    rows = rows[~block.validates[rows]]
+    places, labels, p1 = places[rows], block.labels[rows], 1 / (1 + np.exp(-margins[rows]))
     weight = class_weights[labels] * _UNIT
-    gradient, curvature = np.rint((p1 - labels) * weight), np.ceil(p1 * (1 - p1) * weight)
-    # Most cells hold a filled-in median or an unset flag. Only the others are counted; the usual bins get the rest.
-    first_bin, unusual = widths.cumsum() - widths, np.flatnonzero(bins != usual)
-    row, cells = unusual // len(widths), (bins + first_bin.astype(np.int32)).take(unusual)
-    amounts = [(gradient, gradient.take(row)), (curvature, curvature.take(row)), (None, None)]
-
-    def histogram(tree: _Tree) -> np.ndarray:
-        leaf, leaves = _leaf_of(tree, bins), 2 ** len(tree.levels)
-        slots = (leaf * widths.sum()).take(row) + cells
-        sums = np.empty((3, leaves, widths.sum()), dtype=np.int64)
-        for total, (per_row, per_cell) in zip(sums, amounts):
-            total[:] = np.bincount(slots, per_cell, total.size).reshape(total.shape)
-            per_leaf, per_feature = np.bincount(leaf, per_row, leaves), np.add.reduceat(total, first_bin, axis=1)
-            total[:, first_bin + usual] = per_leaf[:, None] - per_feature
-        return sums
-
-    return loss_sums, *map(histogram, growing)
+    cells = np.diff(block.first_slot)[rows]
+    listed = np.arange(cells.sum()) + np.repeat(block.first_slot[rows + 1] - cells.cumsum(), cells)
+    slots = np.repeat(places * widths.sum(), cells) + block.slots.take(listed)
+    sums = np.empty((3, len(leaves), widths.sum()), dtype=np.int64)
+    for total, amounts in zip(sums, (np.rint((p1 - labels) * weight), np.ceil(p1 * (1 - p1) * weight), None)):
+        per_cell = None if amounts is None else np.repeat(amounts, cells)
+        total[:] = np.bincount(slots, per_cell, total.size).reshape(total.shape)
+        counted = np.add.reduceat(total, widths.cumsum() - widths, axis=1)
+        total[:, block.usual] = np.bincount(places, amounts, len(leaves))[:, None] - counted
+    return sums, loss_sums

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.functions.columns import double_array, require_numeric
-from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
+from wardsight.models.boosting import BINS, BoostingSettings, fit_boosted_trees
 from wardsight.models.scorers import FormulaScorer, Scorer, SparkMLScorer
 from wardsight.operators.classes import class_sizes
-from wardsight.operators.sampling import SEED
+from wardsight.operators.sampling import SEED, bounded_sample
 from wardsight.runtime import shared_folder
 
 MAIN_MODEL = "hist_boosting"
@@ -31,6 +32,12 @@ PLAIN_BOOSTING = BoostingSettings(
     validation_share=0,
 )
 
+FOREST_TRAIN_ROWS = 30_000
+"""Most rows that the forest learns from. It grows about 25 nodes per row, which Spark ML holds in one process."""
+
+FOREST_BINS = 32
+"""Candidate thresholds per feature in the forest. Spark ML shuffles that many counts for every node of every tree."""
+
 _MAX_ROWS_PER_PARTITION = 200_000
 _FEW_PARTITIONS = 8
 
@@ -47,15 +54,21 @@ class _Task:
     sizes: dict[int, int]
 
 
-def fit_model(name: str, train: DataFrame, features: Sequence[str], label: str, key: str, seed: int = SEED) -> Scorer:
-    """Fit the model of that name. Without features, or without both classes, every model is the constant baseline."""
+def fit_model(
+    name: str, train: DataFrame, features: Sequence[str], label: str, key: str, seed: int = SEED, **options: float
+) -> Scorer:
+    """Fit the model of that name. Without features, or without both classes, every model is the constant baseline.
+
+    ``options`` override its settings: any of ``BoostingSettings`` for boosting, ``bins`` for the tree, and ``bins``
+    and ``max_train_rows`` for the forest.
+    """
     require_known_models([name])
     require_numeric(train, features)
     sizes = class_sizes(train, label)
     if not set(sizes) <= {0, 1}:
         raise ValueError(f"{label} must be 0 or 1, but holds {sorted(sizes)[:10]}")
-    fit = _TRAINERS[name] if features and len(sizes) == 2 else _majority_baseline
-    return fit(_Task(train, features, label, key, seed, sizes))
+    task = _Task(train, features, label, key, seed, sizes)
+    return _TRAINERS[name](task, **options) if features and len(sizes) == 2 else _majority_baseline(task)
 
 
 def require_known_models(names: Iterable[str]) -> None:
@@ -76,26 +89,28 @@ def _logistic(task: _Task) -> Scorer:
     return _fit_spark_ml(regression, task, min_rows_per_partition=50_000)
 
 
-def _decision_tree(task: _Task) -> Scorer:
-    tree = DecisionTreeClassifier(maxDepth=4, maxBins=128, impurity="gini", seed=task.seed)
+def _decision_tree(task: _Task, bins: int = BINS) -> Scorer:
+    tree = DecisionTreeClassifier(maxDepth=4, maxBins=bins, impurity="gini", seed=task.seed)
     return _fit_spark_ml(tree, task, min_rows_per_partition=5_000)
 
 
-def _random_forest(task: _Task) -> Scorer:
+def _random_forest(task: _Task, max_train_rows: int = FOREST_TRAIN_ROWS, bins: int = FOREST_BINS) -> Scorer:
+    if sum(task.sizes.values()) > max_train_rows:
+        drawn = bounded_sample(task.rows, task.key, max_train_rows, task.seed)
+        task = replace(task, rows=drawn, sizes=class_sizes(drawn, task.label))
+        if len(task.sizes) < 2:
+            return _majority_baseline(task)
     # Cached node ids, which are checkpointed, spare every task a copy of the growing forest.
     shared_folder(task.rows.sparkSession)
     forest = RandomForestClassifier(
-        numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=task.seed
+        numTrees=100, maxDepth=30, maxBins=bins, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=task.seed
     )
     return _fit_spark_ml(forest, task, min_rows_per_partition=2_000)
 
 
-def _boosting(settings: BoostingSettings) -> Callable[[_Task], Scorer]:
-    def fit(task: _Task) -> Scorer:
-        seeded = replace(settings, seed=task.seed)
-        return fit_boosted_trees(task.rows, task.features, task.label, task.key, seeded).model()
-
-    return fit
+def _boosting(settings: BoostingSettings, task: _Task, **options: float) -> Scorer:
+    chosen = replace(settings, seed=task.seed, **options)
+    return fit_boosted_trees(task.rows, task.features, task.label, task.key, chosen).model()
 
 
 def _fit_spark_ml(estimator: Estimator, task: _Task, min_rows_per_partition: int) -> Scorer:
@@ -116,13 +131,13 @@ def _fit_spark_ml(estimator: Estimator, task: _Task, min_rows_per_partition: int
         laid_out.unpersist()
 
 
-_TRAINERS: dict[str, Callable[[_Task], Scorer]] = {
+_TRAINERS: dict[str, Callable[..., Scorer]] = {
     "majority_baseline": _majority_baseline,
     "logistic": _logistic,
     "decision_tree": _decision_tree,
     "random_forest": _random_forest,
-    "hist_boosting": _boosting(BoostingSettings()),
-    "gradient_boosting": _boosting(PLAIN_BOOSTING),
+    "hist_boosting": partial(_boosting, BoostingSettings()),
+    "gradient_boosting": partial(_boosting, PLAIN_BOOSTING),
 }
 
 MODEL_NAMES = tuple(_TRAINERS)

@@ -40,8 +40,9 @@ class Rule(NamedTuple):
 class RuleModel(Scorer):
     """A model whose log-odds are the summed weights of the rules that a row meets."""
 
-    def __init__(self, rules: Iterable[Rule]):
+    def __init__(self, rules: Iterable[Rule], rule_ids: Sequence[int] | None = None):
         rules = list(rules)
+        self.rule_ids = rule_ids or range(1, len(rules) + 1)
         # On a binary grid as fine as the rounding error of their total, weights add up exactly in any order.
         # Scores then tie exactly where they should, and a feature without effect changes nothing at all.
         grid = 2 * math.ulp(math.fsum(abs(rule.weight) for rule in rules))
@@ -52,11 +53,12 @@ class RuleModel(Scorer):
     def from_table(cls, risk_rules: DataFrame) -> RuleModel:
         """Load a table of ``rule_id``, ``tests`` and ``weight``."""
         rows = sorted(collect_small(risk_rules, "rules in a model"), key=lambda row: row.rule_id)
-        return cls(Rule(tuple(RuleTest(*test) for test in row.tests), row.weight) for row in rows)
+        rules = [Rule(tuple(RuleTest(*test) for test in row.tests), row.weight) for row in rows]
+        return cls(rules, [row.rule_id for row in rows])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as the table that ``from_table`` loads."""
-        numbered = enumerate(self.rules, 1)
+        numbered = zip(self.rule_ids, self.rules)
         rows = [(number, [test._asdict() for test in rule.tests], rule.weight) for number, rule in numbered]
         return small_frame(spark, rows, as_ddl(SCHEMAS["risk_rules"]))
 
@@ -112,6 +114,7 @@ class RuleMatcher:
         column_of = {name: place for place, name in enumerate(columns)}
         self._column = np.array([column_of[test.feature] for test in tests], dtype=int)
         self._above = np.array([-np.inf if test.above is None else test.above for test in tests])[:, None]
+        self._unbounded = np.array([test.above is None for test in tests], dtype=bool)[:, None]
         self._upto = np.array([np.inf if test.upto is None else test.upto for test in tests])[:, None]
         self._weights = np.array([rule.weight for rule in rules])
         # Each rule's test numbers, padded with test 0, which every row passes.
@@ -127,11 +130,16 @@ class RuleMatcher:
     def passed(self, rows: np.ndarray) -> np.ndarray:
         """Which tests hold, as tests x rows."""
         values = np.ascontiguousarray(rows.T)[self._column]
-        return np.vstack([np.ones(len(rows), dtype=bool), (values > self._above) & (values <= self._upto)])
+        holds = ((values > self._above) | self._unbounded) & (values <= self._upto)
+        return np.vstack([np.ones(len(rows), dtype=bool), holds])
+
+    def met(self, passed: np.ndarray) -> np.ndarray:
+        """Which rules are met, as rules x rows."""
+        return passed[self._tests].all(axis=1)
 
     def margins(self, passed: np.ndarray) -> np.ndarray:
         """The log-odds of each row."""
-        return np.einsum("r,rn->n", self._weights, passed[self._tests].all(axis=1))
+        return np.einsum("r,rn->n", self._weights, self.met(passed))
 
     def factor(self, passed: np.ndarray, varied: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """Split the rules that test a ``varied`` column into what those columns decide and what the others do.

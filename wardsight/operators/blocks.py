@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import repeat
 from typing import Generic, TypeVar
 
@@ -18,19 +19,23 @@ from pyspark.sql import DataFrame
 
 from wardsight.functions.arrays import to_matrix
 from wardsight.functions.columns import double_array
+from wardsight.runtime import shared_folder
 
 Block = TypeVar("Block")
+Result = TypeVar("Result")
 Sums = tuple[np.ndarray, ...]
 
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_BYTES_PER_TASK = 128 << 20
 _SUMS_PER_MERGE = 32
+_UPDATES_PER_CHECKPOINT = 5
 
 
 class RowBlocks(Generic[Block]):
     """The numeric ``columns`` of a table of ``rows`` rows, one block per Arrow batch. Use it as a context manager.
 
-    ``prepare`` turns each batch's matrix into a block. Blocks keep their lineage, so those of a lost executor
-    are rebuilt from the table. Below ``min_rows_per_task``, sending a task's sums would cost more than computing them.
+    ``prepare`` turns each batch's matrix into a block. Every few updates the blocks are checkpointed in the shared
+    folder, from where those of a lost executor are rebuilt. Below ``min_rows_per_task``, sending a task's sums would
+    cost more than computing them.
     """
 
     def __init__(
@@ -46,11 +51,12 @@ class RowBlocks(Generic[Block]):
                 yield pa.record_batch({"cells": [to_matrix(batch.column(0)).tobytes()]})
 
         width = len(columns)
-        values = _evenly_loaded(df.select(double_array(columns)), rows, min_rows_per_task)
+        values = _evenly_loaded(df.select(double_array(columns)), rows, width, min_rows_per_task)
         packed = values.mapInArrow(pack, "cells binary")
         blocks = packed.rdd.map(lambda row: prepare(np.frombuffer(row.cells).reshape(-1, width)))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded = []
+        self._spark, self._updates = df.sparkSession, 0
         self._merge_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)))
 
     def total(self, summarise: Callable[[Block], Sums], merge: Sequence[np.ufunc] | None = None) -> Sums:
@@ -58,11 +64,7 @@ class RowBlocks(Generic[Block]):
 
         ``merge`` names another way to combine each of the arrays, such as ``np.maximum``.
         """
-
-        def combine(left: Sums, right: Sums) -> Sums:
-            return tuple(function(a, b) for function, a, b in zip(merge or repeat(np.add), left, right))
-
-        result = self._blocks.map(summarise).treeReduce(combine, self._merge_depth)
+        result = self._blocks.map(summarise).treeReduce(partial(_combine, merge), self._merge_depth)
         self._release_superseded()
         return result
 
@@ -70,6 +72,20 @@ class RowBlocks(Generic[Block]):
         """Replace every block by ``change(block)``. The next ``total`` does the work, so this costs no job."""
         self._superseded.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self._spark)
+            self._blocks.checkpoint()
+
+    def run(self, fit: Callable[[RowBlocks[Block]], Result]) -> Result:
+        """Call ``fit``, which may ``total`` and ``update`` the blocks, and must return plain data.
+
+        A table too small for a second task has no sums to exchange, so its scans share one job instead of paying
+        for one each. The result is the same.
+        """
+        if self._blocks.getNumPartitions() > 1:
+            return fit(self)
+        return self._blocks.mapPartitions(lambda blocks: [fit(_OnePartition(list(blocks)))]).collect()[0]
 
     def __enter__(self) -> RowBlocks[Block]:
         return self
@@ -83,10 +99,27 @@ class RowBlocks(Generic[Block]):
             self._superseded.pop().unpersist()
 
 
-def _evenly_loaded(df: DataFrame, rows: int, min_rows_per_task: int) -> DataFrame:
+class _OnePartition:
+    """``total`` and ``update`` as seen from inside the task that holds all blocks."""
+
+    def __init__(self, blocks: list):
+        self._blocks = blocks
+
+    def total(self, summarise: Callable, merge: Sequence[np.ufunc] | None = None) -> Sums:
+        return reduce(partial(_combine, merge), map(summarise, self._blocks))
+
+    def update(self, change: Callable) -> None:
+        self._blocks = list(map(change, self._blocks))
+
+
+def _combine(merge: Sequence[np.ufunc] | None, left: Sums, right: Sums) -> Sums:
+    return tuple(function(a, b) for function, a, b in zip(merge or repeat(np.add), left, right))
+
+
+def _evenly_loaded(df: DataFrame, rows: int, width: int, min_rows_per_task: int) -> DataFrame:
     """Deal a small table out to as many cores as it can keep busy. A large, well-split one is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    fewest_tasks = math.ceil(rows / _MAX_ROWS_PER_TASK)
+    fewest_tasks = math.ceil(8 * rows * width / _MAX_BYTES_PER_TASK)
     if fewest_tasks <= cores:
-        return df.repartition(min(cores, math.ceil(rows / min_rows_per_task)))
+        return df.repartition(max(fewest_tasks, min(cores, math.ceil(rows / min_rows_per_task))))
     return df if df.rdd.getNumPartitions() >= fewest_tasks else df.repartition(fewest_tasks)

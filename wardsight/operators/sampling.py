@@ -45,6 +45,15 @@ def holdout_split(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed:
     return df.withColumn("split", F.when(held_out(df, key, test_share, seed, "test"), "test").otherwise("train"))
 
 
+def bounded_sample(df: DataFrame, key: str, max_rows: int, seed: int = SEED) -> DataFrame:
+    """A uniform draw of ``max_rows`` rows without replacement, or all rows if there are no more than that."""
+    if max_rows < 1:
+        raise ValueError(f"At least one row must be drawn, not {max_rows}")
+    ticket = seeded_hash(seed, "bounded", key)
+    lottery = _lottery(df, ticket, F.lit(0))
+    return df.where(ticket <= lottery.at({0: [max_rows]})[0][0]) if lottery.sizes.get(0, 0) > max_rows else df
+
+
 def balanced_sample(
     df: DataFrame, key: str, label: str, rows_per_class: int | None = None, seed: int = SEED
 ) -> DataFrame:
