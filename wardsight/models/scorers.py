@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ class Scorer(ABC):
     features: tuple[str, ...]
     """The columns that can affect the score."""
 
+    ranges: Mapping[str, tuple[float, float]] | None = None
+    """The extremes of each feature over the training rows, if they were saved with the model."""
+
+    medians: Mapping[str, float] | None = None
+    """The values that filled the gaps of the training rows, if they were saved with the model."""
+
+    monotone = False
+    """Whether the score is known to move in one direction only as any single feature rises."""
+
     def score(self, df: DataFrame) -> DataFrame:
         """Append ``p1``, the probability of class 1, and the ``prediction``. Streams work too."""
         require_numeric(df, self.features, "The table to score")
@@ -51,6 +61,7 @@ class SparkMLScorer(Scorer):
 
     def __init__(self, model: Transformer, features: Sequence[str]):
         self.model = model
+        self.monotone = isinstance(model, LogisticRegressionModel)
         self.features = tuple(features)
 
     def with_probability(self, df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -10,11 +12,23 @@ from wardsight.models.scorers import FormulaScorer, Scorer, SparkMLScorer
 from wardsight.runtime import small_frame
 from wardsight.sources.tables import read_table
 
-_DESCRIPTION = "kind string, features array<string>, formula string"
+_DESCRIPTION = (
+    "kind string, features array<string>, formula string, "
+    "ranges map<string, array<double>>, medians map<string, double>"
+)
+
 
+def save_model(
+    spark: SparkSession,
+    scorer: Scorer,
+    folder: str,
+    ranges: Mapping[str, tuple[float, float]] | None = None,
+    medians: Mapping[str, float] | None = None,
+) -> None:
+    """Save a model into a new folder. Boosted trees become a ``risk_rules`` table.
 
-def save_model(spark: SparkSession, scorer: Scorer, folder: str) -> None:
-    """Save a model into a new folder. Boosted trees become a ``risk_rules`` table."""
+    With the ``ranges`` and ``medians`` of its training rows, even a single new case can later be filled and explained.
+    """
     formula = None
     if isinstance(scorer, RuleModel):
         kind = "rules"
@@ -26,17 +40,23 @@ def save_model(spark: SparkSession, scorer: Scorer, folder: str) -> None:
         kind, formula = "formula", scorer.formula
     else:
         raise TypeError(f"Cannot save a {type(scorer).__name__}")
-    small_frame(spark, [(kind, list(scorer.features), formula)], _DESCRIPTION).write.json(f"{folder}/description")
+    description = (kind, list(scorer.features), formula, ranges, medians)
+    small_frame(spark, [description], _DESCRIPTION).write.json(f"{folder}/description")
 
 
 def load_model(spark: SparkSession, folder: str) -> Scorer:
     """Load what ``save_model`` saved."""
     description = spark.read.json(f"{folder}/description", _DESCRIPTION).first()
     if description.kind == "rules":
-        return RuleModel.from_table(read_table(spark, folder, "risk_rules"))
-    if description.kind == "spark_ml":
-        return SparkMLScorer(PipelineModel.load(f"{folder}/spark_ml").stages[0], description.features)
-    return FormulaScorer(description.formula, description.features)
+        scorer = RuleModel.from_table(read_table(spark, folder, "risk_rules"))
+    elif description.kind == "spark_ml":
+        scorer = SparkMLScorer(PipelineModel.load(f"{folder}/spark_ml").stages[0], description.features)
+    else:
+        scorer = FormulaScorer(description.formula, description.features)
+    if description.ranges is not None:
+        scorer.ranges = {name: tuple(ends) for name, ends in sorted(description.ranges.items())}
+    scorer.medians = description.medians
+    return scorer
 
 
 def resolve_model(spark: SparkSession, data_dir: str, model: Scorer | str | None) -> Scorer:

@@ -25,7 +25,6 @@ from wardsight.functions.columns import array_of, double_array, quote, require_n
 from wardsight.functions.scalars import ratio_or_zero
 from wardsight.models.rules import RuleMatcher, RuleModel
 from wardsight.models.scorers import Scorer
-from wardsight.operators.joins import lookup_join
 from wardsight.operators.probes import CONCEPT_SAMPLES, Probe, Ranges, Vocabulary, joint_probes, sweep_probes
 from wardsight.operators.sampling import SEED
 from wardsight.runtime import small_frame, spread
@@ -35,7 +34,6 @@ NEGLIGIBLE = 1e-9
 SCORES = ("outval", "ymin", "ymax", "ci", "cu", "cinfl")
 
 # Roughly a second's work, below which another task is not worth starting.
-_VARIANTS_PER_TASK = 100_000
 _RULE_MATCHES_PER_TASK = 3_000_000
 
 
@@ -56,17 +54,22 @@ def drill_down(
     keys: Sequence[str],
     samples: int = CONCEPT_SAMPLES,
     seed: int = SEED,
+    ends: bool = True,
 ) -> DataFrame:
     """Explain one concept, with ``unit_kind`` ``concept``, and each of its members alone, with ``member``.
 
     A member's ``ci`` is its share of the span from ``concept_ymin`` to ``concept_ymax``. Sampling can miss a
-    concept's extremes, so that span is widened to hold every member's.
+    concept's extremes, so that span is widened to hold every member's. Without ``ends``, only uniform draws are
+    tried, and not the ends of the ranges.
     """
     members = vocabulary.get(concept, ())
     if not members:
         logging.getLogger(__name__).warning("The model uses no member of %s, only of %s", concept, list(vocabulary))
-    probes = joint_probes({concept: members} if members else {}, ranges, samples, seed)
-    probes += sweep_probes({name: ranges[name] for name in members}, samples)
+    probes = joint_probes({concept: members} if members else {}, ranges, samples, seed, ends)
+    if ends:
+        probes += sweep_probes({name: ranges[name] for name in members}, samples)
+    else:
+        probes += joint_probes({name: [name] for name in members}, ranges, samples, seed, ends=False)
     spans = _spans(cases, scorer, probes, keys).withColumns(
         {"concept_ymin": F.array_min("ymin"), "concept_ymax": F.array_max("ymax")}
     )
@@ -86,13 +89,17 @@ def without_negligible(explanations: DataFrame) -> DataFrame:
     return explanations.where((F.abs("ci") >= NEGLIGIBLE) | (F.abs("cu") >= NEGLIGIBLE))
 
 
+def with_range(explanations: DataFrame, ranges: Ranges) -> DataFrame:
+    """Append the ``range_min`` and ``range_max`` of each row's feature."""
+    ends = [(name, low, high) for name, (low, high) in ranges.items()]
+    one_per_feature = small_frame(explanations.sparkSession, ends, "unit string, range_min double, range_max double")
+    return explanations.join(F.broadcast(one_per_feature), "unit", "left")
+
+
 def with_normalised_input(explanations: DataFrame, ranges: Ranges) -> DataFrame:
     """Append ``norm_value``: the input scaled from 0 to 1 over its range, or null for a constant feature."""
-    ends = [(name, low, high) for name, (low, high) in ranges.items()]
-    one_per_feature = small_frame(explanations.sparkSession, ends, "unit string, _low double, _high double")
-    scaled = F.expr("try_divide(input_value - _low, _high - _low)")
-    with_range = lookup_join(explanations, one_per_feature, ["unit"], "left", lookup_rows=len(ranges))
-    return with_range.withColumn("norm_value", scaled).drop("_low", "_high")
+    scaled = F.expr("try_divide(input_value - range_min, range_max - range_min)")
+    return with_range(explanations, ranges).withColumn("norm_value", scaled).drop("range_min", "range_max")
 
 
 def summarise_explanations(explanations: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -135,35 +142,42 @@ def _spans(cases: DataFrame, scorer: Scorer, probes: Sequence[Probe], keys: Sequ
 
 
 def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Probe], columns: list[str]) -> DataFrame:
-    """For any model: build every variant of a case, score it, and reduce to extremes, all in one stage."""
-    # A setting lists a new value or null for every feature of the model. The first changes nothing.
-    settings = [(-1, [None] * len(scorer.features))]
-    for place, probe in enumerate(probes):
-        changes = (dict(zip(probe.members, setting)) for setting in probe.settings.tolist())
-        settings += [(place, [changed.get(name) for name in scorer.features]) for changed in changes]
-    one_per_setting = small_frame(
-        packed.sparkSession,
-        [(number, *setting) for number, setting in enumerate(settings)],
-        "_setting int, _place int, _changes array<double>",
-    )
-    packed = spread(packed, "_case", rows_per_task=_VARIANTS_PER_TASK // len(settings) + 1)
-    numbered = packed.withColumn("_setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    variants = lookup_join(numbered, one_per_setting, ["_setting"], lookup_rows=len(settings)).selectExpr(
-        "_case", "_place", "transform(_changes, (changed, i) -> coalesce(changed, _values[i])) AS _variant"
+    """For any model: build every variant of a case, score it, and reduce to extremes, all in the case's own task.
+
+    The cases are dealt out once, before they are expanded. All that is broadcast is the probes as they were given.
+    """
+    # The first unit changes nothing. `_slots` tells which of a unit's members, if any, each model feature is.
+    units = [(-1, [-1] * len(scorer.features), [[]])]
+    for place, (_, members, settings) in enumerate(probes):
+        if scorer.monotone and len(members) == 1:
+            settings = np.array([settings.min(axis=0), settings.max(axis=0)])
+        slots = [members.index(name) if name in members else -1 for name in scorer.features]
+        units.append((place, slots, settings.tolist()))
+    spark = packed.sparkSession
+    one_per_unit = small_frame(spark, units, "_place int, _slots array<int>, _settings array<array<double>>")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    variants = (
+        packed.repartition(tasks, "_case")
+        .withColumn("_place", F.explode(F.sequence(F.lit(-1), F.lit(len(probes) - 1))))
+        .join(F.broadcast(one_per_unit), "_place")
+        .withColumns({"_input": F.get("input_value", F.col("_place")), "_setting": F.explode("_settings")})
+        .withColumn("_variant", F.expr("transform(_slots, (slot, i) -> if(slot < 0, _values[i], _setting[slot]))"))
+        .select("_case", "_place", "_input", "_variant")
     )
-    extremes = (
+    return (
         scorer.with_packed_probability(variants, "_variant")
         .groupBy("_case", "_place")
-        .agg(F.min("p1").alias("low"), F.max("p1").alias("high"))
+        .agg(F.max("_input").alias("input"), F.min("p1").alias("low"), F.max("p1").alias("high"))
         .groupBy("_case")
-        .agg(F.sort_array(F.collect_list(F.struct("_place", "low", "high"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("_place", "input", "low", "high"))).alias("spans"))
         .selectExpr("_case", "spans[0].low AS outval", f"slice(spans, 2, {len(probes)}) AS spans")
-    )
-    return packed.join(extremes, "_case").withColumns(
-        {
-            "ymin": F.expr("transform(spans, span -> least(span.low, outval))"),
-            "ymax": F.expr("transform(spans, span -> greatest(span.high, outval))"),
-        }
+        .selectExpr(
+            "_case",
+            "outval",
+            "spans.input AS input_value",
+            "transform(spans, span -> least(span.low, outval)) AS ymin",
+            "transform(spans, span -> greatest(span.high, outval)) AS ymax",
+        )
     )
 
 

@@ -43,14 +43,14 @@ def exhaustive_probes(ranges: Ranges, model: RuleModel) -> list[Probe]:
 
 
 def joint_probes(
-    vocabulary: Vocabulary, ranges: Ranges, samples: int = CONCEPT_SAMPLES, seed: int = SEED
+    vocabulary: Vocabulary, ranges: Ranges, samples: int = CONCEPT_SAMPLES, seed: int = SEED, ends: bool = True
 ) -> list[Probe]:
-    """Each concept's members together: all at their minimum, all at their maximum, and ``samples`` uniform draws."""
+    """Each concept's members together: ``samples`` uniform draws and, with ``ends``, all minima and all maxima."""
     probes = []
     for concept, members in vocabulary.items():
         low, high = np.array([ranges[name] for name in members]).T
-        shares = np.random.default_rng([seed, *concept.encode()]).random((samples, len(members)))
-        probes.append(Probe(concept, members, np.vstack([low, high, low + shares * (high - low)])))
+        draws = low + np.random.default_rng([seed, *concept.encode()]).random((samples, len(members))) * (high - low)
+        probes.append(Probe(concept, members, np.vstack([low, high, draws]) if ends else draws))
     return probes
 
 
