@@ -33,9 +33,10 @@ def write_parts(table, folder, name, parts=3, first_part=0):
 
 
 def copy_tables(source, folder, **replacements):
-    """Copy all tables, cut into other files, with some of them replaced."""
+    """Copy all tables, cut into other files, with some of them replaced. None leaves a table's folder empty."""
     for name in [*SCHEMAS, "training_set"]:
-        write_parts(replacements[name] if name in replacements else stored(source, name), folder, name)
+        table = replacements[name] if name in replacements else stored(source, name)
+        write_parts(table, folder, name, parts=0 if table is None else 3)
     return str(folder)
 
 

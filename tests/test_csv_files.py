@@ -46,6 +46,14 @@ def test_an_export_keeps_its_empty_labs_in_place(spark, tiny_dir, tmp_path):
     assert ingested.where("size(lab_first) = 33 AND size(lab_max) = 33").count() == export.count()
 
 
+@pytest.mark.parametrize(("multiline", "value"), [(True, "two\nlines"), (False, "one line")])
+def test_one_large_file_yields_many_partitions(spark, tmp_path, multiline, value):
+    path = text_file(tmp_path, "large.csv", "text,padding\n" + f'"{value}",{"x" * 1_000}\n' * 15_000)
+    rows = read_csv(spark, path, {"text": "string"}, multiline=multiline)
+    counts = rows.selectExpr("text", "spark_partition_id() AS part").groupBy("text", "part").count().collect()
+    assert len(counts) >= 4 and {row.text for row in counts} == {value} and sum(row[2] for row in counts) == 15_000
+
+
 def test_existing_files_are_never_overwritten(spark, tmp_path):
     text_file(tmp_path, "keep.txt", "kept")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

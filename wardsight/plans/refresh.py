@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.functions.columns import require_columns
+from wardsight.functions.columns import require_columns, select_columns
 from wardsight.operators import cohort
 from wardsight.operators.cultures import resistance_target
 from wardsight.operators.labs import first_and_peak, lab_features, merge_first_and_peak, panel_labs, panel_results
@@ -15,18 +15,23 @@ from wardsight.runtime import broadcast_if_small, collect_small, concurrently, o
 from wardsight.sources.resumable import KeyedTable, StepLog
 from wardsight.sources.tables import Tables, read_folders
 
-_LAB_DIGEST = "hadm_id long, feature string, first_charttime timestamp_ntz, first_valuenum double, max_valuenum double"
-_CULTURE_DIGEST = "hadm_id long, org_name string, spec_type_desc string, interpretation string"
-_STEP = "delivery-"
+_LAB_DIGEST = (
+    "hadm_id long, feature string, first_charttime timestamp_ntz, first_valuenum double, max_valuenum double, "
+    "delivery int"
+)
+_CULTURE_DIGEST = "hadm_id long, org_name string, spec_type_desc string, interpretation string, delivery int"
 _MAX_BROADCAST_IDS = 2_000_000
 
 
 class MatrixStore:
-    """A stored admission matrix that takes numbered deliveries in rising order, each exactly once.
+    """A stored admission matrix that takes numbered deliveries, in any order and any number of times.
 
     A delivery is first reduced to a digest of what can matter to the matrix. The admissions that it touches are
     then rebuilt from all digests so far and upserted, so old raw events are never read again and all other rows
     stay as they are. ``tables`` gives the patients, the admissions, the lab dictionary and the lab panel.
+
+    A delivery is known by its number, its row count and a checksum of its rows. One that comes again with other rows
+    is merged again, which is safe because a result that is delivered twice cannot change the matrix.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: cohort.Sources):
@@ -34,38 +39,36 @@ class MatrixStore:
         self._tables = tables
         self._labs = panel_labs(tables["lab_panel"])
         self._digests = StepLog(spark, f"{folder}/digests")
-        self._matrix = KeyedTable(spark, f"{folder}/matrix", self._changed_rows(0, []).schema, ["hadm_id"])
+        self._matrix = KeyedTable(spark, f"{folder}/matrix", self._changed_rows([]).schema, ["hadm_id"])
 
     def applied(self) -> list[int]:
         """The deliveries that the matrix holds."""
-        return [int(step.removeprefix(_STEP)) for step in self._matrix.applied()]
+        return sorted({int(step.split("_")[1]) for step in self._matrix.applied()})
 
     def apply(self, delivery: int, labevents: DataFrame, cultures: DataFrame) -> None:
         """Merge one delivery, after finishing any that a stopped run left halfway. A known one changes nothing."""
-        known = [int(step.removeprefix(_STEP)) for step in self._digests.finished()]
-        if known and delivery < known[-1] and delivery not in known:
-            raise ValueError(f"Delivery {delivery} arrives after delivery {known[-1]}; numbers must rise")
-        self._digests.run(f"{_STEP}{delivery}", partial(self._write_digest, labevents, cultures))
-        merged, so_far = self._matrix.applied(), []
+        step = f"delivery_{delivery}_{_fingerprint(labevents, cultures)}"
+        self._digests.run(step, partial(self._write_digest, delivery, labevents, cultures))
+        so_far = []
         for step, digest in self._digests.finished().items():
             so_far.append(digest)
-            if step not in merged:
-                self._matrix.upsert(step, self._changed_rows(int(step.removeprefix(_STEP)), so_far))
+            if not self._matrix.holds(step):
+                self._matrix.upsert(step, self._changed_rows(so_far))
 
     def read(self) -> DataFrame:
         """The flat matrix of everything delivered so far, with each admission's ``last_delivery``."""
         return self._matrix.read()
 
-    def _write_digest(self, labevents: DataFrame, cultures: DataFrame, folder: str) -> None:
+    def _write_digest(self, delivery: int, labevents: DataFrame, cultures: DataFrame, folder: str) -> None:
         labs = first_and_peak(panel_results(labevents, self._tables["d_labitems"], self._tables["lab_panel"]))
         findings = cultures.select("hadm_id", "org_name", "spec_type_desc", "interpretation").distinct()
-        concurrently(
-            self._spark,
-            partial(labs.write.parquet, f"{folder}/labs"),
-            partial(findings.where("hadm_id IS NOT NULL").write.parquet, f"{folder}/cultures"),
-        )
 
-    def _changed_rows(self, delivery: int, digests: list[str]) -> DataFrame:
+        def write(name: str, rows: DataFrame) -> None:
+            rows.where("hadm_id IS NOT NULL").withColumn("delivery", F.lit(delivery)).write.parquet(f"{folder}/{name}")
+
+        concurrently(self._spark, partial(write, "labs", labs), partial(write, "cultures", findings))
+
+    def _changed_rows(self, digests: list[str]) -> DataFrame:
         """The matrix rows of the admissions in the last of ``digests``."""
         labs, cultures, admissions = *self._read_digests(digests), self._tables["admissions"]
         if len(digests) > 1:
@@ -78,8 +81,10 @@ class MatrixStore:
             )
         people = cohort.demographics(admissions, self._tables["patients"])
         features = lab_features(merge_first_and_peak(labs), self._labs)
+        deliveries = labs.select("hadm_id", "delivery").union(cultures.select("hadm_id", "delivery"))
+        latest = deliveries.groupBy("hadm_id").agg(F.max("delivery").alias("last_delivery"))
         rows = cohort.join_matrix(people, features, resistance_target(cultures))
-        return rows.withColumn("last_delivery", F.lit(delivery))
+        return select_columns(rows.join(latest, "hadm_id"), [*rows.columns, "last_delivery"])
 
     def _read_digests(self, digests: list[str]) -> tuple[DataFrame, DataFrame]:
         return (
@@ -91,8 +96,9 @@ class MatrixStore:
 def admission_matrix_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored admission matrix up to date, with one delivery per calendar year in which results were recorded.
 
-    Undated results form delivery 0. Run again on the same ``output_dir``, the job skips the years already applied,
-    so give it complete years only. ``MatrixStore.apply`` takes deliveries of any other size, such as one per night.
+    Undated results form delivery 0. Run again on the same ``output_dir``, the job merges the years that are new or
+    have changed, and only checksums the others. ``MatrixStore.apply`` takes deliveries of any other size, such as one
+    per night, without reading the earlier ones at all.
     """
     tables = Tables(spark, data_dir)
     labevents, cultures = tables["labevents"], tables["microbiologyevents"]
@@ -106,6 +112,13 @@ def admission_matrix_refresh(spark: SparkSession, data_dir: str, output_dir: str
     return cohort.pack_labs(store.read())
 
 
+def _fingerprint(labevents: DataFrame, cultures: DataFrame) -> str:
+    """The number of rows and a checksum that does not depend on their order."""
+    hashes = labevents.select(F.xxhash64("*").alias("hash")).union(cultures.select(F.xxhash64("*")))
+    rows, checksum = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first()
+    return f"{rows}_{int(checksum or 0) % 2**64:016x}"
+
+
 def _recorded_in(year: int) -> Column:
     """A range rather than ``year(storetime)``, so that the scan can skip the files of other years."""
     if year == 0:

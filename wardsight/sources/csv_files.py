@@ -40,16 +40,20 @@ def read_csv(
     """Read CSV files, finding the columns of ``schema`` by their header names, or else inferring all types.
 
     Empty fields and NaN become null. A field that does not fit its type fails the job, and so does a file
-    with another header. Values may hold line breaks, which makes each file one task. Pass ``multiline=False``
-    for very large files that have none, so that Spark can split them.
+    with another header. Values may hold line breaks, so one task parses each file, and the rows of a large one
+    are spread afterwards. Pass ``multiline=False`` for files that have none, which Spark then parses in parallel.
     """
     reader = _reader(spark, multiline)
     if schema is None:
-        return missing_to_null(reader.csv(path, inferSchema=True))
-    header = reader.csv(path)
-    require_columns(header, schema, path)
-    typed = reader.schema(as_ddl({name: schema.get(name, "string") for name in header.columns})).csv(path)
-    return missing_to_null(select_columns(typed, schema))
+        rows = reader.csv(path, inferSchema=True)
+    else:
+        header = reader.csv(path)
+        require_columns(header, schema, path)
+        typed = reader.schema(as_ddl({name: schema.get(name, "string") for name in header.columns})).csv(path)
+        rows = select_columns(typed, schema)
+    if multiline and (splits := spark.read.text(path).rdd.getNumPartitions()) > len(rows.inputFiles()):
+        rows = rows.repartition(splits)
+    return missing_to_null(rows)
 
 
 def indexed_files(cases: DataFrame, index: str = CASE_KEY, label: str = LABEL) -> dict[str, DataFrame]:

@@ -22,6 +22,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries. A folder that does not exist has none."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,28 +22,27 @@ class StepLog:
 
     Every attempt at a step writes to a folder of its own and only then leaves an empty marker file. So a
     stop at any moment leaves the step either finished or invisible, also on an object store, and nothing
-    is ever overwritten, renamed or deleted.
+    is ever overwritten, renamed or deleted. The markers are listed once, when the log is opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        attempts = [marker.partition(".")[2] for marker in StoragePath(spark, f"{folder}/_finished").names()]
+        self._finished = {attempt.rpartition(".")[0]: f"{folder}/{attempt}" for attempt in attempts}
 
-    def finished(self) -> dict[str, str]:
+    def finished(self) -> Mapping[str, str]:
         """The folder of every finished step by name, oldest first."""
-        markers = StoragePath(self._spark, f"{self._folder}/_finished").names()
-        attempts = [marker.partition(".")[2] for marker in markers]
-        return {attempt.rpartition(".")[0]: f"{self._folder}/{attempt}" for attempt in attempts}
+        return MappingProxyType(self._finished)
 
     def run(self, step: str, write: Callable[[str], object]) -> str:
         """Call ``write`` with a new folder unless the step is already finished. Returns the step's folder."""
-        finished = self.finished()
-        if step in finished:
-            return finished[step]
-        attempt = f"{step}.{uuid.uuid4().hex[:8]}"
-        write(f"{self._folder}/{attempt}")
-        StoragePath(self._spark, f"{self._folder}/_finished/{len(finished):09d}.{attempt}").create_empty()
-        return f"{self._folder}/{attempt}"
+        if step not in self._finished:
+            attempt = f"{step}.{uuid.uuid4().hex[:8]}"
+            write(f"{self._folder}/{attempt}")
+            StoragePath(self._spark, f"{self._folder}/_finished/{len(self._finished):09d}.{attempt}").create_empty()
+            self._finished[step] = f"{self._folder}/{attempt}"
+        return self._finished[step]
 
 
 class KeyedTable:
@@ -65,6 +65,15 @@ class KeyedTable:
         """Names of the upserts that the table holds, oldest first."""
         return [name for name in self._log.finished() if not name.startswith(_SNAPSHOT)]
 
+    def holds(self, name: str) -> bool:
+        """Whether the upsert of that name has been applied."""
+        return name in self._log.finished()
+
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced. They may be deleted once no reader has them open."""
+        live = self._live_folders()
+        return [folder for folder in self._log.finished().values() if folder not in live]
+
     def upsert(self, name: str, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key. A known name is skipped."""
         self._write(name, changes)
@@ -84,7 +93,10 @@ class KeyedTable:
         self._log.run(name, rows.withColumn(_VERSION, F.lit(len(self._log.finished()))).write.parquet)
 
     def _live_folders(self) -> list[str]:
-        live: list[str] = []
-        for name, folder in self._log.finished().items():
-            live = [folder] if name.startswith(_SNAPSHOT) else [*live, folder]
+        """The latest snapshot and the upserts since, newest first."""
+        live = []
+        for name, folder in reversed(self._log.finished().items()):
+            live.append(folder)
+            if name.startswith(_SNAPSHOT):
+                break
         return live

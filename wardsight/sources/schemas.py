@@ -58,6 +58,15 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "specimen_types": "string",
         LABEL: "int",
     },
+    "partner_export": {
+        "hadm_id": "bigint",
+        "admittime": "timestamp_ntz",
+        "age": "bigint",
+        "los_hours": "bigint",
+        "hospital_expire_flag": "int",
+        **dict.fromkeys(lab_columns(), "double"),
+        LABEL: "int",
+    },
     "lab_panel": {"label": "string", "feature": "string"},
     "drug_panel": {"match_order": "bigint", "term": "string", "antibiotic": "string"},
     "concept_members": {"concept": "string", "feature": "string"},

@@ -3,35 +3,51 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardsight.runtime import small_frame
+from wardsight.sources.csv_files import read_training_files
 from wardsight.sources.folders import StoragePath
 from wardsight.sources.presets import PRESETS
 from wardsight.sources.schemas import SCHEMAS, as_ddl, case_schema, conform
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one input table. An absent panel or vocabulary is replaced by the standard one."""
-    path = f"{data_dir}/{name}.parquet"
+    """The declared columns of one input table.
+
+    An absent panel or vocabulary is replaced by the standard one. In place of a ``training_set`` table, the folder may
+    hold the indexed CSV files ``features`` and ``target``, so a preparation job's output is a modelling job's input.
+    """
+    path, prepared = f"{data_dir}/{name}.parquet", (f"{data_dir}/features", f"{data_dir}/target")
     if name in PRESETS and not StoragePath(spark, path).exists():
         logging.getLogger(__name__).warning("%s does not exist; using the standard %s", path, name)
         return small_frame(spark, PRESETS[name], as_ddl(SCHEMAS[name]))
-    return _declared(spark.read.parquet(path), name)
+    if name == "training_set" and not StoragePath(spark, path).exists() and StoragePath(spark, prepared[0]).exists():
+        return read_training_files(spark, *prepared)
+    stored = spark.read.parquet(path)
+    return conform(stored, case_schema(stored.columns) if name == "training_set" else SCHEMAS[name], name)
+
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int, schema: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A table as a stream that picks up each of its files once, in any subfolder, including those added later.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The same table as a stream that picks up each of its files once, including those added later."""
-    path = f"{data_dir}/{name}.parquet"
-    # The files are read in the types that they hold, and then checked against and cast to the declared ones.
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    The files are read in the table's declared schema, or the given one, so the folder may still be empty.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", schema or SCHEMAS[name]
+    # Spark would read an absent column as nulls, so a file that is already there must show the declared ones.
+    for file in spark.read.schema(as_ddl(schema)).parquet(path, recursiveFileLookup=True).inputFiles()[:1]:
+        conform(spark.read.parquet(unquote(file)), schema, name)
     if not StoragePath(spark, path).is_folder():
         # Spark streams a single file only if it is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return _declared(reader.parquet(path), name)
+    reader = spark.readStream.schema(as_ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str | StructType) -> DataFrame:
@@ -60,7 +76,3 @@ class Tables(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         self[name] = read_table(self._spark, self._data_dir, name)
         return self[name]
-
-
-def _declared(df: DataFrame, name: str) -> DataFrame:
-    return conform(df, case_schema(df.columns) if name == "training_set" else SCHEMAS[name], name)

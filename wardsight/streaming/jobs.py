@@ -96,6 +96,8 @@ def stream_case_scoring(
     model: Scorer | str | None = None,
 ) -> DataFrame:
     """Score prepared cases with a stored model as they arrive, and append each prediction exactly once."""
-    cases = stream_table(spark, data_dir, "training_set", files_per_batch)
-    predictions = resolve_model(spark, data_dir, model).score(cases).select(CASE_KEY, "p1", "prediction")
+    scorer = resolve_model(spark, data_dir, model)
+    schema = {CASE_KEY: "bigint", **dict.fromkeys(scorer.features, "double")}
+    cases = stream_table(spark, data_dir, "training_set", files_per_batch, schema)
+    predictions = scorer.score(cases).select(CASE_KEY, "p1", "prediction")
     return StoredStream(output_folder(spark, output_dir, "stream_case_scoring"), poll_every).append(predictions)

@@ -28,7 +28,7 @@ class StoredStream:
 
         def upsert_batch(changes: DataFrame, batch_id: int) -> None:
             name = f"batch-{batch_id}"
-            if name in table.applied():
+            if table.holds(name):
                 # A batch that is replayed after a stop must still be computed, or its state would not be saved.
                 changes.write.format("noop").mode("append").save()
             else:
