@@ -1,6 +1,6 @@
 """Drift detection on planted changes."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,39 @@ def test_a_changed_link_is_drift_but_a_changed_case_mix_is_not(spark):
     assert found[2022, "known"].value_shift > 0.25 > found[2023, "known"].value_shift
 
 
+def test_a_dead_feed_is_a_shift_and_nothing_is_claimed_without_rows_to_compare(spark):
+    chance = np.random.default_rng(12)
+    years = np.repeat([2020, 2021, 2022, 2023], [2_000, 2_000, 2_000, 3])
+    scored = pd.DataFrame(
+        {
+            "period_start": [date(year, 1, 1) for year in years],
+            "sodium": np.where(years == 2022, np.nan, chance.normal(size=len(years))),
+            "p1": chance.random(len(years)),
+            "had_resistance": chance.integers(2, size=len(years)),
+        }
+    )
+    _, shifts = monitoring.detect_drift(spark.createDataFrame(scored), ["sodium"], 0.25)
+    sole_baseline, unchanged, dead, thin = sorted(shifts.where("feature = 'sodium'").collect())
+    assert dead.value_shift > 5 and unchanged.value_shift < 0.02
+    assert (unchanged.drifted, dead.drifted, dead.tested_share) == (False, None, 0) and unchanged.tested_share > 0.99
+    for untested in (sole_baseline, thin):
+        assert untested.value_shift is untested.link_shift is untested.link_shift_z is untested.drifted is None
+
+
+def test_a_partners_period_is_flagged_only_if_it_can_be_tested(spark, data_dir, tmp_path):
+    # Made up for the test: admissions get random years, those of 2023 the opposite outcome, and one is left for 2024.
+    export = stored(data_dir, "partner_export")
+    years = [2024, *np.random.default_rng(0).integers(2020, 2024, len(export) - 1).tolist()]
+    rows = [
+        row | {"admittime": datetime(year, 6, 1), "had_resistance": row["had_resistance"] ^ (year == 2023)}
+        for row, year in zip(export.to_pylist(), years)
+    ]
+    folder = copy_tables(data_dir, tmp_path, partner_export=pa.Table.from_pylist(rows, export.schema))
+    report = sorted(monitoring.partner_concept_drift(spark, folder, period="year", baseline_share=0.4).collect())
+    assert [row.needs_retraining for row in report] == [False, False, False, True, None]
+    assert monitoring.partner_feature_drift(spark, folder, period="year").count() == 5 * 69
+
+
 def test_the_report_is_quiet_until_results_change_meaning(spark, data_dir, tmp_path):
     quiet = monitoring.concept_drift_report(spark, data_dir).toPandas()
     assert len(quiet) == 16 and not quiet.needs_retraining.any()
@@ -56,7 +89,8 @@ def test_the_report_is_quiet_until_results_change_meaning(spark, data_dir, tmp_p
         lambda: monitoring.feature_drift_report(spark, folder, period="year").where("drifted").collect(),
     )
     assert [row.needs_retraining for row in quarters] == [False] * 12 + [True] * 4
-    assert [row.needs_retraining for row in report] == [False, False, False, True]
+    # The first year is the whole baseline, so it has nothing to be compared with.
+    assert [row.needs_retraining for row in report] == [None, False, False, True]
     assert report[3].auc < 0.5 < report[2].auc
     assert ", ".join(sorted(row.feature for row in drifted)) == report[3].drifted_features
     assert "wbc_max" in report[3].drifted_features

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from wardsight.functions.columns import array_of, double_literal, quote, string_array
 from wardsight.operators.quantiles import cut_points
+from wardsight.runtime import checkpointed
 
+_SUMS = ("n", "total", "squares")
 _SCORE_BANDS = 20
 _BINS = 6
 _MIN_BIN_ROWS = 5
+_MIN_PERIOD_ROWS = _BINS * _MIN_BIN_ROWS
 
 
 def with_expected_rate(scored: DataFrame, label: str) -> DataFrame:
@@ -37,17 +40,24 @@ def link_shifts(rows: DataFrame, features: Sequence[str], label: str, period: st
     Per period and ``feature``:
 
     * ``link_shift`` is the root-mean-square change of the positive rate at equal values, net of sampling noise;
-    * ``link_shift_z`` is the evidence for any such change, as a standard normal score, or null with too few rows;
-    * ``value_shift`` is the population stability index of the values themselves, which ignores the label.
+    * ``link_shift_z`` is the evidence for any such change, as a standard normal score;
+    * ``tested_share`` is the share of the period's rows that those two speak for: the rows of the bins that have at
+      least five rows on either side. Without such a bin, both are null;
+    * ``value_shift`` is the population stability index of the values themselves, which ignores the label. It is null
+      if either side has fewer than 30 rows, as when the baseline is a single period and has no rest.
     """
     cuts = cut_points(rows.where("is_baseline"), features, _BINS)
     bins = array_of((_bin_of(name, cuts[name]) for name in features), "INT")
     surprise = (F.col(label) - F.col("expected_rate")).alias("surprise")
-    cells = (
+    cells = checkpointed(
         rows.select(period, "is_baseline", surprise, F.posexplode(bins).alias("feature", "bin"))
         .groupBy(period, "is_baseline", "feature", "bin")
         .agg(F.count("*").alias("n"), F.sum("surprise").alias("total"), F.expr("sum(surprise * surprise) AS squares"))
     )
+    # A bin that a period leaves empty says as much about its values as one that it fills.
+    every_bin = cells.withColumn("bin", F.explode(F.sequence(F.lit(-1), F.lit(_BINS))))
+    zeros = every_bin.withColumns(dict.fromkeys(_SUMS, F.lit(0)))
+    grid = cells.union(zeros).groupBy(period, "is_baseline", "feature", "bin")
 
     def in_rest_of_baseline(name: str) -> Column:
         own = F.when(F.col("is_baseline"), F.col(name)).otherwise(0)
@@ -58,14 +68,18 @@ def link_shifts(rows: DataFrame, features: Sequence[str], label: str, period: st
 
     variance_of_change = F.expr("spread / (n + base_n - 1) * (1 / n + 1 / base_n)")
     compared = (
-        cells.withColumns({f"base_{name}": in_rest_of_baseline(name) for name in ("n", "total", "squares")})
+        grid.agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumns({f"base_{name}": in_rest_of_baseline(name) for name in _SUMS})
+        .where("n + base_n > 0")
         .withColumns({"share": share_of_period("n"), "base_share": share_of_period("base_n")})
         .withColumn("change", F.expr(f"IF(least(n, base_n) >= {_MIN_BIN_ROWS}, total / n - base_total / base_n, NULL)"))
         .withColumn("spread", F.expr("squares + base_squares - pow(total + base_total, 2) / (n + base_n)"))
         .withColumn("noise", F.when(F.expr("change IS NOT NULL AND spread > 1e-9"), variance_of_change))
     )
     tested = compared.groupBy(period, "feature").agg(
-        F.expr("sum(n * (change * change - noise)) / sum(n) AS excess"),
+        F.expr("sum(n * (change * change - noise)) / sum(nvl2(noise, n, NULL)) AS excess"),
+        F.expr("sum(nvl2(noise, n, 0)) / sum(n) AS tested_share"),
+        F.expr("least(sum(n), sum(base_n)) AS smaller_side"),
         F.expr("avg(change * change / noise) AS mean_chi_square"),
         F.expr("try_divide(2, 9 * count(noise)) AS root_variance"),
         F.expr("sum((share - base_share) * ln(share / base_share)) AS value_shift"),
@@ -73,10 +87,11 @@ def link_shifts(rows: DataFrame, features: Sequence[str], label: str, period: st
     return tested.select(
         period,
         string_array(features)[F.col("feature")].alias("feature"),
-        F.expr("sqrt(greatest(excess, 0)) AS link_shift"),
+        F.expr("sqrt(IF(excess < 0, 0, excess)) AS link_shift"),
         # Wilson and Hilferty: the cube root of a chi-square over its degrees of freedom is nearly normal.
         F.expr("(cbrt(mean_chi_square) - 1 + root_variance) / sqrt(root_variance) AS link_shift_z"),
-        "value_shift",
+        "tested_share",
+        F.when(F.col("smaller_side") >= _MIN_PERIOD_ROWS, F.col("value_shift")).alias("value_shift"),
     )
 
 

@@ -5,6 +5,8 @@ Each job's ``model`` is a fitted scorer or the folder of a saved one. By default
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,26 @@ from wardsight.plans.preparation import measurements, with_lab_indicators
 from wardsight.sources.tables import Tables, read_table
 
 
+def measured_admissions(tables: cohort.Sources) -> DataFrame:
+    """Demographics and lab features of every admission with a panel result, and its number of ``labs_measured``."""
+    labs = cohort.panel_features(tables, F.count("*").cast("int").alias("labs_measured"))
+    return cohort.demographics(tables["admissions"], tables["patients"]).join(labs, "hadm_id")
+
+
+def model_medians(scorer: Scorer, matrix: DataFrame) -> dict[str, float]:
+    """The medians over a matrix of the measurements that a model reads."""
+    return MedianImputer.fit(matrix, [name for name in measurements(matrix) if name in scorer.features]).medians
+
+
+def flag_and_fill(matrix: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """Flag the missing labs, then fill the gaps of the columns that have a median."""
+    return MedianImputer(tuple(medians), dict(medians)).transform(with_lab_indicators(matrix))
+
+
 def score_unprepared(matrix: DataFrame, scorer: Scorer, medians_from: DataFrame) -> DataFrame:
-    """Score admissions that still have gaps: flag the missing labs, then fill what the model reads with medians."""
-    needed = [name for name in measurements(medians_from) if name in scorer.features]
-    return scorer.score(MedianImputer.fit(medians_from, needed).transform(with_lab_indicators(matrix)))
+    """Score admissions that still have gaps, filled by the model's saved medians or else by those of a table."""
+    medians = model_medians(scorer, medians_from) if scorer.medians is None else scorer.medians
+    return scorer.score(flag_and_fill(matrix, medians))
 
 
 def score_cases(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
@@ -31,10 +49,8 @@ def score_cases(spark: SparkSession, data_dir: str, model: Scorer | str | None =
 
 def score_new_admissions(spark: SparkSession, data_dir: str, model: Scorer | str | None = None) -> DataFrame:
     """Score raw admissions, cultured or not, filling their gaps with the medians of the export."""
-    tables = Tables(spark, data_dir)
-    labs = cohort.panel_features(tables, F.count("*").cast("int").alias("labs_measured"))
-    admissions = cohort.demographics(tables["admissions"], tables["patients"]).join(labs, "hadm_id")
-    scored = score_unprepared(admissions, resolve_model(spark, data_dir, model), tables["cohort_export"])
+    tables, scorer = Tables(spark, data_dir), resolve_model(spark, data_dir, model)
+    scored = score_unprepared(measured_admissions(tables), scorer, tables["cohort_export"])
     return scored.select("hadm_id", "subject_id", "labs_measured", "p1", "prediction")
 
 

@@ -4,6 +4,8 @@ from wardsight.clinical import CATEGORIES
 from wardsight.plans.extraction_sql import ADMISSION_DEMOGRAPHICS_SQL, LAB_FEATURES_SQL, lab_list
 from wardsight.plans.preparation_sql import filled_with_medians
 
+FEATURE_COLUMNS = "COLUMNS('^(age|los_hours|hospital_expire_flag|.*_first|.*_max|.*_missing)$')"
+
 RULE_TESTS_SQL = """
 SELECT rule_id, weight, test_count, test.feature,
        coalesce(test.above, '-inf'::DOUBLE) AS above, coalesce(test.upto, 'inf'::DOUBLE) AS upto
@@ -13,11 +15,11 @@ FROM (SELECT rule_id, weight, len(tests) AS test_count, unnest(tests) AS test FR
 
 def scored(table: str, key: str) -> str:
     """The rows of ``table`` with the stored model's log-odds ``z``, ``p1`` and ``prediction``."""
-    features = "COLUMNS('^(age|los_hours|hospital_expire_flag|.*_first|.*_max|.*_missing)$')"
     rules_met = f"""
     SELECT {key}, weight
     FROM (
-        UNPIVOT (SELECT {key}, {features}::DOUBLE FROM {table}) ON COLUMNS(* EXCLUDE ({key})) INTO NAME feature VALUE x
+        UNPIVOT (SELECT {key}, {FEATURE_COLUMNS}::DOUBLE FROM {table})
+        ON COLUMNS(* EXCLUDE ({key})) INTO NAME feature VALUE x
     ) JOIN ({RULE_TESTS_SQL}) USING (feature)
     WHERE x > above AND x <= upto GROUP BY {key}, rule_id, weight, test_count HAVING count(*) = test_count
     """
@@ -94,8 +96,10 @@ scores AS MATERIALIZED ({scored("filled", "hadm_id")})
 {_SUBGROUPS}
 """
 
+MEASURED_ADMISSIONS_SQL = f"SELECT * FROM ({ADMISSION_DEMOGRAPHICS_SQL}) JOIN ({LAB_FEATURES_SQL}) USING (hadm_id)"
+
 SCORE_NEW_ADMISSIONS_SQL = f"""
-WITH raw AS (SELECT * FROM ({ADMISSION_DEMOGRAPHICS_SQL}) JOIN ({LAB_FEATURES_SQL}) USING (hadm_id)),
+WITH raw AS ({MEASURED_ADMISSIONS_SQL}),
 filled AS MATERIALIZED ({filled_with_medians("raw", "cohort_export")})
 SELECT hadm_id, subject_id, list_sum({lab_list("1 - {lab}_first_missing")})::INT AS labs_measured, p1, prediction
 FROM ({scored("filled", "hadm_id")})

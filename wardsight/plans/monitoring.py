@@ -24,7 +24,7 @@ from wardsight.operators.metrics import approximate_auc
 from wardsight.plans.evaluation import score_unprepared
 from wardsight.plans.preparation import measurements
 from wardsight.runtime import checkpointed, collect_small
-from wardsight.sources.tables import Tables
+from wardsight.sources.tables import Tables, read_table
 
 MODEL_SCORE = "p1"
 MIN_LINK_SHIFT = 0.05
@@ -43,24 +43,10 @@ def concept_drift_report(
     ``expected_share`` is the resistance that the period's case mix would have had in the baseline, and
     ``case_mix_shift`` the stability index of its scores. ``link_shift`` is how far resistance at equal score has
     moved, with the evidence ``link_shift_z``. ``drifted_features`` lists the features whose own link has changed.
+    ``needs_retraining`` is null for a period in which nothing drifted but the score had too few rows to be tested.
     """
-    rows, shifts = _compare_periods(spark, data_dir, model, period, baseline_share)
-    performance = rows.groupBy("period_start", "is_baseline").agg(
-        F.count("*").alias("admission_count"),
-        F.avg(LABEL).alias("resistant_share"),
-        F.avg("expected_rate").alias("expected_share"),
-        F.avg((F.col("prediction") == F.col(LABEL)).cast("int")).alias("accuracy"),
-    )
-    ranking = approximate_auc(rows, LABEL, ["period_start"]).selectExpr("period_start", "auc_estimate AS auc")
-    is_score = F.col("feature") == MODEL_SCORE
-    of_score = {"case_mix_shift": "value_shift", "link_shift": "link_shift", "link_shift_z": "link_shift_z"}
-    drifted = F.collect_list(F.when(F.col("drifted") & ~is_score, F.col("feature")))
-    verdicts = shifts.groupBy("period_start").agg(
-        *(F.max(F.when(is_score, F.col(source))).alias(name) for name, source in of_score.items()),
-        F.array_join(F.sort_array(drifted), ", ").alias("drifted_features"),
-        F.bool_or("drifted").alias("needs_retraining"),
-    )
-    return performance.join(ranking, "period_start").join(verdicts, "period_start")
+    scorer, admissions = resolve_model(spark, data_dir, model), _dated_matrix(Tables(spark, data_dir))
+    return _verdict_per_period(*_compare_periods(admissions, scorer, period, baseline_share))
 
 
 def feature_drift_report(
@@ -71,7 +57,32 @@ def feature_drift_report(
     baseline_share: float = 0.25,
 ) -> DataFrame:
     """Where drift comes from: per period and feature, how far its values and its link to resistance have moved."""
-    return _compare_periods(spark, data_dir, model, period, baseline_share)[1].where(F.col("feature") != MODEL_SCORE)
+    scorer, admissions = resolve_model(spark, data_dir, model), _dated_matrix(Tables(spark, data_dir))
+    return _compare_periods(admissions, scorer, period, baseline_share)[1].where(F.col("feature") != MODEL_SCORE)
+
+
+def partner_concept_drift(
+    spark: SparkSession,
+    data_dir: str,
+    model: Scorer | str | None = None,
+    period: str = "quarter",
+    baseline_share: float = 0.25,
+) -> DataFrame:
+    """Whether the model still holds at a second hospital: ``concept_drift_report`` on its dated export."""
+    scorer, admissions = resolve_model(spark, data_dir, model), read_table(spark, data_dir, "partner_export")
+    return _verdict_per_period(*_compare_periods(admissions, scorer, period, baseline_share))
+
+
+def partner_feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    model: Scorer | str | None = None,
+    period: str = "quarter",
+    baseline_share: float = 0.25,
+) -> DataFrame:
+    """Dead feeds, new units and changed links at a second hospital: ``feature_drift_report`` on its dated export."""
+    scorer, admissions = resolve_model(spark, data_dir, model), read_table(spark, data_dir, "partner_export")
+    return _compare_periods(admissions, scorer, period, baseline_share)[1].where(F.col("feature") != MODEL_SCORE)
 
 
 def detect_drift(scored: DataFrame, features: list[str], baseline_share: float) -> tuple[DataFrame, DataFrame]:
@@ -93,18 +104,40 @@ def detect_drift(scored: DataFrame, features: list[str], baseline_share: float)
     return rows, link_shifts(rows, [MODEL_SCORE, *features], LABEL, "period_start").withColumn("drifted", drifted)
 
 
+def _dated_matrix(tables: Tables) -> DataFrame:
+    times = tables["admissions"].select("hadm_id", "admittime")
+    return checkpointed(build_admission_matrix(tables).join(times, "hadm_id"))
+
+
 def _compare_periods(
-    spark: SparkSession, data_dir: str, model: Scorer | str | None, period: str, baseline_share: float
+    admissions: DataFrame, scorer: Scorer, period: str, baseline_share: float
 ) -> tuple[DataFrame, DataFrame]:
     if period not in ("month", "quarter", "year"):
         raise ValueError(f"The period must be month, quarter or year, not {period}")
-    tables = Tables(spark, data_dir)
-    start = F.trunc(F.to_date("admittime"), period).alias("period_start")
-    dated = tables["admissions"].where("admittime IS NOT NULL").select("hadm_id", start)
-    matrix = checkpointed(build_admission_matrix(tables).join(dated, "hadm_id"))
+    start = F.trunc(F.to_date("admittime"), period)
+    matrix = admissions.where("admittime IS NOT NULL").withColumn("period_start", start)
     features = measurements(matrix)
     # The model reads filled values, but the features are compared as measured, with their gaps.
     with_copy = matrix.withColumn("measured", F.struct(*features))
-    scored = score_unprepared(with_copy, resolve_model(spark, data_dir, model), medians_from=matrix)
+    scored = score_unprepared(with_copy, scorer, medians_from=matrix)
     rows = checkpointed(scored.select("period_start", LABEL, "p1", "prediction", "measured.*"))
     return detect_drift(rows, features, baseline_share)
+
+
+def _verdict_per_period(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    performance = rows.groupBy("period_start", "is_baseline").agg(
+        F.count("*").alias("admission_count"),
+        F.avg(LABEL).alias("resistant_share"),
+        F.avg("expected_rate").alias("expected_share"),
+        F.avg((F.col("prediction") == F.col(LABEL)).cast("int")).alias("accuracy"),
+    )
+    ranking = approximate_auc(rows, LABEL, ["period_start"]).selectExpr("period_start", "auc_estimate AS auc")
+    is_score = F.col("feature") == MODEL_SCORE
+    of_score = {"case_mix_shift": "value_shift", "link_shift": "link_shift", "link_shift_z": "link_shift_z"}
+    drifted = F.collect_list(F.when(F.col("drifted") & ~is_score, F.col("feature")))
+    verdicts = shifts.groupBy("period_start").agg(
+        *(F.max(F.when(is_score, F.col(source))).alias(name) for name, source in of_score.items()),
+        F.array_join(F.sort_array(drifted), ", ").alias("drifted_features"),
+        (F.bool_or("drifted") | F.max(F.when(is_score, F.col("drifted")))).alias("needs_retraining"),
+    )
+    return performance.join(ranking, "period_start").join(verdicts, "period_start")
