@@ -20,16 +20,22 @@ def test_cross_validation_keeps_admissions_whole_and_finds_the_signal(spark, dat
     assert list(saved_csv(tmp_path / "metrics").sort_values("fold").accuracy) == pytest.approx(list(accuracy))
 
 
-def test_a_fold_is_scored_without_its_own_labels(spark, tiny_dir, tmp_path):
+def test_a_fold_is_scored_without_its_own_labels_and_labs(spark, tiny_dir, tmp_path):
     before = susceptibility_cross_validation(spark, tiny_dir, folds=2).toPandas()
     first_fold = set(before[before.fold == 0].hadm_id)
-    # Made up for the test: every result of the first fold turns resistant.
+    # Made up for the test: every result of the first fold turns resistant, and its largest admission gets other labs.
     cultures = stored(tiny_dir, "microbiologyevents")
     rows = [
         row | {"interpretation": "R"} if row["hadm_id"] in first_fold and row["interpretation"] is not None else row
         for row in cultures.to_pylist()
     ]
-    folder = copy_tables(tiny_dir, tmp_path, microbiologyevents=pa.Table.from_pylist(rows, cultures.schema))
-    after = susceptibility_cross_validation(spark, folder, folds=2).toPandas()
+    largest, labs = before[before.fold == 0].hadm_id.mode()[0], stored(tiny_dir, "labevents")
+    events = [row | {"valuenum": 999.0} if row["hadm_id"] == largest else row for row in labs.to_pylist()]
+    changed = {
+        "microbiologyevents": pa.Table.from_pylist(rows, cultures.schema),
+        "labevents": pa.Table.from_pylist(events, labs.schema),
+    }
+    after = susceptibility_cross_validation(spark, copy_tables(tiny_dir, tmp_path, **changed), folds=2).toPandas()
+    before, after = (scores[scores.hadm_id != largest] for scores in (before, after))
     unchanged = [sorted(before[before.fold == fold].p1) == sorted(after[after.fold == fold].p1) for fold in (0, 1)]
     assert unchanged == [True, False]

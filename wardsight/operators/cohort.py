@@ -13,7 +13,7 @@ from wardsight.functions.scalars import hours_between, is_resistant
 from wardsight.operators.cultures import resistance_target, susceptibility_tests
 from wardsight.operators.exposure import DrugPanel, with_exposure
 from wardsight.operators.joins import lookup_join
-from wardsight.operators.labs import first_and_peak, lab_features, panel_labs, panel_results
+from wardsight.operators.labs import first_and_peak, inpatient_events, lab_features, panel_labs, panel_results
 
 Sources = Mapping[str, DataFrame]
 
@@ -75,10 +75,10 @@ def tested_isolates(cultures: DataFrame) -> DataFrame:
 
 def admission_context(tables: Sources) -> DataFrame:
     """Demographics, lab features and antibiotic exposure of every admission with a known patient and a lab event."""
-    people = having_lab_events(demographics(tables["admissions"], tables["patients"]), tables["labevents"])
-    labs = panel_features(tables)
-    drugs = DrugPanel.from_table(tables["drug_panel"])
-    return with_exposure(people.join(labs, "hadm_id", "left"), tables["prescriptions"], drugs)
+    events = inpatient_events(tables["labevents"], tables["d_labitems"], tables["lab_panel"])
+    labs = lab_features(first_and_peak(events), panel_labs(tables["lab_panel"]))
+    people = demographics(tables["admissions"], tables["patients"]).join(labs, "hadm_id")
+    return with_exposure(people, tables["prescriptions"], DrugPanel.from_table(tables["drug_panel"]))
 
 
 def build_susceptibility_matrix(tables: Sources) -> DataFrame:

@@ -23,9 +23,14 @@ def panel_results(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFr
 
     Labels match whatever their case, but untrimmed. They are matched once per item, not once per event.
     """
-    items = d_labitems.select("itemid", F.lower("label").alias("label")).join(lab_panel, "label").drop("label")
     numeric = labevents.where(F.col("hadm_id").isNotNull() & is_number("valuenum"))
-    return numeric.join(broadcast_if_small(items), "itemid")
+    return numeric.join(_panel_items(d_labitems, lab_panel), "itemid")
+
+
+def inpatient_events(labevents: DataFrame, d_labitems: DataFrame, lab_panel: DataFrame) -> DataFrame:
+    """All events that have an admission, with a ``feature`` on those that are ``panel_results`` and null elsewhere."""
+    events = labevents.where(F.col("hadm_id").isNotNull()).join(_panel_items(d_labitems, lab_panel), "itemid", "left")
+    return events.withColumn("feature", F.when(is_number("valuenum"), F.col("feature")))
 
 
 def first_and_peak(results: DataFrame) -> DataFrame:
@@ -65,6 +70,11 @@ def running_lab_features(results: DataFrame, labs: Sequence[str]) -> DataFrame:
     return results.groupBy("hadm_id").agg(F.count("*").alias("result_count"), *columns)
 
 
+def _panel_items(d_labitems: DataFrame, lab_panel: DataFrame) -> DataFrame:
+    labelled = d_labitems.select("itemid", F.lower("label").alias("label"))
+    return broadcast_if_small(labelled.join(lab_panel, "label").drop("label"))
+
+
 def _earliest(time: str, value: str) -> str:
     """Structs compare field by field with nulls first: an undated result wins, and the smallest value breaks ties."""
     return f"min(struct({time}, {value}))"

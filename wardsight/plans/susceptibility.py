@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wardsight.clinical import CATEGORIES, MISSING_SUFFIX, TEST_CATEGORIES, TEST_LABEL
 from wardsight.functions.columns import columns_with_suffix, select_columns
-from wardsight.models.boosting import fit_boosted_trees
+from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
 from wardsight.models.catalog import PLAIN_BOOSTING
+from wardsight.models.scorers import Scorer
 from wardsight.operators import cohort, sampling
 from wardsight.operators.encoding import CategoryLevels
 from wardsight.operators.exposure import pack_exposure
@@ -25,7 +27,7 @@ from wardsight.runtime import checkpointed, concurrently, output_folder, pinned
 from wardsight.sources.tables import Tables
 
 # Large leaves keep the trees from telling single admissions apart by the labs that all their tests share.
-PER_TEST_BOOSTING = replace(PLAIN_BOOSTING, max_trees=20, learning_rate=0.3, min_leaf_rows=100, leaf_penalty=10.0)
+PER_TEST_BOOSTING = replace(PLAIN_BOOSTING, min_leaf_rows=100, leaf_penalty=10.0)
 
 _CATEGORIES_OF_A_TEST = [name for name in TEST_CATEGORIES if name not in CATEGORIES]
 
@@ -45,16 +47,15 @@ class PreparedTests:
     unobserved: list[str]
 
     @classmethod
-    def build(cls, tables: cohort.Sources) -> PreparedTests:
-        tests = cohort.tested_isolates(tables["microbiologyevents"])
-        tested = tests.groupBy("hadm_id").agg(F.count("*").alias("test_count"))
-        admissions = checkpointed(cohort.admission_context(tables).join(tested, "hadm_id"))
-        included = tests.select("hadm_id", *_CATEGORIES_OF_A_TEST).distinct().join(admissions, "hadm_id", "left_semi")
+    def learn(cls, tests: DataFrame, admissions: DataFrame, training: str = "true") -> PreparedTests:
+        """Prepare all rows, with the codes and medians of the admissions that meet the condition ``training``."""
+        known = admissions.where(training)
+        included = tests.select("hadm_id", *_CATEGORIES_OF_A_TEST).distinct().join(known, "hadm_id", "left_semi")
         test_levels, admission_levels, imputer = concurrently(
             tests.sparkSession,
             partial(CategoryLevels, included, _CATEGORIES_OF_A_TEST),
-            partial(CategoryLevels, admissions, CATEGORIES),
-            partial(MedianImputer.fit, admissions, measurements(admissions), weight="test_count"),
+            partial(CategoryLevels, known, CATEGORIES),
+            partial(MedianImputer.fit, known, measurements(known), weight="test_count"),
         )
         filled = imputer.transform(with_lab_indicators(admission_levels.with_codes(admissions, missing_code=-1)))
         features = [
@@ -65,50 +66,64 @@ class PreparedTests:
         ]
         return cls(test_levels.with_codes(tests, missing_code=-1), filled, features, imputer.unobserved)
 
-    def rows(self) -> DataFrame:
-        """One wide row per test."""
-        return lookup_join(self.tests, self.admissions, ["hadm_id"])
-
-    def with_folds(self, group: str, folds: int) -> PreparedTests:
-        """Add a ``fold`` that keeps each ``group`` of admissions whole and gives every fold about as many tests."""
-        assignment = sampling.group_folds(self.admissions, group, folds, weight="test_count")
-        return replace(self, admissions=checkpointed(sampling.with_folds(self.admissions, assignment, group)))
+    def rows(self, where: str = "true") -> DataFrame:
+        """One wide row per test of the admissions that meet a condition."""
+        return lookup_join(self.tests, self.admissions.where(where), ["hadm_id"])
+
+    def fit(self, training: str, settings: BoostingSettings) -> Scorer:
+        """Boost trees on the tests of some admissions. Candidate thresholds come from those admissions alone."""
+        rows = self.rows(training)
+        features = [name for name in self.features if name not in self.unobserved]
+        per_test = [f"{name}_code" for name in _CATEGORIES_OF_A_TEST]
+        per_admission = [name for name in features if name not in per_test]
+        test_cuts, admission_cuts = concurrently(
+            rows.sparkSession,
+            partial(cut_points, rows, per_test, settings.bins),
+            partial(cut_points, self.admissions.where(training), per_admission, settings.bins),
+        )
+        return fit_boosted_trees(rows, features, TEST_LABEL, "hadm_id", settings, test_cuts | admission_cuts).model()
 
 
 def susceptibility_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The susceptibility matrix ready for a model: no identifiers but the admission, codes, indicators and no gaps."""
-    prepared = PreparedTests.build(Tables(spark, data_dir))
+    prepared = PreparedTests.learn(*_tests_and_admissions(Tables(spark, data_dir)))
     flat = select_columns(prepared.rows(), ["hadm_id", *prepared.features, TEST_LABEL])
     return pack_exposure(cohort.pack_labs(flat))
 
 
 def susceptibility_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, group: str = "hadm_id", folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    group: str = "hadm_id",
+    folds: int = 5,
+    boosting: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Predict every test's resistance with boosted trees that never saw its admission, by grouped cross-validation.
 
-    Group by ``subject_id`` to keep whole patients apart. Saves ``metrics`` and a ``class_report`` per fold.
-    Codes, medians and bins are shared by all folds, as they owe nothing to the labels.
+    Codes, medians, thresholds and trees are all learned anew from the other folds. The model is 100 trees of depth 3;
+    ``boosting`` overrides any of its ``BoostingSettings``. Group by ``subject_id`` to keep whole patients apart.
+    Saves ``metrics`` and a ``class_report`` per fold.
     """
-    prepared = PreparedTests.build(Tables(spark, data_dir)).with_folds(group, folds)
-    features = [name for name in prepared.features if name not in prepared.unobserved]
-    shown = ["hadm_id", "micro_specimen_id", "isolate_num", "antibiotic_tested", TEST_LABEL, "fold"]
-    tests = checkpointed(select_columns(prepared.rows(), [*shown, *features]))
-    per_test = [f"{name}_code" for name in _CATEGORIES_OF_A_TEST]
-    per_admission = [name for name in features if name not in per_test]
-    test_cuts, admission_cuts = concurrently(
-        spark,
-        partial(cut_points, tests, per_test, PER_TEST_BOOSTING.bins),
-        partial(cut_points, prepared.admissions, per_admission, PER_TEST_BOOSTING.bins),
-    )
+    settings = replace(PER_TEST_BOOSTING, **(boosting or {}))
+    tests, admissions = _tests_and_admissions(Tables(spark, data_dir))
+    assignment = sampling.group_folds(admissions, group, folds, weight="test_count")
+    admissions = checkpointed(sampling.with_folds(admissions, assignment, group))
+    shown = ["hadm_id", "micro_specimen_id", "isolate_num", "antibiotic_tested", TEST_LABEL, "fold", "p1", "prediction"]
 
     def predict(fold: int) -> DataFrame:
-        others, cuts = tests.where(F.col("fold") != fold), test_cuts | admission_cuts
-        fitted = fit_boosted_trees(others, features, TEST_LABEL, "hadm_id", PER_TEST_BOOSTING, cuts)
-        return fitted.model().score(tests.where(F.col("fold") == fold)).select(*shown, "p1", "prediction")
+        prepared = PreparedTests.learn(tests, admissions, training=f"fold != {fold}")
+        return prepared.fit(f"fold != {fold}", settings).score(prepared.rows(f"fold = {fold}")).select(shown)
 
     per_fold = concurrently(spark, *(partial(predict, fold) for fold in range(folds)))
     predictions = checkpointed(reduce(DataFrame.union, per_fold))
     outcomes = pinned(outcome_counts(predictions, TEST_LABEL, ["fold"]), "folds")
     write_evaluation(output_folder(spark, output_dir, "susceptibility_cross_validation"), outcomes)
     return predictions
+
+
+def _tests_and_admissions(tables: cohort.Sources) -> tuple[DataFrame, DataFrame]:
+    """The narrow tests, and the wide context of their admissions with each one's ``test_count``."""
+    tests = cohort.tested_isolates(tables["microbiologyevents"])
+    tested = tests.groupBy("hadm_id").agg(F.count("*").alias("test_count"))
+    return tests, checkpointed(cohort.admission_context(tables).join(tested, "hadm_id"))
