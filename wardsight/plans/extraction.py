@@ -10,6 +10,7 @@ from wardsight.operators import cohort
 from wardsight.operators.cultures import resistance_target, susceptibility_tests
 from wardsight.operators.exposure import DrugPanel, pack_exposure, with_exposure
 from wardsight.operators.labs import first_and_peak
+from wardsight.operators.point_in_time import build_point_in_time_matrix
 from wardsight.runtime import checkpointed, output_folder
 from wardsight.sources.csv_files import write_csv
 from wardsight.sources.tables import Tables, read_table, write_table
@@ -37,6 +38,14 @@ def susceptibility_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     return pack_exposure(cohort.pack_labs(write_table(matrix, f"{folder}/susceptibility_matrix.parquet")))
 
 
+def point_in_time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per culture, with only the demographics, labs and antibiotic exposure known when it was collected.
+
+    This is the data for a model that advises at the bedside: nothing recorded later can reach a culture's features.
+    """
+    return build_point_in_time_matrix(Tables(spark, data_dir))
+
+
 def admission_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient demographics and length of stay for every admission, cultured or not."""
     return cohort.demographics(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "patients"))

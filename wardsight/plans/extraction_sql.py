@@ -118,3 +118,38 @@ SELECT subject_id, hadm_id, micro_specimen_id, isolate_num, culture_time, specim
        interpretation, is_resistant
 FROM ({FLAT_SUSCEPTIBILITY_MATRIX_SQL})
 """
+
+_DATED_CULTURES = """
+SELECT hadm_id, micro_specimen_id, min(culture_time) AS culture_time,
+       max(CASE interpretation WHEN 'R' THEN 1 ELSE 0 END) AS had_resistance
+FROM microbiologyevents GROUP BY ALL HAVING min(culture_time) IS NOT NULL
+"""
+
+_HOURS_SO_FAR = ", ".join(f"coalesce(sum(hours) FILTER (antibiotic = '{name}'), 0)::BIGINT" for name in ANTIBIOTICS)
+
+POINT_IN_TIME_MATRIX_SQL = f"""
+WITH cultures AS ({_DATED_CULTURES}),
+labs AS (
+    SELECT hadm_id, micro_specimen_id, {_PIVOTED_LABS} FROM (
+        SELECT hadm_id, micro_specimen_id, feature,
+               first(valuenum ORDER BY charttime, valuenum) AS first_valuenum, max(valuenum) AS max_valuenum
+        FROM cultures JOIN ({PANEL_RESULTS_SQL}) USING (hadm_id)
+        WHERE charttime < culture_time AND storetime < culture_time GROUP BY ALL
+    ) GROUP BY ALL
+),
+orders AS (
+    SELECT hadm_id, micro_specimen_id, antibiotic,
+           CASE WHEN stoptime > starttime THEN date_sub('hour', starttime, least(stoptime, culture_time)) END AS hours
+    FROM cultures JOIN ({with_antibiotic("prescriptions", "drug")}) USING (hadm_id) WHERE starttime < culture_time
+),
+exposure AS (
+    SELECT hadm_id, micro_specimen_id, [{_HOURS_SO_FAR}] AS abx_hours,
+           count(DISTINCT antibiotic) AS abx_unique_drugs_count,
+           coalesce(sum(hours), 0)::BIGINT AS abx_total_exposure_hours
+    FROM cultures LEFT JOIN orders USING (hadm_id, micro_specimen_id) GROUP BY hadm_id, micro_specimen_id
+)
+SELECT subject_id, hadm_id, micro_specimen_id, culture_time, age, gender, race, insurance, admission_type,
+       {LAB_ARRAYS}, abx_hours, abx_unique_drugs_count, abx_total_exposure_hours, had_resistance
+FROM cultures JOIN ({ADMISSION_DEMOGRAPHICS_SQL}) USING (hadm_id)
+JOIN exposure USING (hadm_id, micro_specimen_id) LEFT JOIN labs USING (hadm_id, micro_specimen_id)
+"""
