@@ -6,17 +6,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.awkward import copy_tables
 from tests.support import BlackBox, rule_probabilities, saved_csv, stored
 from wardsight.models.rules import Rule, RuleModel, RuleTest
 from wardsight.models.scorers import FormulaScorer
-from wardsight.models.store import resolve_model
+from wardsight.models.store import load_model, resolve_model
 from wardsight.operators import probes
 from wardsight.operators.explanation import drill_down, explain, without_negligible
-from wardsight.plans import case_studies, explanation
+from wardsight.plans import case_studies, explanation, preparation, training
 
 UNIT_RANGES = dict.fromkeys("abcd", (0.0, 1.0))
 LINEAR = FormulaScorer("0.5 * a + 0.3 * b + 0.2 * c", "abc")
-EXPLAIN_INFLAMMATION = partial(case_studies.train_and_explain_concepts, concept="inflammation")
+BY_CONCEPT = {
+    "acid_base": case_studies.train_and_explain_concepts,
+    "inflammation": partial(case_studies.train_and_explain_concepts, concept="inflammation"),
+}
 
 
 @pytest.fixture
@@ -105,6 +109,41 @@ def test_concept_spans_cover_nearly_all_settings(spark, tiny_dir, tmp_path):
         assert np.mean((scores < row.ymin - 1e-12) | (scores > row.ymax + 1e-12)) <= 0.02
 
 
+def test_a_condition_picks_the_cases_without_changing_their_rows(spark, tiny_dir):
+    everyone = explanation.explain_features_sampled(spark, tiny_dir, where="true").collect()
+    chosen = sorted({row.row_id for row in everyone})[:2]
+    picked = explanation.explain_features_sampled(spark, tiny_dir, where=f"row_id IN {tuple(chosen)}").collect()
+    assert len({row.row_id for row in everyone}) == 100
+    assert sorted(picked) == sorted(row for row in everyone if row.row_id in chosen)
+
+
+def test_one_admission_is_explained_from_the_saved_model_alone(spark, tiny_dir, tmp_path):
+    everyone = explanation.explain_new_admissions(spark, tiny_dir, str(tmp_path)).collect()
+    stays = stored(tiny_dir, "admissions")
+    alone = stays.filter([stay == everyone[0].hadm_id for stay in stays["hadm_id"].to_pylist()])
+    emptied = {name: stored(tiny_dir, name)[:0] for name in ("training_set", "cohort_export", "risk_rules")}
+    folder = copy_tables(tiny_dir, tmp_path / "alone", admissions=alone, **emptied)
+    explained = explanation.explain_new_admissions(spark, folder, model=f"{tmp_path}/model").collect()
+    assert sorted(explained) == sorted(row for row in everyone if row.hadm_id == everyone[0].hadm_id)
+
+
+def test_prepared_files_lead_to_a_winner_that_explains_a_single_new_case(spark, tiny_dir, tmp_path):
+    preparation.prepare_training_set(spark, tiny_dir, f"{tmp_path}/prepared")
+    names = ["majority_baseline", "gradient_boosting"]
+    ranking = training.compare_models(spark, f"{tmp_path}/prepared", f"{tmp_path}/compared", names)
+    assert ranking.where("model_rank = 1").first().model_name == "gradient_boosting"
+    winner = load_model(spark, f"{tmp_path}/compared/best_model")
+    # A case made up for the test, in the middle of every training range.
+    case = pd.DataFrame(winner.ranges).mean().to_frame().T.assign(row_id=1, had_resistance=1)
+    case.to_parquet(tmp_path / "training_set.parquet")
+    explained = explanation.explain_features_sampled(spark, str(tmp_path), f"{tmp_path}/compared/best_model").collect()
+    assert max(row.ci for row in explained) > 0
+    for row in explained:
+        values = [row.input_value, *np.linspace(*winner.ranges[row.feature], 102)]
+        scores = rule_probabilities(winner.rules, case.loc[[0] * 103].assign(**{row.feature: values}))
+        assert (row.outval, row.ymin, row.ymax) == pytest.approx((scores[0], scores.min(), scores.max()))
+
+
 def test_exact_explanations_are_saved(spark, tiny_dir, tmp_path):
     returned = explanation.explain_features(spark, tiny_dir, str(tmp_path)).orderBy("row_id", "feature").toPandas()
     saved = saved_csv(tmp_path / "explanations").sort_values(["row_id", "feature"], ignore_index=True)
@@ -113,7 +152,8 @@ def test_exact_explanations_are_saved(spark, tiny_dir, tmp_path):
 
 @pytest.fixture(scope="module")
 def studied(side_by_side):
-    return side_by_side(case_studies.train_and_explain, case_studies.train_and_explain_cohort, EXPLAIN_INFLAMMATION)
+    others = (case_studies.train_and_explain, case_studies.train_and_explain_cohort, case_studies.explain_best_model)
+    return side_by_side(*others, *BY_CONCEPT.values())
 
 
 def test_four_resistant_test_cases_are_explained(studied, data_dir):
@@ -143,7 +183,7 @@ def test_a_balanced_cohort_is_explained_by_every_feature(studied):
 
 
 def test_the_reduced_model_is_explained_at_both_levels(studied):
-    explained, folder = studied(EXPLAIN_INFLAMMATION)
+    explained, folder = studied(BY_CONCEPT["inflammation"])
     vocabulary = saved_csv(folder / "vocabulary")
     assert "los_hours" not in set(vocabulary.feature)
     assert set(explained.draw) == {1, 2, 3, 4}
@@ -156,3 +196,44 @@ def test_the_reduced_model_is_explained_at_both_levels(studied):
         assert sorted(members.index) == sorted(vocabulary[vocabulary.concept == "inflammation"].feature)
         assert parent.ymin <= members.ymin.min() and members.ymax.max() <= parent.ymax
         np.testing.assert_allclose(members.ci, (members.ymax - members.ymin) / parent.ci)
+
+
+@pytest.mark.parametrize("concept", BY_CONCEPT)
+def test_concept_spans_are_the_extremes_over_the_case_and_uniform_draws_alone(spark, data_dir, studied, concept):
+    explained, folder = studied(BY_CONCEPT[concept])
+    model = load_model(spark, f"{folder}/model")
+    cases = stored(data_dir, "training_set").to_pandas().set_index("row_id")
+    vocabulary = saved_csv(folder / "vocabulary").groupby("concept").feature.agg(sorted)
+
+    def scores(row_id, unit, members):
+        low, high = np.array([model.ranges[name] for name in members]).T
+        variants = cases.loc[[row_id] * 1_001, list(model.features)].reset_index(drop=True)
+        chance = np.random.default_rng([42, *unit.encode()])
+        variants.loc[1:, members] = chance.uniform(low, high, (1_000, len(members)))
+        return rule_probabilities(model.rules, variants)
+
+    assert set(explained[explained.unit_kind == "member"].unit) == set(vocabulary.get(concept, []))
+    for row in explained[explained.draw <= 2].itertuples():
+        members = vocabulary[row.unit] if row.unit_kind == "concept" else [row.unit]
+        alone = [scores(row.row_id, name, [name]) for name in members] if row.unit == concept else []
+        seen = np.concatenate([scores(row.row_id, row.unit, members), *alone])
+        assert (row.ymin, row.ymax) == pytest.approx((seen.min(), seen.max()))
+
+
+def test_the_most_accurate_model_explains_every_resistant_test_admission(spark, data_dir, studied):
+    explained, folder = studied(case_studies.explain_best_model)
+    metrics, prepared = saved_csv(folder / "metrics").sort_values("model_name"), saved_csv(folder / "features")
+    assert list(explained.accuracies[0]) == list(metrics.accuracy) and len(metrics) == 6
+    assert set(explained.model_name) == {metrics.model_name[metrics.accuracy.idxmax()]}
+    assert metrics.accuracy.max() >= 0.70 and explained.outval.mean() > 0.55
+    assert_consistent(explained)
+    cases = explained.pivot(index="hadm_id", columns="feature", values="input_value")
+    assert cases.shape == ((metrics.tp + metrics.fn).max(), prepared.shape[1] - 1) and cases.size == len(explained)
+    export = stored(data_dir, "cohort_export").to_pandas().set_index("hadm_id").loc[cases.index]
+    assert (export.had_resistance == 1).all() and (export.age.fillna(cases.age) == cases.age).all()
+
+    widest = explained.loc[explained.ci.idxmax()]
+    values = [widest.input_value, *np.linspace(widest.range_min, widest.range_max, 102)]
+    variants = spark.createDataFrame(cases.loc[[widest.hadm_id] * 103].assign(**{widest.feature: values}))
+    scores = load_model(spark, f"{folder}/best_model").score(variants).toPandas().p1
+    assert (widest.outval, widest.ymin, widest.ymax) == pytest.approx((scores[0], scores.min(), scores.max()))

@@ -1,14 +1,18 @@
 """Permutation importance against its exact expectation, and the jobs that select features by it."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from tests.awkward import copy_tables
 from tests.support import BlackBox, rule_probabilities, saved_csv, stored
 from wardsight.functions.columns import SchemaError
 from wardsight.models.scorers import FormulaScorer
 from wardsight.models.store import resolve_model
 from wardsight.operators.importance import feature_importance, group_importance, kept_features, top_with_rest
 from wardsight.plans import selection
+from wardsight.runtime import concurrently
 from wardsight.sources.csv_files import indexed_files, write_csvs
 from wardsight.sources.tables import read_table
 
@@ -113,6 +117,21 @@ def test_ablation_compares_four_models(retrained):
     assert "los_hours" not in kept and len(kept) == rows.feature_count["without_los", "selected"]
 
 
+def test_length_of_stay_never_reaches_the_models_without_it(spark, tiny_dir, tmp_path):
+    # Made up for the test: the length of stay gives the label away.
+    cases = stored(tiny_dir, "training_set")
+    leak = cases["had_resistance"].cast("double")
+    leaking = cases.set_column(cases.column_names.index("los_hours"), "los_hours", leak)
+
+    def rows(folder):
+        return sorted(selection.leakage_ablation(spark, folder, model_name="gradient_boosting").collect())
+
+    folders = (tiny_dir, copy_tables(tiny_dir, tmp_path, training_set=leaking))
+    before, after = concurrently(spark, *(partial(rows, folder) for folder in folders))
+    assert after[2:] == before[2:] and {row.variant for row in after[2:]} == {"without_los"}
+    assert [row.accuracy for row in after[:2]] == [1, 1]
+
+
 def test_ablation_rejects_unknown_columns(spark, tiny_dir):
     with pytest.raises(SchemaError, match="los_days"):
         selection.leakage_ablation(spark, tiny_dir, drop=["los_days"])

@@ -25,6 +25,7 @@ from wardsight.runtime import concurrently, small_frame
 from wardsight.sources.tables import read_table
 
 QUICK = BoostingSettings(max_trees=30, learning_rate=0.3, depth=3, validation_share=0)
+ON_FOUR_TASKS = replace(QUICK, min_rows_per_task=12_000)
 
 LEAST_ACCURACY = {
     training.train_majority_baseline: 0.4,
@@ -60,9 +61,10 @@ def test_rules_have_open_lower_and_closed_upper_bounds(spark, monkeypatch, sql_l
             Rule((RuleTest("x", 2.0, None), RuleTest("y", None, None)), 3.0),
         ]
     )
-    rows = [(1.0, 0), (2.0, 0), (2.5, 0), (2.5, None), (None, 0), (float("nan"), 0)]
-    scored = model.score(small_frame(spark, rows, "x double, y int")).collect()
-    assert [row.p1 for row in scored] == pytest.approx(1 / (1 + np.exp(-np.array([0.1, 0, 3.1, 0.1, 0.1, 0.1]))))
+    rows = [(1.0, 0), (2.0, 0), (2.5, 0), (2.5, None), (None, 0), (float("nan"), 0), (np.inf, -np.inf)]
+    scored = model.score(small_frame(spark, rows, "x double, y double")).collect()
+    margins = np.array([0.1, 0, 3.1, 0.1, 0.1, 0.1, 3.1])
+    assert [row.p1 for row in scored] == pytest.approx(1 / (1 + np.exp(-margins)))
     assert (scored[1].p1, scored[1].prediction) == (0.5, 0)
     with pytest.raises(SchemaError, match="lacks required columns: y"):
         model.score(spark.range(1).toDF("x"))
@@ -90,6 +92,34 @@ def test_every_leaf_takes_the_penalised_newton_step_on_the_residuals_before_it(p
     assert fitted.losses[-1].train == pytest.approx((weight * log_loss).mean(), abs=1e-6)
 
 
+def test_every_node_of_successive_trees_takes_the_best_split_on_its_own_residuals(planted):
+    frame, rows = planted
+    fitted = fit(rows, replace(ON_FOUR_TASKS, max_trees=7, depth=4, min_leaf_rows=1_500, balance_classes=False))
+
+    def worth(node):
+        return node.gradient.sum() ** 2 / (node.curvature.sum() + 0.1)
+
+    def check(node, paths, depth):
+        gains = {}
+        for name in ("a", "b", "noise"):
+            per_value = node.groupby(name)[["gradient", "curvature", "fixed"]].sum()
+            for cut in per_value.index:
+                left, right = per_value[per_value.index <= cut], per_value[per_value.index > cut]
+                if min(left.fixed.sum(), right.fixed.sum()) >= 1_500:
+                    gains[name, cut] = worth(left) + worth(right) - worth(node)
+        if paths == [()]:
+            assert depth == 4 or max(gains.values(), default=0) < 1e-6
+            return
+        name, _, cut = paths[0][0]
+        assert gains[name, cut] == pytest.approx(max(gains.values()), rel=1e-5)
+        check(node[node[name] <= cut], [path[1:] for path in paths if path[0].upto == cut], depth + 1)
+        check(node[node[name] > cut], [path[1:] for path in paths if path[0].above == cut], depth + 1)
+
+    for size, tree in enumerate(fitted.trees):
+        p1 = rule_probabilities(fitted.model(size).rules, frame)
+        check(frame.assign(gradient=p1 - frame.label, curvature=p1 * (1 - p1)), [leaf.tests for leaf in tree], 0)
+
+
 def test_the_first_splits_are_the_planted_ones(planted):
     (tree,) = fit(planted[1], replace(QUICK, max_trees=1, depth=2)).trees
     assert set(max(tree, key=lambda leaf: leaf.weight).tests) == {("a", 6.0, None), ("b", None, 4.0)}
@@ -99,7 +129,7 @@ def test_boosting_ignores_the_layout_and_the_validation_rows(planted):
     rows, settings = planted[1], replace(QUICK, max_trees=6, validation_share=0.1)
     validates = held_out(rows, "index", 0.1, settings.seed, "validation")
     garbled = rows.withColumns({name: F.when(validates, 1).otherwise(F.col(name)) for name in ("a", "b", "label")})
-    assert fit(garbled.repartition(7), settings).trees == fit(rows, settings).trees
+    assert fit(garbled.repartition(7), replace(settings, min_rows_per_task=12_000)).trees == fit(rows, settings).trees
 
 
 def test_boosting_survives_the_loss_of_its_cached_blocks(spark, planted, monkeypatch):
@@ -107,13 +137,14 @@ def test_boosting_survives_the_loss_of_its_cached_blocks(spark, planted, monkeyp
     scans = count()
 
     def after_losing_the_cache(blocks, summarise):
-        if next(scans) in (3, 29):
+        if next(scans) in (3, 29, 85):
             for cached in spark.sparkContext._jsc.getPersistentRDDs():
                 spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(cached)
         return total(blocks, summarise)
 
     monkeypatch.setattr(RowBlocks, "total", after_losing_the_cache)
-    assert fit(planted[1], QUICK) == undisturbed
+    assert fit(planted[1], ON_FOUR_TASKS) == undisturbed
+    assert next(scans) > 85
 
 
 def test_boosting_refuses_gaps(planted):
@@ -142,6 +173,13 @@ def test_neither_test_labels_nor_the_layout_affect_any_model(spark, tiny_dir, aw
     assert results[0::2] == results[1::2]
 
 
+def test_a_bounded_forest_stays_small_and_scores_every_case(spark, data_dir, tmp_path):
+    scores = training.train_random_forest(spark, data_dir, str(tmp_path), max_train_rows=12)
+    assert scores.where("p1 BETWEEN 0 AND 1").count() == 1_000
+    forest = load_model(spark, f"{tmp_path}/model").model
+    assert forest.getNumTrees == 100 and forest.totalNumNodes <= 100 * (2 * 12 - 1)
+
+
 def test_unknown_model_names_are_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="Unknown model forest"):
         training.compare_models(spark, tiny_dir, model_names=["logistic", "forest"])
@@ -207,6 +245,16 @@ def test_tree_table_reproduces_its_counts(spark, data_dir, cases):
     assert correct >= 700
 
 
+def test_a_saved_tree_is_laid_out_without_refitting(spark, data_dir, trained):
+    scores, folder = trained(training.train_decision_tree)
+    nodes = training.stored_model_nodes(spark, data_dir, f"{folder}/model").toPandas()
+    leaves = nodes[nodes.leaf_weight.notna()]
+    by_score = leaves.groupby((1 / (1 + np.exp(-leaves.leaf_weight))).round(9))[["row_count", "resistant_count"]].sum()
+    expected = scores.groupby(scores.p1.round(9)).had_resistance.agg(["size", "sum"])
+    assert (list(by_score.index), by_score.values.tolist()) == (list(expected.index), expected.values.tolist())
+    assert len(nodes) == 2 * len(leaves) - 1 and nodes[nodes.depth == 0].row_count.item() == 1_000
+
+
 def test_the_curve_ends_twenty_trees_after_its_best(spark, trained):
     curve, folder = trained(training.early_stopping_curve)
     best = curve[curve.is_best].squeeze()

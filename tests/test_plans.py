@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from wardsight.models.scorers import FormulaScorer
 from wardsight.operators.cohort import build_admission_matrix, build_susceptibility_matrix
-from wardsight.plans import audits, evaluation, explanation, exploration, preparation, sampling, selection
+from wardsight.plans import audits, evaluation, explanation, exploration, extraction, preparation, sampling, selection
 from wardsight.sources.tables import Tables
 
 
@@ -18,11 +19,14 @@ def plan_of(capsys):
     return describe
 
 
-@pytest.mark.parametrize("build", [build_admission_matrix, build_susceptibility_matrix])
-def test_matrices_prune_and_filter_at_the_scan_and_stay_in_the_jvm(spark, tiny_dir, plan_of, build):
+@pytest.mark.parametrize(
+    ("build", "required"), [(build_admission_matrix, "valuenum"), (build_susceptibility_matrix, "hadm_id")]
+)
+def test_matrices_scan_the_labs_once_pruned_and_filtered_and_stay_in_the_jvm(spark, tiny_dir, plan_of, build, required):
     plan = plan_of(build(Tables(spark, tiny_dir)))
-    assert "struct<hadm_id:bigint,itemid:bigint,charttime:timestamp_ntz,valuenum:double>" in plan
-    assert re.search(r"PushedFilters: \[.*IsNotNull\(valuenum\)", plan)
+    (scan,) = [node for node in plan.split("\n\n") if "labevents.parquet" in node]
+    assert "struct<hadm_id:bigint,itemid:bigint,charttime:timestamp_ntz,valuenum:double>" in scan
+    assert re.search(rf"PushedFilters: \[.*IsNotNull\({required}\)", scan)
     assert not re.search("remark|Python|SinglePartition|NestedLoop|Cartesian", plan)
 
 
@@ -38,6 +42,7 @@ def test_applying_what_was_learned_needs_no_shuffle_and_no_python(spark, tiny_di
     [
         audits.panel_coverage_audit,
         exploration.resistance_by_exposure,
+        extraction.point_in_time_matrix,
         preparation.one_hot_encode,
         preparation.group_rare_categories,
         sampling.balanced_sample,
@@ -54,3 +59,12 @@ def test_explanations_probe_each_case_once_and_shuffle_nothing_afterwards(spark,
     tree = plan_of(explanation.explanations_by_value(spark, tiny_dir)).split("\n\n")[0]
     assert tree.count("ArrowEvalPython") == 1
     assert "Exchange" not in tree.split("ArrowEvalPython")[0]
+
+
+def test_the_variants_of_a_black_box_are_neither_shuffled_nor_broadcast(spark, tiny_dir, plan_of):
+    features = Tables(spark, tiny_dir)["training_set"].columns[1:-1]
+    model = FormulaScorer(f"1 / (1 + exp(-greatest({', '.join(features)})))", features)
+    tree = plan_of(explanation.explain_features_sampled(spark, tiny_dir, model, samples=1_000)).split("\n\n")[0]
+    exchanged = re.findall(r"(\w*Exchange) .*\n.*- (\w+)", tree)
+    assert len(features) == 119 and exchanged == [("Exchange", "Project"), ("BroadcastExchange", "LocalTableScan")]
+    assert "Generate" not in tree.split("Exchange", 1)[1]

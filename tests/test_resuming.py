@@ -2,17 +2,20 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import copy_tables, write_parts
 from tests.support import assert_matches_sql, run_sql, saved_csv, stored
+from wardsight.functions.columns import SchemaError
 from wardsight.operators.cohort import pack_labs
 from wardsight.plans.extraction_sql import ADMISSION_MATRIX_REFRESH_SQL, ADMISSION_MATRIX_SQL
 from wardsight.plans.refresh import MatrixStore, admission_matrix_refresh
 from wardsight.plans.study import STAGES, Study, resistance_study
 from wardsight.runtime import small_frame
+from wardsight.sources.folders import StoragePath
 from wardsight.sources.resumable import KeyedTable, StepLog
 from wardsight.sources.tables import Tables
 from wardsight.streaming import jobs, jobs_sql
@@ -63,6 +66,15 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 1, "b": 2, None: 2, "c": 4}
     assert table.applied() == ["first", "second", "third", "fourth"]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert [Path(folder).stem for folder in table.superseded()] == ["first", "second", "third"]
+
+
+def test_old_markers_are_listed_only_when_a_table_is_opened(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"], compact_after=1)
+    monkeypatch.delattr(StoragePath, "names")
+    for size in (1, 2):
+        table.upsert(f"batch-{size}", spark.range(size))
+    assert table.holds("batch-1") and table.read().count() == 2
 
 
 @pytest.mark.parametrize(
@@ -76,15 +88,23 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     ],
     ids=["labs", "target", "rates", "exposure", "scores"],
 )
-def test_a_stream_picks_up_files_that_arrive_between_runs(spark, awkward_dir, tmp_path, job, table, sql):
+def test_a_stream_starts_on_an_empty_folder_and_picks_up_later_files(spark, awkward_dir, tmp_path, job, table, sql):
     events = stored(awkward_dir, table)
-    folder = copy_tables(awkward_dir, tmp_path / "in", **{table: events[: len(events) // 2]})
+    folder = copy_tables(awkward_dir, tmp_path / "in", **{table: None})
+    assert job(spark, folder, f"{tmp_path}/out").isEmpty()
+    write_parts(events[: len(events) // 2], tmp_path / "in", table)
     job(spark, folder, f"{tmp_path}/out")
     write_parts(events[len(events) // 2 :], tmp_path / "in", table, parts=2, first_part=10)
     job(spark, folder, f"{tmp_path}/out", files_per_batch=1)
     assert_matches_sql(job(spark, folder, f"{tmp_path}/out"), awkward_dir, sql)
 
 
+def test_a_stream_refuses_files_without_a_declared_column(spark, tiny_dir, tmp_path):
+    write_parts(stored(tiny_dir, "prescriptions").drop_columns("stoptime"), tmp_path / "a folder", "prescriptions")
+    with pytest.raises(SchemaError, match="stoptime"):
+        jobs.stream_antibiotic_exposure(spark, f"{tmp_path}/a folder")
+
+
 def test_a_table_partitioned_into_subfolders_can_be_streamed(spark, tiny_dir, tmp_path):
     cultures = Tables(spark, tiny_dir)["microbiologyevents"].selectExpr("*", "year(storetime) AS delivery")
     cultures.write.partitionBy("delivery").parquet(f"{tmp_path}/microbiologyevents.parquet")
@@ -121,18 +141,44 @@ def test_a_refresh_stopped_inside_a_delivery_resumes(spark, awkward_dir, tmp_pat
     assert_matches_sql(resumed, awkward_dir, ADMISSION_MATRIX_REFRESH_SQL)
 
 
+def test_a_refresh_takes_in_the_rest_of_a_year_and_new_undated_rows(spark, awkward_dir, tmp_path):
+    def so_far(name):
+        table = stored(awkward_dir, name)
+        times = table["storetime"].to_pylist()
+        return table.filter([when < datetime(2024, 7, 1) if when else row % 2 == 0 for row, when in enumerate(times)])
+
+    events = {name: so_far(name) for name in ("labevents", "microbiologyevents")}
+    early = copy_tables(awkward_dir, tmp_path / "in", **events)
+    for folder in (early, awkward_dir):
+        refreshed = admission_matrix_refresh(spark, folder, f"{tmp_path}/out")
+        assert_matches_sql(refreshed, folder, ADMISSION_MATRIX_REFRESH_SQL)
+    files = set(tmp_path.glob("out/**/*"))
+    admission_matrix_refresh(spark, awkward_dir, f"{tmp_path}/out")
+    assert set(tmp_path.glob("out/**/*")) == files
+
+
 def test_labs_and_cultures_may_arrive_in_different_deliveries(spark, tiny_dir, tmp_path):
     tables = Tables(spark, tiny_dir)
     labs, cultures = tables["labevents"], tables["microbiologyevents"]
     store = MatrixStore(spark, str(tmp_path), tables)
-    store.apply(1, labs.where("hash(charttime) > 0"), cultures.limit(0))
+    store.apply(3, labs.where("hash(charttime) > 0"), cultures.limit(0))
     assert store.read().isEmpty()
-    store.apply(3, labs.where("hash(charttime) <= 0"), cultures)
-    store.apply(1, labs, cultures)
+    store.apply(1, labs.where("hash(charttime) <= 0"), cultures)
     assert store.applied() == [1, 3]
     assert_matches_sql(pack_labs(store.read().drop("last_delivery")), tiny_dir, ADMISSION_MATRIX_SQL)
-    with pytest.raises(ValueError, match="numbers must rise"):
-        store.apply(2, labs, cultures)
+    assert not store.read().where("last_delivery = 3").isEmpty()
+
+
+def test_a_study_follows_its_settings_and_refuses_others(spark, tiny_dir, awkward_dir, tmp_path):
+    settings = {"model_name": ["majority_baseline", "decision_tree"], "rows_per_class": 15, "imputer": "iterative"}
+    assert resistance_study(spark, tiny_dir, str(tmp_path), **settings).first().sample_rows == 30
+    compared, final = (saved_csv(next(tmp_path.glob(f"{stage}.*")) / "metrics") for stage in ("select", "train"))
+    best = compared.sort_values(["accuracy", "model_name"], ascending=[False, True]).model_name
+    assert (len(compared), final.model_name.item()) == (2, best.iloc[0])
+    with pytest.raises(ValueError, match="started with rows_per_class=15"):
+        resistance_study(spark, tiny_dir, str(tmp_path), **settings | {"rows_per_class": 10})
+    with pytest.raises(ValueError, match="started with input="):
+        resistance_study(spark, awkward_dir, str(tmp_path), **settings)
 
 
 def test_a_study_stopped_after_every_stage_ends_like_an_unbroken_one(spark, data_dir, tmp_path):

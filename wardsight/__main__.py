@@ -5,17 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from wardsight.jobs import JOBS
 from wardsight.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    """Run one of ``jobs``, and save or show its result."""
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     parameters = dict(arguments.set) | ({"output_dir": arguments.output} if arguments.output else {})
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in parameters if name not in accepted]:
@@ -27,12 +29,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    catalogue = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    catalogue = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="wardsight", epilog=f"jobs:\n{catalogue}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--input", required=True, help="folder that holds the <table>.parquet inputs")
     parser.add_argument("--output", help="folder for the files that the job saves")
     parser.add_argument("--result", help="save the job's result here as Parquet instead of showing its first rows")

@@ -1,14 +1,20 @@
-"""A fitted decision tree as a table that a clinician can read."""
+"""Fitted trees as tables that a clinician can read."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsight.functions.columns import double_literal, quote
+from wardsight.functions.arrays import to_matrix
+from wardsight.functions.columns import double_array, double_literal, quote, require_numeric
+from wardsight.models.rules import Rule, RuleMatcher, RuleModel, RuleTest
 from wardsight.models.scorers import Scorer, SparkMLScorer
 from wardsight.runtime import small_frame
 
@@ -40,16 +46,79 @@ def tree_nodes(cases: DataFrame, tree: Scorer, label: str) -> DataFrame:
     )
     described = [(node, *split) for node, split in splits.items()]
     one_per_split = small_frame(cases.sparkSession, described, "node_id int, feature string, threshold double")
-    share = F.col("resistant_count") / F.col("row_count")
-    return nodes.join(one_per_split, "node_id", "left").select(
-        "node_id",
-        "feature",
-        "threshold",
-        "row_count",
-        "resistant_count",
-        (2 * share * (1 - share)).alias("gini"),
-        F.when(share > 0.5, "R").otherwise("S").alias("node_class"),
+    columns = ["node_id", "feature", "threshold", "row_count", "resistant_count"]
+    return _with_class(nodes.join(one_per_split, "node_id", "left").select(columns))
+
+
+def path_nodes(cases: DataFrame, model: Scorer, label: str) -> DataFrame:
+    """One row per distinct leading run of a rule's tests, with its case counts, Gini impurity and class.
+
+    All trees share one root, the empty run. A node is named by its ``depth`` and the lowest ``rule_id`` that passes
+    through it, and shows its last test and the summed ``leaf_weight`` of the rules that end there. The rules of a
+    single decision tree are its leaves from left to right, weighing their log-odds.
+    """
+    require_numeric(cases, model.features)
+    lowest_id: dict[tuple[RuleTest, ...], int] = {}
+    weights: dict[tuple[RuleTest, ...], float] = {}
+    for rule_id, (tests, weight) in _numbered_rules(model):
+        weights[tests] = weights.get(tests, 0.0) + weight
+        for depth in range(len(tests) + 1):
+            lowest_id.setdefault(tests[:depth], rule_id)
+    described = [
+        (node, rule_id, len(path), *((lowest_id[path[:-1]], *path[-1]) if path else [None] * 4), weights.get(path))
+        for node, (path, rule_id) in enumerate(lowest_id.items())
+    ]
+    names = "node long, rule_id long, depth int, parent_rule_id long"
+    nodes = small_frame(
+        cases.sparkSession, described, f"{names}, feature string, above double, upto double, leaf_weight double"
     )
+    matcher = RuleMatcher([Rule(path, 0.0) for path in lowest_id], model.features)
+    counts = _cases_per_rule(cases.select(double_array([*model.features, label])), matcher, len(described))
+    return _with_class(nodes.join(counts, "node", "left").drop("node").fillna(0, ["row_count", "resistant_count"]))
+
+
+def _with_class(nodes: DataFrame) -> DataFrame:
+    share = F.try_divide("resistant_count", "row_count")
+    node_class = F.when(share > 0.5, "R").when(share <= 0.5, "S")
+    return nodes.withColumns({"gini": 2 * share * (1 - share), "node_class": node_class})
+
+
+def _cases_per_rule(rows: DataFrame, matcher: RuleMatcher, rules: int) -> DataFrame:
+    """Count arrays of features and a label. Each task sends two numbers per rule, however many rows it has."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached, resistant = np.zeros((2, rules), np.int64)
+        for batch in batches:
+            for chunk in matcher.chunks(to_matrix(batch.column(0))):
+                met = matcher.met(matcher.passed(chunk))
+                reached += met.sum(axis=1)
+                resistant += met[:, chunk[:, -1] == 1].sum(axis=1)
+        yield pa.record_batch({"node": np.arange(rules), "reached": reached, "resistant": resistant})
+
+    by_node = rows.mapInArrow(count, "node long, reached long, resistant long").groupBy("node")
+    return by_node.agg(F.sum("reached").alias("row_count"), F.sum("resistant").alias("resistant_count"))
+
+
+def _numbered_rules(model: Scorer) -> Iterator[tuple[int, Rule]]:
+    """A model's rules by rising id."""
+    if isinstance(model, RuleModel):
+        return zip(model.rule_ids, model.rules)
+    splits = _splits(model)
+
+    def leaves(node: int, tests: tuple[RuleTest, ...], inside: dict[str, float]) -> Iterator[Rule]:
+        if node in splits:
+            name, threshold = splits[node]
+            yield from leaves(2 * node, (*tests, RuleTest(name, None, threshold)), inside | {name: threshold})
+            beyond = {name: np.nextafter(threshold, np.inf)}
+            yield from leaves(2 * node + 1, (*tests, RuleTest(name, threshold, None)), inside | beyond)
+        else:
+            # Spark ML does not list a leaf's probability, so a case that lies inside it is scored.
+            p0, p1 = model.model.predictProbability(Vectors.dense([inside.get(name, 0) for name in model.features]))
+            with np.errstate(divide="ignore"):
+                log_odds = float(np.log(p1) - np.log(p0))
+            yield Rule(tests, log_odds)
+
+    return enumerate(leaves(1, (), {}) if model.features else (), 1)
 
 
 def _splits(tree: Scorer) -> dict[int, tuple[str, float]]:

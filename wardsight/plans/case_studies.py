@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.clinical import CASE_KEY, DISCHARGE_FEATURES, LABEL
-from wardsight.models.catalog import MAIN_MODEL, require_known_models
+from wardsight.models.catalog import FOREST_TRAIN_ROWS, MAIN_MODEL, MODEL_NAMES, require_known_models
 from wardsight.models.scorers import Scorer
+from wardsight.models.store import load_model, save_model
 from wardsight.operators import probes
-from wardsight.operators.explanation import SCORES, drill_down, explain, with_normalised_input, without_negligible
+from wardsight.operators.explanation import (
+    SCORES,
+    drill_down,
+    explain,
+    with_normalised_input,
+    with_range,
+    without_negligible,
+)
 from wardsight.operators.metrics import with_metrics
 from wardsight.operators.summaries import value_ranges
-from wardsight.plans.experiment import Experiment, write_evaluation
-from wardsight.plans.explanation import DRILL_DOWN_CONCEPT
+from wardsight.plans.experiment import Experiment, accuracies, most_accurate, write_evaluation
+from wardsight.plans.explanation import DRILL_DOWN_CONCEPT, RESISTANT_CASES
+from wardsight.plans.preparation import BalancedCohort, require_known_imputer
 from wardsight.runtime import checkpointed, concurrently, output_folder
 from wardsight.sources.csv_files import write_csv, write_reports
 from wardsight.sources.tables import read_table
@@ -38,11 +47,14 @@ def explain_by_concepts(
     vocabulary: probes.Vocabulary,
     concept: str = DRILL_DOWN_CONCEPT,
 ) -> DataFrame:
-    """One row per drawn case and concept, and one per member of the ``concept`` that is broken down."""
+    """One row per drawn case and concept, and one per member of the ``concept`` that is broken down.
+
+    Only uniform draws are tried, not the corners of the ranges, where all members are extreme at once.
+    """
     others = {name: members for name, members in vocabulary.items() if name != concept}
     columns = ["draw", "unit_kind", "unit", CASE_KEY, *SCORES]
-    whole = explain(drawn, scorer, probes.joint_probes(others, ranges), _DRAWN_CASE)
-    broken_down = drill_down(drawn, scorer, vocabulary, concept, ranges, _DRAWN_CASE)
+    whole = explain(drawn, scorer, probes.joint_probes(others, ranges, ends=False), _DRAWN_CASE)
+    broken_down = drill_down(drawn, scorer, vocabulary, concept, ranges, _DRAWN_CASE, ends=False)
     return whole.withColumn("unit_kind", F.lit("concept")).select(columns).union(broken_down.select(columns))
 
 
@@ -88,7 +100,7 @@ def train_and_explain_concepts(
 ) -> DataFrame:
     """Explain the final, reduced model by clinical concepts, and break one concept down into its members.
 
-    Saves the ``vocabulary`` as narrowed to the kept features.
+    Saves that ``model``, and the ``vocabulary`` as narrowed to its features.
     """
     require_known_models([model_name])
     concept_members = read_table(spark, data_dir, "concept_members")
@@ -97,19 +109,65 @@ def train_and_explain_concepts(
         spark,
         partial(experiment.select_features, model_name),
         partial(experiment.draw_test_cases, CASE_STUDY_DRAWS, [1]),
-        partial(value_ranges, experiment.train, experiment.features),
+        experiment.ranges,
     )
     vocabulary = probes.read_vocabulary(concept_members, selection.reduced.features)
     folder = output_folder(spark, output_dir, "train_and_explain_concepts")
     write_reports(folder, vocabulary=probes.vocabulary_table(spark, vocabulary))
+    save_model(spark, selection.reduced_model, f"{folder}/model", ranges)
     return explain_by_concepts(drawn, selection.reduced_model, ranges, vocabulary, concept)
 
 
+def explain_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    imputer: str = "median",
+    rows_per_class: int | None = None,
+    max_forest_rows: int = FOREST_TRAIN_ROWS,
+) -> DataFrame:
+    """From the export to an explained winner: prepare, train all six models, and explain the most accurate one.
+
+    Saves the prepared ``features`` and ``target``, every model's evaluation, and the winner with its training ranges
+    as ``best_model``. Returns one row per resistant test admission and prepared feature; ``accuracies`` lists all
+    models in alphabetical order. ``rows_per_class`` sizes the balanced draw, by default at most 20,000.
+    """
+    require_known_imputer(imputer)
+    folder = output_folder(spark, output_dir, "explain_best_model")
+    cohort = BalancedCohort.draw(read_table(spark, data_dir, "cohort_export"), rows_per_class)
+    cohort.save_filled(folder, imputer)
+
+    experiment = Experiment.split(read_table(spark, folder, "training_set"))
+    scorers, ranges = concurrently(spark, partial(experiment.fit_all, MODEL_NAMES, max_forest_rows), experiment.ranges)
+    outcomes = experiment.outcomes(scorers)
+    name = most_accurate(outcomes)
+    concurrently(
+        spark,
+        partial(write_evaluation, folder, outcomes),
+        partial(save_model, spark, scorers[name], f"{folder}/best_model", ranges),
+    )
+
+    winner = load_model(spark, f"{folder}/best_model")
+    admissions = cohort.rows.selectExpr(f"row_index AS {CASE_KEY}", "hadm_id")
+    resistant = experiment.test.where(RESISTANT_CASES).join(admissions, CASE_KEY)
+    explained = explain(resistant, winner, probes.sweep_probes(winner.ranges), ["hadm_id"])
+    return with_range(explained, winner.ranges).select(
+        "hadm_id",
+        F.col("unit").alias("feature"),
+        F.lit(name).alias("model_name"),
+        F.lit(list(accuracies(outcomes).values())).alias("accuracies"),
+        "input_value",
+        "range_min",
+        "range_max",
+        *SCORES,
+    )
+
+
 def _fit_and_draw(experiment: Experiment, model_name: str, draws: int, classes: Sequence[int]) -> list:
     """The fitted model, the drawn test cases and the training ranges, none of which waits for another."""
     return concurrently(
         experiment.cases.sparkSession,
         partial(experiment.fit, model_name),
         partial(experiment.draw_test_cases, draws, classes),
-        partial(value_ranges, experiment.train, experiment.features),
+        experiment.ranges,
     )

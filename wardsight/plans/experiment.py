@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.clinical import CASE_KEY, LABEL
 from wardsight.functions.columns import SchemaError, columns_except
-from wardsight.models.catalog import MAIN_MODEL, fit_model
+from wardsight.models.catalog import FOREST_TRAIN_ROWS, MAIN_MODEL, fit_model
 from wardsight.models.scorers import Scorer
 from wardsight.operators import sampling
 from wardsight.operators.importance import feature_importance, kept_features
 from wardsight.operators.metrics import class_report, outcome_counts, with_metrics
-from wardsight.runtime import checkpointed, pinned, spread
+from wardsight.operators.summaries import value_ranges
+from wardsight.runtime import checkpointed, concurrently, pinned, spread
 from wardsight.sources.csv_files import write_reports
 
 
@@ -53,9 +54,19 @@ class Experiment:
         """The same split with only the features that proved important, the most important first."""
         return replace(self, features=kept_features(importance))
 
-    def fit(self, model_name: str = MAIN_MODEL) -> Scorer:
-        """Fit the named model on the training rows."""
-        return fit_model(model_name, self.train, self.features, LABEL, CASE_KEY, self.seed)
+    def ranges(self) -> dict[str, tuple[float, float]]:
+        """The extremes of each feature over the training rows, within which a model is explained."""
+        return value_ranges(self.train, self.features)
+
+    def fit(self, model_name: str = MAIN_MODEL, **options: float) -> Scorer:
+        """Fit the named model on the training rows, with any ``options`` of ``fit_model``."""
+        return fit_model(model_name, self.train, self.features, LABEL, CASE_KEY, self.seed, **options)
+
+    def fit_all(self, model_names: Sequence[str], max_forest_rows: int = FOREST_TRAIN_ROWS) -> dict[str, Scorer]:
+        """Fit several models side by side."""
+        options = {"random_forest": {"max_train_rows": max_forest_rows}}
+        fits = (partial(self.fit, name, **options.get(name, {})) for name in model_names)
+        return dict(zip(model_names, concurrently(self.cases.sparkSession, *fits)))
 
     def importance(self, scorer: Scorer) -> DataFrame:
         """The test accuracy that ``scorer`` loses when each feature is shuffled."""
@@ -96,6 +107,17 @@ class Selection:
         return self.reduced.outcomes({"all": self.full_model, "selected": self.reduced_model}, "stage")
 
 
+def accuracies(outcomes: DataFrame) -> dict[str, float]:
+    """Each model's test accuracy, in alphabetical order."""
+    return dict(sorted(with_metrics(outcomes).select("model_name", "accuracy").collect()))
+
+
+def most_accurate(outcomes: DataFrame) -> str:
+    """The name of the model with the highest test accuracy. Ties go to the first by name."""
+    by_name = accuracies(outcomes)
+    return max(by_name, key=by_name.get)
+
+
 def write_evaluation(folder: str, outcomes: DataFrame, **other_reports: DataFrame) -> None:
     """Save the ``metrics`` and the ``class_report`` that follow from outcome counts, beside any other reports."""
     write_reports(folder, metrics=with_metrics(outcomes), class_report=class_report(outcomes), **other_reports)

@@ -3,18 +3,20 @@
 Each job's ``model`` is a fitted scorer or the folder of a saved one. By default it is the ``risk_rules`` table.
 ``where`` is a SQL condition that picks other cases than the resistant ones, such as ``row_id IN (7, 12)``.
 
+Features vary within the training ranges that were saved with the model, or else within those of the cases at hand.
 Boosted trees are explained by single features exactly, over every real value in range. Other models are sampled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardsight.clinical import CASE_KEY, LABEL
-from wardsight.functions.columns import columns_except
+from wardsight.functions.columns import array_of, columns_except, quote, select_columns, string_literal
 from wardsight.models.rules import RuleModel
 from wardsight.models.scorers import Scorer
-from wardsight.models.store import resolve_model
+from wardsight.models.store import load_model, resolve_model, save_model
 from wardsight.operators import probes
 from wardsight.operators.explanation import (
     SCORES,
@@ -22,12 +24,14 @@ from wardsight.operators.explanation import (
     explain,
     summarise_explanations,
     with_normalised_input,
+    with_range,
     without_negligible,
 )
 from wardsight.operators.summaries import RANGE, column_summary, value_ranges
-from wardsight.runtime import output_folder
+from wardsight.plans.evaluation import flag_and_fill, measured_admissions, model_medians
+from wardsight.runtime import checkpointed, concurrently, output_folder
 from wardsight.sources.csv_files import write_csv, write_reports
-from wardsight.sources.tables import read_table
+from wardsight.sources.tables import Tables, read_table
 
 DRILL_DOWN_CONCEPT = "acid_base"
 RESISTANT_CASES = f"{LABEL} = 1"
@@ -50,7 +54,7 @@ def explain_features(
     """Explain every resistant case by each feature that can move its score. Saves ``explanations`` as CSV."""
     cases, scorer, ranges = _context(spark, data_dir, model)
     explained = explain(cases.where(where), scorer, _best_probes(ranges, scorer), [CASE_KEY])
-    result = without_negligible(explained).selectExpr(*_PER_FEATURE)
+    result = checkpointed(without_negligible(explained).selectExpr(*_PER_FEATURE))
     write_csv(result, f"{output_folder(spark, output_dir, 'explain_features')}/explanations")
     return result
 
@@ -119,9 +123,43 @@ def explain_concept_members(
     return members.selectExpr(CASE_KEY, "unit AS feature", "concept_ymin", "concept_ymax", *SCORES)
 
 
+def explain_new_admissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Scorer | str | None = None
+) -> DataFrame:
+    """Explain the prediction for every raw admission within the model's training ranges, even for a single one.
+
+    A model that lacks them is first saved as ``model`` with the ranges of the training set and the medians of the
+    export. Give that folder as ``model`` to later runs, which then read neither table. ``was_filled`` marks the values
+    that are medians, and ``out_of_range`` those beyond anything seen in training.
+    """
+    tables, scorer = Tables(spark, data_dir), resolve_model(spark, data_dir, model)
+    if scorer.ranges is None or scorer.medians is None:
+        ranges, medians = concurrently(
+            spark,
+            lambda: scorer.ranges or value_ranges(tables["training_set"], scorer.features),
+            lambda: scorer.medians or model_medians(scorer, tables["cohort_export"]),
+        )
+        folder = f"{output_folder(spark, output_dir, 'explain_new_admissions')}/model"
+        save_model(spark, scorer, folder, ranges, medians)
+        scorer = load_model(spark, folder)
+    gaps = array_of((f"IF({quote(name)} IS NULL, {string_literal(name)}, NULL)" for name in scorer.medians), "STRING")
+    filled = flag_and_fill(measured_admissions(tables).withColumn("filled", F.array_compact(gaps)), scorer.medians)
+    cases = checkpointed(select_columns(filled, ["hadm_id", "filled", *scorer.features]))
+    ranges = {name: scorer.ranges[name] for name in scorer.features}
+    return with_range(explain(cases, scorer, _best_probes(ranges, scorer), ["hadm_id", "filled"]), ranges).selectExpr(
+        "hadm_id",
+        "unit AS feature",
+        "input_value",
+        "array_contains(filled, unit) AS was_filled",
+        "coalesce(input_value NOT BETWEEN range_min AND range_max, false) AS out_of_range",
+        *SCORES,
+    )
+
+
 def _context(spark: SparkSession, data_dir: str, model: Scorer | str | None) -> tuple[DataFrame, Scorer, probes.Ranges]:
     cases, scorer = read_table(spark, data_dir, "training_set"), resolve_model(spark, data_dir, model)
-    return cases, scorer, value_ranges(cases, scorer.features)
+    ranges = scorer.ranges or value_ranges(cases, scorer.features)
+    return cases, scorer, {name: ranges[name] for name in scorer.features}
 
 
 def _best_probes(ranges: probes.Ranges, scorer: Scorer) -> list[probes.Probe]:

@@ -1,47 +1,60 @@
 """What the exact explanation jobs compute, stated independently in DuckDB SQL for the tests to compare."""
 
-from wardsight.plans.evaluation_sql import RULE_TESTS_SQL, SCORED_CASES_SQL
-from wardsight.plans.preparation_sql import CASE_CELLS_SQL
+from wardsight.plans.evaluation_sql import (
+    FEATURE_COLUMNS,
+    MEASURED_ADMISSIONS_SQL,
+    RULE_TESTS_SQL,
+    SCORED_CASES_SQL,
+    scored,
+)
+from wardsight.plans.preparation_sql import CASE_CELLS_SQL, filled_with_medians
 
 FEATURE_RANGES_SQL = f"""
 SELECT feature, min(input_value) AS min_value, max(input_value) AS max_value FROM ({CASE_CELLS_SQL}) GROUP BY feature
 """
 
-# A feature's score can change only at a bound, so each bound, clamped to the range, and both ends cover all values.
-_ALL_EXPLANATIONS = f"""
-WITH tests AS ({RULE_TESTS_SQL}),
-cells AS (SELECT * FROM ({CASE_CELLS_SQL}) WHERE feature IN (SELECT feature FROM tests)),
-probes AS (
-    SELECT DISTINCT feature, least(greatest(bound, min_value), max_value) AS probe
-    FROM (
-        SELECT *, unnest([above, upto, min_value, max_value]) AS bound
-        FROM tests JOIN ({FEATURE_RANGES_SQL}) USING (feature)
+
+def _explanations(cells: str, scores: str) -> str:
+    """A score can change only at a bound, so each bound, clamped to the range, and both ends cover all values."""
+    return f"""
+    WITH tests AS ({RULE_TESTS_SQL}),
+    cells AS (SELECT * FROM ({cells}) WHERE feature IN (SELECT feature FROM tests)),
+    probes AS (
+        SELECT DISTINCT feature, least(greatest(bound, min_value), max_value) AS probe
+        FROM (
+            SELECT *, unnest([above, upto, min_value, max_value]) AS bound
+            FROM tests JOIN ({FEATURE_RANGES_SQL}) USING (feature)
+        )
+    ),
+    probed AS (
+        SELECT feature, probe, rule_id, bool_and(probe > above AND probe <= upto)::INT AS probe_passes
+        FROM probes JOIN tests USING (feature) GROUP BY ALL
+    ),
+    own AS (
+        SELECT row_id, rule_id, feature, weight,
+               bool_and(coalesce(input_value > above AND input_value <= upto, false))::INT AS passes
+        FROM cells JOIN tests USING (feature) GROUP BY ALL
+    ),
+    deciding AS (SELECT * FROM own QUALIFY sum(1 - passes) OVER (PARTITION BY row_id, rule_id) = 1 - passes),
+    changes AS (
+        SELECT row_id, feature, min(change) AS down, max(change) AS up FROM (
+            SELECT row_id, feature, probe, sum(weight * (probe_passes - passes)) AS change
+            FROM deciding JOIN probed USING (rule_id, feature) GROUP BY ALL
+        ) GROUP BY ALL
     )
-),
-probed AS (
-    SELECT feature, probe, rule_id, bool_and(probe > above AND probe <= upto)::INT AS probe_passes
-    FROM probes JOIN tests USING (feature) GROUP BY ALL
-),
-own AS (
-    SELECT row_id, rule_id, feature, weight, bool_and(input_value > above AND input_value <= upto)::INT AS passes
-    FROM cells JOIN tests USING (feature) GROUP BY ALL
-),
-deciding AS (SELECT * FROM own QUALIFY sum(1 - passes) OVER (PARTITION BY row_id, rule_id) = 1 - passes),
-changes AS (
-    SELECT row_id, feature, min(change) AS down, max(change) AS up FROM (
-        SELECT row_id, feature, probe, sum(weight * (probe_passes - passes)) AS change
-        FROM deciding JOIN probed USING (rule_id, feature) GROUP BY ALL
-    ) GROUP BY ALL
-)
-SELECT row_id, had_resistance, feature, input_value, p1 AS outval,
-       1 / (1 + exp(-(z + coalesce(down, 0)))) AS ymin, 1 / (1 + exp(-(z + coalesce(up, 0)))) AS ymax,
-       ymax - ymin AS ci, coalesce((outval - ymin) / nullif(ci, 0), 0) AS cu, ci * (cu - 0.5) AS cinfl
-FROM cells JOIN (SELECT row_id, z, p1 FROM ({SCORED_CASES_SQL})) USING (row_id)
-LEFT JOIN changes USING (row_id, feature)
-"""
+    SELECT cells.*, p1 AS outval,
+           1 / (1 + exp(-(z + coalesce(down, 0)))) AS ymin, 1 / (1 + exp(-(z + coalesce(up, 0)))) AS ymax,
+           ymax - ymin AS ci, coalesce((outval - ymin) / nullif(ci, 0), 0) AS cu, ci * (cu - 0.5) AS cinfl
+    FROM cells JOIN (SELECT row_id, z, p1 FROM ({scores})) USING (row_id)
+    LEFT JOIN changes USING (row_id, feature)
+    """
+
+
+_ALL_EXPLANATIONS = _explanations(CASE_CELLS_SQL, SCORED_CASES_SQL)
 
 EXPLAIN_FEATURES_SQL = f"""
-SELECT * EXCLUDE (had_resistance) FROM ({_ALL_EXPLANATIONS}) WHERE had_resistance = 1 AND NOT (ci < 1e-9 AND cu < 1e-9)
+SELECT row_id, feature, input_value, outval, ymin, ymax, ci, cu, cinfl
+FROM ({_ALL_EXPLANATIONS}) WHERE had_resistance = 1 AND NOT (ci < 1e-9 AND cu < 1e-9)
 """
 
 EXPLANATIONS_BY_VALUE_SQL = f"""
@@ -55,3 +68,23 @@ SELECT feature, had_resistance, count(*) AS case_count, count(*) FILTER (ci >= 1
        avg(ci) AS mean_ci, max(ci) AS max_ci, avg(cu) AS mean_cu, avg(abs(cinfl)) AS mean_abs_cinfl
 FROM ({_ALL_EXPLANATIONS}) GROUP BY feature, had_resistance
 """
+
+_ADMISSION_CELLS = f"""
+SELECT * FROM (SELECT hadm_id AS row_id, {FEATURE_COLUMNS}::DOUBLE FROM {{}})
+UNPIVOT INCLUDE NULLS (input_value FOR feature IN (COLUMNS(* EXCLUDE (row_id))))
+"""
+
+_FILLED_CELLS = f"""
+SELECT after.*, before.feature IS NOT NULL AND before.input_value IS DISTINCT FROM after.input_value AS was_filled
+FROM ({_ADMISSION_CELLS.format("filled")}) after
+LEFT JOIN ({_ADMISSION_CELLS.format("raw")}) before USING (row_id, feature)
+"""
+
+EXPLAIN_NEW_ADMISSIONS_SQL = f"""
+WITH raw AS MATERIALIZED ({MEASURED_ADMISSIONS_SQL}),
+filled AS MATERIALIZED (SELECT *, hadm_id AS row_id FROM ({filled_with_medians("raw", "cohort_export")}))
+SELECT row_id AS hadm_id, feature, input_value, was_filled,
+       coalesce(input_value < min_value OR input_value > max_value, false) AS out_of_range,
+       outval, ymin, ymax, ci, cu, cinfl
+FROM ({_explanations(_FILLED_CELLS, scored("filled", "row_id"))}) JOIN ({FEATURE_RANGES_SQL}) USING (feature)
+"""

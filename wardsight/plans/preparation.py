@@ -23,6 +23,8 @@ from wardsight.sources.csv_files import indexed_files, read_csv, read_training_f
 from wardsight.sources.schemas import SCHEMAS
 from wardsight.sources.tables import read_table
 
+IMPUTERS = ("median", "iterative")
+
 _IDENTITY = ("row_index", "hadm_id", LABEL)
 
 
@@ -42,6 +44,12 @@ def fit_chained_imputer(matrix: DataFrame, max_sweeps: int = 10) -> ChainedImput
     return ChainedImputer.fit(matrix, measurements(matrix), informative_gaps=labs, max_sweeps=max_sweeps)
 
 
+def require_known_imputer(name: str) -> None:
+    """Reject a misspelt imputer before any work is done."""
+    if name not in IMPUTERS:
+        raise ValueError(f"Unknown imputer {name}; choose from {', '.join(IMPUTERS)}")
+
+
 @dataclass(frozen=True)
 class BalancedCohort:
     """A balanced draw from a matrix whose gaps are still to be filled.
@@ -77,6 +85,14 @@ class BalancedCohort:
         """The rows with each gap filled by chained regressions on all other features of the draw."""
         return checkpointed(self._filled(fit_chained_imputer(self.rows)))
 
+    def save_filled(self, folder: str, imputer: str = "median") -> DataFrame:
+        """Fill the gaps by one of ``IMPUTERS``, save ``features``, ``target`` and the reports, and return the rows."""
+        require_known_imputer(imputer)
+        filled = self.filled_by_medians() if imputer == "median" else self.filled_by_regressions()
+        files = training_files(filled)
+        concurrently(filled.sparkSession, lambda: write_csvs(folder, files), lambda: self.write_reports(folder))
+        return filled
+
     def write_reports(self, folder: str) -> None:
         """Save which columns were dropped as empty, and the size of each class before balancing."""
         dropped = small_frame(self.rows.sparkSession, [(name,) for name in self.empty_columns], "column_name string")
@@ -91,9 +107,12 @@ def training_files(filled: DataFrame) -> dict[str, DataFrame]:
     return indexed_files(filled.drop("hadm_id"), "row_index")
 
 
-def ingest_export(spark: SparkSession, export_csv: str) -> DataFrame:
-    """A warehouse CSV export as a typed table with the labs as arrays, and empty fields and NaN as null."""
-    return pack_labs(read_csv(spark, export_csv, SCHEMAS["cohort_export"]))
+def ingest_export(spark: SparkSession, export_csv: str, multiline: bool = True) -> DataFrame:
+    """A warehouse CSV export as a typed table with the labs as arrays, and empty fields and NaN as null.
+
+    Pass ``multiline=False`` if no value holds a line break, so that a single large file is parsed in parallel.
+    """
+    return pack_labs(read_csv(spark, export_csv, SCHEMAS["cohort_export"], multiline=multiline))
 
 
 def prepare_training_set(
@@ -104,16 +123,18 @@ def prepare_training_set(
     rows_per_class: int | None = None,
     seed: int = sampling.SEED,
     encode: Sequence[str] = (),
+    imputer: str = "median",
+    multiline: bool = True,
 ) -> DataFrame:
     """Turn the export into a class-balanced, all-numeric training set with missing indicators and median-filled gaps.
 
-    Reads ``export_csv`` instead of the export table if given. Saves ``features`` and ``target`` as indexed CSV,
-    with reports on the dropped columns and the classes, and returns the set with one row per case and feature.
+    Reads ``export_csv`` instead of the export table if given, with ``multiline`` as in ``ingest_export``. The
+    ``imputer`` may also be ``iterative``. Saves ``features`` and ``target`` as indexed CSV, with reports on the dropped
+    columns and the classes; any modelling job takes that folder as its input. Returns one row per case and feature.
     """
-    cohort = BalancedCohort.draw(_read_export(spark, data_dir, export_csv), rows_per_class, seed, encode)
-    filled = cohort.filled_by_medians()
-    folder = output_folder(spark, output_dir, "prepare_training_set")
-    concurrently(spark, lambda: write_csvs(folder, training_files(filled)), lambda: cohort.write_reports(folder))
+    require_known_imputer(imputer)
+    cohort = BalancedCohort.draw(_read_export(spark, data_dir, export_csv, multiline), rows_per_class, seed, encode)
+    filled = cohort.save_filled(output_folder(spark, output_dir, "prepare_training_set"), imputer)
     features = columns_except(filled, *_IDENTITY)
     return _one_row_per_feature(filled.select(*_IDENTITY, double_array(features).alias("feature_value")), features)
 
@@ -125,13 +146,14 @@ def prepare_training_set_iterative(
     export_csv: str | None = None,
     rows_per_class: int | None = None,
     seed: int = sampling.SEED,
+    multiline: bool = True,
 ) -> DataFrame:
     """Prepare one balanced draw twice, by medians and by chained regressions, so that the two can be compared.
 
     Saves ``features_median``, ``features_iterative`` and ``target`` as CSV with the same leading index, and returns
     both values for every case and feature.
     """
-    cohort = BalancedCohort.draw(_read_export(spark, data_dir, export_csv), rows_per_class, seed)
+    cohort = BalancedCohort.draw(_read_export(spark, data_dir, export_csv, multiline), rows_per_class, seed)
     by_medians, by_regressions = concurrently(spark, cohort.filled_by_medians, cohort.filled_by_regressions)
     files = {
         "features_median": training_files(by_medians)["features"],
@@ -204,9 +226,9 @@ def group_rare_categories(
     return grouped.select("hadm_id", column, "level_rows", f"{column}_group")
 
 
-def _read_export(spark: SparkSession, data_dir: str, export_csv: str | None) -> DataFrame:
+def _read_export(spark: SparkSession, data_dir: str, export_csv: str | None, multiline: bool) -> DataFrame:
     if export_csv:
-        return checkpointed(read_csv(spark, export_csv, SCHEMAS["cohort_export"]))
+        return checkpointed(read_csv(spark, export_csv, SCHEMAS["cohort_export"], multiline=multiline))
     return read_table(spark, data_dir, "cohort_export")
 
 

@@ -68,7 +68,7 @@ def select_and_retrain(
     concurrently(
         spark,
         partial(write_evaluation, folder, outcomes, top_features=top_with_rest(selection.importance)),
-        partial(save_model, spark, selection.reduced_model, f"{folder}/model"),
+        lambda: save_model(spark, selection.reduced_model, f"{folder}/model", selection.reduced.ranges()),
         partial(reduced.write.parquet, f"{folder}/reduced/training_set.parquet"),
         partial(cases.write.parquet, f"{folder}/full/training_set.parquet"),
     )

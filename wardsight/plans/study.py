@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from wardsight.operators import probes
 from wardsight.operators.cohort import Sources, build_admission_matrix
 from wardsight.operators.importance import top_with_rest
 from wardsight.operators.metrics import OUTCOMES
-from wardsight.operators.summaries import value_ranges
 from wardsight.plans.case_studies import CASE_STUDY_DRAWS, explain_by_concepts, explain_by_features
-from wardsight.plans.experiment import Experiment, write_evaluation
-from wardsight.plans.preparation import BalancedCohort, training_files
+from wardsight.plans.experiment import Experiment, most_accurate, write_evaluation
+from wardsight.plans.preparation import BalancedCohort, require_known_imputer
 from wardsight.runtime import concurrently, output_folder, small_frame
 from wardsight.sources.csv_files import read_csv, read_training_files, write_csvs, write_reports
+from wardsight.sources.folders import StoragePath
 from wardsight.sources.resumable import StepLog
 from wardsight.sources.schemas import as_ddl
 from wardsight.sources.tables import Tables
@@ -37,25 +38,39 @@ _SUMMARY = {
     "accuracy": "double",
     "f1_score": "double",
 }
-_METRICS = {**dict.fromkeys(OUTCOMES, "bigint"), "accuracy": "double", "f1_score": "double"}
+_RAW_TABLES = ("patients", "admissions", "labevents", "d_labitems", "microbiologyevents")
+_OUTCOMES = dict.fromkeys(OUTCOMES, "bigint")
+_METRICS = {**_OUTCOMES, "accuracy": "double", "f1_score": "double"}
 
 
 class Study:
-    """A study in its output folder. Stages read only what earlier ones saved, so a stopped run can be resumed."""
+    """A study in its output folder. Stages read only what earlier ones saved, so a stopped run can be resumed.
+
+    The folder remembers the settings that it was started with, and ``source``, any description of the input that
+    JSON can hold. Resuming with others is refused, since the finished stages would not reflect them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         tables: Sources,
         folder: str,
-        model_name: str = MAIN_MODEL,
+        model_name: str | Sequence[str] = MAIN_MODEL,
         drop: Sequence[str] = DISCHARGE_FEATURES,
+        rows_per_class: int | None = None,
+        imputer: str = "median",
+        source: object = None,
     ):
-        require_known_models([model_name])
+        self._candidates = [model_name] if isinstance(model_name, str) else sorted(model_name)
+        require_known_models(self._candidates)
+        require_known_imputer(imputer)
         self._spark = spark
         self._tables = tables
-        self._model_name = model_name
         self._drop = drop
+        self._rows_per_class = rows_per_class
+        self._imputer = imputer
+        chosen = {"model_name": self._candidates, "drop": sorted(drop), "rows_per_class": rows_per_class}
+        _require_same_settings(spark, f"{folder}/settings", {**chosen, "imputer": imputer, "input": source})
         self.log = StepLog(spark, folder)
 
     def run(self, until: str = STAGES[-1]) -> None:
@@ -91,36 +106,33 @@ class Study:
         build_admission_matrix(self._tables).write.parquet(f"{folder}/admission_matrix.parquet")
 
     def _prepare(self, folder: str) -> None:
-        cohort = BalancedCohort.draw(self._spark.read.parquet(self._saved("extract", "admission_matrix.parquet")))
-        concurrently(
-            self._spark,
-            lambda: write_csvs(folder, training_files(cohort.filled_by_medians())),
-            lambda: cohort.write_reports(folder),
-        )
+        matrix = self._spark.read.parquet(self._saved("extract", "admission_matrix.parquet"))
+        BalancedCohort.draw(matrix, self._rows_per_class).save_filled(folder, self._imputer)
 
     def _select(self, folder: str) -> None:
-        scorer = self._experiment.fit(self._model_name)
-        importance = self._experiment.importance(scorer)
-        outcomes = self._experiment.outcomes({self._model_name: scorer})
+        scorers = self._experiment.fit_all(self._candidates)
+        outcomes = self._experiment.outcomes(scorers)
+        importance = self._experiment.importance(scorers[most_accurate(outcomes)])
         write_evaluation(folder, outcomes, importance=importance, top_features=top_with_rest(importance))
 
     def _train(self, folder: str) -> None:
-        scorer = self._experiment.narrowed(self._importance).fit(self._model_name)
-        save_model(self._spark, scorer, f"{folder}/model")
-        write_evaluation(folder, self._experiment.outcomes({self._model_name: scorer}))
+        name = most_accurate(self._report("select", "metrics", {"model_name": "string", **_OUTCOMES}))
+        reduced = self._experiment.narrowed(self._importance)
+        scorer, ranges = concurrently(self._spark, partial(reduced.fit, name), reduced.ranges)
+        save_model(self._spark, scorer, f"{folder}/model", ranges)
+        write_evaluation(folder, self._experiment.outcomes({name: scorer}))
 
     def _explain(self, folder: str) -> None:
         reduced = self._experiment.narrowed(self._importance)
-        scorer, drawn, ranges, vocabulary = concurrently(
+        scorer, drawn, vocabulary = concurrently(
             self._spark,
             partial(load_model, self._spark, self._saved("train", "model")),
             partial(reduced.draw_test_cases, CASE_STUDY_DRAWS, [1]),
-            partial(value_ranges, reduced.train, reduced.features),
             partial(probes.read_vocabulary, self._tables["concept_members"], reduced.features),
         )
         explanations = {
-            "feature_explanations": explain_by_features(drawn, scorer, ranges),
-            "concept_explanations": explain_by_concepts(drawn, scorer, ranges, vocabulary),
+            "feature_explanations": explain_by_features(drawn, scorer, scorer.ranges),
+            "concept_explanations": explain_by_concepts(drawn, scorer, scorer.ranges, vocabulary),
         }
         write_csvs(folder, explanations)
         write_reports(folder, vocabulary=probes.vocabulary_table(self._spark, vocabulary))
@@ -147,14 +159,27 @@ def resistance_study(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_name: str = MAIN_MODEL,
+    model_name: str | Sequence[str] = MAIN_MODEL,
     drop: Sequence[str] = DISCHARGE_FEATURES,
+    rows_per_class: int | None = None,
+    imputer: str = "median",
 ) -> DataFrame:
     """Extract, prepare, select, train and explain from one entry point, and return a one-row summary.
 
-    Run again on the same ``output_dir``, the job skips every finished stage.
+    Given several model names, the study goes on with the most accurate. ``rows_per_class`` sizes the balanced draw,
+    by default at most 20,000, and the ``imputer`` may also be ``iterative``. Run again on the same ``output_dir``, the
+    job skips every finished stage, and refuses other settings, another input folder or tables of another size.
     """
+    tables = [f"{data_dir}/{name}.parquet" for name in _RAW_TABLES]
+    source = {table: StoragePath(spark, table).size() for table in tables}
     folder = output_folder(spark, output_dir, "resistance_study")
-    study = Study(spark, Tables(spark, data_dir), folder, model_name, drop)
+    study = Study(spark, Tables(spark, data_dir), folder, model_name, drop, rows_per_class, imputer, source)
     study.run()
     return study.summary()
+
+
+def _require_same_settings(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
+    record = small_frame(spark, [[json.dumps(settings)]], "settings string")
+    saved = json.loads(spark.read.text(StepLog(spark, folder).run("first", record.write.text)).first()[0])
+    if changed := [f"{name}={saved.get(name)}" for name, value in settings.items() if value != saved.get(name)]:
+        raise ValueError(f"This study was started with {', '.join(changed)}; use another output folder")
