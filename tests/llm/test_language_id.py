@@ -79,6 +79,7 @@ def test_the_job_is_accurate_and_blind_to_held_out_labels(spark, data_dir, tmp_p
     assert (unseen.lang_pred == unseen.lang).mean() >= 0.98 and unseen.score.mean() >= 0.95
 
     held_out = F.col("doc_id").isin(unseen.doc_id.tolist())
-    docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    mislabelled = docs.withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    mislabelled.write.parquet(f"{tmp_path}/documents.parquet")
     again = jobs.document_languages(spark, str(tmp_path)).orderBy("doc_id").toPandas()
     assert list(again.score) == list(result.score)

@@ -74,7 +74,8 @@ def test_sequences_hold_each_piece_of_odd_and_tied_documents_once(spark):
     expected = list(expected_pieces(rows, 256))
     assert_same_rows(packed.select(pieces.columns), expected)
     sequences = assemble_sequences(packed).collect()
-    count_valid_sequences([(row.sequence_id, part.offset, part.length) for row in sequences for part in row.pieces], 256)
+    slots = [(row.sequence_id, part.offset, part.length) for row in sequences for part in row.pieces]
+    count_valid_sequences(slots, 256)
     unpacked = [
         (part.doc_id, part.piece, row.ids[4 * part.offset : 4 * (part.offset + part.length)])
         for row in sequences

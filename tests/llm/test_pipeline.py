@@ -25,8 +25,9 @@ def run_on(spark, folder, rows):
 def test_every_stages_decisions_take_effect(spark, tmp_path):
     clean = [(number, prose(number, 80)) for number in range(20)]
     clean += [(number, prose(number, 80, ["да", "не", "то"])) for number in range(100, 120)]
+    planted = [(50, "1 + 1"), (51, edited(prose(3, 80), 0, 1)), (52, QUESTION)]
     # The token is made up for the test.
-    planted = [(50, "1 + 1"), (51, edited(prose(3, 80), 0, 1)), (52, QUESTION), (53, f"{prose(53, 9)} token=madeup12345")]
+    planted += [(53, f"{prose(53, 9)} token=madeup12345")]
     stages, packed = run_on(spark, tmp_path, clean + planted + ODD_DOCUMENTS)
     languages, unique, unseen, masked = ({row.doc_id for row in rows} for rows in stages)
     assert not languages & {50, 1001, 1002, 1003}

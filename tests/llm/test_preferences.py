@@ -43,7 +43,8 @@ def formatted(spark, rows, **options):
 
 @pytest.mark.parametrize("turns_per_row", [2, 1024])
 def test_pairs_fork_at_their_first_difference(spark, turns_per_row):
-    chance, messages = random.Random(0), [("user", "Hi?"), ("assistant", "Yes."), ("assistant", " No\n"), ("user", "Yes.")]
+    chance = random.Random(0)
+    messages = [("user", "Hi?"), ("assistant", "Yes."), ("assistant", " No\n"), ("user", "Yes.")]
     rows, expected = [], {}
     for pair in range(150):
         chosen = chance.choices(messages, k=chance.randint(1, 7))

@@ -43,9 +43,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, the probability that it is good, and whether it is kept."""
-    return score_quality(on_all_cores(read_documents(spark, data_dir))).documents.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    judged = score_quality(on_all_cores(read_documents(spark, data_dir))).documents
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
 def token_export(

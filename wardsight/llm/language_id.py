@@ -43,7 +43,8 @@ class CharacterNgrams:
     def counts(self, texts: pa.Array) -> SparseRows:
         """How often each feature occurs in each of a slice of binary texts."""
         pad = " " * (self.longest - 1)
-        strings = [pad + (text or b"").translate(_BLANK_OUT).decode(errors="replace").lower() for text in texts.tolist()]
+        blanked = ((text or b"").translate(_BLANK_OUT) for text in texts.to_pylist())
+        strings = [pad + text.decode(errors="replace").lower() for text in blanked]
         points = np.frombuffer("".join([*strings, pad]).encode("utf-32-le"), np.uint32)
         row_keys = np.arange(len(strings) + 1, dtype=np.uint32) << self.bits
         rows = np.repeat(row_keys[:-1], [len(string) for string in strings])

@@ -59,7 +59,7 @@ def score_quality(
 
     The rules' accuracies are estimated from how their votes agree over the whole corpus. Each input row gives one row
     with the columns of ``measure_texts``, and ``votes`` (1 good, -1 bad or 0 for each rule), ``quality`` (the posterior
-    probability), ``base_failed`` (see ``UNUSABLE``) and ``kept``: not ``base_failed``, and at least ``min_probability``.
+    probability), ``base_failed`` (see ``UNUSABLE``) and ``kept``: usable, and at least ``min_probability``.
 
     Null and empty texts have no words and fail the base; long ones are measured whole. Ids may be null or repeated,
     and repeated rows vote each time. Other columns are ignored, and no rows give no rows.

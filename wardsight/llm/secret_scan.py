@@ -163,7 +163,10 @@ def _parts(scanned: DataFrame) -> DataFrame:
     """One row per valid match, with its offsets and scope."""
     matches = scanned.select("key", F.inline("matches")).distinct().repartition("key")
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "pattern").orderBy("place"))
-    traits = {name: F.lit([getattr(p, name) for p in PATTERNS])[F.col("pattern")] for name in ("kind", "role", "strong")}
+    traits = {
+        name: F.lit([getattr(pattern, name) for pattern in PATTERNS])[F.col("pattern")]
+        for name in ("kind", "role", "strong")
+    }
     placed = matches.withColumns({"start": end - F.col("length"), "end": end, **traits}).where("valid")
     so_far = Window.partitionBy("key").orderBy("start", "pattern")
     scope = F.count_if(F.col("role") == "boundary").over(so_far)
