@@ -14,9 +14,12 @@ from wardsight.models.store import load_model, resolve_model
 from wardsight.operators import probes
 from wardsight.operators.explanation import drill_down, explain, without_negligible
 from wardsight.plans import case_studies, explanation, preparation, training
+from wardsight.plans.experiment import Experiment
+from wardsight.sources.tables import read_table
 
 UNIT_RANGES = dict.fromkeys("abcd", (0.0, 1.0))
 LINEAR = FormulaScorer("0.5 * a + 0.3 * b + 0.2 * c", "abc")
+FEW = ["los_hours", "age", "wbc_max", "crp_max_missing"]
 BY_CONCEPT = {
     "acid_base": case_studies.train_and_explain_concepts,
     "inflammation": partial(case_studies.train_and_explain_concepts, concept="inflammation"),
@@ -93,6 +96,14 @@ def test_any_scorer_gives_what_the_shortcut_for_rules_gives(spark, tiny_dir, awk
     assert_consistent(first)
 
 
+@pytest.mark.parametrize("name", ["logistic", "decision_tree", "random_forest"])
+def test_skipping_values_that_a_spark_ml_model_cannot_tell_apart_changes_nothing(spark, tiny_dir, name):
+    experiment = Experiment.split(read_table(spark, tiny_dir, "training_set").select("row_id", *FEW, "had_resistance"))
+    model, tried = experiment.without(FEW[:1]).fit(name), probes.sweep_probes(experiment.ranges())
+    thinned, complete = (explain(experiment.test, each, tried, ["row_id"]) for each in (model, BlackBox(model)))
+    assert sorted(thinned.collect()) == sorted(complete.collect())
+
+
 def test_concept_spans_cover_nearly_all_settings(spark, tiny_dir, tmp_path):
     model = resolve_model(spark, tiny_dir, None)
     cases = stored(tiny_dir, "training_set").to_pandas().set_index("row_id")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +21,9 @@ from pyspark.sql import functions as F
 from wardsight.functions.columns import double_array, require_numeric, select_columns, with_expressions
 from wardsight.functions.scalars import predicted_class
 
+SPLIT_LINE = r"If \(feature (\d+) <= (\S+)\)"
+"""How Spark ML lists the split of a tree node, which is the only way that PySpark shows it."""
+
 
 class Scorer(ABC):
     """A fitted binary classifier over named numeric columns."""
@@ -27,9 +37,6 @@ class Scorer(ABC):
     medians: Mapping[str, float] | None = None
     """The values that filled the gaps of the training rows, if they were saved with the model."""
 
-    monotone = False
-    """Whether the score is known to move in one direction only as any single feature rises."""
-
     def score(self, df: DataFrame) -> DataFrame:
         """Append ``p1``, the probability of class 1, and the ``prediction``. Streams work too."""
         require_numeric(df, self.features, "The table to score")
@@ -44,6 +51,10 @@ class Scorer(ABC):
         unpacked = with_expressions(df, {name: f"{values}[{place}]" for place, name in enumerate(self.features)})
         return select_columns(self.with_probability(unpacked), [*df.columns, "p1"])
 
+    def telling_values(self, feature: str, values: np.ndarray) -> np.ndarray:
+        """Enough of ``values`` to reach, for any case, the same extremes of the score as all of them would."""
+        return values if feature in self.features else values[:1]
+
 
 class FormulaScorer(Scorer):
     """A probability stated as a SQL expression, such as a published risk score or a constant."""
@@ -61,7 +72,6 @@ class SparkMLScorer(Scorer):
 
     def __init__(self, model: Transformer, features: Sequence[str]):
         self.model = model
-        self.monotone = isinstance(model, LogisticRegressionModel)
         self.features = tuple(features)
 
     def with_probability(self, df: DataFrame) -> DataFrame:
@@ -72,3 +82,19 @@ class SparkMLScorer(Scorer):
         scored = self.model.transform(df.withColumn("features", array_to_vector(F.col(values))))
         with_p1 = scored.withColumn("p1", vector_to_array(F.col("probability"))[1])
         return select_columns(with_p1, [*df.columns, "p1"])
+
+    def telling_values(self, feature: str, values: np.ndarray) -> np.ndarray:
+        if isinstance(self.model, LogisticRegressionModel):
+            return np.array([values.min(), values.max()])
+        if isinstance(self.model, DecisionTreeClassificationModel | RandomForestClassificationModel):
+            stretches = np.searchsorted(self._thresholds.get(feature, []), values)
+            return values[np.unique(stretches, return_index=True)[1]]
+        return super().telling_values(feature, values)
+
+    @cached_property
+    def _thresholds(self) -> dict[str, list[float]]:
+        splits = {match.groups() for match in re.finditer(SPLIT_LINE, self.model.toDebugString)}
+        thresholds: dict[str, list[float]] = {}
+        for threshold, place in sorted((float(threshold), int(place)) for place, threshold in splits):
+            thresholds.setdefault(self.features[place], []).append(threshold)
+        return thresholds

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from wardsight.functions.arrays import to_matrix
 from wardsight.functions.columns import double_array, double_literal, quote, require_numeric
 from wardsight.models.rules import Rule, RuleMatcher, RuleModel, RuleTest
-from wardsight.models.scorers import Scorer, SparkMLScorer
+from wardsight.models.scorers import SPLIT_LINE, Scorer, SparkMLScorer
 from wardsight.runtime import small_frame
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
+_NODE = re.compile(f"{SPLIT_LINE}|Predict:")
 
 
 def tree_nodes(cases: DataFrame, tree: Scorer, label: str) -> DataFrame:

@@ -149,8 +149,8 @@ def _spans_by_rescoring(packed: DataFrame, scorer: Scorer, probes: Sequence[Prob
     # The first unit changes nothing. `_slots` tells which of a unit's members, if any, each model feature is.
     units = [(-1, [-1] * len(scorer.features), [[]])]
     for place, (_, members, settings) in enumerate(probes):
-        if scorer.monotone and len(members) == 1:
-            settings = np.array([settings.min(axis=0), settings.max(axis=0)])
+        if len(members) == 1:
+            settings = scorer.telling_values(members[0], settings[:, 0])[:, None]
         slots = [members.index(name) if name in members else -1 for name in scorer.features]
         units.append((place, slots, settings.tolist()))
     spark = packed.sparkSession
