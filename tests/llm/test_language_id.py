@@ -18,7 +18,7 @@ SYLLABLES = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["ke", "la", "mo", "ni"], "cc
 
 
 def test_counts_are_those_of_each_texts_own_ngrams():
-    texts = ["Banana, É", "", "ab" * 40]
+    texts = ["Banana, É", "", "abc" * 100_000, "end"]
     rows = CharacterNgrams().counts(pa.array(texts, pa.binary()))
     for text, (_, counts) in zip(texts, rows.vectors()):
         padded = f"  {text.lower().replace(',', ' ')}  "

@@ -16,6 +16,7 @@ import numpy as np
 
 from wardsight.llm.ragged import GOLDEN, mix, offsets_of
 
+_ELEMENTS_AT_A_TIME = 1 << 17
 # The number of darts in a cell of unit area, Poisson with mean 1, by the top 16 bits of the cell's hash.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -29,7 +30,7 @@ class WeightedSets(NamedTuple):
     elements: np.ndarray
     weights: np.ndarray
 
-    def take(self, selection: np.ndarray) -> WeightedSets:
+    def take(self, selection: np.ndarray | slice) -> WeightedSets:
         return WeightedSets(*(column[selection] for column in self))
 
 
@@ -39,7 +40,9 @@ def dart_signatures(sets: WeightedSets, n_sets: int, size: int) -> np.ndarray:
     earliest = np.full((n_sets, size), np.inf)
     expected_darts = size * (math.log(size) + 2)
     while len(sets.owners):
-        _throw(sets, expected_darts / np.where(totals > 0, totals, 1), earliest)
+        rank_limits = expected_darts / np.where(totals > 0, totals, 1)
+        for first in range(0, len(sets.owners), _ELEMENTS_AT_A_TIME):
+            _throw(sets.take(slice(first, first + _ELEMENTS_AT_A_TIME)), rank_limits, earliest)
         sets = sets.take(np.isinf(earliest).any(axis=1)[sets.owners])
         expected_darts *= 2
     return earliest

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardsight.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
-from wardsight.llm.ragged import as_lists, run_offsets
+from wardsight.llm.ragged import as_lists
 from wardsight.llm.strings import ROW_BYTES, slices
 from wardsight.runtime import checkpointed, collect_small, small_frame
 
@@ -48,15 +48,13 @@ class CharacterNgrams:
         points = np.frombuffer("".join([*strings, pad]).encode("utf-32-le"), np.uint32)
         row_keys = np.arange(len(strings) + 1, dtype=np.uint32) << self.bits
         rows = np.repeat(row_keys[:-1], [len(string) for string in strings])
-        hashes, keys = np.ones(len(rows), np.uint32), np.empty((self.longest, len(rows)), np.uint32)
-        for place in range(self.longest):
-            hashes = (hashes ^ points[place : place + len(rows)]) * np.uint32(0x9E3779B1)
-            np.bitwise_or(rows, hashes >> 32 - self.bits, out=keys[place])
-        keys = np.sort(keys, axis=None)
-        runs = run_offsets(keys)
-        distinct = keys[runs[:-1]]
-        features = (distinct & (1 << self.bits) - 1).view(np.int32)
-        return SparseRows(np.searchsorted(distinct, row_keys), features, np.diff(runs))
+        step = 2 * _SLICE_BYTES
+        keys, counts = self._count_keys(rows[:step], points)
+        for first in range(step, len(rows), step):
+            more_keys, more_counts = self._count_keys(rows[first : first + step], points[first:])
+            keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+            counts = np.bincount(places, np.concatenate([counts, more_counts]))
+        return SparseRows(np.searchsorted(keys, row_keys), (keys & (1 << self.bits) - 1).view(np.int32), counts)
 
     def tf_idf(self, texts: pa.Array, idf: np.ndarray) -> SparseRows:
         """Logarithmic counts times inverse document frequencies, scaled to unit length."""
@@ -65,6 +63,14 @@ class CharacterNgrams:
         norms = np.sqrt(np.add.reduceat(values**2, offsets[:-1]))
         return SparseRows(offsets, features, values / np.repeat(norms, np.diff(offsets)))
 
+    def _count_keys(self, rows: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``row | feature`` of the n-grams that start at the first ``len(rows)`` points, with counts."""
+        hashes, keys = np.ones(len(rows), np.uint32), np.empty((self.longest, len(rows)), np.uint32)
+        for place in range(self.longest):
+            hashes = (hashes ^ points[place : place + len(rows)]) * np.uint32(0x9E3779B1)
+            np.bitwise_or(rows, hashes >> 32 - self.bits, out=keys[place])
+        return np.unique(keys, return_counts=True)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
