@@ -30,6 +30,8 @@ class Pattern(NamedTuple):
     """A match is dropped if its second group is shorter than this."""
 
 
+STRONG, WEAK = True, False
+
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _START = r"(?<![A-Za-z0-9])"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
@@ -38,14 +40,20 @@ _ASSIGNMENT = (":", "=")
 _COUNTERPART = (*_ASSIGNMENT, "AKIA")
 
 PATTERNS = (
-    Pattern("assign", "secret", True, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
-            _ASSIGNMENT, min_value=8),
-    Pattern("access", "identifier", True, "AKIA[A-Z0-9]{12,}", ("AKIA",)),
-    Pattern("hex", "secret", True, "[0-9a-f]{32,}"),
+    Pattern(
+        "assign",
+        "secret",
+        STRONG,
+        rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        _ASSIGNMENT,
+        min_value=8,
+    ),
+    Pattern("access", "identifier", STRONG, "AKIA[A-Z0-9]{12,}", ("AKIA",)),
+    Pattern("hex", "secret", STRONG, "[0-9a-f]{32,}"),
     Pattern(
         "account",
         "identifier",
-        False,
+        WEAK,
         rf"(?i){_START}(?:user(?:_?name)?|login|uid|(?:client|account|app|key)_?id){_IS}{_VALUE}{{2,}}"
         r"|(?<=://)[^\s:/@]++(?=:[^\s/@]++@)",
         _ASSIGNMENT,
@@ -53,7 +61,7 @@ PATTERNS = (
     Pattern(
         "passphrase",
         "secret",
-        False,
+        WEAK,
         rf"(?i){_START}(?:pass(?:word|wd|phrase)?|pwd|pin|secret){_IS}{_VALUE}{{3,}}"
         r"|(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]++(?=@)",
         _ASSIGNMENT,
@@ -61,22 +69,23 @@ PATTERNS = (
     Pattern(
         "opaque",
         "secret",
-        False,
+        WEAK,
         r"(?<![\w+/.:-])(?=[\w+/-]{20})(?=[\w+/-]*?[a-z])(?=[\w+/-]*?[A-Z])(?=[\w+/-]*?[0-9])[\w+/-]++={0,2}",
         _COUNTERPART,
     ),
     Pattern(
         "endpoint",
         "endpoint",
-        False,
+        WEAK,
         rf"(?<=://)(?![^\s/@]*+@){_HOST}|(?<=@)(?<=://[^\s/@]{{1,256}}@){_HOST}"
         rf"|(?i){_START}(?:host(?:name)?|server|endpoint){_IS}(?![a-z]++://){_HOST}",
         _ASSIGNMENT,
     ),
     # A blank line or a `[section]` heading starts a new scope.
-    Pattern("boundary", "boundary", False, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\][\x20\t\r]*+\n)", _COUNTERPART),
+    Pattern("boundary", "boundary", WEAK, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\][\x20\t\r]*+\n)", _COUNTERPART),
 )
 STRONG_KINDS = tuple(pattern.kind for pattern in PATTERNS if pattern.strong)
+MASK = "[REDACTED]"
 
 _PAGE = 1024
 
@@ -100,7 +109,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200, id_col: str = "doc_id", text
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, mask: str = MASK, reach: int = 200, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """All rows and columns, with ``mask`` in place of each stretch of text that ``scan_secrets`` reports."""
     earlier = Window.partitionBy("key").orderBy("start", "pattern").rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +129,11 @@ def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The one pass over the texts: a key for each row, and its matches without their text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     matches = F.concat(*(_matches(text, number, pattern) for number, pattern in enumerate(PATTERNS)))
-    return checkpointed(docs.select(row_key(id_col, text_col).alias("key"), matches.alias("matches")))
+    scanned = docs.select(row_key(id_col, text_col).alias("key"), matches.alias("matches"))
+    # Most texts have hosts and paragraphs, but nothing comes of those without a secret or a strong part.
+    decisive = [number for number, pattern in enumerate(PATTERNS) if pattern.strong or pattern.role == "secret"]
+    matters = F.exists("matches", lambda match: match["pattern"].isin(decisive))
+    return checkpointed(scanned.withColumn("matches", F.when(matters, F.col("matches"))))
 
 
 def _matches(text: Column, number: int, pattern: Pattern) -> Column:
