@@ -21,7 +21,8 @@ from wardsight.runtime import checkpointed
 _SLICE_BYTES = 1 << 19
 _ROW_BITS = np.uint64((_SLICE_BYTES // ROW_BYTES - 1).bit_length())
 _HASH_BITS = np.uint64(64) - _ROW_BITS
-_ROWS_PER_SALT = 256
+_ROWS_PER_SALT = 1024
+_PARITY_BITS = 1024
 _ROUNDING = 1e-6
 
 
@@ -135,9 +136,10 @@ def _prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
 
     With shingles ordered rarest first, two documents overlap by at most what either has left at the first one that
     they share. That bounds the size of a partner first met at a shingle: its ``reach``. A passage that many documents
-    share comes last in all of them, and so pairs up only those that consist of little else.
+    share comes last in all of them, and so pairs up only those that consist of little else. Pairs whose
+    parity bitmaps differ in more places than their bags may are dropped inside the join (Sandes et al., 2020).
     """
-    rows = bags.select("*", F.inline("bag")).drop("bag")
+    rows = bags.select("*", F.inline("bag")).drop("bag", "parities")
     shared = with_group_summary(rows, "shingle", "doc_id", F.count("*").alias("docs"), having="docs > 1")
     remaining = F.sum("weight").over(Window.partitionBy("doc_id").orderBy(F.desc("docs"), "shingle"))
     reach = remaining * (1 + 1 / threshold) - F.col("total") + _ROUNDING
@@ -151,8 +153,10 @@ def _prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
         F.expr("min(class_id) != max(class_id) AND any(can_be_smaller) AS promising"),
         having="promising",
     )
+    described = F.struct("doc_id", "class_id", "total", "reach", "parities")
+    prefixes = checkpointed(prefixes.join(bags.select("doc_id", "parities"), "doc_id").withColumn("doc", described))
+    differences = " + ".join(f"bit_count(a.parities[{at}] ^ b.parities[{at}])" for at in range(_PARITY_BITS // 64))
     # One of a pair lies outside the shingle's main class, and one is the smaller. The keys let no other pairs meet.
-    prefixes = checkpointed(prefixes.withColumn("doc", F.struct("doc_id", "class_id", "total", "reach")))
     outsiders = prefixes.where("class_id != main_class").selectExpr(
         "shingle", "explode(sequence(0L, salts - 1)) AS salt", "NOT can_be_smaller AS needs_smaller", "doc AS a"
     )
@@ -165,6 +169,7 @@ def _prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
     return (
         outsiders.join(partners, ["shingle", "salt", "needs_smaller"])
         .where("a.class_id != b.class_id AND a.total <= b.reach AND b.total <= a.reach")
+        .where(F.expr(differences) <= F.expr("a.total + b.total") * ((1 - threshold) / (1 + threshold)) + _ROUNDING)
         .select(F.least("a.doc_id", "b.doc_id").alias("first"), F.greatest("a.doc_id", "b.doc_id").alias("second"))
         .distinct()
     )
@@ -193,17 +198,27 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bags(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace the text by its weighted shingles and their total weight."""
+    """Replace the text by its weighted shingles, their total weight, and the parity of their weight per hash bin."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES, "text"):
             owners, elements, weights = similarity.shingles(batch["text"])
-            offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+            rows = np.arange(len(batch) + 1)
+            offsets = np.searchsorted(owners, rows)
             bags = pa.StructArray.from_arrays([elements.view(np.int64), weights], ["shingle", "weight"])
-            described = batch.drop_columns("text").append_column("total", np.diff(offsets_of(weights)[offsets]))
-            yield described.append_column("bag", as_lists(offsets, bags))
+            bins = owners * _PARITY_BITS + (elements >> _ROW_BITS).view(np.int64) % _PARITY_BITS
+            parities = np.packbits(np.bincount(bins[weights % 2 == 1], minlength=len(batch) * _PARITY_BITS) % 2)
+            yield (
+                batch.drop_columns("text")
+                .append_column("total", np.diff(offsets_of(weights)[offsets]))
+                .append_column("bag", as_lists(offsets, bags))
+                .append_column("parities", as_lists(rows * (_PARITY_BITS // 64), parities.view(np.int64)))
+            )
 
-    schema = "doc_id long, class_id long, centrality long, total long, bag array<struct<shingle: long, weight: long>>"
+    schema = (
+        "doc_id long, class_id long, centrality long, "
+        "total long, bag array<struct<shingle: long, weight: long>>, parities array<long>"
+    )
     return docs.mapInArrow(shingle, schema)
 
 
