@@ -14,7 +14,7 @@ from wardsight.llm.frames import on_all_cores
 from wardsight.llm.jobs import packing_layout, read_benchmark, read_documents
 from wardsight.llm.language_id import fit_language_model
 from wardsight.llm.near_dedup import drop_near_duplicates
-from wardsight.llm.secret_scan import redact_secrets
+from wardsight.llm.secret_scan import MASK, redact_secrets
 from wardsight.runtime import output_folder
 from wardsight.sources.tables import write_table
 
@@ -39,8 +39,9 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials masked and ``n_chars`` counted anew. A null text stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, masking any credentials and counting ``n_chars`` anew for those. A null text stays null."""
+    length = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumns({"n_chars": length} if "n_chars" in docs.columns else {})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
