@@ -19,18 +19,20 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardsight.llm.frames import shuffle_partitions
 from wardsight.llm.ragged import as_lists, chunks, flat, merge_spans, offsets_of, owners, ranges, run_offsets
-from wardsight.llm.strings import substrings
+from wardsight.llm.strings import Strings, substrings
 
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 1 << 19
@@ -45,8 +47,9 @@ _PARCEL = pa.schema(
     {
         "bucket": pa.int32(),
         "block": pa.int32(),
-        # One element per distinct run.
-        "texts": pa.list_(pa.binary()),
+        # The distinct runs, end to end and compressed, and then one element for each.
+        "texts": pa.binary(),
+        "sizes": pa.list_(pa.int32()),
         "tags": pa.list_(pa.int32()),
         "windows": pa.list_(pa.int16()),
         "places": pa.list_(pa.int32()),
@@ -253,10 +256,12 @@ class _Block:
         places = run_offsets(which)
         distinct = places[:-1]
         rows = run_offsets(buckets[distinct])
+        (data, offsets), compressor = Strings.from_arrow(texts.take(which[distinct])), zstandard.ZstdCompressor(level=1)
         columns = [
             buckets[places[rows[:-1]]],
             np.full(len(rows) - 1, self.number, np.int32),
-            as_lists(rows, texts.take(which[distinct])),
+            [compressor.compress(data[start:end]) for start, end in pairwise(offsets[rows])],
+            as_lists(rows, np.diff(offsets).astype(np.int32)),
             as_lists(rows, runs.keys[distinct].astype(np.int32)),
             as_lists(rows, runs.windows[distinct].astype(np.int16)),
             as_lists(rows, np.diff(places).astype(np.int32)),
@@ -291,7 +296,8 @@ def _shared_minimisers(tallies: pa.Table) -> pa.Table:
 
 def _judge_bucket(parcels: pa.Table, rule: RepeatRule) -> pa.Table:
     """For each block, the stretches of its windows that this bucket finds repeated."""
-    encoded = parcels["texts"].combine_chunks().flatten().dictionary_encode()
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["texts"].to_pylist()))
+    encoded = Strings(np.frombuffer(data, np.uint8), offsets_of(flat(parcels["sizes"]))).to_arrow().dictionary_encode()
     texts, indices = encoded.dictionary, encoded.indices.to_numpy()
     tags, windows = np.empty((2, len(texts)), np.int64)
     tags[indices], windows[indices] = flat(parcels["tags"]), flat(parcels["windows"])
