@@ -66,7 +66,7 @@ def _name_substrings(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) ->
     ties = np.flatnonzero(~differs)
     mismatches = text[ranges(starts[ties], lengths[ties])] != text[ranges(starts[ties + 1], lengths[ties])]
     differs[ties] = np.logical_or.reduceat(mismatches, offsets_of(lengths[ties])[:-1])
-    names = np.empty(len(seeds), np.int64)
+    names = np.empty(len(seeds), np.min_scalar_type(differs.sum()))
     names[order] = offsets_of(differs)
     return names
 
@@ -87,30 +87,22 @@ def _sweep(text: np.ndarray, alphabet: int, wanted: np.ndarray, seeds: np.ndarra
     """The ``wanted`` suffixes in order, each put into its symbol's bucket when the scan meets its successor.
 
     The queue holds the empty suffix and then, for each symbol, room for its wanted suffixes followed by its seeds.
+    The scan takes all filled slots ahead of it as one wave, so that it needs few array operations.
     """
     room, given = (np.bincount(symbols, minlength=alphabet) for symbols in (text[wanted], text[seeds]))
     heads = 1 + offsets_of(room + given)[:-1]
-    ends, slots = heads + room, ranges(heads, room)
-    queue = np.full(1 + len(slots) + len(seeds), len(text))
-    queue[ranges(ends, given)] = seeds
-    before = np.full(len(text) + 1, -1, np.int16 if alphabet <= 256 else np.int32)
-    np.copyto(before[1:], text, where=wanted)
-
-    if alphabet > 256:
-        # Buckets are too small to be worth array operations.
-        cells, free, symbol_before = memoryview(queue), memoryview(heads), memoryview(before)
-        for suffix in cells:
-            if (symbol := symbol_before[suffix]) >= 0:
-                slot = free[symbol]
-                cells[slot], free[symbol] = suffix - 1, slot + 1
-        return queue[slots]
-
-    scanned = 0
-    while len(unfilled := heads[heads < ends]):
-        wave, scanned = queue[scanned : unfilled[0]], unfilled[0]
-        wave = wave[before[wave] >= 0]
-        symbols = before[wave]
-        counts = np.bincount(symbols, minlength=alphabet)
-        queue[ranges(heads, counts)] = wave[np.argsort(symbols, kind="stable")] - 1
-        heads += counts
+    slots = ranges(heads, room)
+    queue = np.full(1 + len(slots) + len(seeds), -1)
+    queue[0], queue[ranges(heads + room, given)] = len(text), seeds
+    induces = np.append(False, wanted)
+    scanned = size = 0
+    while scanned < len(queue):
+        ahead = queue[scanned : scanned + 2 * size + 1024]
+        size = int(hole) if ahead[hole := ahead.argmin()] < 0 else len(ahead)
+        wave, scanned = ahead[:size], scanned + size
+        induced = wave[induces[wave]] - 1
+        induced = induced[text[induced].argsort(kind="stable")]
+        symbols = text[induced].astype(np.intp)
+        places = heads[symbols] + np.arange(len(symbols)) - symbols.searchsorted(symbols)
+        queue[places], heads[symbols] = induced, places + 1
     return queue[slots]
