@@ -34,7 +34,7 @@ from wardsight.llm.frames import shuffle_partitions
 from wardsight.llm.ragged import as_lists, chunks, flat, merge_spans, offsets_of, owners, ranges, run_offsets
 from wardsight.llm.strings import Strings, substrings
 
-BLOCK_BYTES = 8 << 20
+MIN_BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 1 << 19
 """Text whose windows are compared at a time, unless the runs of one minimiser hold more."""
 
@@ -42,6 +42,7 @@ CROWDED_SHARE = 1 / 32
 """A minimiser is broken up if its runs outnumber this share of its bucket's distinct minimisers."""
 
 _BLOCKS_PER_TASK = 32
+_BYTES_PER_BLOCK_AND_BUCKET = 256
 _TAG_BITS = np.uint64(32)
 _PARCEL = pa.schema(
     {
@@ -99,12 +100,16 @@ class RepeatRule(ABC):
         """The bytes of each document without these ordered, disjoint spans of units."""
 
 
-def remove_repeats(texts: DataFrame, rule: RepeatRule, block_bytes: int) -> DataFrame:
+def remove_repeats(texts: DataFrame, rule: RepeatRule, block_bytes: int | None = None) -> DataFrame:
     """Apply a rule to ``(doc_id long, text binary)`` rows.
 
     Returns ``doc_id, n_units, n_removed, removed, kept`` for each row, where ``removed`` lists maximal spans of units.
+
+    A task holds one block of ``block_bytes``, or one bucket with a row from every block. Neither may get large, so by
+    default a block grows with the square root of the corpus: 8 MB up to 270 GB of text, and 160 MB at 100 TB.
     """
     size = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 1
+    block_bytes = block_bytes or max(MIN_BLOCK_BYTES, math.isqrt(size * _BYTES_PER_BLOCK_AND_BUCKET))
     tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(size / block_bytes / _BLOCKS_PER_TASK))
     count = tasks * math.ceil(size / block_bytes / tasks)
 
@@ -231,7 +236,7 @@ class _Block:
     def _send(self, runs: _Runs, crowded: bool) -> Iterator[pa.RecordBatch]:
         runs = runs.take(np.lexsort((runs.starts, runs.keys)))
         starts, ends = self._byte_spans(runs)
-        for part in chunks(offsets_of((ends - starts) * (runs.windows if crowded else 1)), BLOCK_BYTES):
+        for part in chunks(offsets_of((ends - starts) * (runs.windows if crowded else 1)), MIN_BLOCK_BYTES):
             some = runs.take(part)
             encoded = substrings(self.units.data, starts[part], ends[part]).to_arrow().dictionary_encode()
             texts, which, doc_ids = encoded.dictionary, encoded.indices.to_numpy(), self._doc_ids(some)

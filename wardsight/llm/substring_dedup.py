@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.frames import id_and_bytes
-from wardsight.llm.minimisers import BLOCK_BYTES, RepeatRule, Units, remove_repeats
+from wardsight.llm.minimisers import RepeatRule, Units, remove_repeats
 from wardsight.llm.ragged import ranges
 from wardsight.llm.strings import WHITESPACE, Strings, Words, combine_hashes
 
@@ -21,7 +21,7 @@ def remove_repeated_words(
     minimiser: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start elsewhere, in any document.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.frames import id_and_bytes
-from wardsight.llm.minimisers import BLOCK_BYTES, RepeatRule, Units, remove_repeats
+from wardsight.llm.minimisers import RepeatRule, Units, remove_repeats
 from wardsight.llm.ragged import GOLDEN, mix, ranges
 from wardsight.llm.strings import Strings, combine_hashes, eight_byte_lanes
 from wardsight.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -19,7 +19,7 @@ def remove_earlier_seen_bytes(
     min_bytes: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
