@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
