@@ -13,10 +13,11 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same_rows, documents, prose
-from wardsight.llm import jobs, tokens
+from wardsight.llm import jobs, token_files, tokens
 from wardsight.llm.planes import compress_chunk, read_chunk
 from wardsight.llm.token_files import read_token_files, write_token_files
 from wardsight.llm.tokens import Encoder, tokenizer_file
@@ -111,6 +112,20 @@ def test_token_files_round_trip_in_id_order(spark, tmp_path, plane_bits):
         write_token_files(documents(spark, rows), path, tokenizer_file(BYTE_BPE), 0)
 
 
+def test_an_attempt_that_dies_while_writing_leaves_the_corpus_intact(spark, tmp_path, monkeypatch):
+    def dying_at_first(ids, plane_bits):
+        if TaskContext.get().attemptNumber() == 0 and len(ids) < 100:
+            raise OSError("A failure made up for the test")
+        return compress_chunk(ids, plane_bits)
+
+    monkeypatch.setattr(token_files, "compress_chunk", dying_at_first)
+    rows = [(number, prose(number, 50)) for number in range(30)]
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(BYTE_BPE), end_id=0, chunk_ids=100)
+    assert len(list(tmp_path.glob("ids/*.bin"))) > spark.read.parquet(f"{tmp_path}/shards").count()
+    expected = [(doc_id, as_bytes([*library_ids(BYTE_BPE, text), 0])) for doc_id, text in rows]
+    assert_same_rows(read_token_files(spark, str(tmp_path)).select("doc_id", "ids"), expected)
+
+
 def test_an_empty_corpus_round_trips(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_BPE), 0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
