@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(df: DataFrame) -> Sequence[str]:
+    """The addresses of the files behind a table. They stay in the JVM, so counting a million costs one call."""
+    return df._jdf.inputFiles()
 
 
 class StoragePath:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardsight.runtime import small_frame
 from wardsight.sources.csv_files import read_training_files
-from wardsight.sources.folders import StoragePath
+from wardsight.sources.folders import StoragePath, input_files
 from wardsight.sources.presets import PRESETS
 from wardsight.sources.schemas import SCHEMAS, as_ddl, case_schema, conform
 
@@ -41,8 +41,8 @@ def stream_table(
     """
     path, schema = f"{data_dir}/{name}.parquet", schema or SCHEMAS[name]
     # Spark would read an absent column as nulls, so a file that is already there must show the declared ones.
-    for file in spark.read.schema(as_ddl(schema)).parquet(path, recursiveFileLookup=True).inputFiles()[:1]:
-        conform(spark.read.parquet(unquote(file)), schema, name)
+    if present := input_files(spark.read.schema(as_ddl(schema)).parquet(path, recursiveFileLookup=True)):
+        conform(spark.read.parquet(unquote(present[0])), schema, name)
     if not StoragePath(spark, path).is_folder():
         # Spark streams a single file only if it is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
