@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight.runtime import broadcast_if_small, checkpointed
+from wardsight.sources.folders import input_files
 
 SALTS = 64
 """Ways that the rows of one key are split in a join. The salts that a key uses fit the bits of one long."""
@@ -45,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def on_all_cores(docs: DataFrame, rows_per_task: int = 500) -> DataFrame:
     """Split a table that would keep under half of the cores busy. Finding that out reads none of its columns."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(docs.inputFiles()) > cores:
+    if 2 * len(input_files(docs)) > cores:
         return docs
     parts = docs.select(F.spark_partition_id().alias("part"))
     rows, filled = parts.agg(F.count("*"), F.count_distinct("part")).first()

@@ -131,7 +131,9 @@ class Encoder:
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
 
 
 def ship_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
