@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCUMENTS, assert_same_rows, documents, edited, prose
-from wardsight.llm import jobs
+from wardsight.llm import jobs, minimisers
+from wardsight.llm.ragged import flat
 from wardsight.llm.substring_dedup import remove_repeated_words
 from wardsight.llm.suffix_array import permuted_common_prefixes, suffix_array
 from wardsight.llm.suffix_dedup import remove_earlier_seen_bytes
@@ -77,6 +78,22 @@ def test_tables_without_text(spark, operator):
     assert operator(documents(spark, [(None, None)])).first()[:4] == (None, 0, 0, [])
 
 
+@pytest.mark.parametrize("operator", [remove_earlier_seen_bytes, remove_repeated_words])
+def test_buckets_stay_even_when_a_third_of_the_documents_share_a_passage(spark, tmp_path, monkeypatch, operator):
+    judge = minimisers._judge_bucket
+
+    def noting_the_load(parcels, rule):
+        (tmp_path / str(parcels["bucket"][0])).write_text(str(flat(parcels["sizes"]).sum()))
+        return judge(parcels, rule)
+
+    monkeypatch.setattr(minimisers, "_judge_bucket", noting_the_load)
+    rows = [(number, f"{prose(number, 20)} {PASSAGE} {prose(-number, 20)}") for number in range(600)]
+    rows += [(number, prose(number // 2, 300)) for number in range(600, 1_800)]
+    operator(documents(spark, rows)).collect()
+    loads = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert len(loads) == 8 and max(loads) < 1.25 * min(loads)
+
+
 def test_the_texts_are_shuffled_once(spark, tiny_dir, capsys):
     result = remove_repeated_words(jobs.read_documents(spark, tiny_dir))
     result.collect()

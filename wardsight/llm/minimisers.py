@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardsight.llm.frames import shuffle_partitions
-from wardsight.llm.ragged import as_lists, chunks, flat, merge_spans, offsets_of, owners, ranges, run_offsets
+from wardsight.llm.ragged import as_lists, chunks, flat, merge_spans, mix, offsets_of, owners, ranges, run_offsets
 from wardsight.llm.strings import Strings, substrings
 
 MIN_BLOCK_BYTES = 8 << 20
@@ -221,7 +221,8 @@ class _Block:
         return _Runs(*map(np.concatenate, zip(*parts)))
 
     def _keys(self, starts: np.ndarray, length: int) -> np.ndarray:
-        hashes = self.units.hashes(starts, length)
+        # A minimiser was chosen for hashing low, so without scrambling the first buckets would get nearly all.
+        hashes = mix(self.units.hashes(starts, length))
         buckets = (hashes >> _TAG_BITS) * np.uint64(self.buckets) >> _TAG_BITS
         return buckets << _TAG_BITS | hashes.astype(np.uint32)
 
