@@ -94,6 +94,44 @@ def test_buckets_stay_even_when_a_third_of_the_documents_share_a_passage(spark,
     assert len(loads) == 8 and max(loads) < 1.25 * min(loads)
 
 
+@pytest.mark.parametrize(
+    ("operator", "by_brute_force", "window"),
+    [
+        (remove_earlier_seen_bytes, brute_force.without_earlier_bytes, 50),
+        (remove_repeated_words, brute_force.without_repeated_words, 35),
+    ],
+)
+def test_blocks_stay_small_when_a_third_of_the_rows_are_identical(
+    spark, tmp_path, monkeypatch, operator, by_brute_force, window
+):
+    block = minimisers._Block
+
+    def noting_the_load(rows, rule, buckets):
+        (tmp_path / str(rows["block"][0])).write_text(str(sum(map(len, rows["text"].to_pylist()))))
+        return block(rows, rule, buckets)
+
+    monkeypatch.setattr(minimisers, "_Block", noting_the_load)
+    rows = [(number, prose(number, 60)) for number in range(400)]
+    rows += [(500, f"{prose(7, 40)} {PASSAGE}")] * 403 + [(None, COPIED)] * 401 + [(501, prose("pair", 40))] * 2
+    rows += [(None, None)] * 3
+    assert_same_rows(operator(documents(spark, rows), block_bytes=60_000), by_brute_force(rows, window))
+    assert max(int(file.read_text()) for file in tmp_path.iterdir()) <= 60_000
+
+
+def test_a_passage_leaves_each_block_once_when_rows_have_no_ids(spark, tmp_path, monkeypatch):
+    judge = minimisers._judge_bucket
+
+    def noting_the_copies(parcels, rule):
+        travelled = parcels.filter(parcels["block"].to_numpy() != parcels["bucket"].to_numpy())
+        (tmp_path / str(parcels["bucket"][0])).write_text(str(flat(travelled["places"]).max(initial=0)))
+        return judge(parcels, rule)
+
+    monkeypatch.setattr(minimisers, "_judge_bucket", noting_the_copies)
+    rows = [(None, text) for _, text in CROWDED]
+    assert_same_rows(remove_repeated_words(documents(spark, rows)), brute_force.without_repeated_words(rows, 35))
+    assert max(int(file.read_text()) for file in tmp_path.iterdir()) == 1
+
+
 def test_the_texts_are_shuffled_once(spark, tiny_dir, capsys):
     result = remove_repeated_words(jobs.read_documents(spark, tiny_dir))
     result.collect()

@@ -12,6 +12,9 @@ travels as one string to the minimiser's bucket. Documents are hashed into block
 Two things keep a bucket small however often a passage is copied. A block sends equal runs to their bucket from one
 document only, and has the rest judged in a bucket of its own. And the runs of a minimiser that would still crowd its
 bucket are broken into single windows, which are spread by the hash of the whole window.
+
+Rows that are equal in id and text hash alike. Where they would overfill a block, they are counted first, and a few
+stand-ins are judged in their place.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ CROWDED_SHARE = 1 / 32
 
 _BLOCKS_PER_TASK = 32
 _BYTES_PER_BLOCK_AND_BUCKET = 256
+_ROW_SIZE = "(octet_length(text) + 16L)"
 _TAG_BITS = np.uint64(32)
 _PARCEL = pa.schema(
     {
@@ -108,7 +112,7 @@ def remove_repeats(texts: DataFrame, rule: RepeatRule, block_bytes: int | None =
     A task holds one block of ``block_bytes``, or one bucket with a row from every block. Neither may get large, so by
     default a block grows with the square root of the corpus: 8 MB up to 270 GB of text, and 160 MB at 100 TB.
     """
-    size = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 1
+    size, most_copied = _measure(texts)
     block_bytes = block_bytes or max(MIN_BLOCK_BYTES, math.isqrt(size * _BYTES_PER_BLOCK_AND_BUCKET))
     tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(size / block_bytes / _BLOCKS_PER_TASK))
     count = tasks * math.ceil(size / block_bytes / tasks)
@@ -117,7 +121,12 @@ def remove_repeats(texts: DataFrame, rule: RepeatRule, block_bytes: int | None =
         # Renaming gives each use of the blocks columns of its own. Spark still shuffles the texts only once.
         return df.repartitionById(tasks, number).toDF(*df.columns).groupBy(number)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    if most_copied > block_bytes:
+        texts = _stand_ins(texts, block_bytes)
+    else:
+        texts = texts.selectExpr("*", "0 AS share", "1 AS copies")
+    block = F.pmod(F.xxhash64("doc_id", "text", "share"), F.lit(count)).cast("int")
+    blocks = texts.withColumn("block", block).drop("share")
     tallies = by(blocks, "block").applyInArrow(
         lambda rows: _Block(rows, rule, count).tally(), "bucket int, block int, tags array<int>, runs array<int>"
     )
@@ -132,14 +141,34 @@ def remove_repeats(texts: DataFrame, rule: RepeatRule, block_bytes: int | None =
     repeats = by(parcels, "bucket").applyInArrow(
         lambda rows: _judge_bucket(rows, rule), "block int, starts array<int>, windows array<short>"
     )
-    return (
+    judged = (
         by(blocks, "block")
         .cogroup(by(repeats, "block"))
         .applyInArrow(
             lambda rows, spans: _Block(rows, rule, count).without(spans),
-            "doc_id long, n_units long, n_removed long, removed array<struct<start: long, end: long>>, kept binary",
+            "doc_id long, n_units long, n_removed long, removed array<struct<start: long, end: long>>, kept binary, "
+            "copies int",
         )
     )
+    return judged.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _measure(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the further copies of any one row take. Only hashes travel."""
+    sizes = texts.selectExpr("xxhash64(doc_id, text) AS row_hash", f"{_ROW_SIZE} AS size")
+    counted = sizes.groupBy("row_hash", "size").agg(F.count("*").alias("copies"))
+    return counted.selectExpr("nvl(sum(copies * size), 1)", "nvl(max((copies - 1) * size), 0)").first()
+
+
+def _stand_ins(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Split the copies of each row into shares of about a block or less, and keep one row for each ``share``.
+
+    A copied row gets at least two, so that it is still seen to repeat.
+    """
+    counted = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    shares = f"least(copies, greatest(2, ceil(copies * {_ROW_SIZE} / {block_bytes}))) AS shares"
+    dealt = counted.selectExpr("*", shares).selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+    return dealt.selectExpr("doc_id", "text", "share", "int((copies + share) div shares) AS copies")
 
 
 class _Runs(NamedTuple):
@@ -158,7 +187,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, rule: RepeatRule, buckets: int):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["block"][0].as_py(), rows["doc_id"]
+        self.number, self.doc_ids, self.copies = rows["block"][0].as_py(), rows["doc_id"], rows["copies"]
         self.rule, self.buckets, self.units = rule, buckets, rule.units(rows["text"])
 
     def tally(self) -> pa.Table:
@@ -196,6 +225,7 @@ class _Block:
                 "n_removed": np.diff(offsets_of(ends - starts)[offsets]),
                 "removed": as_lists(offsets, spans),
                 "kept": self.rule.remainder(self.units, starts, ends),
+                "copies": self.copies,
             }
         )
 
@@ -242,8 +272,9 @@ class _Block:
             encoded = substrings(self.units.data, starts[part], ends[part]).to_arrow().dictionary_encode()
             texts, which, doc_ids = encoded.dictionary, encoded.indices.to_numpy(), self._doc_ids(some)
             first = np.unique(which, return_index=True)[1][which]
-            leading = doc_ids == doc_ids[first]
-            # Later documents need only meet the first copy to be judged, which they can do in any bucket.
+            # Copies that lose the whole run need only meet the first to be judged, which they can do in any bucket.
+            leading = ~self.rule.loses_whole_run(np.bincount(which)[which], doc_ids, doc_ids[first])
+            leading[first] = True
             copies = ~leading
             copies[first[copies]] = True
             yield self._parcel(np.full(copies.sum(), self.number), some.take(copies), texts, which[copies])
