@@ -7,3 +7,14 @@ from tests.support import stored
 def sample_documents(tiny_dir):
     """The ``(doc_id, text)`` pairs of the smallest sample corpus."""
     return [(row["doc_id"], row["text"]) for row in stored(tiny_dir, "documents").to_pylist()]
+
+
+@pytest.fixture
+def planned_as_large(spark):
+    """Plans small tables as large ones would be: no partitions are merged, and nothing is broadcast on an estimate."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -84,6 +84,15 @@ def test_sequences_hold_each_piece_of_odd_and_tied_documents_once(spark):
     assert Counter(unpacked) == Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in expected)
 
 
+def test_the_pieces_of_one_repeated_id_are_spread_over_tasks(spark, planned_as_large):
+    pieces = spark.range(3_000).selectExpr("if(id % 3 = 0, id, -1) AS doc_id", "0 AS piece", "7L AS length")
+    packed = pack_pieces(pieces, 64).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.doc_id for row in packed) == [-1] * 2_000 + list(range(0, 3_000, 3))
+    slots = [(row.sequence_id, row.offset, row.length) for row in packed]
+    assert count_valid_sequences(slots, 64) == math.ceil(3_000 / (64 // 7))
+    assert max(Counter(row.task for row in packed).values()) < len(packed) / 4
+
+
 def test_no_rows_and_lengths_that_cannot_be_packed(spark):
     assert jobs.packing_layout(documents(spark, [])).collect() == []
     for length in ("11L", "CAST(NULL AS BIGINT)"):

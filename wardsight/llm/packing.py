@@ -20,6 +20,8 @@ from wardsight.runtime import checkpointed, collect_small, small_frame
 RANK_CELLS = 1 << 14
 """Pieces of one length are ranked in cells that each hold about one in so many of all pieces."""
 
+_MOST_SHARES_IN_A_CELL = 4
+
 
 def split_into_pieces(
     docs: DataFrame,
@@ -63,17 +65,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, groups: int = 256) -> D
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are carried along,
     apart from earlier ``sequence_id`` and ``offset`` columns, which are replaced. The whole corpus is packed as one
     problem (see ``plan_packing``), yet only its histogram of lengths is collected: each piece finds its place from
-    its rank among the pieces of its length. Ties are ranked by content, so the result does not depend on the layout.
+    its rank among the pieces of its length. Ties are ranked by content, so the result does not depend on the layout,
+    except where one id is repeated so often that its pieces must be spread over several tasks.
     """
     spark = pieces.sparkSession
-    rows = checkpointed(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")))
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    rows = checkpointed(rows.withColumn("serial", F.monotonically_increasing_id()))
     histogram = dict(collect_small(rows.groupBy("length").count(), "different lengths", capacity))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
     schema = ", ".join(f"{field} long" for field in Placement._fields)
     plan = small_frame(spark, plan_packing(histogram, capacity, groups), schema)
     return (
-        _ranked(rows, histogram)
+        _ranked(_in_cells(rows, histogram))
         .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < first_rank + pieces")
         .selectExpr(
@@ -94,12 +98,24 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. There are at most ``RANK_CELLS`` cells, plus one per length."""
+def _in_cells(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Deal the pieces of each length to cells by id, and those of a cell that one id overfills by serial number.
+
+    There are fewer than three times ``RANK_CELLS`` cells, plus one per length.
+    """
     cell_rows = max(sum(histogram.values()) / RANK_CELLS, 16)
     cells = [(length, math.ceil(count / cell_rows)) for length, count in histogram.items()]
     rows = rows.join(F.broadcast(small_frame(rows.sparkSession, cells, "length long, cells long")), "length")
-    rows = rows.selectExpr("length", "pmod(xxhash64(row.doc_id, row.piece), cells) AS cell", "row")
+    rows = rows.withColumn("cell", F.expr("pmod(xxhash64(row.doc_id, row.piece), cells)"))
+    sizes = rows.groupBy("length", "cell").agg(F.ceil(F.count("*") / cell_rows).alias("shares"))
+    overfull = F.broadcast(sizes.where(F.col("shares") > _MOST_SHARES_IN_A_CELL))
+    return rows.join(overfull, ["length", "cell"], "left").selectExpr(
+        "length", "cell + cells * pmod(xxhash64(serial), nvl(shares, 1)) AS cell", "row"
+    )
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0, cell after cell."""
     before = F.sum("count").over(Window.partitionBy("length").orderBy("cell")) - F.col("count")
     earlier = rows.groupBy("length", "cell").count().select("length", "cell", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "cell").orderBy("row"))
