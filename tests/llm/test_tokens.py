@@ -112,6 +112,17 @@ def test_token_files_round_trip_in_id_order(spark, tmp_path, plane_bits):
         write_token_files(documents(spark, rows), path, tokenizer_file(BYTE_BPE), 0)
 
 
+def test_the_copies_of_one_row_are_spread_over_shards(spark, tmp_path, planned_as_large):
+    rows = sorted([(number, prose(number, 3)) for number in [*range(200), *[77] * 2_000]])
+    write_token_files(documents(spark, rows, partitions=16), str(tmp_path), tokenizer_file(BYTE_BPE), 0)
+    found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    expected = [(doc_id, as_bytes([*library_ids(BYTE_BPE, text), 0])) for doc_id, text in rows]
+    assert [(row.doc_id, row.ids) for row in found] == expected
+    assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
+    sizes = [shard.shard_ids for shard in spark.read.parquet(f"{tmp_path}/shards").collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_an_attempt_that_dies_while_writing_leaves_the_corpus_intact(spark, tmp_path, monkeypatch):
     def dying_at_first(ids, plane_bits):
         if TaskContext.get().attemptNumber() == 0 and len(ids) < 100:

@@ -80,8 +80,9 @@ def write_token_files(
                 sink.write(compress_chunk(ids, plane_bits))
                 yield pa.record_batch([[value] for value in entry], schema=arrow_index)
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition lets a shard end among rows that are equal in id and text, and stays the same on a retry.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
     chunks = write_table(ordered.mapInArrow(write_shard, index), f"{path}/chunks")
     shards = chunks.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
     before = F.sum("shard_ids").over(Window.orderBy("shard")) - F.col("shard_ids")
