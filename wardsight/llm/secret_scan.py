@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardsight.llm.frames import BROADCAST_KEYS, row_key, unused_name
+from wardsight.llm.frames import BROADCAST_KEYS, row_key, unused_name, with_lookup
 from wardsight.runtime import checkpointed
 
 
@@ -104,7 +104,10 @@ def scan_secrets(docs: DataFrame, reach: int = 200, id_col: str = "doc_id", text
     ordered = F.sort_array(F.collect_list(F.struct("start", "pattern", "end", "kind")))
     spans = F.transform(ordered, lambda span: span.dropFields("pattern"))
     found = _findings(scanned, reach).groupBy("key").agg(spans.alias("spans"))
-    every = scanned.select("key").join(found, "key", "left")
+    # Only rows with a match are shuffled, and the copies of one such row are spread by their input partition.
+    suspects = scanned.where("matches IS NOT NULL").select("key", F.spark_partition_id().alias("origin"))
+    clean = scanned.where("matches IS NULL").select("key")
+    every = with_lookup(suspects, found, "key", "origin", "left").unionByName(clean, allowMissingColumns=True)
     return every.select(F.col("key.id").alias("doc_id"), F.coalesce("spans", F.array()).alias("spans"))
 
 
