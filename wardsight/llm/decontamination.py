@@ -55,4 +55,4 @@ def drop_contaminated(
     keyed = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
     index = PhraseIndex.build(keyed, output_folder(docs.sparkSession, None, "phrase_index"))
     flagged = contamination(index, benchmark, window, min_percent).where("contaminated")
-    return filter_by_keys(docs, key, flagged.select("doc_id"), "left_anti")
+    return filter_by_keys(docs, key, flagged.select("doc_id").distinct(), "left_anti")

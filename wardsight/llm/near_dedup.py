@@ -75,7 +75,8 @@ def near_duplicate_classes(
     texts; a row without an id has a null class and is kept. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_bytes(docs, id_col, text_col)
-    return _classes(_one_row_per_id(texts, "doc_id", "text"), similarity)
+    unnamed = texts.where("doc_id IS NULL").select(F.lit(True).alias("keep"))
+    return _classes(_one_row_per_id(texts, "doc_id", "text"), similarity).unionByName(unnamed, allowMissingColumns=True)
 
 
 def drop_near_duplicates(
@@ -98,7 +99,8 @@ def _one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
+    """The classes of the rows that have an id. Ids are the salt of every join, so they must not repeat."""
+    texts = texts.where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("long"))
     signed = checkpointed(_signatures(texts, similarity))
     signed = with_group_summary(signed, "digest", "doc_id", F.min("doc_id").alias("original"))
     signed = checkpointed(signed.selectExpr("doc_id", "original", "if(doc_id = original, bands, NULL) AS bands"))
@@ -111,7 +113,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     roots = _link_buckets(members, shortlist, similarity).toDF("original", "root")
 
     return with_lookup(signed.drop("bands"), roots, "original", "doc_id", "left").selectExpr(
-        "doc_id", "nvl2(doc_id, nvl(root, original), NULL) AS class_id", "doc_id <=> class_id AS keep"
+        "doc_id", "nvl(root, original) AS class_id", "doc_id = class_id AS keep"
     )
 
 
