@@ -77,7 +77,7 @@ class ChainedImputer:
         rows = df.count()
         if not (rows and columns):
             return cls(tuple(columns), {})
-        with RowBlocks(df, columns, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
+        with RowBlocks.per_batch(df, columns, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
             sums, shared_gaps, largest = blocks.total(_profile, merge=(np.add, np.add, np.maximum))
             used = np.flatnonzero(shared_gaps.diagonal() < rows)
             names, gaps = [columns[place] for place in used], shared_gaps.diagonal()[used]
