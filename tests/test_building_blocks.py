@@ -49,6 +49,20 @@ def test_cut_points_are_even_and_isolate_rare_values(spark):
     assert np.diff([7, *cuts["dense"], 7.01]).max() <= 2 * 0.01 / 16
 
 
+def test_equal_values_are_tallied_before_their_ranks_are_searched(spark, monkeypatch):
+    searched, start = [], OrderStatistics.__init__
+
+    def counted(statistics, values):
+        searched.append(values.count())
+        start(statistics, values)
+
+    monkeypatch.setattr(OrderStatistics, "__init__", counted)
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id % 2 AS flag", "id % 10 AS level", "1 + id % 10 AS tests")
+    assert cut_points(rows, ["flag", "level"], 5) == {"flag": [0.0], "level": [0.0, 1.0, 3.0, 5.0, 7.0]}
+    assert exact_medians(rows, ["flag", "level"], weight="tests") == {"flag": 1.0, "level": 6.0}
+    assert searched == [24, 24]
+
+
 def test_running_total_spans_many_partitions(spark):
     rows = spark.range(5_000).withColumn("amount", F.col("id") % 7).repartition(5)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
