@@ -47,3 +47,15 @@ def test_flags_are_cached_as_bits_and_still_told_apart(spark, frame, cached_byte
     (tree,) = fit(spark, frame, replace(SHORT, max_trees=1, depth=2)).trees
     assert set(max(tree, key=lambda leaf: leaf.weight).tests) == {("flag_7", 0.0, None), ("flag_26", None, 0.0)}
     assert cached_bytes[0] < 30 * ROWS
+
+
+def test_features_of_a_key_are_cached_once_and_give_the_same_trees(spark, frame, cached_bytes):
+    tests = frame.loc[np.maximum(np.arange(ROWS) // 10, 600)].reset_index(drop=True)
+    tests[["lab_3", "flag_26"]] = frame[["lab_3", "flag_26"]]
+    tests["label"] = ((tests.flag_7 > tests.flag_26) ^ (tests.lab_0 > tests.lab_3 + 1)).astype("int32")
+    # Rows of one key need not agree.
+    tests.loc[::500, "lab_0"] = 9.0
+    tests = tests.sample(frac=1, random_state=0).sort_values("index", key=lambda keys: keys // 100)
+    per_key = {*LABS, *FLAGS} - {"lab_3", "flag_26"}
+    assert fit(spark, tests, replace(SHORT, min_rows_per_task=7_000), per_key=per_key) == fit(spark, tests, SHORT)
+    assert cached_bytes[0] < 0.65 * cached_bytes[1]

@@ -81,7 +81,8 @@ class PreparedTests:
             partial(cut_points, rows, per_test, settings.bins),
             partial(cut_points, self.admissions.where(training), per_admission, settings.bins),
         )
-        return fit_boosted_trees(rows, features, TEST_LABEL, "hadm_id", settings, test_cuts | admission_cuts).model()
+        cuts = test_cuts | admission_cuts
+        return fit_boosted_trees(rows, features, TEST_LABEL, "hadm_id", settings, cuts, per_admission).model()
 
 
 def susceptibility_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
