@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 
 from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
 from wardsight.operators.blocks import RowBlocks
@@ -59,3 +59,26 @@ def test_features_of_a_key_are_cached_once_and_give_the_same_trees(spark, frame,
     per_key = {*LABS, *FLAGS} - {"lab_3", "flag_26"}
     assert fit(spark, tests, replace(SHORT, min_rows_per_task=7_000), per_key=per_key) == fit(spark, tests, SHORT)
     assert cached_bytes[0] < 0.65 * cached_bytes[1]
+
+
+@pytest.fixture
+def fetched_bytes(monkeypatch):
+    """Gets the size of everything that is collected from an RDD."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        result = collect(rdd)
+        sizes.append(len(cloudpickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_only_the_best_splits_leave_the_executors(spark, frame, fetched_bytes):
+    # The copy is searched by another task than its original, which must win the tie.
+    tied = frame.assign(flag_29=frame.flag_7)
+    fitted = fit(spark, tied, replace(SHORT, min_rows_per_task=500))
+    assert len(fetched_bytes) > 3 * SHORT.depth and max(fetched_bytes) < 10_000
+    assert fitted == fit(spark, tied, SHORT)
+    assert "flag_29" not in fitted.model().features

@@ -78,7 +78,7 @@ class ChainedImputer:
         if not (rows and columns):
             return cls(tuple(columns), {})
         with RowBlocks.per_batch(df, columns, rows, np.asarray, _MIN_ROWS_PER_TASK) as blocks:
-            sums, shared_gaps, largest = blocks.total(_profile, merge=(np.add, np.add, np.maximum))
+            sums, shared_gaps, largest = blocks.fetch(blocks.total(_profile, merge=(np.add, np.add, np.maximum)))
             used = np.flatnonzero(shared_gaps.diagonal() < rows)
             names, gaps = [columns[place] for place in used], shared_gaps.diagonal()[used]
             means = sums[used] / (rows - gaps)
@@ -120,7 +120,7 @@ def _fit_chain(
     for _ in range(max_sweeps):
         sweep: list[_Regression] = []
         for stretch in stretches:
-            products, unsettled = blocks.total(partial(_cross_products, tuple(sweep), stretch, settled))
+            products, unsettled = blocks.fetch(blocks.total(partial(_cross_products, tuple(sweep), stretch, settled)))
             if not unsettled:
                 return chain
             sweep += _solve(products, stretch, ridge)
