@@ -82,3 +82,10 @@ def test_only_the_best_splits_leave_the_executors(spark, frame, fetched_bytes):
     assert len(fetched_bytes) > 3 * SHORT.depth and max(fetched_bytes) < 10_000
     assert fitted == fit(spark, tied, SHORT)
     assert "flag_29" not in fitted.model().features
+
+
+def test_early_stopping_fetches_losses_but_no_histograms(spark, frame, fetched_bytes):
+    impatient = BoostingSettings(learning_rate=1.0, depth=2, patience=2)
+    fitted = fit(spark, frame, replace(impatient, min_rows_per_task=5_000))
+    assert len(fitted.losses) == fitted.best_size + 2 and max(fetched_bytes) < 10_000
+    assert fitted == fit(spark, frame, impatient)
