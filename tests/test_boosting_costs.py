@@ -8,6 +8,7 @@ import pytest
 from pyspark import RDD, cloudpickle
 
 from wardsight.models.boosting import BoostingSettings, fit_boosted_trees
+from wardsight.models.catalog import PLAIN_BOOSTING
 from wardsight.operators.blocks import RowBlocks
 
 ROWS = 20_000
@@ -89,3 +90,10 @@ def test_early_stopping_fetches_losses_but_no_histograms(spark, frame, fetched_b
     fitted = fit(spark, frame, replace(impatient, min_rows_per_task=5_000))
     assert len(fitted.losses) == fitted.best_size + 2 and max(fetched_bytes) < 10_000
     assert fitted == fit(spark, frame, impatient)
+
+
+def test_plain_boosting_fetches_no_histograms_and_allows_empty_tasks(spark, frame, fetched_bytes):
+    rows, plain = spark.createDataFrame(frame[:4_000]).coalesce(1), replace(PLAIN_BOOSTING, max_trees=2)
+    fitted = fit_boosted_trees(rows, LABS, "label", "index", replace(plain, min_rows_per_task=1_000))
+    assert max(fetched_bytes) < 10_000
+    assert fitted == fit_boosted_trees(rows, LABS, "label", "index", plain)
