@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import stored
+from wardsight.operators.ranking import shuffled_index
 from wardsight.operators.sampling import balanced_sample, draw_with_replacement, group_folds, holdout_split
 from wardsight.plans import sampling as jobs
 
@@ -60,6 +61,14 @@ def test_draws_are_uniform_with_replacement(spark):
     assert draw_with_replacement(labelled(spark, 4, 0), "id", "label", 3, classes=[1]).count() == 0
 
 
+def test_shuffled_rows_are_numbered_without_being_broadcast(spark, capsys):
+    numbered = shuffled_index(labelled(spark, 3_000, 2_000), "id", "label", 42, "place")
+    places = sorted((row.label, row.place) for row in numbered.collect())
+    assert places == [(label, place) for label, size in enumerate((3_000, 2_000)) for place in range(size)]
+    numbered.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_folds_keep_a_hot_group_whole_and_stay_even(spark):
     rows = spark.range(3_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.sqrt("id"))).alias("group"))
     assignment = group_folds(rows, "group", 4).toPandas()
